@@ -1,0 +1,195 @@
+"""Arrow functions that fit time-series coefficients by conditional least squares.
+
+Moving-average errors are recursive, which Spark can express only in interpreted lambda functions.
+These kernels run the recursion for a whole Arrow batch of series at once instead: arrays are
+months by series. They only estimate; building series, scoring, choosing and forecasting stay in
+Spark. Errors are zero in a series' first year and are summed over the rest (Box and Jenkins, 1970).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillwise.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+SEASON = 12
+MAX_ERROR_WEIGHT = 0.9
+
+SEASONAL_FIELDS = ("intercept", "lag_weight", "error_weight", "sse")
+ARIMA_FIELDS = ("intercept", "ar_weight", "ma_weight", "lag_weight", "error_weight", "sse", "next")
+
+Order = tuple[int, int, int, int, int, int]
+Solver = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def fit_seasonal_forms(series: Column) -> Column:
+    """Per series, an array with the best coefficients of the forms 000, 001, 010, 011 and 100."""
+    return _fit_each(series, _solve_seasonal_forms, 5, SEASONAL_FIELDS)
+
+
+def fit_arima_orders(series: Column, orders: Sequence[Order]) -> Column:
+    """Per series, an array with the fit and next value of each order ``(p, d, q, P, D, Q)``."""
+
+    def solve(y: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        return np.array([_solve_arima(y, scored, order) for order in orders])
+
+    return _fit_each(series, solve, len(orders), ARIMA_FIELDS)
+
+
+def _fit_each(series: Column, solve: Solver, n_fits: int, fields: Sequence[str]) -> Column:
+    """Run a solver over blocks of series that span equally many years. Too short ones give NaN."""
+
+    def fit(batch: pa.Array) -> pa.Array:
+        lengths = batch.value_lengths().to_numpy()
+        values = batch.flatten().to_numpy()
+        years = lengths // SEASON + 1
+        fits = np.full((len(fields), len(lengths), n_fits), np.nan)
+        for span in np.unique(years[lengths > SEASON]):
+            block = (years == span) & (lengths > SEASON)
+            present = np.arange(span * SEASON)[:, None] < lengths[block]
+            y = np.zeros(present.shape)
+            y.T[present.T] = values[np.repeat(block, lengths)]
+            with np.errstate(all="ignore"):
+                fits[:, block] = solve(y, present[SEASON:].astype(float)).transpose(1, 2, 0)
+        structs = pa.StructArray.from_arrays([field.ravel() for field in fits], names=fields)
+        return pa.ListArray.from_arrays(np.arange(len(lengths) + 1) * n_fits, structs)
+
+    result_type = f"array<struct<{', '.join(f'{name} double' for name in fields)}>>"
+    return F.arrow_udf(fit, result_type)(series)
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ts,ts->s", left, right)
+
+
+def _undo_moving_average(shocks: np.ndarray, weight: np.ndarray, lag: int) -> np.ndarray:
+    """Solve ``e[t] + weight * e[t - lag] = shocks[t]`` for ``e``."""
+    errors = shocks.copy()
+    for start in range(lag, len(errors), lag):
+        errors[start : start + lag] -= weight * errors[start - lag : start]
+    return errors
+
+
+def _solve_seasonal_forms(y: np.ndarray, scored: np.ndarray) -> np.ndarray:
+    current, year_ago = y[SEASON:], y[:-SEASON] * scored
+    zero, one = np.zeros(y.shape[1]), np.ones(y.shape[1])
+
+    def fit(lag_weight: np.ndarray, error_weight: np.ndarray, has_intercept: bool) -> np.ndarray:
+        errors = _undo_moving_average(current - lag_weight * year_ago, error_weight, SEASON)
+        errors *= scored
+        intercept = zero
+        if has_intercept:
+            unit = _undo_moving_average(scored, error_weight, SEASON) * scored
+            intercept = _dot(errors, unit) / _dot(unit, unit)
+            errors -= intercept * unit
+        return np.array([intercept, lag_weight, error_weight, _dot(errors, errors)])
+
+    def search(lag_weight: np.ndarray, has_intercept: bool) -> np.ndarray:
+        """Scan the error weight in tenths, then halve the step around the best."""
+
+        def improve(best: np.ndarray, weight: np.ndarray) -> np.ndarray:
+            trial = fit(lag_weight, weight.clip(-MAX_ERROR_WEIGHT, MAX_ERROR_WEIGHT), has_intercept)
+            return np.where(trial[-1] < best[-1], trial, best)
+
+        best = fit(lag_weight, zero, has_intercept)
+        for tenths in range(-9, 10):
+            best = improve(best, zero + tenths / 10)
+        for step in 0.05 / 2 ** np.arange(5):
+            best = improve(improve(best, best[2] - step), best[2] + step)
+        return best
+
+    centered = (year_ago - year_ago.sum(0) / scored.sum(0)) * scored
+    spread = _dot(centered, centered)
+    covariation = _dot(centered, current - current.sum(0) / scored.sum(0))
+    slope = np.where(spread > 1e-20, covariation / spread, 0.0)
+    return np.array(
+        [
+            fit(zero, zero, has_intercept=True),
+            search(zero, has_intercept=True),
+            fit(one, zero, has_intercept=False),
+            search(one, has_intercept=False),
+            fit(slope, zero, has_intercept=True),
+        ]
+    )
+
+
+def _lagged(values: np.ndarray, lag: int) -> np.ndarray:
+    return np.concatenate([np.zeros_like(values[:lag]), values[:-lag]])
+
+
+def _difference(values: np.ndarray, lag: int) -> np.ndarray:
+    return np.concatenate([np.zeros_like(values[:lag]), values[lag:] - values[:-lag]])
+
+
+def _arima_filter(shocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    for weight, lag in ((weights[2], 1), (weights[4], SEASON)):
+        if weight.any():
+            shocks = _undo_moving_average(shocks, weight, lag)
+    return shocks
+
+
+def _arima_errors(w: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One-step errors after the first year; ``weights`` is ordered like ``ARIMA_FIELDS``."""
+    intercept, ar, _, seasonal_ar, _ = weights
+    short_term = w - ar * _lagged(w, 1)
+    shocks = short_term[SEASON:] - seasonal_ar * short_term[:-SEASON] - intercept
+    return _arima_filter(shocks, weights)
+
+
+def _arima_slopes(w: np.ndarray, weights: np.ndarray, errors: np.ndarray, index: int) -> np.ndarray:
+    """How fast the errors fall as one coefficient rises."""
+    if index == 0:
+        return _arima_filter(np.ones_like(errors), weights)
+    if index == 1:
+        return _arima_filter(_lagged(w - weights[3] * _lagged(w, SEASON), 1)[SEASON:], weights)
+    if index == 3:
+        return _arima_filter((w - weights[1] * _lagged(w, 1))[:-SEASON], weights)
+    lag = 1 if index == 2 else SEASON
+    return _undo_moving_average(_lagged(errors, lag), weights[index], lag)
+
+
+def _solve_arima(
+    y: np.ndarray, scored: np.ndarray, order: Order, max_steps: int = 30
+) -> np.ndarray:
+    """Levenberg-Marquardt from zero. A series leaves the loop once it stops improving."""
+    p, d, q, seasonal_p, seasonal_d, seasonal_q = order
+    w = _difference(y, SEASON) if seasonal_d else y
+    w = _difference(w, 1) if d else w
+    free = np.flatnonzero([not (d or seasonal_d), p, q, seasonal_p, seasonal_q])
+    limits = np.array([np.inf, np.inf, MAX_ERROR_WEIGHT, np.inf, MAX_ERROR_WEIGHT])[:, None]
+
+    weights = np.zeros((5, y.shape[1]))
+    if 0 in free:
+        weights[0] = _dot(w[SEASON:], scored) / scored.sum(0)
+    errors = _arima_errors(w, weights) * scored
+    damping = np.full(y.shape[1], 1e-3)
+    active = np.arange(y.shape[1])
+    for _ in range(max_steps):
+        if not (free.size and active.size):
+            break
+        series, mask, now, before = (a.take(active, 1) for a in (w, scored, weights, errors))
+        slopes = np.array([_arima_slopes(series, now, before, index) * mask for index in free])
+        pull = np.einsum("its,ts->is", slopes, before)
+        movable = (np.abs(now[free]) < limits[free]) | (pull * now[free] < 0)
+        slopes *= movable[:, None]
+        normal = np.einsum("its,jts->sij", slopes, slopes)
+        normal += np.eye(free.size) * (normal * damping[active, None, None] + 1e-9)
+        now[free] += np.linalg.solve(normal, (pull * movable).T[..., None])[..., 0].T
+        now = now.clip(-limits, limits)
+        after = _arima_errors(series, now) * mask
+        gain = 1 - _dot(after, after) / _dot(before, before)
+        better = gain > 0
+        weights[:, active[better]], errors[:, active[better]] = now[:, better], after[:, better]
+        damping[active] = np.where(better, damping[active] / 4 + 1e-9, damping[active] * 4 + 0.25)
+        active = active[np.abs(gain) > 1e-4]
+
+    # The month after a series is padded with 0, so its "error" is minus its forecast.
+    following = _arima_errors(w, weights)[scored.sum(0).astype(int), np.arange(y.shape[1])]
+    return np.vstack([weights, _dot(errors, errors), -following])
