@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.bitsets import WORD_BITS, collect_masks, mask_names
 from tillwise.functions.codes import is_product
 from tillwise.operators.ranking import top_ranked
-from tillwise.runtime import broadcast_if_small
+from tillwise.runtime import broadcast_if_small, small_frame
 
 MIN_BASKET_LINES = 2
 
-_WORD_BITS = 64
-
 
 def product_lines(fact: DataFrame) -> DataFrame:
     """Invoice lines on which goods went out, whatever their price, date or customer."""
@@ -78,39 +77,32 @@ def matrix_columns(codes: Sequence[str]) -> dict[str, str]:
     return {f"item_{rank:03d}": code for rank, code in enumerate(codes, start=1)}
 
 
-def presence_matrix(lines: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Per invoice with any of the codes: one 0/1 column for each, and the same as ``presence``.
+def _with_slots(lines: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """The lines of the given codes, with each code's position among them as ``slot``."""
+    slots = small_frame(lines.sparkSession, enumerate(codes), "slot int, stockcode string")
+    return lines.join(slots, "stockcode")
 
-    Presence is shuffled as bit masks, 64 codes to a number, and spread into columns afterwards.
-    """
-    slot = F.array_position(F.lit(list(codes)).cast("array<string>"), F.col("stockcode")) - 1
-    words = range(len(codes) // _WORD_BITS + 1)
-    masks = (
-        F.expr(f"bit_or(if(slot DIV {_WORD_BITS} = {word}, shiftleft(1L, slot), 0L)) AS w{word}")
-        for word in words
-    )
-    invoices = (
-        lines.where(F.col("stockcode").isin(list(codes)))
-        .withColumn("slot", slot.cast("int"))
-        .groupBy("invoice")
-        .agg(F.sum("cantidad").alias("units"), *masks)
+
+def presence_matrix(lines: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Per invoice with any of the codes: one 0/1 column for each, and the same as ``presence``."""
+    masks = mask_names(len(codes))
+    invoices = _with_slots(lines, codes).groupBy("invoice").agg(
+        F.sum("cantidad").alias("units"), *collect_masks("slot", len(codes))
     )
-    digits = " || ".join(f"reverse(lpad(bin(w{word}), {_WORD_BITS}, '0'))" for word in words)
+    digits = " || ".join(f"reverse(lpad(bin({mask}), {WORD_BITS}, '0'))" for mask in masks)
     return invoices.selectExpr(
         "invoice",
         f"left({digits}, {len(codes)}) AS presence",
-        f"{' + '.join(f'bit_count(w{word})' for word in words)} AS item_count",
+        f"{' + '.join(f'bit_count({mask})' for mask in masks)} AS item_count",
         "units",
         *(
-            f"getbit(w{index // _WORD_BITS}, {index % _WORD_BITS}) AS {name}"
-            for index, name in enumerate(matrix_columns(codes))
+            f"getbit({masks[slot // WORD_BITS]}, {slot % WORD_BITS}) AS {name}"
+            for slot, name in enumerate(matrix_columns(codes))
         ),
     )
 
 
 def quantity_matrix(lines: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Per invoice with any of the codes: one column for each, holding its units."""
-    rank = F.array_position(F.lit(list(codes)).cast("array<string>"), F.col("stockcode"))
-    kept = lines.where(F.col("stockcode").isin(list(codes))).withColumn("rank", rank)
-    matrix = kept.groupBy("invoice").pivot("rank", list(range(1, len(codes) + 1))).sum("cantidad")
-    return matrix.toDF("invoice", *matrix_columns(codes)).fillna(0)
+    slots = _with_slots(lines, codes).groupBy("invoice").pivot("slot", list(range(len(codes))))
+    return slots.sum("cantidad").toDF("invoice", *matrix_columns(codes)).fillna(0)

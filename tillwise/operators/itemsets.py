@@ -1,7 +1,7 @@
 """Frequent itemsets by count distribution (Agrawal and Shafer, 1996).
 
 Baskets stay where they are. Each pass sends candidate sets to the tasks, the tasks count them in
-their own baskets, and Spark adds the counts up. Task memory is one Arrow batch, and the shuffle and
+their own baskets, and Spark adds the counts up. Task memory is a few Arrow batches; the shuffle and
 what is collected depend on the support threshold, not on the number of baskets.
 
 MLlib's FP-growth is not used because it sends every basket that holds an item to that item's task,
@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import islice
+from itertools import batched, islice
 from typing import Any
 
 import numpy as np
@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwise.runtime import materialize, ship_with_tasks, small_frame
+from tillwise.functions.bitsets import WORD_BITS, collect_masks, mask_names
+from tillwise.runtime import materialize, materialize_as_table, ship_with_tasks, small_frame
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
@@ -34,6 +35,11 @@ MAX_CANDIDATES_PER_PASS = 2_000_000
 # Larger sets are counted ahead, in the same pass, while they add at most this many prefixes.
 LOOKAHEAD_PREFIXES = 4_000
 
+# If more items than this look frequent by their lines, their invoices are counted instead.
+MAX_ITEMS_BY_LINES = 4_000
+
+_BATCHES_PER_BLOCK = 8
+
 Itemset = tuple[int, ...]
 
 # Sets of item numbers that differ only in their last, greatest item: (prefix, those last items).
@@ -114,7 +120,7 @@ def sample_invoices(lines: DataFrame, n_baskets: int, min_lines: int) -> DataFra
     invoices = lines.agg(F.approx_count_distinct("invoice")).first()[0]
     share = 1.25 * n_baskets / max(invoices, 1)
     while share < 1:
-        sample = materialize(lines.where(draw < share))
+        sample = materialize_as_table(lines.where(draw < share))
         drawn = sum(_count_baskets(sample.withColumn("group", F.lit(0)), min_lines).values())
         if drawn >= n_baskets:
             return sample
@@ -128,27 +134,40 @@ def _count_baskets(lines: DataFrame, min_lines: int) -> dict[Any, int]:
 
 
 def _plausible_items(lines: DataFrame, needed: dict[Any, int]) -> list[Row]:
-    """Items on enough lines to be frequent, rarest first; an item's position is its number.
+    """The items that may be frequent, by group and rarest first. An item's position is its number.
 
-    There are at most (lines per basket / support) of them per group, however large the table is.
+    Counting lines is cheap and can only overstate an item. Where that lets too many through, as a
+    huge invoice can, invoices are counted instead. Then at most (items per invoice / support) pass
+    in each group, however large the table is.
     """
-    enough: Column = F.map_from_arrays(F.lit(list(needed)), F.lit(list(needed.values())))
-    items = lines.groupBy("group", "item").agg(F.count("*").alias("lines"))
-    plausible = items.where(F.col("lines") >= enough[F.col("group")]).collect()
-    return sorted(plausible, key=lambda row: (row.lines, row.item))
+    enough = F.map_from_arrays(F.lit(list(needed)), F.lit(list(needed.values())))[F.col("group")]
+
+    def passing(count: Column) -> DataFrame:
+        items = lines.groupBy("group", "item").agg(count.alias("seen"))
+        return items.where(F.col("seen") >= enough).orderBy("group", "seen", "item")
+
+    items = passing(F.count("*")).limit(MAX_ITEMS_BY_LINES + 1).collect()
+    if len(items) > MAX_ITEMS_BY_LINES:
+        return passing(F.count_distinct("invoice")).collect()
+    return items
 
 
 def _encode(lines: DataFrame, items: list[Row], min_lines: int) -> DataFrame:
-    """Each basket as the numbers of its plausible items, which bounds even the largest invoice."""
-    schema = lines.select("group", "item", F.lit(0).alias("number")).schema
-    numbers = ((row.group, row.item, number) for number, row in enumerate(items))
+    """Each basket as masks of its plausible items, counted from its group's ``first`` number."""
+    firsts = {row.group: number for number, row in reversed(list(enumerate(items)))}
+    slots = [
+        (row.group, row.item, firsts[row.group], number - firsts[row.group])
+        for number, row in enumerate(items)
+    ]
+    n_slots = max(slot for *_, slot in slots) + 1
+    schema = lines.selectExpr("`group`", "item", "0 AS first", "0 AS slot").schema
     baskets = (
-        lines.join(small_frame(lines.sparkSession, numbers, schema), ["group", "item"], "left")
+        lines.join(small_frame(lines.sparkSession, slots, schema), ["group", "item"], "left")
         .groupBy("group", "invoice")
-        .agg(F.count("*").alias("lines"), F.collect_set("number").alias("numbers"))
+        .agg(F.count("*").alias("lines"), F.max("first").alias("first"), *collect_masks("slot", n_slots))
     )
-    kept = baskets.where((F.col("lines") >= min_lines) & (F.size("numbers") > 0))
-    return materialize(kept.select("numbers"))
+    kept = baskets.where((F.col("lines") >= min_lines) & F.isnotnull("first"))
+    return materialize(kept.select("first", *mask_names(n_slots)))
 
 
 def _mine(baskets: DataFrame, items: list[Row], needed: dict[Any, int]) -> dict[Itemset, int]:
@@ -220,17 +239,13 @@ def _count_candidates(
 def _count_in_task(
     batches: Iterable[pa.RecordBatch], families: list[Family]
 ) -> Iterator[pa.RecordBatch]:
-    """Count candidates by intersecting per-item bitmaps, one bit per basket of a batch."""
+    """Count candidates by intersecting the bitmaps of their items."""
     sizes = [len(last) for _, last in families]
     endings = np.concatenate([last for _, last in families]).astype(np.int32)
     counts = np.zeros(len(endings), np.int64)
     tallies = np.split(counts, np.cumsum(sizes)[:-1])
-    for batch in batches:
-        numbers = batch["numbers"].flatten().to_numpy()
-        basket = batch["numbers"].value_parent_indices().to_numpy().astype(np.uint64)
-        n_items = max(endings.max(initial=0), numbers.max(initial=0)) + 1
-        bitmaps = np.zeros((batch.num_rows // 64 + 1, n_items), np.uint64)
-        np.bitwise_or.at(bitmaps, (basket // 64, numbers), 1 << (basket % 64))
+    for block in batched(batches, _BATCHES_PER_BLOCK):
+        bitmaps = np.vstack([_item_bitmaps(batch, endings.max(initial=0) + 1) for batch in block])
         for (prefix, last), tally in zip(families, tallies):
             holders = np.bitwise_and.reduce(bitmaps[:, prefix], axis=1)
             words = np.flatnonzero(holders)
@@ -239,3 +254,15 @@ def _count_in_task(
     family = np.repeat(np.arange(len(families), dtype=np.int32), sizes)
     seen = counts > 0
     yield pa.record_batch({"family": family[seen], "last": endings[seen], "count": counts[seen]})
+
+
+def _item_bitmaps(batch: pa.RecordBatch, n_items: int) -> np.ndarray:
+    """Transpose encoded baskets: a column per item number below ``n_items``, a bit per basket."""
+    first, *masks = (column.to_numpy() for column in batch.columns)
+    bits = np.unpackbits(np.column_stack(masks).view(np.uint8), axis=1, bitorder="little")
+    basket, slot = np.divmod(np.flatnonzero(bits.view(bool)), bits.shape[1])
+    number = first[basket] + slot
+    basket, number = basket[number < n_items].astype(np.uint64), number[number < n_items]
+    bitmaps = np.zeros((batch.num_rows // WORD_BITS + 1, n_items), np.uint64)
+    np.bitwise_or.at(bitmaps, (basket // WORD_BITS, number), 1 << (basket % WORD_BITS))
+    return bitmaps

@@ -16,7 +16,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.points import AXES, grid_summary, nearest_in_each, squared_distances
+from tillwise.operators.points import (
+    AXES,
+    Centroids,
+    grid_summary,
+    nearest_cluster,
+    squared_distances,
+    with_models,
+)
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +33,7 @@ MAX_ITERATIONS = 300
 MOVEMENT_TOLERANCE = 1e-4
 
 # A clustering is settled once at most this share of points is nearer to another cluster's mean.
-MAX_MISPLACED_SHARE = 0.002
+MAX_MISPLACED_SHARE = 0.005
 
 _MIN_SUMMARY_CELLS = 200
 _SAME_POINT_VARIANCE = 1e-26
@@ -51,14 +58,16 @@ def measure_clusters(
     points: DataFrame, models: Sequence[np.ndarray], previous: Sequence[np.ndarray] = ()
 ) -> list[Clustering]:
     """Assign all points under each set of centroids and aggregate the clusters, in one pass."""
-    labelled = points.select(*AXES, nearest_in_each([*models, *previous]).alias("labels"))
-    current = F.posexplode_outer(F.slice("labels", 1, len(models))).alias("model", "cluster_id")
-    clusters = labelled.select("*", current).groupBy("model", "cluster_id")
-    rows = clusters.agg(
+    k = max(map(len, models))
+    labelled = with_models(points, centroids=models, previous=previous or models)
+    cluster = F.col("cluster_id")
+    switched = cluster != nearest_cluster("previous", k) if previous else F.lit(False)
+    clusters = labelled.withColumn("cluster_id", nearest_cluster("centroids", k))
+    rows = clusters.withColumn("switched", switched).groupBy("model", cluster).agg(
         F.expr(f"array({', '.join(f'avg({axis})' for axis in AXES)}) AS mean"),
         F.expr("count(*) AS size"),
         F.expr(f"({' + '.join(f'var_pop({axis})' for axis in AXES)}) * count(*) AS cost"),
-        F.expr(f"count_if(cluster_id != get(labels, model + {len(models)})) AS switched"),
+        F.expr("count_if(switched) AS switched"),
     ).collect()
 
     def clustering(model: int, centroids: np.ndarray) -> Clustering:
@@ -74,7 +83,7 @@ def measure_clusters(
 
 def refine_centroids(
     points: DataFrame,
-    centroids: Sequence[Sequence[float]],
+    centroids: Centroids,
     tolerance: float = MOVEMENT_TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
 ) -> tuple[Clustering, int]:

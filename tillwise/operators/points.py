@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,52 +18,62 @@ ship_with_tasks(__name__)
 
 AXES = ("recencia_z", "frecuencia_z", "monto_z")
 
+Centroids = np.ndarray | Sequence[Sequence[float]]
+
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The matrix of squared Euclidean distances from each point to each of the others."""
     return sum((points[:, axis, None] - others[:, axis]) ** 2 for axis in range(points.shape[1]))
 
 
-def squared_distances_to(centroids: Sequence[Sequence[float]]) -> Column:
-    """An array with a point's squared distance to each centroid."""
-    sums = (
-        " + ".join(f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(AXES, centroid))
-        for centroid in centroids
-    )
-    return F.expr(f"array({', '.join(sums)})")
+def with_models(points: DataFrame, **sets: Sequence[Centroids]) -> DataFrame:
+    """Each point once per ``model``, with that model's entry of every named list as a column.
 
+    The centroids arrive as values of a column instead of as constants in an expression, so Spark
+    reuses its generated code from one iteration to the next.
+    """
 
-def with_nearest_centroid(points: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
-    """Add the nearest centroid's position as ``cluster_id``, the lowest on a tie, and its distance."""
-    nearest = F.array_min("distances")
-    assigned = {
-        "cluster_id": (F.array_position("distances", nearest) - 1).cast("int"),
-        "centroid_distance": F.sqrt(nearest),
-    }
-    measured = points.withColumn("distances", squared_distances_to(centroids))
-    return measured.withColumns(assigned).drop("distances")
+    def literal(centroids: Centroids) -> str:
+        return f"array({', '.join(f'{value!r}D' for value in np.ravel(centroids).tolist())})"
 
+    models = (
+        f"struct({model}, {', '.join(map(literal, entries))})"
+        for model, entries in enumerate(zip(*sets.values(), strict=True))
+    )
+    return points.selectExpr("*", f"inline(array({', '.join(models)})) AS (model, {', '.join(sets)})")
 
-def nearest_in_each(models: Sequence[np.ndarray]) -> Column:
-    """An array with a point's nearest centroid in each set of centroids.
 
-    Centroids written into an expression would have Spark compile new code at every iteration, and
-    for many sets a method too long to be optimized. In an Arrow function they are only data.
-    """
+def offsets_sql(centroids: str, cluster: int | str) -> list[str]:
+    """A point's offset along each axis from one centroid in a column made by :func:`with_models`."""
+    return [
+        f"({axis} - get({centroids}, {len(AXES)} * {cluster} + {index}))"
+        for index, axis in enumerate(AXES)
+    ]
 
-    def nearest(*axes: pa.Array) -> pa.Array:
-        points = np.column_stack(axes)
-        labels = np.column_stack([squared_distances(points, model).argmin(1) for model in models])
-        offsets = np.arange(len(points) + 1) * len(models)
-        return pa.ListArray.from_arrays(offsets, labels.astype(np.int32).ravel())
 
-    return F.arrow_udf(nearest, "array<int>")(*AXES)
+def squared_distance_sql(centroids: str, cluster: int | str) -> str:
+    """A point's squared distance to that centroid; null if the model has no such cluster."""
+    return " + ".join(f"pow({offset}, 2)" for offset in offsets_sql(centroids, cluster))
 
 
-def label_points(points: DataFrame, models: Sequence[np.ndarray]) -> DataFrame:
-    """Each point once per set of centroids, with ``model`` and ``cluster_id``."""
-    labels = F.posexplode_outer(nearest_in_each(models)).alias("model", "cluster_id")
-    return points.select(*AXES, labels)
+def nearest_cluster(centroids: str, max_clusters: int) -> Column:
+    """The position of a point's nearest centroid in such a column, the lowest on a tie."""
+    each = ", ".join(squared_distance_sql(centroids, cluster) for cluster in range(max_clusters))
+    distances = F.expr(f"array({each})")
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+
+
+def with_nearest_centroid(
+    points: DataFrame, centroids: Centroids, measure_to: Centroids | None = None
+) -> DataFrame:
+    """Add ``cluster_id``, and ``centroid_distance`` to its centroid or its entry in ``measure_to``."""
+    centres = centroids if measure_to is None else measure_to
+    return (
+        with_models(points, centroids=[centroids], centres=[centres])
+        .withColumn("cluster_id", nearest_cluster("centroids", len(centroids)))
+        .withColumn("centroid_distance", F.sqrt(F.expr(squared_distance_sql("centres", "cluster_id"))))
+        .drop("model", "centroids", "centres")
+    )
 
 
 def grid_summary(

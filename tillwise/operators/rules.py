@@ -19,7 +19,7 @@ from tillwise.functions.rounding import round_ratio
 from tillwise.operators.baskets import MIN_BASKET_LINES
 from tillwise.operators.itemsets import Thresholds, mine_itemsets
 from tillwise.operators.ranking import top_ranked
-from tillwise.runtime import broadcast_if_small, materialize
+from tillwise.runtime import broadcast_if_small, materialize, materialize_as_table
 
 MIN_SUPPORT = 0.01
 MIN_LIFT = 1.0
@@ -155,14 +155,17 @@ def active_rules(published: DataFrame) -> DataFrame:
     )
 
 
-def _rule_items_per_invoice(sales: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each invoice's number of ``lines``, and as ``held`` its codes that occur in any rule."""
-    codes = rules.select(F.explode(F.concat(*SIDES)).alias("code")).distinct()
-    return (
-        sales.join(broadcast_if_small(codes), F.col("stockcode") == F.col("code"), "left")
-        .groupBy("invoice")
-        .agg(F.count("*").alias("lines"), F.sort_array(F.collect_set("code")).alias("held"))
+def _rule_items_per_invoice(sales: DataFrame, rules: DataFrame, min_lines: int) -> DataFrame:
+    """Invoices of at least ``min_lines`` lines, with ``held``: their codes that some rule names.
+
+    When one line is enough, invoices without any such code are left out.
+    """
+    codes = broadcast_if_small(rules.select(F.explode(F.concat(*SIDES)).alias("code")).distinct())
+    lines = sales.join(codes, F.col("stockcode") == F.col("code"), "left" if min_lines > 1 else "inner")
+    invoices = lines.groupBy("invoice").agg(
+        F.count("*").alias("lines"), F.sort_array(F.collect_set("code")).alias("held")
     )
+    return invoices.where(F.col("lines") >= min_lines).drop("lines")
 
 
 def _join_contained(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -190,7 +193,7 @@ def recheck_rules(
 ) -> DataFrame:
     """Measure each distinct rule on the sales' baskets and tell whether it ``still_holds``."""
     rules = rules.select(*SIDES).distinct().withColumn("whole", F.sort_array(F.array_union(*SIDES)))
-    baskets = _rule_items_per_invoice(sales, rules).where(F.col("lines") >= MIN_BASKET_LINES)
+    baskets = _rule_items_per_invoice(sales, rules, MIN_BASKET_LINES)
     contents = materialize(baskets.groupBy("held").agg(F.count("*").alias("baskets")))
     n_baskets = contents.agg(F.sum("baskets")).first()[0] or 0
 
@@ -208,32 +211,36 @@ def recheck_rules(
     return with_measures(counted).withColumn("still_holds", holds).drop("whole")
 
 
+def _offers(rules: DataFrame) -> DataFrame:
+    """Per distinct antecedent set ``items``, the products that its rules offer and on what terms."""
+    terms = F.struct("lift", "confianza")
+    return (
+        rules.withColumn("stockcode", F.explode("consequents"))
+        .where(is_product(F.col("stockcode")))
+        .groupBy(F.col("antecedents").alias("items"), "stockcode")
+        .agg(F.max(terms).alias("terms"))
+        .groupBy("items")
+        .agg(F.collect_list(F.struct("stockcode", "terms")).alias("offers"))
+    )
+
+
 def recommend(rules: DataFrame, sales: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` products per invoice that it lacks and that a rule fired by it suggests.
 
     A product takes the figures of its best firing rule: greatest lift, then greatest confidence.
+    Many invoices hold the same few rule items, so rules are applied once per distinct content.
     """
-    offer = F.struct((-F.col("lift")).alias("lift"), (-F.col("confianza")).alias("confianza"), "code")
-    offers = (
-        rules.withColumn("code", F.explode("consequents"))
-        .where(is_product(F.col("code")))
-        .groupBy(F.col("antecedents").alias("items"), "code")
-        .agg(F.min(offer).alias("offer"))
-        .groupBy("items")
-        .agg(F.sort_array(F.collect_list("offer")).alias("offers"))
+    invoices = materialize_as_table(_rule_items_per_invoice(sales, rules, min_lines=1))
+    by_merit = Window.partitionBy("held").orderBy(F.desc("terms"), "stockcode")
+    suggestions = (
+        _join_contained(invoices.select("held").distinct(), _offers(rules))
+        .select("held", F.inline("offers"))
+        .where(~F.array_contains("held", F.col("stockcode")))
+        .groupBy("held", "stockcode")
+        .agg(F.max("terms").alias("terms"))
+        .withColumn("suggestion_rank", F.row_number().over(by_merit))
+        .where(F.col("suggestion_rank") <= n)
     )
-    candidates = (
-        _join_contained(_rule_items_per_invoice(sales, rules), offers)
-        .select("invoice", "held", F.explode("offers").alias("offer"))
-        .where(~F.array_contains("held", F.col("offer.code")))
-        .groupBy("invoice", F.col("offer.code").alias("stockcode"))
-        .agg(F.min("offer").alias("offer"))
+    return invoices.join(broadcast_if_small(suggestions), "held").select(
+        "invoice", "stockcode", "suggestion_rank", "terms.lift", "terms.confianza"
     )
-    rank = F.row_number().over(Window.partitionBy("invoice").orderBy("offer"))
-    return candidates.select(
-        "invoice",
-        "stockcode",
-        rank.alias("suggestion_rank"),
-        (-F.col("offer.lift")).alias("lift"),
-        (-F.col("offer.confianza")).alias("confianza"),
-    ).where(F.col("suggestion_rank") <= n)

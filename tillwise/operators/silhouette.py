@@ -17,8 +17,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.operators.kmeans import Clustering
-from tillwise.operators.points import AXES, grid_summary, label_points, squared_distances
-from tillwise.runtime import ship_with_tasks, small_frame
+from tillwise.operators.points import (
+    AXES,
+    grid_summary,
+    nearest_cluster,
+    offsets_sql,
+    squared_distance_sql,
+    squared_distances,
+    with_models,
+)
+from tillwise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -94,21 +102,13 @@ def mean_silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> li
 
 
 def _pool(points: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
-    """Grid cells per cluster. The frames broadcast here have one row per cluster."""
-    centres = small_frame(
-        points.sparkSession,
-        (
-            (model, cluster_id, mean)
-            for model, clustering in enumerate(clusterings)
-            for cluster_id, mean in enumerate(clustering.means.tolist())
-        ),
-        "model int, cluster_id int, centre array<double>",
-    )
-    labelled = label_points(points, [clustering.centroids for clustering in clusterings])
-    centred = labelled.join(F.broadcast(centres), _CLUSTER, "left")
-    offsets = [F.col(axis) - F.col("centre")[index] for index, axis in enumerate(AXES)]
-    radius = F.avg(F.sqrt(sum(offset * offset for offset in offsets)))
-    radii = centred.groupBy(_CLUSTER).agg(F.greatest(radius, F.lit(1e-12)).alias("radius"))
-    relative = [offset / F.col("radius") for offset in offsets]
-    measured = centred.join(F.broadcast(radii), _CLUSTER, "left")
-    return grid_summary(measured, relative, RESOLUTION, _CLUSTER)
+    """Grid cells per cluster. The radii that are broadcast are one row per cluster."""
+    centroids = [clustering.centroids for clustering in clusterings]
+    labelled = with_models(
+        points, centroids=centroids, centres=[clustering.means for clustering in clusterings]
+    ).withColumn("cluster_id", nearest_cluster("centroids", max(map(len, centroids))))
+    radius = F.avg(F.sqrt(F.expr(squared_distance_sql("centres", "cluster_id"))))
+    radii = labelled.groupBy(_CLUSTER).agg(F.greatest(radius, F.lit(1e-12)).alias("radius"))
+    offsets = [F.expr(f"{offset} / radius") for offset in offsets_sql("centres", "cluster_id")]
+    measured = labelled.join(F.broadcast(radii), _CLUSTER, "left")
+    return grid_summary(measured, offsets, RESOLUTION, _CLUSTER)

@@ -13,7 +13,7 @@ from tillwise.operators.itemsets import Thresholds, mine_itemsets, sample_invoic
 from tillwise.operators.ranking import latest_rows, number_rows, top_ranked
 from tillwise.operators.rules import MIN_BASKETS, MIN_LIFT, MIN_SUPPORT, SIDES
 from tillwise.plans.common import read_sales, read_table
-from tillwise.runtime import materialize, small_frame
+from tillwise.runtime import materialize, materialize_as_table, small_frame
 from tillwise.sources import files
 from tillwise.sources.model_store import stored_or_mined
 from tillwise.sources.warehouse import Change, Warehouse
@@ -104,7 +104,8 @@ def approx_frequent_itemsets(
 ) -> DataFrame:
     """Frequent product sets estimated from a uniform sample of invoices, for a quick first look."""
     thresholds = Thresholds(min_support)
-    sample = sample_invoices(read_sales(spark, data_dir), sample_baskets, thresholds.min_lines)
+    lines = read_sales(spark, data_dir).select("invoice", "stockcode")
+    sample = sample_invoices(lines, sample_baskets, thresholds.min_lines)
     return _itemset_listing(mine_itemsets(sample, thresholds).itemsets).drop("basket_count")
 
 
@@ -202,7 +203,7 @@ def rules_by_segment(
     segments = read_table(spark, data_dir, "segmentacion_clientes")
     lines = baskets.segment_lines(read_sales(spark, data_dir), segments)
     thresholds = Thresholds(min_support, min_count, min_baskets=MIN_BASKETS)
-    return _rule_listing(materialize(lines), thresholds, min_lift, by="cluster_id")
+    return _rule_listing(materialize_as_table(lines), thresholds, min_lift, by="cluster_id")
 
 
 def brand_association_rules(
@@ -212,7 +213,7 @@ def brand_association_rules(
     source = Warehouse(spark, data_dir)
     lines = baskets.brand_lines(source.read("lineitem"), source.read("part"))
     thresholds = Thresholds(min_support, min_baskets=MIN_BASKETS)
-    return _rule_listing(materialize(lines), thresholds, min_lift, item="brand")
+    return _rule_listing(materialize_as_table(lines), thresholds, min_lift, item="brand")
 
 
 def basket_mining_summary(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import segments
 from tillwise.operators.kmeans import SEED, fit_kmeans, measure_clusters, refine_centroids
-from tillwise.operators.points import AXES, squared_distances_to, with_nearest_centroid
+from tillwise.operators.points import AXES, with_nearest_centroid
 from tillwise.operators.rfm import (
     FEATURES,
     customer_history,
@@ -84,9 +84,8 @@ def kmeans_segments(spark: SparkSession, data_dir: str, *, k: int = 5, seed: int
     points = Scaler.fit(rfm).apply(rfm)
     fitted = fit_kmeans(points, [k], seed).get(k)
     centroids, means = (fitted.centroids, fitted.means) if fitted else (_ONE_CLUSTER, _ONE_CLUSTER)
-    distance = F.sqrt(squared_distances_to(means)[F.col("cluster_id")])
-    assigned = with_nearest_centroid(points, centroids)
-    return assigned.select(*_customer_columns(), distance.alias("centroid_distance"))
+    assigned = with_nearest_centroid(points, centroids, measure_to=means)
+    return assigned.select(*_customer_columns(), "centroid_distance")
 
 
 def select_cluster_count(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:

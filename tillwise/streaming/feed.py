@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +16,31 @@ from tillwise.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# State never expires, so unless the session says otherwise it is kept off the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
     """Files in the layout of ``table`` that arrive under ``inbox``.
 
     Progress and state are saved in ``checkpoint``. With an ``interval`` such as ``"1 minute"`` a
-    job keeps running; without one it takes what has arrived and stops.
+    job keeps running; without one it takes what has arrived and stops. ``state_partitions``, by
+    default one per core, is fixed by the first start.
     """
 
     table: str
     inbox: str
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The arriving rows, under the table's declared schema."""
@@ -35,9 +49,30 @@ class Feed:
 
     def start(self, changes: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Hand each delivery's new or changed rows to ``handle``, resuming where it last stopped."""
+        spark = changes.sparkSession
         writer = changes.writeStream.outputMode("update").foreachBatch(handle)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        unset = {key: value for key, value in STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+        with _settings(spark, {**unset, "spark.sql.shuffle.partitions": str(partitions)}):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for as long as it takes a starting query to copy them."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def replay(
