@@ -13,7 +13,13 @@ from tillwise.functions.least_squares import fit_arima_orders
 from tillwise.operators import forecasts
 from tillwise.operators.sales import valid_sales
 from tillwise.operators.seasonal import search_arima_orders
-from tillwise.operators.series import CUSTOMERS, PRODUCTS, histories, with_filled_series
+from tillwise.operators.series import (
+    CUSTOMERS,
+    PRODUCTS,
+    filled_values,
+    histories,
+    with_filled_series,
+)
 from tillwise.runtime import small_frame
 from tillwise.sources.model_store import load_forecast_models, save_forecast_models
 
@@ -51,8 +57,7 @@ def test_simple_series_continue(spark):
 
 def test_gaps_are_filled_between_a_keys_own_first_and_last_month(spark):
     history = histories(sales_of(spark, A=[0, 2, 0, 6, -3, 1, 0]), PRODUCTS)
-    row = with_filled_series(history).first()
-    assert (row.first_month, row.monthly) == (month(1), [2, 0, 6, 0, 1])
+    assert history.select("first_month", filled_values()).first() == (month(1), [2, 0, 6, 0, 1])
 
 
 # A raw forecast, then what each guard makes of it for a history with peak 100 and mean 40.

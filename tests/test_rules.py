@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tests import brute_force
-from tests.support import facts, rows_of, run_sql, write_tables
+from tests.support import assert_matches_sql, facts, rows_of, run_sql, write_tables
 from tillwise.operators import baskets, itemsets, rules
 from tillwise.operators.itemsets import Thresholds, mine_itemsets, sample_invoices
 from tillwise.plans import baskets as jobs
@@ -67,6 +67,13 @@ def test_one_basket_of_the_whole_catalogue_is_counted_in_full(spark):
     assert (mined.n_itemsets, mined.max_size) == (1500 + 3 + 1, 3)
 
 
+def test_items_that_only_a_huge_invoice_repeats_are_weeded_out(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "MAX_ITEMS_BY_LINES", 20)
+    contents = [["A", "B"]] * 300 + [["A", *(f"x{n}" for n in range(500))] * 10]
+    mined = mine_itemsets(lines_of(spark, contents), Thresholds(0.01))
+    assert counts_of(mined.itemsets) == {("A",): 301, ("B",): 300, ("A", "B"): 300}
+
+
 def test_a_product_family_gives_its_known_rules_in_order(spark):
     # Baskets by which of three related products they hold; 33,995 in all.
     holding = {"A": 56, "B": 24, "C": 90, "AB": 28, "AC": 118, "BC": 54, "ABC": 354, "": 33_271}
@@ -143,6 +150,11 @@ def test_matrix_has_a_column_per_code_and_a_legend(spark, tmp_path, warehouse):
     assert rows_of(quantities) == [("1", 5, 0), ("2", 0, 1)]
 
 
+def test_quantity_matrix_matches_its_sql(spark, tiny_dir):
+    matrix = jobs.top_item_quantity_matrix(spark, tiny_dir)
+    assert_matches_sql(matrix, tiny_dir, baskets_sql.TOP_ITEM_QUANTITY_MATRIX)
+
+
 def test_mining_report_lists_thresholds_counts_and_ten_rules(spark, tiny_dir, tmp_path):
     summary = jobs.basket_mining_summary(spark, tiny_dir, target=str(tmp_path)).first()
     (report,) = (path.read_text() for path in tmp_path.rglob("*.txt"))

@@ -5,12 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows_of, table_of
+from tests.support import assert_matches_sql, rows_of, run_sql, table_of
 from tillwise.operators.reports import VIEWS
-from tillwise.plans import publishing, reporting, reporting_sql
+from tillwise.plans import publishing, publishing_sql, reporting, reporting_sql
 from tillwise.plans.common import CUTOFF, RUN_DATE
 from tillwise.scoring import RESULT_TABLES, ScoringRun
-from tillwise.sources.publishing import stage_from_date
+from tillwise.sources.publishing import stage_forecasts
 from tillwise.sources.warehouse import Change, Warehouse
 
 
@@ -93,9 +93,7 @@ def test_replacement_is_invisible_until_published_and_spares_unmatched_rows(spar
     stale = [("A", november, 4), ("B", CUTOFF, 5), (None, date(2030, 1, 1), 6)]
     fresh = [("A", november, 7)]
     warehouse.replace(table, table_of(spark, table, kept + stale))
-    update = stage_from_date(
-        warehouse, table, table_of(spark, table, fresh), "fecha_prediccion", CUTOFF, ["stockcode"]
-    )
+    update = stage_forecasts(warehouse, table, table_of(spark, table, fresh), "stockcode", CUTOFF)
     assert (update.rows_deleted, update.rows_written) == (3, 1)
     assert rows_of(warehouse.read(table)) == rows_of(table_of(spark, table, kept + stale))
     update.publish()
@@ -118,3 +116,29 @@ def test_views_give_the_reports_and_follow_their_tables(spark, tiny_dir, warehou
     changed = {"segmentacion_clientes": retired, "predicciones_mensuales": forecast}
     warehouse.commit(Change(replace=warehouse.stage_all(changed)))
     assert [spark.table(view).count() for view in VIEWS] == [0, 0, 0, 1]
+
+
+def test_permanent_views_serve_other_sessions_and_follow_later_runs(spark, tiny_dir, warehouse):
+    sizes = reporting.publish_reporting_views(spark, tiny_dir, target=warehouse.root, database="bi")
+    assert len(rows_of(sizes.where("row_count > 0"))) == 4
+    publishing.publish_customer_segments(spark.newSession(), tiny_dir, target=warehouse.root)
+    seen_by_client = spark.newSession().table("bi.vista_metricas_clientes")
+    assert rows_of(seen_by_client) == rows_of(reporting.customer_metrics(spark, warehouse.root))
+    assert rows_of(seen_by_client) != rows_of(reporting.customer_metrics(spark, tiny_dir))
+
+
+def test_a_run_dated_before_its_cutoff_still_replaces_itself(spark, tiny_dir, warehouse):
+    early = {"target": warehouse.root, "run_date": date(2011, 11, 20)}
+    first = rows_of(publishing.publish_association_rules(spark, tiny_dir, **early))
+    assert rows_of(publishing.publish_association_rules(spark, tiny_dir, **early)) == first
+
+
+def test_retraining_covers_every_product_and_customer(spark, any_dir):
+    figures = {row.kpi_nombre: row.valor for row in publishing.retrain_and_score(spark, any_dir).collect()}
+    usual = {row[0]: row[1] for row in rows_of(run_sql(any_dir, publishing_sql.SCORING_RUN_FIGURES))}
+    assert figures.keys() == usual.keys()
+    for name in ("Total Clientes", "Total Productos", "Ventas Totales", "Reglas de Asociación"):
+        assert figures.get(name) == usual.get(name)
+    assert figures.get("Predicciones Productos", 0) == 12 * figures["Total Productos"]
+    assert figures.get("Predicciones Clientes", 0) == 12 * figures["Total Clientes"]
+    assert figures.get("Clientes Segmentados", 0) == figures["Total Clientes"]

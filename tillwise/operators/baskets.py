@@ -66,10 +66,18 @@ def invoice_baskets(sales: DataFrame, min_lines: int = MIN_BASKET_LINES) -> Data
     return invoices.where(F.col("line_count") >= min_lines)
 
 
-def matrix_size(baskets: DataFrame) -> DataFrame:
-    """One row with the columns and the filled cells of the baskets' full presence matrix."""
-    cells = baskets.select(F.explode("items").alias("stockcode"))
-    return cells.agg(F.count_distinct("stockcode").alias("n_products"), F.count("*").alias("n_cells"))
+def matrix_size(sales: DataFrame) -> DataFrame:
+    """One row with the distinct codes in all baskets of two or more lines, and their total size.
+
+    No basket is assembled: a code's baskets are its invoices less those where it is the only line.
+    """
+    invoices = sales.groupBy("stockcode").agg(F.count_distinct("invoice").alias("n"))
+    sizes = sales.groupBy("invoice").agg(F.max("stockcode").alias("stockcode"), F.count("*").alias("n"))
+    lone = sizes.where(F.col("n") == 1).select("stockcode", F.lit(-1).alias("n"))
+    codes = invoices.unionByName(lone).groupBy("stockcode").agg(F.sum("n").alias("baskets"))
+    return codes.where(F.col("baskets") > 0).agg(
+        F.count("*").alias("n_products"), F.coalesce(F.sum("baskets"), F.lit(0)).alias("n_cells")
+    )
 
 
 def matrix_columns(codes: Sequence[str]) -> dict[str, str]:
@@ -78,9 +86,9 @@ def matrix_columns(codes: Sequence[str]) -> dict[str, str]:
 
 
 def _with_slots(lines: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """The lines of the given codes, with each code's position among them as ``slot``."""
+    """The lines of a short list of codes, with each code's position in it as ``slot``."""
     slots = small_frame(lines.sparkSession, enumerate(codes), "slot int, stockcode string")
-    return lines.join(slots, "stockcode")
+    return lines.join(F.broadcast(slots), "stockcode")
 
 
 def presence_matrix(lines: DataFrame, codes: Sequence[str]) -> DataFrame:

@@ -20,14 +20,14 @@ def _names_where(faults: Mapping[str, Column]) -> Column:
 
 def inspect_lines(raw: DataFrame) -> DataFrame:
     """Add each line's typed values, and ``clean``: whether all eight fields could be read."""
-    typed = raw.withColumns(
-        {
-            _VALUE_OF["quantity"]: read_integer(F.col("quantity"), "int"),
-            _VALUE_OF["invoicedate"]: read_clock_time(F.col("invoicedate")),
-            _VALUE_OF["price"]: read_price(F.col("price")),
-            _VALUE_OF["customer_id"]: read_integer(F.col("customer_id"), "bigint"),
-        }
+    values = F.struct(
+        read_integer(F.col("quantity"), "int").alias(_VALUE_OF["quantity"]),
+        read_clock_time(F.col("invoicedate")).alias(_VALUE_OF["invoicedate"]),
+        read_price(F.col("price")).alias(_VALUE_OF["price"]),
+        read_integer(F.col("customer_id"), "bigint").alias(_VALUE_OF["customer_id"]),
     )
+    # Filters on the values cannot be pushed below a generator, so each field is read only once.
+    typed = raw.select("*", F.inline(F.array(values)))
     clean = F.lit(True)
     for name in RAW_FIELDS:
         is_text = name not in _VALUE_OF

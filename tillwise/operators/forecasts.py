@@ -146,14 +146,15 @@ def recent_mean_forecasts(subject: Subject, horizon: int, seed: int | None = Non
     With a ``seed``, each month is varied by up to the subject's jitter. The factor is a hash of
     seed, key and month, so retried tasks and reruns draw the same one.
     """
+    if seed is None:
+        mean = round_ratio(F.col("recent_total"), F.col("months_used"), subject.places)
+        return F.array_repeat(mean, horizon)
 
-    def value(step: Column) -> Column:
-        if seed is None:
-            return round_ratio(F.col("recent_total"), F.col("months_used"), subject.places)
+    def varied(step: Column) -> Column:
         draw = F.xxhash64(F.lit(seed), F.col(subject.key), step) / _BIGINT_LIMIT
         return round_estimate(F.col("recent_mean") * (1 + subject.jitter * draw), subject.places)
 
-    return F.transform(_steps(horizon), value)
+    return F.transform(_steps(horizon), varied)
 
 
 def scored_forecasts(

@@ -161,10 +161,10 @@ def _encode(lines: DataFrame, items: list[Row], min_lines: int) -> DataFrame:
     ]
     n_slots = max(slot for *_, slot in slots) + 1
     schema = lines.selectExpr("`group`", "item", "0 AS first", "0 AS slot").schema
-    baskets = (
-        lines.join(small_frame(lines.sparkSession, slots, schema), ["group", "item"], "left")
-        .groupBy("group", "invoice")
-        .agg(F.count("*").alias("lines"), F.max("first").alias("first"), *collect_masks("slot", n_slots))
+    lookup = F.broadcast(small_frame(lines.sparkSession, slots, schema))
+    invoices = lines.join(lookup, ["group", "item"], "left").groupBy("group", "invoice")
+    baskets = invoices.agg(
+        F.count("*").alias("lines"), F.max("first").alias("first"), *collect_masks("slot", n_slots)
     )
     kept = baskets.where((F.col("lines") >= min_lines) & F.isnotnull("first"))
     return materialize(kept.select("first", *mask_names(n_slots)))

@@ -90,22 +90,38 @@ def leading_keys(history: DataFrame, subject: Subject, n: int) -> DataFrame:
     return top_ranked(history, [F.desc("total"), subject.key], n, "key_rank")
 
 
-def with_filled_series(history: DataFrame) -> DataFrame:
-    """Add ``monthly``, every month's value with 0 in the gaps, and ``series``, its ``log1p``."""
-    value = F.col("by_month")
-    filled = F.transform(
-        F.sequence(F.lit(0), F.col("n_months") - 1),
-        lambda step: F.coalesce(value[F.add_months("first_month", step)].cast("double"), F.lit(0)),
-    )
-    # Using the map outside the lambda too keeps the optimizer from rebuilding it for every month.
-    return (
-        history.withColumn("by_month", F.map_from_entries("points"))
-        .withColumn("monthly", F.when(value.isNotNull(), filled))
-        .withColumn("series", F.transform("monthly", F.log1p))
-        .drop("by_month")
+def history_rows(history: DataFrame, subject: Subject, *keep: str) -> DataFrame:
+    """Histories in long form: one row per key and month with sales, numbered in month order."""
+    months = history.select("*", F.posexplode_outer("points").alias("position", "point"))
+    return months.select(
+        *subject.identity(),
+        "point.anio_mes",
+        *keep,
+        (F.col("position") + 1).alias("month_no"),
+        F.col("point.value").cast("double").alias("monthly_value"),
     )
 
 
+def filled_values() -> Column:
+    """An array with a history's value in each of its ``n_months``, 0 in those without sales."""
+    points = F.col("points")
+
+    def zeros(count: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), count)
+
+    def after_gap(point: Column, index: Column) -> Column:
+        gap = month_number(point["anio_mes"]) - month_number(F.get(points, index - 1)["anio_mes"])
+        return F.array_append(zeros(F.coalesce(gap - 1, F.lit(0))), point["value"].cast("double"))
+
+    quiet_end = month_number("last_month") - month_number(F.element_at(points, -1)["anio_mes"])
+    return F.concat(F.flatten(F.transform(points, after_gap)), zeros(quiet_end))
+
+
+def with_filled_series(history: DataFrame) -> DataFrame:
+    """Add ``series``, what models are fitted to: ``ln(1 + value)`` for each month of the history."""
+    return history.withColumn("series", F.transform(filled_values(), F.log1p))
+
+
 def with_recent_mean(history: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
     """Add the mean of the last ``months`` months *with sales*; gaps are skipped, not zero.
 

@@ -86,6 +86,14 @@ def top_item_basket_matrix(
     return warehouse.read("basket_matrix").select("invoice", "presence", "item_count", "units")
 
 
+def top_item_quantity_matrix(
+    spark: SparkSession, data_dir: str, *, n: int = TOP_ITEMS
+) -> DataFrame:
+    """Each invoice's units of the most frequent real products, in columns numbered by item rank."""
+    lines = _product_lines(spark, data_dir)
+    return baskets.quantity_matrix(lines, baskets.top_item_codes(lines, n))
+
+
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
@@ -95,6 +103,15 @@ def frequent_itemsets(
     return number_rows(_itemset_listing(itemsets), order, "support_rank")
 
 
+def top_itemsets(
+    spark: SparkSession, data_dir: str, *, n: int = 10, min_support: float = MIN_SUPPORT
+) -> DataFrame:
+    """The frequent sets of products with the highest support."""
+    itemsets = mine_itemsets(read_sales(spark, data_dir), Thresholds(min_support)).itemsets
+    order = [F.desc("basket_count"), "itemset"]
+    return top_ranked(_itemset_listing(itemsets), order, n, "support_rank")
+
+
 def approx_frequent_itemsets(
     spark: SparkSession,
     data_dir: str,
@@ -148,9 +165,9 @@ def train_rule_model(
     n: int = 15,
 ) -> DataFrame:
     """Mine all rules into ``rule_model``, which saves scoring runs the mining; list the best."""
-    store = Warehouse(spark, target)
-    store.replace("rule_model", rules.mine_rules(read_sales(spark, data_dir), min_support, min_lift))
-    best = rules.with_text_sides(rules.top_rules(store.read("rule_model"), n))
+    found = rules.mine_rules(read_sales(spark, data_dir), min_support, min_lift)
+    saved = Warehouse(spark, target).replace("rule_model", found)
+    best = rules.with_text_sides(rules.top_rules(saved, n))
     return best.select("rule_rank", *SIDES, "basket_count", *_FIGURES)
 
 
@@ -172,8 +189,8 @@ def mine_top_item_rules(
     found = rules.with_measures(rules.derive_rules(mined.itemsets, min_lift))
     ranked = number_rows(found, rules.best_first(), "rule_rank")
     log.info("%d baskets, %d itemsets, %d rules", mined.n_baskets, mined.n_itemsets, ranked.count())
-    described = rules.with_descriptions(ranked, read_table(spark, data_dir, "dim_producto"))
-    return rules.with_text_sides(described).select(
+    products = Warehouse(spark, data_dir).read_optional("dim_producto")
+    return rules.with_text_sides(rules.with_descriptions(ranked, products)).select(
         *SIDES, "antecedent_desc", "consequent_desc", *_FIGURES, "rule_rank"
     )
 
@@ -228,7 +245,7 @@ def basket_mining_summary(
     sales = read_sales(spark, data_dir)
     mined = mine_itemsets(sales, Thresholds(min_support, min_baskets=MIN_BASKETS))
     found = materialize(rules.derive_rules(mined.itemsets, min_lift))
-    n_products, n_cells = baskets.matrix_size(baskets.invoice_baskets(sales)).first()
+    n_products, n_cells = baskets.matrix_size(sales).first()
     summary = {
         "n_baskets": mined.n_baskets,
         "n_products": n_products,
@@ -282,7 +299,7 @@ def describe_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Warehouse(spark, data_dir)
     sides = {side: split_codes(_PUBLISHED_NAMES[side]) for side in SIDES}
     published = source.read("reglas_asociacion").withColumns(sides)
-    return rules.with_descriptions(published, source.read("dim_producto")).select(
+    return rules.with_descriptions(published, source.read_optional("dim_producto")).select(
         "regla_id",
         "fecha_generacion",
         "antecedentes",

@@ -40,6 +40,14 @@ SELECT invoice,
        len(ranks)::INT AS item_count, units
 FROM held"""
 
+_UNITS_BY_RANK = ", ".join(
+    f"sum(if(item_rank = {rank}, cantidad, 0))::BIGINT AS item_{rank:03d}" for rank in range(1, 101)
+)
+
+# For a catalogue of at least a hundred real products.
+TOP_ITEM_QUANTITY_MATRIX = f"""
+WITH {_GOODS} SELECT invoice, {_UNITS_BY_RANK} FROM goods JOIN top USING (stockcode) GROUP BY ALL"""
+
 FREQUENT_ITEMSETS = f"""
 WITH RECURSIVE {SALES}, {mined(min_baskets=0)}
 SELECT array_to_string(items, ',') AS itemset, len(items)::INT AS item_count, held AS basket_count,
@@ -47,6 +55,10 @@ SELECT array_to_string(items, ',') AS itemset, len(items)::INT AS item_count, he
        row_number() OVER (ORDER BY held DESC, array_to_string(items, ',')) AS support_rank
 FROM itemsets"""
 
+TOP_ITEMSETS = f"""
+SELECT * REPLACE (support_rank::INT AS support_rank)
+FROM ({FREQUENT_ITEMSETS}) WHERE support_rank <= 10"""
+
 ASSOCIATION_RULES = f"""
 WITH RECURSIVE {SALES}, {mined()},
 shares AS (SELECT *, if_count / n AS a, then_count / n AS c FROM rules)

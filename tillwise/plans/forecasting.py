@@ -22,6 +22,7 @@ from tillwise.operators.series import (
     PRODUCTS,
     SUBJECTS,
     Subject,
+    filled_values,
     histories,
     leading_keys,
     with_filled_series,
@@ -30,7 +31,7 @@ from tillwise.operators.series import (
 from tillwise.plans.common import CUTOFF, read_sales, read_table
 from tillwise.runtime import materialize, union_all
 from tillwise.sources.model_store import load_forecast_models, save_forecast_models
-from tillwise.sources.publishing import stage_from_date
+from tillwise.sources.publishing import stage_forecasts
 from tillwise.sources.warehouse import Warehouse
 
 HOLDOUT_START = date(2010, 12, 1)
@@ -47,8 +48,8 @@ def _with_stored_models(spark: SparkSession, data_dir: str, subject: Subject) ->
 
 def customer_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's spend as a gapless monthly series, with the logarithm that models fit."""
-    series = with_filled_series(_histories(spark, data_dir, CUSTOMERS))
-    return series.select("*", F.posexplode_outer("monthly").alias("step", "monto")).select(
+    history = _histories(spark, data_dir, CUSTOMERS)
+    return history.select("*", F.posexplode(filled_values()).alias("step", "monto")).select(
         "customer_id",
         F.add_months("first_month", F.col("step")).alias("anio_mes"),
         "monto",
@@ -269,7 +270,7 @@ def replace_future_forecasts(
     months = forecasts.by_month(keys, forecasts.recent_mean_forecasts(PRODUCTS, horizon), "units")
     units = F.col("units").cast("bigint").alias("cantidad_predicha")
     rows = months.select("stockcode", "fecha_prediccion", units)
-    update = stage_from_date(warehouse, table, rows, "fecha_prediccion", cutoff, ["stockcode"])
+    update = stage_forecasts(warehouse, table, rows, "stockcode", cutoff)
     update.publish()
     return update.kept_rows.withColumn("is_new", F.lit(False)).unionByName(
         update.new_rows.withColumn("is_new", F.lit(True))

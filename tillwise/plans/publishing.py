@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.forecasts import HORIZON
+from tillwise.plans.baskets import train_rule_model
 from tillwise.plans.common import CUTOFF, RUN_DATE
-from tillwise.runtime import small_frame, union_all
-from tillwise.schemas import TABLES
+from tillwise.plans.forecasting import train_forecast_models
+from tillwise.plans.segmentation import train_customer_segments
+from tillwise.runtime import in_parallel, small_frame, union_all
+from tillwise.schemas import STAR_TABLES, TABLES
 from tillwise.scoring import RESULT_TABLES, STAGE_TABLES, STAGES, ScoringRun
 from tillwise.sources.model_store import MissingModelError
 from tillwise.sources.warehouse import Warehouse
@@ -120,13 +123,36 @@ def batch_run_all_stages(
     stages: Sequence[str] = STAGES,
     run_date: date = RUN_DATE,
     cutoff: date = CUTOFF,
+    view_database: str | None = None,
 ) -> DataFrame:
     """The whole scoring run, views included; return the dashboard figures that report on it."""
     run = _open_run(spark, data_dir, target, run_date, cutoff)
-    run.run(stages)
+    *_, figures = replace(run, view_database=view_database).run(stages)
+    if figures.error:
+        raise RuntimeError(f"The run's dashboard figures were not published. {figures.error}")
     return run.target.read("kpis_dashboard").where(F.col("fecha_actualizacion") == run_date)
 
 
+def retrain_and_score(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """From the star alone: train forecast models, clustering and rules, then score with them.
+
+    Returns the run's dashboard figures. Every product and customer gets a forecast.
+    """
+    warehouse = Warehouse(spark, target)
+    warehouse.copy_from(Warehouse(spark, data_dir), STAR_TABLES)
+    root = warehouse.root
+    trainers = (train_forecast_models, train_customer_segments, train_rule_model)
+    in_parallel(spark, lambda train: train(spark, root, target=root), trainers)
+    return batch_run_all_stages(spark, root, target=root, run_date=run_date, cutoff=cutoff)
+
+
 def batch_run_selected_stages(
     spark: SparkSession,
     data_dir: str,

@@ -53,10 +53,9 @@ def cluster_summary(
     spark: SparkSession, data_dir: str, *, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Rebuild ``resumen_clusters`` from the latest published segments."""
-    warehouse = Warehouse(spark, target)
-    latest = latest_rows(read_table(spark, data_dir, "segmentacion_clientes"), "fecha_actualizacion")
-    warehouse.replace("resumen_clusters", segments.cluster_summary(latest, run_date))
-    return warehouse.read("resumen_clusters")
+    published = read_table(spark, data_dir, "segmentacion_clientes")
+    summary = segments.cluster_summary(latest_rows(published, "fecha_actualizacion"), run_date)
+    return Warehouse(spark, target).replace("resumen_clusters", summary)
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +64,12 @@ def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reporting_views(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, target: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Register the reporting views for SQL clients, and count each one's rows through its name.
 
-    The cluster views need a segment table, and the forecast view a product forecast table.
+    The cluster views need a segment table, and the forecast view a product forecast table. The
+    views are permanent if a catalog ``database`` is named, and otherwise last for the session.
     """
     tables = {table for sql in reports.VIEWS.values() for table in reports.tables_of(sql)}
     warehouse = Warehouse(spark, data_dir).copy_to(target, tables)
@@ -77,6 +77,7 @@ def publish_reporting_views(
         warehouse,
         with_segments=warehouse.has("segmentacion_clientes"),
         with_forecasts=warehouse.has("predicciones_mensuales"),
+        database=database,
     )
     return union_all(
         spark.table(view).agg(F.lit(view).alias("view_name"), F.count("*").alias("row_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import rfm, sales
-from tillwise.operators.series import SUBJECTS, histories, leading_keys
+from tillwise.operators.series import SUBJECTS, histories, history_rows, leading_keys
 from tillwise.plans.common import read_sales, read_table
 from tillwise.runtime import union_all
 
@@ -66,19 +66,20 @@ def top_customers(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFra
     return located.select(columns).orderBy("customer_rank").limit(n)
 
 
+def monthly_histories(
+    spark: SparkSession, data_dir: str, *, entity_key: str | None = None
+) -> DataFrame:
+    """Every product's units and customer's spend month by month, or only those of one key."""
+    valid = read_sales(spark, data_dir)
+    months = union_all(history_rows(histories(valid, subject), subject) for subject in SUBJECTS)
+    return months if entity_key is None else months.where(F.col("entity_key") == entity_key)
+
+
 def top_key_histories(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
-    """The monthly histories of the leading products and customers, to review beside forecasts."""
+    """The monthly histories of the leading products and customers, to set beside forecasts."""
     valid = read_sales(spark, data_dir)
     return union_all(
-        leading_keys(histories(valid, subject), subject, n)
-        .select("*", F.posexplode_outer("points").alias("position", "point"))
-        .select(
-            *subject.identity(),
-            "point.anio_mes",
-            "key_rank",
-            (F.col("position") + 1).alias("month_no"),
-            F.col("point.value").cast("double").alias("monthly_value"),
-        )
+        history_rows(leading_keys(histories(valid, subject), subject, n), subject, "key_rank")
         for subject in SUBJECTS
     )
 

@@ -35,6 +35,13 @@ SELECT customer_id, row_number() OVER (ORDER BY monto DESC, customer_id)::INT AS
        {_COUNTRY}, monto::DOUBLE AS monto_total
 FROM rfm LEFT JOIN dim_cliente USING (customer_id) ORDER BY customer_rank LIMIT 20"""
 
+MONTHLY_HISTORIES = f"""
+WITH {SALES}, {HISTORIES}
+SELECT kind, entity_key, anio_mes,
+       row_number() OVER (PARTITION BY kind, entity_key ORDER BY anio_mes)::INT AS month_no,
+       value::DOUBLE AS monthly_value
+FROM monthly"""
+
 TOP_KEY_HISTORIES = f"""
 WITH {SALES}, {HISTORIES}
 SELECT kind, entity_key, anio_mes, key_rank::INT AS key_rank,

@@ -12,7 +12,9 @@ from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +23,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# What a failed Spark call raises.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep true sizes of skewed shuffle blocks, or hot keys go unseen beyond 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Let Spark free a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows planning severalfold.

@@ -6,18 +6,23 @@ from tillwise.operators.reports import VIEWS, tables_of
 from tillwise.sources.warehouse import Warehouse
 
 
-def register_views(warehouse: Warehouse, *, with_segments: bool, with_forecasts: bool) -> list[str]:
+def register_views(
+    warehouse: Warehouse, *, with_segments: bool, with_forecasts: bool, database: str | None = None
+) -> list[str]:
     """Create or replace the views that have something to show, and return their names.
 
-    They are stored as SQL text, so they follow the warehouse's later commits.
+    They are stored as SQL text, so they follow the warehouse's later commits. In a ``database`` of
+    the catalog they outlive the session and serve other clients; without one they are temporary.
     """
     views = ["vista_metricas_clientes"]
     if with_segments:
         views += ["vista_evolucion_clusters", "vista_productos_por_cluster"]
     if with_forecasts:
         views.append("vista_predicciones_vs_reales")
-    names = warehouse.sql_names({table for view in views for table in tables_of(VIEWS[view])})
+    tables = {table for view in views for table in tables_of(VIEWS[view])}
+    names = warehouse.sql_names(tables, database)
+    kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
     for view in views:
         definition = VIEWS[view].format(**names)
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {definition}")
-    return views
+        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{view} AS {definition}")
+    return [prefix + view for view in views]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -21,10 +22,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.runtime import in_parallel, new_work_folder, small_frame
+from tillwise.runtime import SPARK_ERRORS, in_parallel, new_work_folder, small_frame
 from tillwise.schemas import TABLES
 from tillwise.sources import files
 
+log = logging.getLogger(__name__)
+
+_commit_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Change:
@@ -51,15 +56,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = files.qualify(spark, root or new_work_folder(spark))
-        self._lock = threading.Lock()
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
-        return files.exists(self.spark, self.folders(table)[0])
+        return table in self._manifest().tables or files.exists(self.spark, self._plain(table))
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current rows lie."""
-        return self._manifest().tables.get(table, [f"{self.root}/{table}.parquet"])
+        return self._manifest().tables.get(table, [self._plain(table)])
 
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """The table's current rows, or those in ``folders``, under its declared schema."""
@@ -70,6 +74,16 @@ class Warehouse:
         """A declared table's rows, or none if it does not exist yet."""
         return self.read(table) if self.has(table) else small_frame(self.spark, [], TABLES[table])
 
+    def read_optional(self, table: str) -> DataFrame:
+        """A dimension that a job can do without: no rows, and a warning, if it cannot be read."""
+        try:
+            rows = self.read(table)
+            rows.first()
+        except SPARK_ERRORS as error:
+            log.warning("Going on without %s, which cannot be read: %s", table, error)
+            return small_frame(self.spark, [], TABLES[table])
+        return rows
+
     def progress(self, key: str) -> Any:
         """The progress note last committed under ``key``, if any."""
         return self._manifest().progress.get(key)
@@ -90,7 +104,7 @@ class Warehouse:
 
     def commit(self, change: Change) -> None:
         """Make all of a change visible in one step."""
-        with self._lock:
+        with _commit_lock:
             manifest = self._manifest()
             manifest.version += 1
             for table, folders in change.replace.items():
@@ -103,16 +117,20 @@ class Warehouse:
             path = f"{self.root}/_commits/{manifest.version:010d}.json"
             files.create_text(self.spark, path, json.dumps(asdict(manifest), indent=1))
             for table in (*change.replace, *change.append):
-                if f"sql/{table}" in manifest.progress:
-                    self._point_sql_name(table)
+                for view in manifest.progress.get(f"sql/{table}", []):
+                    self._point_view(view, table)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace all rows of a table. ``rows`` may be computed from the table itself."""
-        self.commit(Change(replace={table: self.stage(table, rows)}))
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a table by ``rows``, which may be computed from it; return them as written."""
+        folders = self.stage(table, rows)
+        self.commit(Change(replace={table: folders}))
+        return self.read(table, folders)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if needed."""
-        self.commit(Change(append={table: self.stage(table, rows)}))
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table, creating it if needed; return them as written."""
+        folders = self.stage(table, rows)
+        self.commit(Change(append={table: folders}))
+        return self.read(table, folders)
 
     def copy_to(self, root: str | None, tables: Iterable[str]) -> Warehouse:
         """The warehouse at ``root``, given a copy of each of these tables that it lacks."""
@@ -126,16 +144,34 @@ class Warehouse:
         if shared:
             self.commit(Change(replace=shared))
 
-    def sql_names(self, tables: Iterable[str]) -> dict[str, str]:
-        """Names under which this session's SQL sees the tables, now and after later commits."""
-        names = {table: self._point_sql_name(table) for table in tables}
-        self.commit(Change(progress={f"sql/{table}": name for table, name in names.items()}))
+    def sql_names(self, tables: Iterable[str], database: str | None = None) -> dict[str, str]:
+        """Names under which SQL sees the tables' current rows, now and after every later commit.
+
+        They are views in the catalog's ``database``, or temporary views if none is given.
+        """
+        prefix = f"{database}." if database else ""
+        suffix = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        names = {table: f"{prefix}{table}_{suffix}" for table in tables}
+        notes = {}
+        for table, view in names.items():
+            self._point_view(view, table)
+            notes[f"sql/{table}"] = sorted({view, *(self.progress(f"sql/{table}") or [])})
+        self.commit(Change(progress=notes))
         return names
 
-    def _point_sql_name(self, table: str) -> str:
-        name = f"{table}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
-        self.read_or_empty(table).createOrReplaceTempView(name)
-        return name
+    def _point_view(self, view: str, table: str) -> None:
+        rows = self.read_or_empty(table)
+        database = view.rpartition(".")[0]
+        if not database:
+            rows.createOrReplaceTempView(view)
+            return
+        folders = self.folders(table) if self.has(table) else self.stage(table, rows)
+        scans = (f"SELECT {', '.join(rows.columns)} FROM parquet.`{folder}`" for folder in folders)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(scans)}")
+
+    def _plain(self, table: str) -> str:
+        return f"{self.root}/{table}.parquet"
 
     def _manifest(self) -> _Manifest:
         path = files.last_match(self.spark, f"{self.root}/_commits/*.json")
