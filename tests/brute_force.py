@@ -38,7 +38,8 @@ def lowest_aics(y: Sequence[float]) -> dict[str, float]:
         "011": np.array(errors(y, 0, 1, weights)),
         "100": y[12:] - design @ np.linalg.lstsq(design, y[12:])[0],
     }
-    return {form: aic((e**2).sum(0).min(), len(y), PARAMETERS[form]) for form, e in residuals.items()}
+    sums = {form: (residual**2).sum(0).min() for form, residual in residuals.items()}
+    return {form: aic(sse, len(y), PARAMETERS[form]) for form, sse in sums.items()}
 
 
 def forecast(y: Sequence[float], intercept, lag_weight, error_weight, months: int) -> list[float]:
@@ -71,7 +72,9 @@ def arima_errors(y: Sequence[float], d: int, seasonal_d: int, c, ar, ma, sar, sm
 def subset_counts(baskets: Iterable[Iterable[str]]) -> Counter:
     """How many baskets hold each non-empty set of items."""
     sets = (sorted(set(basket)) for basket in baskets)
-    return Counter(s for items in sets for n in range(len(items)) for s in combinations(items, n + 1))
+    return Counter(
+        subset for items in sets for n in range(len(items)) for subset in combinations(items, n + 1)
+    )
 
 
 def standardize(features: np.ndarray) -> np.ndarray:

@@ -33,7 +33,12 @@ NULLABLE = {
     "lineitem": ["l_partkey", "l_quantity", "l_returnflag"],
     "part": ["p_brand", "p_retailprice"],
 }
-REPEATABLE = ["predicciones_mensuales", "segmentacion_clientes", "reglas_asociacion", "kpis_dashboard"]
+REPEATABLE = [
+    "predicciones_mensuales",
+    "segmentacion_clientes",
+    "reglas_asociacion",
+    "kpis_dashboard",
+]
 HOT_KEYS = {"fact_ventas": ["invoice", "customer_id"], "raw_lines": ["invoice", "stockcode"]}
 
 BIG_ID = 2**63 - 1

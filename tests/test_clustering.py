@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, facts, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    facts,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 from tillwise.operators import segments
 from tillwise.operators.kmeans import fit_kmeans, measure_clusters, refine_centroids
 from tillwise.operators.points import AXES, with_nearest_centroid
@@ -114,7 +121,8 @@ def test_stored_clusters_silhouettes_are_close_to_exact(spark, data_dir):
     model, points = stored_points(spark, data_dir)
     labels = brute_force.distances(points, np.array(model.centroids)).argmin(1)
     exact = brute_force.silhouettes(points, labels)
-    expected = [(c, (labels == c).sum(), exact[labels == c].mean(), exact.mean()) for c in set(labels)]
+    scores = {cluster: exact[labels == cluster] for cluster in set(labels)}
+    expected = [(cluster, len(own), own.mean(), exact.mean()) for cluster, own in scores.items()]
     result = rows_of(segmentation.segment_silhouette(spark, data_dir))
     assert result == [pytest.approx(row, abs=0.005) for row in sorted(expected)]
 
@@ -140,7 +148,8 @@ def test_awkward_shapes_are_clustered_and_scored_well(spark, shape):
         labels = brute_force.distances(coordinates, clustering.centroids).argmin(1)
         exact = brute_force.silhouettes(coordinates, labels)
         estimated = {row.cluster_id: row.silhouette for row in scores if row.model == model}
-        assert estimated == pytest.approx({c: exact[labels == c].mean() for c in range(k)}, abs=0.015)
+        expected = {cluster: exact[labels == cluster].mean() for cluster in range(k)}
+        assert estimated == pytest.approx(expected, abs=0.015)
 
 
 def test_silhouette_uses_plain_distances(spark):

@@ -130,7 +130,8 @@ def test_all_products_get_their_models_forecast(spark, any_dir):
         history = products[code]
         raw = checked_forecasts(rows[0], history)
         expected = [history.recent_mean] * 12 if max(raw) >= 2**63 else raw
-        assert [row.fecha_prediccion for row in rows] == [month(i + 1, history.last) for i in range(12)]
+        following = [month(step, history.last) for step in range(1, 13)]
+        assert [row.fecha_prediccion for row in rows] == following
         units = [max(0, round(value)) for value in expected]
         assert [row.cantidad_predicha for row in rows] == pytest.approx(units, rel=1e-12)
 
@@ -223,7 +224,8 @@ def test_full_grid_stops_after_the_given_number_of_fits(spark, tiny_dir):
 
 def test_fallback_varies_within_bounds_and_repeats_with_its_seed(spark, shop_dir):
     result = forecasting.fallback_forecasts(spark, shop_dir)
-    assert_matches_sql(result.drop("forecast_value"), shop_dir, forecasting_sql.LEADING_RECENT_MEANS)
+    bases = result.drop("forecast_value")
+    assert_matches_sql(bases, shop_dir, forecasting_sql.LEADING_RECENT_MEANS)
     rows = rows_of(result)
     for kind, spread, step in (("product", 0.15, 1), ("customer", 0.10, 0.01)):
         pairs = [(base, value) for row_kind, _, _, base, value in rows if row_kind == kind]

@@ -35,8 +35,8 @@ def sales_of(spark, **units_by_code):
 
 
 def constant_model(model_id, code, intercept, last_month=month(0)):
-    year = [0.0] * 12
-    return (model_id, "product", code, None, "000", intercept, 0.0, 0.0, None, last_month, year, year, 1)
+    state = (last_month, [0.0] * 12, [0.0] * 12, 1)
+    return (model_id, "product", code, None, "000", intercept, 0.0, 0.0, None, *state)
 
 
 def test_simple_series_continue(spark):
@@ -133,7 +133,8 @@ def test_saving_replaces_only_the_saved_keys_models(spark, warehouse):
     level = F.rint(F.expm1("intercept"))
     products = load_forecast_models(warehouse, PRODUCTS).select("stockcode", level)
     assert rows_of(products) == [("1", 4), ("A", 1), ("B", 9)]
-    assert rows_of(load_forecast_models(warehouse, CUSTOMERS).select("customer_id", level)) == [(1, 3)]
+    customers = load_forecast_models(warehouse, CUSTOMERS).select("customer_id", level)
+    assert rows_of(customers) == [(1, 3)]
     assert warehouse.read("forecast_models").select("model_id").distinct().count() == 4
 
 

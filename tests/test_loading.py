@@ -11,7 +11,7 @@ from tillwise.operators.star import flatten_star
 from tillwise.plans import loading, loading_sql, sales
 from tillwise.sources import star_loader
 from tillwise.sources.database import embedded_database
-from tillwise.sources.star_loader import IntegrityError, append_delivery, prepare_delivery, read_star
+from tillwise.sources.star_loader import append_delivery, prepare_delivery, read_star
 from tillwise.sources.warehouse import Warehouse
 
 # Made up for the test; the last four lines are deliberately faulty.
@@ -41,9 +41,14 @@ def csv_folder(tmp_path):
     return str(folder)
 
 
+def load_export(warehouse, csv_folder):
+    root = warehouse.root
+    loading.load_star_schema(warehouse.spark, root, target=root, csv_folder=csv_folder)
+
+
 def test_an_export_becomes_a_star_that_other_jobs_can_read(spark, csv_folder, warehouse):
     for _ in range(2):
-        loading.load_star_schema(spark, warehouse.root, target=warehouse.root, csv_folder=csv_folder)
+        load_export(warehouse, csv_folder)
     star = read_star(warehouse)
     assert [table.count() for table in star.values()] == [9, 6, 4, 4]
     assert rows_of(star["dim_cliente"])[0] == (1, "UK")
@@ -57,18 +62,20 @@ def test_an_export_becomes_a_star_that_other_jobs_can_read(spark, csv_folder, wa
     assert rfm == [(1, 52, 2, 24), (2, 30, 1, 38), (4, 1, 1, 2.5)]
 
 
-def test_a_star_that_fails_its_checks_is_not_published(spark, csv_folder, warehouse, monkeypatch):
+def test_a_star_that_fails_its_checks_is_not_published(csv_folder, warehouse, monkeypatch):
     complete = star_loader.dimensions
     monkeypatch.setattr(
         star_loader, "dimensions", lambda clean: {t: d.limit(1) for t, d in complete(clean).items()}
     )
-    with pytest.raises(IntegrityError, match="orphan"):
-        loading.load_star_schema(spark, warehouse.root, target=warehouse.root, csv_folder=csv_folder)
+    with pytest.raises(star_loader.IntegrityError, match="orphan"):
+        load_export(warehouse, csv_folder)
     assert not warehouse.has("fact_ventas")
 
 
 def test_files_read_in_many_splits_keep_their_order(spark, tiny_dir, tmp_path):
-    sql = "SELECT file_name, string_agg(line_text, chr(10) ORDER BY line_no) FROM csv_lines GROUP BY 1"
+    sql = """
+        SELECT file_name, string_agg(line_text, chr(10) ORDER BY line_no)
+        FROM csv_lines GROUP BY file_name"""
     for name, text in rows_of(run_sql(tiny_dir, sql)):
         (tmp_path / name).write_text(text + "\n", newline="\r\n")
     session = spark.newSession()
@@ -101,9 +108,9 @@ READINGS = [
 
 def test_fields_are_read_strictly(spark):
     rows = [raw_line(order, **{name: text}) for order, (name, text, _) in enumerate(READINGS)]
-    clean = {row.src_order: row for row in clean_lines(table_of(spark, "raw_lines", rows)).collect()}
-    read = [clean[order][case[0]] if order in clean else None for order, case in enumerate(READINGS)]
-    assert read == [value for _, _, value in READINGS]
+    clean = clean_lines(table_of(spark, "raw_lines", rows)).collect()
+    read = {row.src_order: row[READINGS[row.src_order][0]] for row in clean}
+    assert read == {order: case[2] for order, case in enumerate(READINGS) if case[2] is not None}
 
 
 def test_a_repeated_delivery_changes_nothing(spark, tiny_dir, warehouse):
@@ -131,7 +138,9 @@ def test_an_abandoned_delivery_shows_dimensions_but_no_facts_and_loads_once_late
 
 @pytest.mark.parametrize(("batches", "stop_in_batch"), [(1, 1), (4, 4)])
 def test_restart_gives_the_same_star_wherever_it_stops(spark, tiny_dir, batches, stop_in_batch):
-    drilled = loading.load_star_restart(spark, tiny_dir, batches=batches, stop_in_batch=stop_in_batch)
+    drilled = loading.load_star_restart(
+        spark, tiny_dir, batches=batches, stop_in_batch=stop_in_batch
+    )
     assert rows_of(drilled) == rows_of(run_sql(tiny_dir, loading_sql.LOAD_STAR_RESTART))
 
 
@@ -167,3 +176,11 @@ def test_database_tables_are_recreated_and_keep_their_values(spark):
         database.replace_table("lines", rows.where("id < 3"), "id")
         database.append("lines", rows.where("id = 3"))
         assert rows_of(database.read_table("lines", "id", 1, 2)) == rows_of(rows)
+
+
+def test_result_tables_can_be_sent_to_a_database(spark, tiny_dir):
+    rules = Warehouse(spark, tiny_dir).read("reglas_asociacion")
+    with embedded_database(spark) as database:
+        database.replace_table("reglas_asociacion", rules)
+        stored = database.read_table("reglas_asociacion", "regla_id", 1, 99)
+        assert rows_of(stored) == rows_of(rules)

@@ -1,13 +1,14 @@
 """Itemset mining and rules on small baskets, against brute force and known figures."""
 
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches_sql, facts, rows_of, run_sql, write_tables
-from tillwise.operators import baskets, itemsets, rules
+from tests.support import assert_matches_sql, facts, rows_of, write_tables
+from tillwise.operators import baskets, itemsets, rules, support_counting
 from tillwise.operators.itemsets import Thresholds, mine_itemsets, sample_invoices
 from tillwise.plans import baskets as jobs
 from tillwise.plans import baskets_sql, publishing
@@ -22,7 +23,8 @@ def lines_of(spark, contents, segment=0):
 
 def random_baskets(seed, count):
     dice = random.Random(seed)
-    return [dice.choices("ABCDEFGHIJ", range(10, 0, -1), k=dice.randint(1, 12)) for _ in range(count)]
+    popularity = range(10, 0, -1)
+    return [dice.choices("ABCDEFGHIJ", popularity, k=dice.randint(1, 12)) for _ in range(count)]
 
 
 def counts_of(mined):
@@ -34,16 +36,31 @@ def expected_counts(contents, one_in):
     return {s: n for s, n in brute_force.subset_counts(kept).items() if n * one_in >= len(kept)}
 
 
-@pytest.mark.parametrize(("per_pass", "lookahead"), [(2_000_000, 4_000), (60, 0), (500, 60)])
-def test_mining_is_exact_however_the_passes_are_cut(spark, monkeypatch, per_pass, lookahead):
-    monkeypatch.setattr(itemsets, "MAX_CANDIDATES_PER_PASS", per_pass)
-    monkeypatch.setattr(itemsets, "LOOKAHEAD_PREFIXES", lookahead)
+@pytest.fixture(
+    params=[
+        {},
+        {"MAX_CANDIDATES_PER_PASS": 60, "LOOKAHEAD_FAMILIES": 0},
+        {"LOOKAHEAD_FAMILIES": 60},
+        {"MAX_ITEMS": 1},
+        {"MAX_ITEMSETS": 2},
+    ],
+    ids=["one pass", "many passes", "short lookahead", "too many items", "too many sets"],
+)
+def any_limits(request, monkeypatch):
+    """Limits that send the mining down each of its paths in turn."""
+    for name, limit in request.param.items():
+        monkeypatch.setattr(support_counting, name, limit)
+
+
+@pytest.mark.usefixtures("any_limits")
+def test_mining_is_exact(spark):
     contents = random_baskets(1, 400)
-    mined = mine_itemsets(lines_of(spark, contents), Thresholds(0.02))
-    assert counts_of(mined.itemsets) == expected_counts(contents, 50)
-    assert mined.max_size >= 6
+    counts = counts_of(mine_itemsets(lines_of(spark, contents), Thresholds(0.02)).itemsets)
+    assert counts == expected_counts(contents, 50)
+    assert max(map(len, counts)) >= 6
 
 
+@pytest.mark.usefixtures("any_limits")
 def test_each_group_is_mined_against_its_own_baskets(spark):
     groups = {1: random_baskets(2, 600), 2: random_baskets(3, 150), 3: random_baskets(4, 20)}
     first, second, third = (lines_of(spark, contents, key) for key, contents in groups.items())
@@ -54,6 +71,7 @@ def test_each_group_is_mined_against_its_own_baskets(spark):
     assert mined.where("segment = 3").isEmpty()
 
 
+@pytest.mark.usefixtures("any_limits")
 def test_support_boundary_is_exact(spark):
     contents = [["A", "B"]] * 7 + [["C", "D"]] * 6 + [[f"x{n}", f"x{n}"] for n in range(87)]
     mined = mine_itemsets(lines_of(spark, contents), Thresholds(0.07))
@@ -64,11 +82,12 @@ def test_one_basket_of_the_whole_catalogue_is_counted_in_full(spark):
     codes = [f"{number:04d}" for number in range(1500)]
     contents = [codes * 3, *([code, code] for code in codes), codes[:3]]
     mined = mine_itemsets(lines_of(spark, contents), Thresholds(0.001))
-    assert (mined.n_itemsets, mined.max_size) == (1500 + 3 + 1, 3)
+    assert Counter(map(len, counts_of(mined.itemsets))) == {1: 1500, 2: 3, 3: 1}
 
 
 def test_items_that_only_a_huge_invoice_repeats_are_weeded_out(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "MAX_ITEMS_BY_LINES", 20)
+    monkeypatch.setattr(support_counting, "MAX_ITEMS", 60)
+    monkeypatch.delattr(itemsets, "FPGrowth")
     contents = [["A", "B"]] * 300 + [["A", *(f"x{n}" for n in range(500))] * 10]
     mined = mine_itemsets(lines_of(spark, contents), Thresholds(0.01))
     assert counts_of(mined.itemsets) == {("A",): 301, ("B",): 300, ("A", "B"): 300}
@@ -121,8 +140,8 @@ def test_measures_survive_counts_whose_products_exceed_a_bigint(spark):
 
 
 def test_small_tables_are_not_sampled(spark, any_dir):
-    exact = run_sql(any_dir, f"SELECT itemset, item_count, support FROM ({baskets_sql.FREQUENT_ITEMSETS})")
-    assert rows_of(jobs.approx_frequent_itemsets(spark, any_dir)) == rows_of(exact)
+    exact = f"SELECT itemset, item_count, support FROM ({baskets_sql.FREQUENT_ITEMSETS})"
+    assert_matches_sql(jobs.approx_frequent_itemsets(spark, any_dir), any_dir, exact)
 
 
 def test_a_sample_holds_whole_invoices_and_estimates_support(spark):
@@ -142,8 +161,10 @@ def test_matrix_has_a_column_per_code_and_a_legend(spark, tmp_path, warehouse):
     day = date(2011, 1, 1)
     lines = [("1", "x", 2), ("1", "x", 3), ("2", "X", 1), ("2", "x", -1), ("3", "POST", 1)]
     fact = facts(spark, [(invoice, day, None, code, units, 0) for invoice, code, units in lines])
-    jobs.top_item_basket_matrix(spark, write_tables(tmp_path, fact_ventas=fact), target=warehouse.root)
-    assert rows_of(warehouse.read("basket_matrix_columns")) == [("item_001", "x"), ("item_002", "X")]
+    data_dir = write_tables(tmp_path, fact_ventas=fact)
+    jobs.top_item_basket_matrix(spark, data_dir, target=warehouse.root)
+    legend = warehouse.read("basket_matrix_columns")
+    assert rows_of(legend) == [("item_001", "x"), ("item_002", "X")]
     matrix = warehouse.read("basket_matrix").select("invoice", "item_001", "item_002")
     assert rows_of(matrix) == [("1", 1, 0), ("2", 0, 1)]
     quantities = baskets.quantity_matrix(baskets.product_lines(fact), ["x", "X"])
@@ -170,5 +191,6 @@ def test_stored_rules_spare_the_mining(spark):
 
 def test_scoring_publishes_a_trained_rule_model_without_any_sales(spark, tiny_dir, warehouse):
     jobs.train_rule_model(spark, tiny_dir, target=warehouse.root)
-    mined = publishing.publish_association_rules(spark, tiny_dir).where("fecha_generacion = '2011-12-14'")
+    published = publishing.publish_association_rules(spark, tiny_dir)
+    mined = published.where("fecha_generacion = '2011-12-14'")
     assert rows_of(publishing.publish_association_rules(spark, warehouse.root)) == rows_of(mined)

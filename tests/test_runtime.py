@@ -64,8 +64,8 @@ def test_only_a_small_side_is_broadcast(spark, capsys, max_bytes, broadcast):
 
 
 def test_csv_exports_lose_nothing(spark, tmp_path):
-    rows = small_frame(spark, [(' a,"b" ', 0.1 + 0.2), ("\\", 1e-300), (None, None)], "s string, x double")
-    rows = rows.selectExpr("1 AS n", "*")
+    values = [(1, ' a,"b" ', 0.1 + 0.2), (2, "\\", 1e-300), (3, None, None)]
+    rows = small_frame(spark, values, "n int, text string, x double")
     assert rows_of(export_csv(rows, str(tmp_path / "out"))) == rows_of(rows)
 
 

@@ -66,7 +66,7 @@ def test_a_failed_stage_leaves_its_tables_and_views_alone(spark, tiny_dir, tmp_p
         "reglas_asociacion",
         "kpis_dashboard",
     ]
-    assert [view for view in VIEWS if session.catalog.tableExists(view)] == ["vista_metricas_clientes"]
+    assert list(filter(session.catalog.tableExists, VIEWS)) == ["vista_metricas_clientes"]
 
 
 def test_unknown_stages_are_refused(spark, tiny_dir):
@@ -77,7 +77,8 @@ def test_unknown_stages_are_refused(spark, tiny_dir):
 def test_segments_need_a_model_but_no_customer_dimension(spark, tiny_dir, warehouse):
     source = Warehouse(spark, tiny_dir)
     warehouse.copy_from(source, ["fact_ventas"])
-    assert publishing.publish_customer_segments(spark, warehouse.root, target=warehouse.root).isEmpty()
+    segments = publishing.publish_customer_segments(spark, warehouse.root, target=warehouse.root)
+    assert segments.isEmpty()
     assert not warehouse.has("segmentacion_clientes")
 
     warehouse.copy_from(source, ["segment_models"])
@@ -134,8 +135,8 @@ def test_a_run_dated_before_its_cutoff_still_replaces_itself(spark, tiny_dir, wa
 
 
 def test_retraining_covers_every_product_and_customer(spark, any_dir):
-    figures = {row.kpi_nombre: row.valor for row in publishing.retrain_and_score(spark, any_dir).collect()}
-    usual = {row[0]: row[1] for row in rows_of(run_sql(any_dir, publishing_sql.SCORING_RUN_FIGURES))}
+    figures = dict(row[:2] for row in rows_of(publishing.retrain_and_score(spark, any_dir)))
+    usual = dict(row[:2] for row in rows_of(run_sql(any_dir, publishing_sql.SCORING_RUN_FIGURES)))
     assert figures.keys() == usual.keys()
     for name in ("Total Clientes", "Total Productos", "Ventas Totales", "Reglas de Asociación"):
         assert figures.get(name) == usual.get(name)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 from tillwise.functions.rounding import exact_ratio, round_estimate
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.operators.ranking import consecutive_slices, number_rows
@@ -25,10 +25,11 @@ def test_ratios_round_half_even_from_the_exact_quotient(spark, places):
     dice = random.Random(places)
     cases = [(Decimal(dice.randint(-9999, 9999)) / 200, dice.randint(1, 40)) for _ in range(2000)]
     near_tie = 10**24 // 10**places // 2
-    cases += [(Decimal(near_tie) + offset, 10**24) for offset in (0, Decimal("0.001"), 2 * near_tie)]
+    cases += [(near_tie + Decimal(offset), 10**24) for offset in (0, "0.001", 2 * near_tie)]
     frame = small_frame(spark, cases, "top decimal(32,3), bottom decimal(30,0)")
     rounded = frame.select(exact_ratio(F.col("top"), F.col("bottom"), places)).collect()
-    assert [Fraction(row[0]) for row in rounded] == [round(Fraction(a) / b, places) for a, b in cases]
+    expected = [round(Fraction(top) / bottom, places) for top, bottom in cases]
+    assert [Fraction(row[0]) for row in rounded] == expected
 
 
 def test_ties_survive_the_trip_through_logarithms(spark):
@@ -50,7 +51,8 @@ def test_quantiles_match_numpy_on_awkward_distributions(spark):
     }
     rows = [(name, value) for name in samples for value in [*samples[name], None]]
     frame = small_frame(spark, rows, "sample string, x double")
-    result = {row[0]: row[1:] for row in exact_quantiles(frame, "x", PERCENTS, ["sample"]).collect()}
+    quantiles = exact_quantiles(frame, "x", PERCENTS, ["sample"])
+    result = {row[0]: row[1:] for row in quantiles.collect()}
     for name, values in samples.items():
         assert result[name] == pytest.approx(np.percentile(values, PERCENTS), rel=1e-12)
 
@@ -65,13 +67,13 @@ def test_rows_are_numbered_across_partitions(spark):
 
 @pytest.mark.parametrize("keys", [[], [4], [-(2**63), -1, 0, 7, 2**63 - 1]])
 def test_slices_hold_every_row_once_and_in_order(spark, keys):
-    slices = consecutive_slices(small_frame(spark, [(key,) for key in keys], "key bigint"), "key", 3)
+    slices = consecutive_slices(small_frame(spark, zip(keys), "key bigint"), "key", 3)
     assert [key for part in slices for (key,) in rows_of(part)] == keys
 
 
 def test_reach_is_exact_while_the_sketches_hold_every_key(spark, any_dir):
     exact = [row for row in rows_of(run_sql(any_dir, sales_sql.EXACT_MONTHLY_REACH)) if row[1]]
-    assert rows_of(sales.approx_monthly_reach(spark, any_dir)) == [pytest.approx(row) for row in exact]
+    assert_same_rows(rows_of(sales.approx_monthly_reach(spark, any_dir)), exact)
 
 
 def test_large_reach_is_close_and_ignores_repeats_and_order(spark):

@@ -43,8 +43,9 @@ def run_with_a_crash(spark, tmp_path, start_job, after_commit):
     for number, lines in enumerate(DELIVERIES):
         table_of(spark, "raw_lines", lines).write.mode("append").parquet(feed.inbox)
         if number == 1:
+            doomed = CrashingWarehouse(spark, target.root, after_commit)
             with pytest.raises(StreamingQueryException, match="simulated crash"):
-                start_job(feed, CrashingWarehouse(spark, target.root, after_commit)).awaitTermination()
+                start_job(feed, doomed).awaitTermination()
         else:
             start_job(feed, target).awaitTermination()
     return target

@@ -29,9 +29,11 @@ from tillwise.plans import (
 )
 from tillwise.session import build_session
 
+_JOB_MODULES = (loading, sales, forecasting, baskets, segmentation, reporting, publishing, streams)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (loading, sales, forecasting, baskets, segmentation, reporting, publishing, streams)
+    for module in _JOB_MODULES
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }

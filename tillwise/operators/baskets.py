@@ -72,7 +72,9 @@ def matrix_size(sales: DataFrame) -> DataFrame:
     No basket is assembled: a code's baskets are its invoices less those where it is the only line.
     """
     invoices = sales.groupBy("stockcode").agg(F.count_distinct("invoice").alias("n"))
-    sizes = sales.groupBy("invoice").agg(F.max("stockcode").alias("stockcode"), F.count("*").alias("n"))
+    sizes = sales.groupBy("invoice").agg(
+        F.max("stockcode").alias("stockcode"), F.count("*").alias("n")
+    )
     lone = sizes.where(F.col("n") == 1).select("stockcode", F.lit(-1).alias("n"))
     codes = invoices.unionByName(lone).groupBy("stockcode").agg(F.sum("n").alias("baskets"))
     return codes.where(F.col("baskets") > 0).agg(

@@ -44,13 +44,13 @@ def accepted_lines(inspected: DataFrame) -> DataFrame:
 
 def rejected_lines(inspected: DataFrame) -> DataFrame:
     """The faulty lines as they came, with a reason and the names of the fields at fault."""
+    malformed = F.col("malformed") if "malformed" in inspected.columns else F.lit(False)
     missing = {name: is_missing(F.col(name)) for name in RAW_FIELDS}
     unreadable = {name: ~missing[name] & F.isnull(value) for name, value in _VALUE_OF.items()}
-    malformed = F.col("malformed") if "malformed" in inspected.columns else F.lit(False)
     reason = F.when(malformed, "malformed").when(F.col("missing_fields") != "", "missing")
     return (
         inspected.where(~F.col("clean"))
-        .withColumn("missing_fields", _names_where(missing))
+        .withColumn("missing_fields", F.when(malformed, "").otherwise(_names_where(missing)))
         .withColumn("unreadable_fields", _names_where(unreadable))
         .withColumn("reason", reason.otherwise("unreadable"))
         .drop("clean", "malformed", *_VALUE_OF.values())

@@ -1,56 +1,41 @@
-"""Frequent itemsets by count distribution (Agrawal and Shafer, 1996).
+"""Frequent itemsets: which sets of items occur together in enough baskets.
 
-Baskets stay where they are. Each pass sends candidate sets to the tasks, the tasks count them in
-their own baskets, and Spark adds the counts up. Task memory is a few Arrow batches; the shuffle and
-what is collected depend on the support threshold, not on the number of baskets.
-
-MLlib's FP-growth is not used because it sends every basket that holds an item to that item's task,
-keeps them in a tree in memory, and overflows the stack on a basket of many hundreds of items.
+Two exact methods share the work. At ordinary thresholds few items are frequent, each in very many
+baskets, and :mod:`tillwise.operators.support_counting` counts their sets without moving any basket.
+MLlib's FP-growth suits that case badly: it gathers all baskets of an item in one task's memory, and
+a basket of many hundreds of items can overflow its stack. It takes over only where a very low
+threshold lets more items or sets through than can safely be broadcast.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import batched, islice
-from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.bitsets import WORD_BITS, collect_masks, mask_names
-from tillwise.runtime import materialize, materialize_as_table, ship_with_tasks, small_frame
+from tillwise.operators.support_counting import (
+    PerGroup,
+    TooManyCandidates,
+    count_itemsets,
+    of_group,
+)
+from tillwise.runtime import materialize, materialize_as_table, union_all
 
-ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-# Candidates beyond this many are counted in further passes.
-MAX_CANDIDATES_PER_PASS = 2_000_000
-
-# Larger sets are counted ahead, in the same pass, while they add at most this many prefixes.
-LOOKAHEAD_PREFIXES = 4_000
-
-# If more items than this look frequent by their lines, their invoices are counted instead.
-MAX_ITEMS_BY_LINES = 4_000
-
-_BATCHES_PER_BLOCK = 8
-
-Itemset = tuple[int, ...]
-
-# Sets of item numbers that differ only in their last, greatest item: (prefix, those last items).
-Family = tuple[Itemset, np.ndarray]
+_SAMPLE_MARGIN = 1.25
 
 
 @dataclass(frozen=True)
 class Thresholds:
-    """What counts as a basket, as enough baskets to mine, and as a frequent set."""
+    """What counts as a frequent set, as a basket, and as enough baskets to mine."""
 
-    min_support: float = 0.01
+    min_support: float
     min_count: int = 1
     min_lines: int = 2
     min_baskets: int = 0
@@ -70,21 +55,17 @@ class MinedItemsets:
 
     itemsets: DataFrame
     n_baskets: int
-    n_itemsets: int
-    max_size: int
 
 
 def mine_itemsets(
     lines: DataFrame, thresholds: Thresholds, item: str = "stockcode", by: str | None = None
 ) -> MinedItemsets:
-    """All frequent sets of any size among the lines' invoices, separately for each value of ``by``.
+    """All frequent sets of any size among the lines' invoices, for each value of ``by`` apart.
 
-    ``lines`` is read three times, so materialize it if it is costly. ``by`` must have few values.
+    ``lines`` is read several times, so materialize it if it is costly. ``by`` must have few values.
     """
-    spark = lines.sparkSession
-    lines = lines.select(
-        (F.col(by) if by else F.lit(0)).alias("group"), "invoice", F.col(item).alias("item")
-    )
+    group = F.col(by) if by else F.lit(0)
+    lines = lines.select(group.alias("group"), "invoice", F.col(item).alias("item"))
     totals = _count_baskets(lines, thresholds.min_lines)
     needed = {
         group: thresholds.needed(total)
@@ -93,22 +74,14 @@ def mine_itemsets(
     }
     if not needed:
         log.warning("Nothing to mine: only %d baskets are left", sum(totals.values()))
-    items = _plausible_items(lines, needed) if needed else []
-    counts = _mine(_encode(lines, items, thresholds.min_lines), items, needed) if items else {}
-
-    found = (
-        (group, sorted(items[number].item for number in numbers), count, totals[group])
-        for numbers, count in counts.items()
-        for group in [items[numbers[0]].group]
-    )
-    types = dict(lines.dtypes)
-    schema = f"""
-        group {types["group"]}, items array<{types["item"]}>, basket_count bigint,
-        n_baskets bigint"""
-    itemsets = small_frame(spark, found, schema)
-    itemsets = itemsets.withColumnRenamed("group", by) if by else itemsets.drop("group")
-    largest = max(map(len, counts), default=0)
-    return MinedItemsets(itemsets, sum(totals.values()), len(counts), largest)
+    try:
+        found = count_itemsets(lines, needed, thresholds.min_lines)
+    except TooManyCandidates as reason:
+        log.info("Mining with FP-growth: %s", reason)
+        found = _grow_itemsets(lines, needed, totals, thresholds.min_lines)
+    found = found.withColumn("n_baskets", of_group(totals))
+    itemsets = found.withColumnRenamed("group", by) if by else found.drop("group")
+    return MinedItemsets(itemsets, sum(totals.values()))
 
 
 def sample_invoices(lines: DataFrame, n_baskets: int, min_lines: int) -> DataFrame:
@@ -118,151 +91,38 @@ def sample_invoices(lines: DataFrame, n_baskets: int, min_lines: int) -> DataFra
     """
     draw = F.abs(F.xxhash64("invoice") / 2.0**63)
     invoices = lines.agg(F.approx_count_distinct("invoice")).first()[0]
-    share = 1.25 * n_baskets / max(invoices, 1)
+    share = _SAMPLE_MARGIN * n_baskets / max(invoices, 1)
     while share < 1:
         sample = materialize_as_table(lines.where(draw < share))
         drawn = sum(_count_baskets(sample.withColumn("group", F.lit(0)), min_lines).values())
         if drawn >= n_baskets:
             return sample
-        share *= 1.25 * n_baskets / max(drawn, 1)
+        share *= _SAMPLE_MARGIN * n_baskets / max(drawn, 1)
     return lines
 
 
-def _count_baskets(lines: DataFrame, min_lines: int) -> dict[Any, int]:
+def _count_baskets(lines: DataFrame, min_lines: int) -> PerGroup:
     baskets = lines.groupBy("group", "invoice").count().where(F.col("count") >= min_lines)
     return dict(baskets.groupBy("group").count().collect())
 
 
-def _plausible_items(lines: DataFrame, needed: dict[Any, int]) -> list[Row]:
-    """The items that may be frequent, by group and rarest first. An item's position is its number.
-
-    Counting lines is cheap and can only overstate an item. Where that lets too many through, as a
-    huge invoice can, invoices are counted instead. Then at most (items per invoice / support) pass
-    in each group, however large the table is.
-    """
-    enough = F.map_from_arrays(F.lit(list(needed)), F.lit(list(needed.values())))[F.col("group")]
-
-    def passing(count: Column) -> DataFrame:
-        items = lines.groupBy("group", "item").agg(count.alias("seen"))
-        return items.where(F.col("seen") >= enough).orderBy("group", "seen", "item")
-
-    items = passing(F.count("*")).limit(MAX_ITEMS_BY_LINES + 1).collect()
-    if len(items) > MAX_ITEMS_BY_LINES:
-        return passing(F.count_distinct("invoice")).collect()
-    return items
-
-
-def _encode(lines: DataFrame, items: list[Row], min_lines: int) -> DataFrame:
-    """Each basket as masks of its plausible items, counted from its group's ``first`` number."""
-    firsts = {row.group: number for number, row in reversed(list(enumerate(items)))}
-    slots = [
-        (row.group, row.item, firsts[row.group], number - firsts[row.group])
-        for number, row in enumerate(items)
-    ]
-    n_slots = max(slot for *_, slot in slots) + 1
-    schema = lines.selectExpr("`group`", "item", "0 AS first", "0 AS slot").schema
-    lookup = F.broadcast(small_frame(lines.sparkSession, slots, schema))
-    invoices = lines.join(lookup, ["group", "item"], "left").groupBy("group", "invoice")
-    baskets = invoices.agg(
-        F.count("*").alias("lines"), F.max("first").alias("first"), *collect_masks("slot", n_slots)
+def _grow_itemsets(
+    lines: DataFrame, needed: PerGroup, totals: PerGroup, min_lines: int
+) -> DataFrame:
+    """The frequent sets by parallel FP-growth (Li et al., 2008), one model per group."""
+    invoices = lines.groupBy("group", "invoice").agg(
+        F.count("*").alias("lines"), F.collect_set("item").alias("items")
     )
-    kept = baskets.where((F.col("lines") >= min_lines) & F.isnotnull("first"))
-    return materialize(kept.select("first", *mask_names(n_slots)))
-
-
-def _mine(baskets: DataFrame, items: list[Row], needed: dict[Any, int]) -> dict[Itemset, int]:
-    """Grow frequent sets by one item at a time until none is left to extend."""
-    needed_by_item = [needed[row.group] for row in items]
-    singles = [((), np.flatnonzero([row.group == group for row in items])) for group in needed]
-    levels = [singles, list(_extend(singles))]
-    found: dict[Itemset, int] = {}
-    while levels[0]:
-        while levels[-1]:
-            ahead = list(islice(_extend(levels[-1]), LOOKAHEAD_PREFIXES + 1))
-            if sum(map(len, levels)) + len(ahead) > LOOKAHEAD_PREFIXES:
-                break
-            levels.append(ahead)
-        for families in _passes(family for level in levels for family in level):
-            for itemset, count in _count_candidates(baskets, families, min(needed.values())):
-                if count >= needed_by_item[itemset[0]]:
-                    found[itemset] = count
-        size = len(levels[0][0][0]) + len(levels)
-        levels = [list(_extend(_families(itemset for itemset in found if len(itemset) == size)))]
-    return found
-
-
-def _families(itemsets: Iterable[Itemset]) -> list[Family]:
-    endings: dict[Itemset, list[int]] = {}
-    for itemset in sorted(itemsets):
-        endings.setdefault(itemset[:-1], []).append(itemset[-1])
-    return [(prefix, np.array(last)) for prefix, last in endings.items()]
-
-
-def _extend(families: list[Family]) -> Iterator[Family]:
-    """The sets with one more item that could be frequent if the given ones are."""
-    endings = dict(families)
-    for prefix, last in families:
-        for position in range(len(last) - 1):
-            longer, later = (*prefix, int(last[position])), last[position + 1 :]
-            if prefix:
-                later = later[np.isin(later, endings.get(longer[1:], ()))]
-            if later.size:
-                yield longer, later
-
-
-def _passes(families: Iterable[Family]) -> Iterator[list[Family]]:
-    batch: list[Family] = []
-    size = 0
-    for family in families:
-        if batch and size + len(family[1]) > MAX_CANDIDATES_PER_PASS:
-            yield batch
-            batch, size = [], 0
-        batch.append(family)
-        size += len(family[1])
-    yield batch
-
-
-def _count_candidates(
-    baskets: DataFrame, families: list[Family], min_count: int
-) -> list[tuple[Itemset, int]]:
-    """The candidates held by at least ``min_count`` baskets, with their exact counts."""
-    shared = baskets.sparkSession.sparkContext.broadcast(families)
-    partial = baskets.mapInArrow(
-        lambda batches: _count_in_task(batches, shared.value), "family int, last int, count bigint"
-    )
-    totals = partial.groupBy("family", "last").agg(F.sum("count").alias("count"))
-    frequent = totals.where(F.col("count") >= min_count).collect()
-    shared.unpersist()
-    return [((*families[family][0], last), count) for family, last, count in frequent]
-
-
-def _count_in_task(
-    batches: Iterable[pa.RecordBatch], families: list[Family]
-) -> Iterator[pa.RecordBatch]:
-    """Count candidates by intersecting the bitmaps of their items."""
-    sizes = [len(last) for _, last in families]
-    endings = np.concatenate([last for _, last in families]).astype(np.int32)
-    counts = np.zeros(len(endings), np.int64)
-    tallies = np.split(counts, np.cumsum(sizes)[:-1])
-    for block in batched(batches, _BATCHES_PER_BLOCK):
-        bitmaps = np.vstack([_item_bitmaps(batch, endings.max(initial=0) + 1) for batch in block])
-        for (prefix, last), tally in zip(families, tallies):
-            holders = np.bitwise_and.reduce(bitmaps[:, prefix], axis=1)
-            words = np.flatnonzero(holders)
-            both = bitmaps[words[:, None], last] & holders[words, None]
-            tally += np.bitwise_count(both).sum(0, dtype=np.int64)
-    family = np.repeat(np.arange(len(families), dtype=np.int32), sizes)
-    seen = counts > 0
-    yield pa.record_batch({"family": family[seen], "last": endings[seen], "count": counts[seen]})
-
-
-def _item_bitmaps(batch: pa.RecordBatch, n_items: int) -> np.ndarray:
-    """Transpose encoded baskets: a column per item number below ``n_items``, a bit per basket."""
-    first, *masks = (column.to_numpy() for column in batch.columns)
-    bits = np.unpackbits(np.column_stack(masks).view(np.uint8), axis=1, bitorder="little")
-    basket, slot = np.divmod(np.flatnonzero(bits.view(bool)), bits.shape[1])
-    number = first[basket] + slot
-    basket, number = basket[number < n_items].astype(np.uint64), number[number < n_items]
-    bitmaps = np.zeros((batch.num_rows // WORD_BITS + 1, n_items), np.uint64)
-    np.bitwise_or.at(bitmaps, (basket // WORD_BITS, number), 1 << (basket % WORD_BITS))
-    return bitmaps
+    baskets = materialize_as_table(invoices.where(F.col("lines") >= min_lines))
+
+    def grow(group: object) -> DataFrame:
+        # Half a basket below the threshold, so that FP-growth's own rounding up lands on it.
+        miner = FPGrowth(minSupport=min((needed[group] - 0.5) / totals[group], 1.0))
+        model = miner.fit(baskets.where(F.col("group") == group))
+        return model.freqItemsets.where(F.col("freq") >= needed[group]).select(
+            F.lit(group).alias("group"),
+            F.sort_array("items").alias("items"),
+            F.col("freq").alias("basket_count"),
+        )
+
+    return materialize(union_all(map(grow, needed)))

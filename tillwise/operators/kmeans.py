@@ -109,7 +109,7 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """Cluster standardized points for each ``k``. Clusters are numbered by sorted centroid.
 
-    With fewer than ``k`` distinct points, each is its own cluster. Without points there is no result.
+    With fewer than ``k`` distinct points, each is its own cluster. No points give no result.
     """
     cells, weights = _summarize(points)
     if not len(cells):
@@ -151,7 +151,8 @@ def _best_start(
     cells: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator
 ) -> np.ndarray:
     """The cheapest of several converged k-means++ starts on the weighted cells."""
-    trials = (_settle(cells, weights, _spread_out(cells, weights, k, random)) for _ in range(starts))
+    seeds = (_spread_out(cells, weights, k, random) for _ in range(starts))
+    trials = (_settle(cells, weights, seed) for seed in seeds)
     _, centroids = min(trials, key=lambda trial: trial[0])
     return centroids[np.lexsort(centroids.T[::-1])]
 

@@ -40,11 +40,11 @@ def with_models(points: DataFrame, **sets: Sequence[Centroids]) -> DataFrame:
         f"struct({model}, {', '.join(map(literal, entries))})"
         for model, entries in enumerate(zip(*sets.values(), strict=True))
     )
-    return points.selectExpr("*", f"inline(array({', '.join(models)})) AS (model, {', '.join(sets)})")
+    return points.select("*", F.expr(f"inline(array({', '.join(models)}))").alias("model", *sets))
 
 
 def offsets_sql(centroids: str, cluster: int | str) -> list[str]:
-    """A point's offset along each axis from one centroid in a column made by :func:`with_models`."""
+    """A point's offset along each axis from one centroid in a column of :func:`with_models`."""
     return [
         f"({axis} - get({centroids}, {len(AXES)} * {cluster} + {index}))"
         for index, axis in enumerate(AXES)
@@ -66,12 +66,13 @@ def nearest_cluster(centroids: str, max_clusters: int) -> Column:
 def with_nearest_centroid(
     points: DataFrame, centroids: Centroids, measure_to: Centroids | None = None
 ) -> DataFrame:
-    """Add ``cluster_id``, and ``centroid_distance`` to its centroid or its entry in ``measure_to``."""
+    """Add ``cluster_id``, and ``centroid_distance`` to that entry of ``measure_to`` if given."""
     centres = centroids if measure_to is None else measure_to
+    distance = F.sqrt(F.expr(squared_distance_sql("centres", "cluster_id")))
     return (
         with_models(points, centroids=[centroids], centres=[centres])
         .withColumn("cluster_id", nearest_cluster("centroids", len(centroids)))
-        .withColumn("centroid_distance", F.sqrt(F.expr(squared_distance_sql("centres", "cluster_id"))))
+        .withColumn("centroid_distance", distance)
         .drop("model", "centroids", "centres")
     )
 

@@ -1,8 +1,8 @@
 """The reporting views and dashboard figures.
 
-Each view is written once, as SQL over ``{table}`` placeholders, and serves both as a stored view and
-as a DataFrame transformation. The views read *all* facts, so returns count against sales. Facts are
-always aggregated before a join, so neither a hot key nor repeated rows multiply the work.
+Each view is written once, as SQL over ``{table}`` placeholders, and serves both as a stored view
+and as a DataFrame transformation. The views read *all* facts, so returns count against sales. Facts
+are always aggregated before a join, so neither a hot key nor repeated rows multiply the work.
 """
 
 from __future__ import annotations
@@ -83,7 +83,8 @@ FORECAST_ACTUALS = """
         SELECT DISTINCT stockcode, fecha_prediccion, cantidad_predicha
         FROM {predicciones_mensuales})
     SELECT forecasts.*, coalesce(units, 0) AS cantidad_real
-    FROM forecasts LEFT JOIN sold ON code = stockcode AND month = trunc(fecha_prediccion, 'month')"""
+    FROM forecasts
+    LEFT JOIN sold ON code = stockcode AND month = trunc(fecha_prediccion, 'month')"""
 
 FORECAST_VS_ACTUAL = f"""
     SELECT stockcode, descripcion, fecha_prediccion, cantidad_predicha, cantidad_real,

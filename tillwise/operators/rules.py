@@ -1,7 +1,7 @@
 """Association rules (Agrawal and Srikant, 1994): deriving, measuring, describing and applying them.
 
 A mined rule is a row of counts: ``antecedents`` and ``consequents`` as sorted arrays, the baskets
-holding both (``basket_count``) or each side, and ``n_baskets``. Measures are derived from the counts
+holding both (``basket_count``) or each side, and ``n_baskets``. Measures are derived from these
 as late as possible, and thresholds are judged on the counts themselves.
 """
 
@@ -161,7 +161,8 @@ def _rule_items_per_invoice(sales: DataFrame, rules: DataFrame, min_lines: int)
     When one line is enough, invoices without any such code are left out.
     """
     codes = broadcast_if_small(rules.select(F.explode(F.concat(*SIDES)).alias("code")).distinct())
-    lines = sales.join(codes, F.col("stockcode") == F.col("code"), "left" if min_lines > 1 else "inner")
+    how = "left" if min_lines > 1 else "inner"
+    lines = sales.join(codes, F.col("stockcode") == F.col("code"), how)
     invoices = lines.groupBy("invoice").agg(
         F.count("*").alias("lines"), F.sort_array(F.collect_set("code")).alias("held")
     )
@@ -212,7 +213,7 @@ def recheck_rules(
 
 
 def _offers(rules: DataFrame) -> DataFrame:
-    """Per distinct antecedent set ``items``, the products that its rules offer and on what terms."""
+    """Per distinct antecedent set ``items``, the products that its rules offer, and how well."""
     terms = F.struct("lift", "confianza")
     return (
         rules.withColumn("stockcode", F.explode("consequents"))

@@ -138,11 +138,8 @@ def label_clusters(assigned: DataFrame) -> DataFrame:
 def cluster_profile(assigned: DataFrame) -> DataFrame:
     """Each cluster's size and share, and the mean and exact median of each feature."""
     values = feature_values(assigned, ["cluster_id"])
-    medians = (
-        exact_quantiles(values, "value", [50], ["cluster_id", "metric"])
-        .groupBy("cluster_id")
-        .agg(*(F.max(F.when(F.col("metric") == name, F.col("q50"))).alias(name) for name in FEATURES))
-    )
+    middles = exact_quantiles(values, "value", [50], ["cluster_id", "metric"])
+    medians = middles.groupBy("cluster_id").pivot("metric", list(FEATURES)).max("q50")
     figures = []
     for name in FEATURES:
         figures.append(F.col(f"{name}_promedio").cast("double"))

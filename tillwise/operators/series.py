@@ -118,7 +118,7 @@ def filled_values() -> Column:
 
 
 def with_filled_series(history: DataFrame) -> DataFrame:
-    """Add ``series``, what models are fitted to: ``ln(1 + value)`` for each month of the history."""
+    """Add ``series``, which models are fitted to: ``ln(1 + value)`` for every month."""
     return history.withColumn("series", F.transform(filled_values(), F.log1p))
 
 

@@ -1,7 +1,7 @@
 """Silhouettes (Rousseeuw, 1987) on plain Euclidean distance, in linear time.
 
 The exact score needs every pair of points, and MLlib's evaluator avoids that only by squaring the
-distances, which can favour another ``k``. Here each cluster is pooled in a grid around its own mean,
+distances, which can favour another ``k``. Here each cluster is pooled in a grid around its mean,
 and every point is scored against those cells. No point is sampled away. Cells are scaled to the
 cluster's mean radius, so their width is small against the distances that they stand in for.
 """
@@ -80,7 +80,8 @@ def cluster_silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) ->
     def score(*axes: pa.Array) -> pa.Array:
         batch = np.column_stack(axes)
         steps = np.array_split(batch, len(batch) // _POINTS_PER_STEP + 1)
-        own, value = np.dstack([np.hstack([model.score(step) for step in steps]) for model in pooled])
+        per_model = [np.hstack([model.score(step) for step in steps]) for model in pooled]
+        own, value = np.dstack(per_model)
         scores = pa.StructArray.from_arrays(
             [own.ravel().astype(np.int32), value.ravel()], names=["cluster_id", "value"]
         )

@@ -46,9 +46,9 @@ def _rule_listing(
     by: str | None = None,
 ) -> DataFrame:
     groups = [by] if by else []
-    found = rules.derive_rules(mine_itemsets(lines, thresholds, item, by).itemsets, min_lift, groups)
-    listing = rules.with_text_sides(rules.with_measures(found))
-    return listing.select(*groups, *SIDES, "basket_count", *_FIGURES)
+    itemsets = mine_itemsets(lines, thresholds, item, by).itemsets
+    found = rules.with_measures(rules.derive_rules(itemsets, min_lift, groups))
+    return rules.with_text_sides(found).select(*groups, *SIDES, "basket_count", *_FIGURES)
 
 
 def top_items(spark: SparkSession, data_dir: str, *, n: int = TOP_ITEMS) -> DataFrame:
@@ -188,7 +188,8 @@ def mine_top_item_rules(
     mined = mine_itemsets(kept, Thresholds(min_support, min_lines=1))
     found = rules.with_measures(rules.derive_rules(mined.itemsets, min_lift))
     ranked = number_rows(found, rules.best_first(), "rule_rank")
-    log.info("%d baskets, %d itemsets, %d rules", mined.n_baskets, mined.n_itemsets, ranked.count())
+    sizes = (mined.n_baskets, mined.itemsets.count(), ranked.count())
+    log.info("Mined %d baskets into %d itemsets and %d rules", *sizes)
     products = Warehouse(spark, data_dir).read_optional("dim_producto")
     return rules.with_text_sides(rules.with_descriptions(ranked, products)).select(
         *SIDES, "antecedent_desc", "consequent_desc", *_FIGURES, "rule_rank"
@@ -246,12 +247,13 @@ def basket_mining_summary(
     mined = mine_itemsets(sales, Thresholds(min_support, min_baskets=MIN_BASKETS))
     found = materialize(rules.derive_rules(mined.itemsets, min_lift))
     n_products, n_cells = baskets.matrix_size(sales).first()
+    n_itemsets, largest = mined.itemsets.agg(F.count("*"), F.max(F.size("items"))).first()
     summary = {
         "n_baskets": mined.n_baskets,
         "n_products": n_products,
         "n_cells": n_cells,
-        "n_itemsets": mined.n_itemsets,
-        "max_itemset_size": mined.max_size,
+        "n_itemsets": n_itemsets,
+        "max_itemset_size": largest or 0,
         "n_rules": found.count(),
         "too_few": mined.n_baskets < MIN_BASKETS,
     }
@@ -278,7 +280,7 @@ def _mining_report(figures: dict[str, object], best: list[Row]) -> str:
 
 
 def load_or_mine_rules(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
-    """The best rules as the published store gives them, beside those that a new store would mine."""
+    """Ask two stores for the best rules: the published one, and an empty one, which must mine."""
     columns = [*_PUBLISHED_NAMES.values(), "lift"]
     order = [F.desc("lift"), F.desc("confianza"), "antecedentes", "consecuentes", F.desc("soporte")]
 
@@ -320,8 +322,8 @@ def recheck_stored_rules(
     """Measure the active published rules on today's baskets, and flag those that still hold."""
     active = rules.active_rules(read_table(spark, data_dir, "reglas_asociacion"))
     checked = rules.recheck_rules(active, read_sales(spark, data_dir), min_support, min_lift)
-    listing = rules.with_text_sides(checked).select(*SIDES, "basket_count", *_FIGURES, "still_holds")
-    return listing.withColumnsRenamed(_PUBLISHED_NAMES)
+    listing = checked.select(*SIDES, "basket_count", *_FIGURES, "still_holds")
+    return rules.with_text_sides(listing).withColumnsRenamed(_PUBLISHED_NAMES)
 
 
 def basket_recommendations(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:

@@ -36,7 +36,8 @@ held AS (
            (SELECT count(*) FROM top) AS width
     FROM goods JOIN top USING (stockcode) GROUP BY invoice)
 SELECT invoice,
-       array_to_string(list_transform(range(1, width + 1), lambda r: (r IN ranks)::INT), '') AS presence,
+       array_to_string(list_transform(range(1, width + 1), lambda r: (r IN ranks)::INT), '')
+           AS presence,
        len(ranks)::INT AS item_count, units
 FROM held"""
 
@@ -82,14 +83,14 @@ SELECT antecedents, consequents, {_in_words("if_side")} AS antecedent_desc,
 FROM ranked"""
 
 _GOODS_LINES = "SELECT 0 AS grp, invoice, stockcode AS item FROM goods"
+_LONG_TAIL = mined(_GOODS_LINES, one_in=1000, min_count=10, min_lines=1, min_baskets=0)
 
-LONG_TAIL_RULES = f"""
-WITH RECURSIVE {_GOODS}, {mined(_GOODS_LINES, one_in=1000, min_count=10, min_lines=1, min_baskets=0)}
-SELECT {_LISTING} FROM rules"""
+LONG_TAIL_RULES = f"WITH RECURSIVE {_GOODS}, {_LONG_TAIL} SELECT {_LISTING} FROM rules"
 
 _SEGMENT_LINES = """
     SELECT cluster_id AS grp, invoice, stockcode AS item
-    FROM sales JOIN (SELECT DISTINCT customer_id, cluster_id FROM segmentacion_clientes WHERE activo)
+    FROM sales
+    JOIN (SELECT DISTINCT customer_id, cluster_id FROM segmentacion_clientes WHERE activo)
          USING (customer_id)"""
 
 RULES_BY_SEGMENT = f"""
@@ -107,8 +108,8 @@ WITH RECURSIVE {mined(_BRAND_LINES, one_in=1000)} SELECT {_LISTING} FROM rules""
 
 BASKET_MINING_SUMMARY = f"""
 WITH RECURSIVE {SALES}, {mined()}
-SELECT count(DISTINCT invoice) AS n_baskets, count(DISTINCT item) AS n_products, count(*) AS n_cells,
-       (SELECT count(*) FROM itemsets) AS n_itemsets,
+SELECT count(DISTINCT invoice) AS n_baskets, count(DISTINCT item) AS n_products,
+       count(*) AS n_cells, (SELECT count(*) FROM itemsets) AS n_itemsets,
        (SELECT coalesce(max(len(items)), 0)::INT FROM itemsets) AS max_itemset_size,
        (SELECT count(*) FROM rules) AS n_rules, n_baskets < 100 AS too_few
 FROM cells"""
@@ -122,8 +123,10 @@ candidates AS (
     SELECT 'stored' AS source, antecedentes, consecuentes, soporte, confianza, lift FROM latest
     UNION ALL SELECT 'mined', antecedents, consequents, support, confidence, lift FROM rules)
 SELECT source,
-       row_number() OVER (PARTITION BY source ORDER BY lift DESC, confianza DESC, antecedentes,
-                                                       consecuentes, soporte DESC)::INT AS rule_rank,
+       row_number() OVER (
+           PARTITION BY source
+           ORDER BY lift DESC, confianza DESC, antecedentes, consecuentes, soporte DESC
+       )::INT AS rule_rank,
        * EXCLUDE (source)
 FROM candidates QUALIFY rule_rank <= 5"""
 
@@ -135,7 +138,8 @@ FROM reglas_asociacion"""
 
 RECHECK_STORED_RULES = f"""
 WITH {SALES},
-baskets AS (SELECT list(DISTINCT stockcode) AS held FROM sales GROUP BY invoice HAVING count(*) >= 2),
+baskets AS (
+    SELECT list(DISTINCT stockcode) AS held FROM sales GROUP BY invoice HAVING count(*) >= 2),
 active AS (
     SELECT DISTINCT list_sort(list_distinct(string_split(antecedentes, ','))) AS if_side,
            list_sort(list_distinct(string_split(consecuentes, ','))) AS then_side
@@ -146,7 +150,8 @@ counted AS (
            (SELECT count(*) FROM baskets WHERE list_has_all(held, then_side)) AS c,
            (SELECT count(*) FROM baskets WHERE list_has_all(held, if_side || then_side)) AS s
     FROM active)
-SELECT array_to_string(if_side, ',') AS antecedentes, array_to_string(then_side, ',') AS consecuentes,
+SELECT array_to_string(if_side, ',') AS antecedentes,
+       array_to_string(then_side, ',') AS consecuentes,
        s AS basket_count, s / nullif(n, 0) AS soporte, s / nullif(a, 0) AS confianza,
        s * n / nullif(a * c, 0) AS lift, s > 0 AND 100 * s >= n AND s * n >= a * c AS still_holds
 FROM counted"""
@@ -159,8 +164,10 @@ fired AS (
     FROM baskets JOIN reglas_asociacion ON list_has_all(held, string_split(antecedentes, ','))
     WHERE activa),
 best AS (
-    SELECT * FROM fired WHERE NOT list_contains(held, stockcode) AND stockcode NOT IN ({NON_PRODUCTS})
-    QUALIFY row_number() OVER (PARTITION BY invoice, stockcode ORDER BY lift DESC, confianza DESC) = 1)
+    SELECT * FROM fired
+    WHERE NOT list_contains(held, stockcode) AND stockcode NOT IN ({NON_PRODUCTS})
+    QUALIFY row_number() OVER (
+        PARTITION BY invoice, stockcode ORDER BY lift DESC, confianza DESC) = 1)
 SELECT invoice, stockcode,
        row_number() OVER (PARTITION BY invoice ORDER BY lift DESC, confianza DESC, stockcode)::INT
            AS suggestion_rank,

@@ -49,7 +49,8 @@ split AS (
                        lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) END AS fields
     FROM csv_lines),
 headers AS (
-    SELECT file_name, list_transform(fields, lambda f: replace(lower(trim(f, ' ')), ' ', '_')) AS names
+    SELECT file_name,
+           list_transform(fields, lambda f: replace(lower(trim(f, ' ')), ' ', '_')) AS names
     FROM split WHERE line_no = 1),
 records AS (
     SELECT *, NOT coalesce(len(fields) = len(names)
@@ -127,7 +128,8 @@ measured AS (
                FROM model) AS distances
     FROM rfm),
 assigned AS (
-    SELECT * EXCLUDE (distances), (list_position(distances, list_min(distances)) - 1)::INT AS cluster_id,
+    SELECT * EXCLUDE (distances),
+           (list_position(distances, list_min(distances)) - 1)::INT AS cluster_id,
            list_min(distances) AS centroid_distance
     FROM measured)"""
 
@@ -183,7 +185,8 @@ histories AS (
            date_diff('month', min(anio_mes), max(anio_mes)) + 1 AS n_months,
            list_sum(list(value ORDER BY anio_mes DESC)[:6]) AS recent_total,
            least(count(*), 6)::INT AS months_used,
-           row_number() OVER (PARTITION BY kind ORDER BY sum(value) DESC, id, entity_key) AS key_rank
+           row_number() OVER (PARTITION BY kind ORDER BY sum(value) DESC, id, entity_key)
+               AS key_rank
     FROM monthly GROUP BY kind, entity_key, id),
 future AS (
     SELECT *, (last_sale + to_months(step))::DATE AS fecha_prediccion
@@ -199,7 +202,8 @@ carried AS (
       ON h.kind = m.kind AND h.entity_key = if(m.kind = 'product', stockcode, customer_id::VARCHAR)
     WHERE last_month <= last_sale
     UNION ALL
-    SELECT kind, entity_key, last_sale, intercept, lag_weight, (year_before + INTERVAL 1 YEAR)::DATE,
+    SELECT kind, entity_key, last_sale, intercept, lag_weight,
+           (year_before + INTERVAL 1 YEAR)::DATE,
            list_transform(ys, lambda y: intercept + lag_weight * y)
     FROM carried WHERE year_before < last_sale),
 projected AS (
@@ -227,7 +231,8 @@ grown AS (
     HAVING {one_in} * count(*) >= n AND count(*) >= {min_count}
     UNION ALL
     SELECT grp, n, list_append(items, item), list(invoice)
-    FROM (SELECT grp, n, items, unnest(holders) AS invoice FROM grown) JOIN cells USING (grp, invoice)
+    FROM (SELECT grp, n, items, unnest(holders) AS invoice FROM grown)
+         JOIN cells USING (grp, invoice)
     WHERE item > items[-1] GROUP BY grp, n, items, item
     HAVING {one_in} * count(*) >= n AND count(*) >= {min_count}),
 itemsets AS (SELECT grp, n, items, len(holders) AS held FROM grown),

@@ -224,7 +224,9 @@ def forecast_all_customers(
     return rows.select("customer_id", "fecha_prediccion", spend, *COEFFICIENTS)
 
 
-def _backtest(sales: DataFrame, subject: Subject, start: date, horizon: int, unit: str) -> DataFrame:
+def _backtest(
+    sales: DataFrame, subject: Subject, start: date, horizon: int, unit: str
+) -> DataFrame:
     return forecasts.backtest(sales, subject, start, horizon).select(
         subject.key,
         "fecha_prediccion",

@@ -40,7 +40,8 @@ SELECT stockcode, first(description ORDER BY src_order) AS descripcion FROM clea
 DIMENSION_CONFLICTS = f"""
 WITH {CLEAN},
 attributes AS (
-    SELECT 'dim_cliente' AS dimension, customer_id::VARCHAR AS natural_key, country AS value, src_order
+    SELECT 'dim_cliente' AS dimension, customer_id::VARCHAR AS natural_key, country AS value,
+           src_order
     FROM clean
     UNION ALL SELECT 'dim_producto', stockcode, description, src_order FROM clean),
 compared AS (
@@ -99,15 +100,22 @@ STAR_INTEGRITY_AUDIT = f"""
 SELECT * FROM ({" UNION ALL ".join(_KEY_CHECKS + _LINK_CHECKS)})
     checks(table_name, column_name, check_name, violations, distinct_values)"""
 
-_FACT_COLUMNS = ("id", "invoice", "fecha", "customer_id", "stockcode", "cantidad", "precio_unitario")
-_FACT_TYPES = ("bigint", "string", "date", "bigint", "string", "int", "decimal(18,3)")
+_FACT_TYPES = {
+    "id": "bigint",
+    "invoice": "string",
+    "fecha": "date",
+    "customer_id": "bigint",
+    "stockcode": "string",
+    "cantidad": "int",
+    "precio_unitario": "decimal(18,3)",
+}
 
 FACT_TABLE_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {position} AS column_position, '{data_type}' AS data_type,
            count(*) AS total_rows, count({name}) AS non_null, count(*) - count({name}) AS null_rows
     FROM fact_ventas"""
-    for position, (name, data_type) in enumerate(zip(_FACT_COLUMNS, _FACT_TYPES), start=1)
+    for position, (name, data_type) in enumerate(_FACT_TYPES.items(), start=1)
 )
 
 DATABASE_SALES_EXTRACT = """

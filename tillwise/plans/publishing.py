@@ -16,7 +16,7 @@ from tillwise.plans.common import CUTOFF, RUN_DATE
 from tillwise.plans.forecasting import train_forecast_models
 from tillwise.plans.segmentation import train_customer_segments
 from tillwise.runtime import in_parallel, small_frame, union_all
-from tillwise.schemas import STAR_TABLES, TABLES
+from tillwise.schemas import TABLES
 from tillwise.scoring import RESULT_TABLES, STAGE_TABLES, STAGES, ScoringRun
 from tillwise.sources.model_store import MissingModelError
 from tillwise.sources.warehouse import Warehouse
@@ -145,12 +145,10 @@ def retrain_and_score(
 
     Returns the run's dashboard figures. Every product and customer gets a forecast.
     """
-    warehouse = Warehouse(spark, target)
-    warehouse.copy_from(Warehouse(spark, data_dir), STAR_TABLES)
-    root = warehouse.root
+    root = Warehouse(spark, target).root
     trainers = (train_forecast_models, train_customer_segments, train_rule_model)
-    in_parallel(spark, lambda train: train(spark, root, target=root), trainers)
-    return batch_run_all_stages(spark, root, target=root, run_date=run_date, cutoff=cutoff)
+    in_parallel(spark, lambda train: train(spark, data_dir, target=root), trainers)
+    return batch_run_all_stages(spark, data_dir, target=root, run_date=run_date, cutoff=cutoff)
 
 
 def batch_run_selected_stages(

@@ -93,9 +93,11 @@ new_rules AS ({_NEW_RULES}),
 segments AS ({PUBLISH_CUSTOMER_SEGMENTS}),
 stage_figures(name, value, category) AS (
     SELECT 'Predicciones Productos', count(*), 'Predicciones' FROM products
-    UNION ALL SELECT 'Productos con Predicción', count(DISTINCT stockcode), 'Predicciones' FROM products
+    UNION ALL SELECT 'Productos con Predicción', count(DISTINCT stockcode), 'Predicciones'
+              FROM products
     UNION ALL SELECT 'Predicciones Clientes', count(*), 'Predicciones' FROM customers
-    UNION ALL SELECT 'Clientes con Predicción', count(DISTINCT client_id), 'Predicciones' FROM customers
+    UNION ALL SELECT 'Clientes con Predicción', count(DISTINCT client_id), 'Predicciones'
+              FROM customers
     UNION ALL SELECT 'Clientes Segmentados', count(*), 'Clustering' FROM segments
     UNION ALL SELECT 'Número de Clusters', count(DISTINCT cluster_id), 'Clustering' FROM segments
     UNION ALL SELECT 'Reglas de Asociación', count(*), 'Recomendaciones' FROM new_rules),
@@ -107,7 +109,8 @@ SCORING_RUN_FIGURES = f"WITH {_RUN} SELECT * FROM figures"
 
 RESULT_TABLE_SIZES = f"""
 WITH {_RUN}
-SELECT 'predicciones_mensuales' AS table_name, count(*) + (SELECT count(*) FROM products) AS row_count
+SELECT 'predicciones_mensuales' AS table_name,
+       count(*) + (SELECT count(*) FROM products) AS row_count
 FROM predicciones_mensuales ANTI JOIN products USING (stockcode, fecha_prediccion)
 WHERE fecha_prediccion IS NULL OR fecha_prediccion < {CUTOFF_DAY}
 UNION ALL SELECT 'predicciones_montos_clientes', count(*) FROM customers

@@ -12,7 +12,8 @@ WITH cut AS (
     SELECT *, quantile_cont(monto_total, [0.5, 0.8]) OVER () AS tiers FROM segmentacion_clientes)
 SELECT customer_id, cluster_nombre, recencia, frecuencia, monto_total, total_ordenes,
        dias_como_cliente, cut.pais, dim_cliente.pais AS pais_dimension,
-       if(recencia <= 30, 'Activo', if(recencia <= 90, 'En Riesgo', 'Inactivo')) AS estado_actividad,
+       if(recencia <= 30, 'Activo',
+          if(recencia <= 90, 'En Riesgo', 'Inactivo')) AS estado_actividad,
        if(monto_total >= tiers[2], 'Alto Valor',
           if(monto_total >= tiers[1], 'Medio Valor', 'Bajo Valor')) AS segmento_valor
 FROM cut LEFT JOIN dim_cliente USING (customer_id) WHERE activo"""
@@ -35,7 +36,8 @@ FORECAST_VS_ACTUAL = """
 WITH actuals AS (
     SELECT *, (SELECT coalesce(sum(cantidad), 0)::BIGINT FROM fact_ventas
                WHERE fact_ventas.stockcode = forecast.stockcode
-                 AND date_trunc('month', fecha) = date_trunc('month', fecha_prediccion)) AS cantidad_real
+                 AND date_trunc('month', fecha) = date_trunc('month', fecha_prediccion)
+              ) AS cantidad_real
     FROM (SELECT DISTINCT * FROM predicciones_mensuales) forecast)
 SELECT stockcode, descripcion, fecha_prediccion, cantidad_predicha, cantidad_real,
        abs(cantidad_predicha - cantidad_real) AS diferencia_absoluta,
@@ -44,7 +46,8 @@ FROM actuals LEFT JOIN dim_producto USING (stockcode)"""
 
 FORECAST_ERROR_BY_MONTH = f"""
 SELECT date_trunc('month', fecha_prediccion)::DATE AS anio_mes, count(*) AS n_forecasts,
-       count(*) FILTER (cantidad_real > 0) AS n_with_sales, avg(diferencia_absoluta) AS mean_abs_error,
+       count(*) FILTER (cantidad_real > 0) AS n_with_sales,
+       avg(diferencia_absoluta) AS mean_abs_error,
        avg(cantidad_predicha - cantidad_real) AS mean_bias, avg(error_porcentual) AS mean_pct_error
 FROM ({FORECAST_VS_ACTUAL})
 WHERE stockcode IS NOT NULL AND cantidad_predicha IS NOT NULL

@@ -52,8 +52,9 @@ FROM monthly JOIN histories USING (kind, entity_key) WHERE key_rank <= 5"""
 SALES_TOTALS = f"""
 WITH {SALES}
 SELECT count(*) AS total_lineas, count(DISTINCT customer_id) AS total_clientes,
-       count(DISTINCT stockcode) AS total_productos, coalesce(sum(amount), 0)::DOUBLE AS ventas_totales,
-       max(fecha) + 1 AS fecha_referencia, (max(anio_mes) + INTERVAL 1 MONTH)::DATE AS mes_prediccion
+       count(DISTINCT stockcode) AS total_productos,
+       coalesce(sum(amount), 0)::DOUBLE AS ventas_totales, max(fecha) + 1 AS fecha_referencia,
+       (max(anio_mes) + INTERVAL 1 MONTH)::DATE AS mes_prediccion
 FROM sales"""
 
 EXACT_MONTHLY_REACH = f"""

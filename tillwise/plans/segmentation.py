@@ -78,7 +78,9 @@ def standardize_rfm(spark: SparkSession, data_dir: str, *, target: str | None =
     return scaler.apply(rfm).select("customer_id", *AXES)
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str, *, k: int = 5, seed: int = SEED) -> DataFrame:
+def kmeans_segments(
+    spark: SparkSession, data_dir: str, *, k: int = 5, seed: int = SEED
+) -> DataFrame:
     """Group all customers into ``k`` clusters, with each one's distance to their cluster's mean."""
     rfm = _rfm(spark, data_dir)
     points = Scaler.fit(rfm).apply(rfm)
@@ -112,10 +114,11 @@ def train_customer_segments(
     """Cluster the listed customers with the best number of clusters, and save the model.
 
     The model gets a timestamp version, which makes it the latest, and the customers' values and
-    clusters are exported beside it as CSV. Customers too few or too alike to split form one cluster.
+    clusters are exported as CSV. Customers too few or too alike to split form one cluster.
     """
     listed = read_table(spark, data_dir, "dim_cliente")
-    rfm = rfm_table(customer_history(read_sales(spark, data_dir)).join(listed, "customer_id", "semi"))
+    history = customer_history(read_sales(spark, data_dir))
+    rfm = rfm_table(history.join(listed, "customer_id", "left_semi"))
     scaler = Scaler.fit(rfm)
     options = segments.score_cluster_counts(scaler.apply(rfm), seed=seed)
     log.info("Silhouette by k: %s", {each.k: each.silhouette for each in options})
@@ -139,7 +142,8 @@ def train_customer_segments(
 def refine_stored_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain from the stored centroids, so that cluster ids keep their meaning."""
     model = _stored_model(spark, data_dir)
-    refined, iterations = refine_centroids(model.scaler.apply(_rfm(spark, data_dir)), model.centroids)
+    points = model.scaler.apply(_rfm(spark, data_dir))
+    refined, iterations = refine_centroids(points, model.centroids)
     rows = (
         (cluster_id, *model.scaler.invert(mean), size, iterations)
         for cluster_id, (mean, size) in enumerate(zip(refined.means, refined.sizes))
@@ -167,7 +171,8 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = cluster_silhouettes(points, measure_clusters(points, [np.array(model.centroids)]))
     everyone = Window.partitionBy("model")
     comparable = F.count("*").over(everyone) > 1
-    overall = F.sum(F.col("silhouette") * F.col("size")).over(everyone) / F.sum("size").over(everyone)
+    weighted = F.col("silhouette") * F.col("size")
+    overall = F.sum(weighted).over(everyone) / F.sum("size").over(everyone)
     return clusters.select(
         "cluster_id",
         F.col("size").alias("n_clientes"),
@@ -231,7 +236,7 @@ def save_segment_model_version(
 def refresh_from_export(
     spark: SparkSession, data_dir: str, *, target: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
-    """End to end: load the CSV export, score the written star's customers, summarize the clusters."""
+    """Load the CSV export, score the written star's customers, and summarize their clusters."""
     model = _stored_model(spark, data_dir)
     warehouse = Warehouse(spark, target)
     load_star_schema(spark, data_dir, target=warehouse.root, csv_folder=csv_folder)

@@ -62,7 +62,8 @@ CLUSTER_BOX_STATS = f"""
 WITH {_SCORED}, {feature_rows("assigned")},
 boxes AS (
     SELECT *, {quantile(25)} AS low, {quantile(50)} AS middle, {quantile(75)} AS high
-    FROM (SELECT cluster_id, metric, list(value ORDER BY value) AS ordered FROM features GROUP BY ALL)),
+    FROM (SELECT cluster_id, metric, list(value ORDER BY value) AS ordered
+          FROM features GROUP BY ALL)),
 fenced AS (
     SELECT *, list_filter(ordered, lambda v:
                   v BETWEEN low - 1.5 * (high - low) AND high + 1.5 * (high - low)) AS inside
@@ -75,7 +76,8 @@ FROM fenced"""
 SEGMENT_MIGRATION = f"""
 WITH {_SCORED},
 previous AS (
-    SELECT customer_id, first(cluster_nombre ORDER BY fecha_actualizacion DESC, cluster_nombre) AS name
+    SELECT customer_id,
+           first(cluster_nombre ORDER BY fecha_actualizacion DESC, cluster_nombre) AS name
     FROM segmentacion_clientes GROUP BY customer_id),
 moves AS (
     SELECT coalesce(name, 'Nuevo') AS previous_label, coalesce(cluster_id, -1) AS cluster_id,
@@ -93,7 +95,8 @@ versions AS (
     UNION ALL
     SELECT '20111214_000000', centroids, means, scales, (SELECT count(*) FROM rfm),
            (SELECT max(fecha) + 1 FROM sales),
-           coalesce((SELECT string_agg(cluster_id || ':' || n, ',' ORDER BY cluster_id) FROM sizes), '')
+           (SELECT coalesce(string_agg(cluster_id || ':' || n, ',' ORDER BY cluster_id), '')
+            FROM sizes)
     FROM model)
 SELECT model_version, model_version = max(model_version) OVER () AS is_latest,
        len(centroids)::INT AS n_clusters, means[3] AS monto_mean, scales[3] AS monto_scale,

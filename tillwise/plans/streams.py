@@ -7,7 +7,6 @@ follow a live inbox instead, start a job of :mod:`tillwise.streaming.jobs` on a
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +26,8 @@ def stream_star_load(
     spark: SparkSession, data_dir: str, *, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Load arriving invoice lines into a star exactly once, with faulty lines quarantined."""
-    warehouse = Warehouse(spark, target)
-    job = partial(jobs.start_star_load, target=warehouse)
-    replay(Warehouse(spark, data_dir), "raw_lines", f"{warehouse.root}/star_feed", job, deliveries)
+    source, warehouse = Warehouse(spark, data_dir), Warehouse(spark, target)
+    replay(source, "raw_lines", warehouse, jobs.start_star_load, deliveries)
     return flatten_star(read_star(warehouse))
 
 
@@ -37,9 +35,8 @@ def stream_monthly_product_sales(
     spark: SparkSession, data_dir: str, *, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep each product's monthly demand current; a late line corrects its own month."""
-    warehouse = Warehouse(spark, target)
-    job = partial(jobs.start_monthly_demand, target=warehouse)
-    replay(Warehouse(spark, data_dir), "raw_lines", f"{warehouse.root}/demand_feed", job, deliveries)
+    source, warehouse = Warehouse(spark, data_dir), Warehouse(spark, target)
+    replay(source, "raw_lines", warehouse, jobs.start_monthly_demand, deliveries)
     return jobs.MONTHLY_DEMAND.read(warehouse)
 
 
@@ -47,9 +44,8 @@ def stream_daily_kpis(
     spark: SparkSession, data_dir: str, *, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep each day's lines, sales and exact customer and product counts current."""
-    warehouse = Warehouse(spark, target)
-    job = partial(jobs.start_daily_kpis, target=warehouse)
-    replay(Warehouse(spark, data_dir), "raw_lines", f"{warehouse.root}/kpi_feed", job, deliveries)
+    source, warehouse = Warehouse(spark, data_dir), Warehouse(spark, target)
+    replay(source, "raw_lines", warehouse, jobs.start_daily_kpis, deliveries)
     return jobs.DAILY_KPIS.read(warehouse)
 
 
@@ -57,9 +53,8 @@ def stream_invoice_baskets(
     spark: SparkSession, data_dir: str, *, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Assemble baskets from a stream in which an invoice's lines can arrive months apart."""
-    warehouse = Warehouse(spark, target)
-    job = partial(jobs.start_baskets, target=warehouse)
-    replay(Warehouse(spark, data_dir), "raw_lines", f"{warehouse.root}/basket_feed", job, deliveries)
+    source, warehouse = Warehouse(spark, data_dir), Warehouse(spark, target)
+    replay(source, "raw_lines", warehouse, jobs.start_baskets, deliveries)
     return jobs.BASKETS.read(warehouse)
 
 
@@ -73,9 +68,8 @@ def stream_customer_segments(
 ) -> DataFrame:
     """Keep every customer's recency, frequency, spend and cluster current as facts arrive."""
     source, warehouse = Warehouse(spark, data_dir), Warehouse(spark, target)
-    model = load_segment_model(source)
-    job = partial(jobs.start_customer_segments, target=warehouse, model=model, as_of=run_date)
-    replay(source, "fact_ventas", f"{warehouse.root}/segment_feed", job, deliveries)
+    scoring = {"model": load_segment_model(source), "as_of": run_date}
+    replay(source, "fact_ventas", warehouse, jobs.start_customer_segments, deliveries, **scoring)
     return jobs.CUSTOMER_SEGMENTS.read(warehouse)
 
 
@@ -90,11 +84,13 @@ def stream_forecast_tracking(
     """Follow the forecasts published from the cutoff on against the units sold as lines arrive."""
     source, warehouse = Warehouse(spark, data_dir), Warehouse(spark, target)
     published = source.read("predicciones_mensuales").dropna()
-    job = partial(
+    replay(
+        source,
+        "raw_lines",
+        warehouse,
         jobs.start_forecast_tracking,
-        target=warehouse,
+        deliveries,
         forecasts=published.where(F.col("fecha_prediccion") >= cutoff),
         stored_facts=source.read("fact_ventas").where(F.col("fecha") >= cutoff.replace(day=1)),
     )
-    replay(source, "raw_lines", f"{warehouse.root}/tracking_feed", job, deliveries)
     return jobs.FORECAST_TRACKING.read(warehouse)

@@ -48,7 +48,8 @@ moved(code, day, units) AS (
 actuals AS (
     SELECT *, (SELECT coalesce(sum(units), 0)::BIGINT FROM moved
                WHERE code = stockcode
-                 AND date_trunc('month', day) = date_trunc('month', fecha_prediccion)) AS cantidad_real
+                 AND date_trunc('month', day) = date_trunc('month', fecha_prediccion)
+              ) AS cantidad_real
     FROM (SELECT DISTINCT * FROM predicciones_mensuales WHERE COLUMNS(*) IS NOT NULL)
     WHERE fecha_prediccion >= {CUTOFF_DAY})
 SELECT *, abs(cantidad_predicha - cantidad_real) AS diferencia_absoluta,

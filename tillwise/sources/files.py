@@ -40,11 +40,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears complete or not at all. An existing file is never replaced."""
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final path in one step. Nothing there is ever replaced."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new file that appears complete or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    put_in_place(spark, draft, path)

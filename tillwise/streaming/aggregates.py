@@ -35,12 +35,12 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 def _running_totals(
     sales: DataFrame, key: str, distinct: Mapping[str, str], *totals: Column
 ) -> DataFrame:
-    """``totals`` of date and amount per key, and the distinct counts named in ``distinct``."""
+    """``totals`` over each key's sales, and a named distinct count per column in ``distinct``."""
     values = sales.select(key, *(F.col(column).cast("string") for column in distinct.values()))
     sightings = first_sightings(values.unpivot(key, None, "counted", "value")).drop("value")
-    amounts = sales.select(*{key: None, "fecha": None, "monto_venta": None})
+    events = sales.unionByName(sightings, allowMissingColumns=True)
     counts = (F.count_if(F.col("counted") == col).alias(name) for name, col in distinct.items())
-    return amounts.unionByName(sightings, allowMissingColumns=True).groupBy(key).agg(*totals, *counts)
+    return events.groupBy(key).agg(*totals, *counts)
 
 
 def running_customer_figures(sales: DataFrame) -> DataFrame:

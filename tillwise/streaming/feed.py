@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.ranking import consecutive_slices
 from tillwise.schemas import TABLES
+from tillwise.sources import files
 from tillwise.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -48,13 +49,13 @@ class Feed:
         return reader.option("recursiveFileLookup", True).parquet(self.inbox)
 
     def start(self, changes: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Hand each delivery's new or changed rows to ``handle``, resuming where it last stopped."""
+        """Hand each delivery's new or changed rows to ``handle``, resuming from the last stop."""
         spark = changes.sparkSession
         writer = changes.writeStream.outputMode("update").foreachBatch(handle)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        unset = {key: value for key, value in STATE_ON_DISK.items() if not spark.conf.get(key, None)}
-        with _settings(spark, {**unset, "spark.sql.shuffle.partitions": str(partitions)}):
+        state = {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}
+        with _settings(spark, {**state, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
@@ -78,17 +79,21 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 def replay(
     source: Warehouse,
     table: str,
-    folder: str,
-    start_job: Callable[[Feed], StreamingQuery],
+    target: Warehouse,
+    start_job: Callable[..., StreamingQuery],
     deliveries: int,
+    **job_options: object,
 ) -> None:
     """Backfill a streaming job from a stored table, cut into deliveries by its first column.
 
     The job stops after each delivery and restarts from its saved progress, as it would when run by
-    a scheduler. Deliveries that an earlier replay in the same ``folder`` made are not made again.
+    a scheduler. Deliveries that an earlier replay into the same target made are not made again.
     """
+    spark, folder = source.spark, f"{target.root}/replays/{start_job.__name__}"
     feed = Feed(table, f"{folder}/inbox", f"{folder}/progress")
     rows = source.read(table)
     for number, delivery in enumerate(consecutive_slices(rows, rows.columns[0], deliveries)):
-        delivery.write.mode("ignore").parquet(f"{feed.inbox}/{number:06d}")
-        start_job(feed).awaitTermination()
+        place = f"{feed.inbox}/{number:06d}"
+        if not files.exists(spark, place):
+            files.put_in_place(spark, *target.stage(table, delivery), place)
+        start_job(feed, target, **job_options).awaitTermination()

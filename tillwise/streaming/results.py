@@ -33,7 +33,8 @@ class KeyedTable:
         """Replace the rows of the changed keys, unless this batch has been applied before."""
         mark = f"stream/{self.name}/last_batch"
         # A replayed batch is computed too: Spark saves its state only when all rows are consumed.
-        folders = warehouse.stage(self.name, rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        folders = warehouse.stage(self.name, tagged)
         applied = warehouse.progress(mark)
         if applied is not None and batch_id <= applied:
             return
