@@ -118,6 +118,7 @@ def test_a_repeated_delivery_changes_nothing(spark, tiny_dir, warehouse):
     rejected = warehouse.read("rejected_lines").count()
     assert rows_of(loading.load_star_incremental(spark, tiny_dir, target=warehouse.root)) == first
     assert warehouse.read("rejected_lines").count() == rejected
+    assert rows_of(loading.load_star_incremental(spark, warehouse.root)) == first
 
 
 def test_an_abandoned_delivery_shows_dimensions_but_no_facts_and_loads_once_later(spark, warehouse):

@@ -16,9 +16,9 @@ from tillwise.sources.warehouse import Change, Warehouse
 def test_a_copy_changes_without_touching_its_original(spark, tmp_path):
     stored = table_of(spark, "dim_cliente", [(1, "UK")])
     original = Warehouse(spark, write_tables(tmp_path / "in", dim_cliente=stored))
-    copy = original.copy_to(str(tmp_path / "out"), ["dim_cliente", "dim_producto"])
+    copy = original.copy_to(str(tmp_path / "out"))
     copy.append("dim_cliente", table_of(spark, "dim_cliente", [(2, "Spain")]))
-    again = original.copy_to(copy.root, ["dim_cliente"])
+    again = original.copy_to(copy.root)
     assert rows_of(again.read("dim_cliente")) == [(1, "UK"), (2, "Spain")]
     assert not again.has("dim_producto")
     assert [path.name for path in (tmp_path / "in").iterdir()] == ["dim_cliente.parquet"]
@@ -76,7 +76,8 @@ def test_options_are_typed_like_the_jobs_arguments():
     assert all(name in cli.build_parser().format_help() for name in cli.JOBS)
 
 
-def test_the_command_line_runs_a_job(spark, tiny_dir, tmp_path, monkeypatch):
+def test_the_command_line_runs_jobs_and_signals_failure(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    cli.main(["top_products", tiny_dir, "--n", "3", "--output", str(tmp_path / "top")])
+    assert cli.main(["top_products", tiny_dir, "--n", "3", "--output", str(tmp_path / "top")]) == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
+    assert cli.main(["batch_run_selected_stages", tiny_dir, "--stages", "segments"]) == 1

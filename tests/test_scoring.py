@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of, run_sql, table_of
 from tillwise.operators.reports import VIEWS
-from tillwise.plans import publishing, publishing_sql, reporting, reporting_sql
+from tillwise.plans import loading, publishing, publishing_sql, reporting, reporting_sql, sales
 from tillwise.plans.common import CUTOFF, RUN_DATE
 from tillwise.scoring import RESULT_TABLES, ScoringRun
 from tillwise.sources.publishing import stage_forecasts
@@ -19,8 +19,7 @@ def contents(warehouse):
 
 
 def open_run(spark, data_dir, target=None):
-    source = Warehouse(spark, data_dir)
-    return ScoringRun(source, source.copy_to(target, RESULT_TABLES), RUN_DATE, CUTOFF)
+    return ScoringRun(Warehouse(spark, data_dir).copy_to(target), RUN_DATE, CUTOFF)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +27,7 @@ def finished(spark, tiny_dir):
     """The target of one uninterrupted run."""
     run = open_run(spark, tiny_dir)
     assert {report.status for report in run.run()} == {"ok"}
-    return run.target
+    return run.warehouse
 
 
 def test_a_rerun_recomputes_every_stage_and_changes_nothing(spark, tiny_dir, finished):
@@ -40,16 +39,16 @@ def test_a_rerun_recomputes_every_stage_and_changes_nothing(spark, tiny_dir, fin
 
 def test_a_restart_skips_finished_stages_and_ends_like_a_clean_run(spark, tiny_dir, finished):
     run = open_run(spark, tiny_dir)
-    old, new = contents(run.target), contents(finished)
+    old, new = contents(run.warehouse), contents(finished)
     run.publish(run.prepare("products"))
     run.prepare("segments")
     forecasts = "predicciones_mensuales"
-    assert contents(run.target) == {**old, forecasts: new[forecasts]}
+    assert contents(run.warehouse) == {**old, forecasts: new[forecasts]}
 
-    published = run.target.folders(forecasts)
-    open_run(spark, tiny_dir, run.target.root).run()
-    assert run.target.folders(forecasts) == published
-    assert contents(run.target) == new
+    published = run.warehouse.folders(forecasts)
+    open_run(spark, tiny_dir, run.warehouse.root).run()
+    assert run.warehouse.folders(forecasts) == published
+    assert contents(run.warehouse) == new
 
 
 def test_a_failed_stage_leaves_its_tables_and_views_alone(spark, tiny_dir, tmp_path, caplog):
@@ -76,12 +75,12 @@ def test_unknown_stages_are_refused(spark, tiny_dir):
 
 def test_segments_need_a_model_but_no_customer_dimension(spark, tiny_dir, warehouse):
     source = Warehouse(spark, tiny_dir)
-    warehouse.copy_from(source, ["fact_ventas"])
+    warehouse.replace("fact_ventas", source.read("fact_ventas"))
     segments = publishing.publish_customer_segments(spark, warehouse.root, target=warehouse.root)
     assert segments.isEmpty()
     assert not warehouse.has("segmentacion_clientes")
 
-    warehouse.copy_from(source, ["segment_models"])
+    warehouse.replace("segment_models", source.read("segment_models"))
     segments = publishing.publish_customer_segments(spark, warehouse.root, target=warehouse.root)
     assert rows_of(segments.select("pais").distinct()) == [("Unknown",)]
     summary = rows_of(warehouse.read("resumen_clusters"))
@@ -143,3 +142,11 @@ def test_retraining_covers_every_product_and_customer(spark, any_dir):
     assert figures.get("Predicciones Productos", 0) == 12 * figures["Total Productos"]
     assert figures.get("Predicciones Clientes", 0) == 12 * figures["Total Clientes"]
     assert figures.get("Clientes Segmentados", 0) == figures["Total Clientes"]
+
+
+def test_scoring_uses_and_keeps_a_star_that_was_merged_into_its_target(spark, tiny_dir, warehouse):
+    merged = loading.load_star_incremental(spark, tiny_dir, target=warehouse.root).count()
+    figures = publishing.batch_run_all_stages(spark, tiny_dir, target=warehouse.root, stages=[])
+    assert warehouse.read("fact_ventas").count() == merged
+    totals = sales.sales_totals(spark, warehouse.root).first()
+    assert rows_of(figures)[0][:2] == ("Total Clientes", totals.total_clientes)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql
 from tillwise.functions.rounding import exact_ratio, round_estimate
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.operators.ranking import consecutive_slices, number_rows
@@ -72,8 +72,8 @@ def test_slices_hold_every_row_once_and_in_order(spark, keys):
 
 
 def test_reach_is_exact_while_the_sketches_hold_every_key(spark, any_dir):
-    exact = [row for row in rows_of(run_sql(any_dir, sales_sql.EXACT_MONTHLY_REACH)) if row[1]]
-    assert_same_rows(rows_of(sales.approx_monthly_reach(spark, any_dir)), exact)
+    estimates = sales.approx_monthly_reach(spark, any_dir)
+    assert_matches_sql(estimates, any_dir, sales_sql.EXACT_MONTHLY_REACH)
 
 
 def test_large_reach_is_close_and_ignores_repeats_and_order(spark):

@@ -1,6 +1,8 @@
 """Entry point for ``python -m tillwise`` and ``spark-submit``."""
 
+import sys
+
 from tillwise.cli import main
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -72,14 +72,30 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print or write its result."""
+class _ConsoleLog(logging.StreamHandler):
+    """Prints the library's log, and remembers whether a job reported an error and went on."""
+
+    saw_error = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.saw_error |= record.levelno >= logging.ERROR
+        super().emit(record)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and print or write its result. The exit status is 1 if a part of it failed."""
     options = vars(build_parser().parse_args(argv))
     name, master, output, show = (options.pop(key) for key in ("job", "master", "output", "show"))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillwise").setLevel(logging.INFO)
-    result = JOBS[name](build_session(master), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(show, truncate=False)
+    log, console = logging.getLogger("tillwise"), _ConsoleLog()
+    console.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
+    log.setLevel(logging.INFO)
+    log.addHandler(console)
+    try:
+        result = JOBS[name](build_session(master), **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(show, truncate=False)
+    finally:
+        log.removeHandler(console)
+    return int(console.saw_error)

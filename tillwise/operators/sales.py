@@ -108,12 +108,13 @@ def approximate_reach(sales: DataFrame) -> DataFrame:
             for name, key in counted.items()
         ),
     )
-    periods = months.withColumn("period_label", month_label("anio_mes")).rollup("period_label")
-    return periods.agg(
-        F.sum("lines").alias("total_lineas"),
-        F.sum("amount").cast("double").alias("ventas_totales"),
+    merged = [
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("total_lineas"),
+        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("ventas_totales"),
         *(
             F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
             for name in counted
         ),
-    ).fillna({"period_label": "total"})
+    ]
+    by_month = months.groupBy(month_label("anio_mes").alias("period_label")).agg(*merged)
+    return by_month.unionByName(months.agg(F.lit("total").alias("period_label"), *merged))

@@ -267,7 +267,7 @@ def replace_future_forecasts(
     Returns the whole table as written; ``is_new`` marks this run's rows.
     """
     table = "predicciones_mensuales"
-    warehouse = Warehouse(spark, data_dir).copy_to(target, [table])
+    warehouse = Warehouse(spark, data_dir).copy_to(target)
     keys = with_recent_mean(_histories(spark, data_dir, PRODUCTS))
     months = forecasts.by_month(keys, forecasts.recent_mean_forecasts(PRODUCTS, horizon), "units")
     units = F.col("units").cast("bigint").alias("cantidad_predicha")

@@ -31,9 +31,8 @@ def _open_run(
     run_date: date = RUN_DATE,
     cutoff: date = CUTOFF,
 ) -> ScoringRun:
-    """A run whose target starts out with copies of the stored result tables."""
-    source = Warehouse(spark, data_dir)
-    return ScoringRun(source, source.copy_to(target, RESULT_TABLES), run_date, cutoff)
+    """A run on the target's copy of the stored tables."""
+    return ScoringRun(Warehouse(spark, data_dir).copy_to(target), run_date, cutoff)
 
 
 def _row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
@@ -84,7 +83,7 @@ def publish_association_rules(
     """Publish the hundred best rules in place of the recent ones; return the whole rule table."""
     run = _open_run(spark, data_dir, target, run_date, cutoff)
     run.publish_alone("rules")
-    return run.target.read("reglas_asociacion")
+    return run.warehouse.read("reglas_asociacion")
 
 
 def publish_customer_segments(
@@ -112,7 +111,7 @@ def publish_dashboard_kpis(
     """Replace the run date's dashboard figures by the general ones; return the whole table."""
     run = _open_run(spark, data_dir, target, run_date)
     run.publish_alone("kpis")
-    return run.target.read("kpis_dashboard")
+    return run.warehouse.read("kpis_dashboard")
 
 
 def batch_run_all_stages(
@@ -130,7 +129,7 @@ def batch_run_all_stages(
     *_, figures = replace(run, view_database=view_database).run(stages)
     if figures.error:
         raise RuntimeError(f"The run's dashboard figures were not published. {figures.error}")
-    return run.target.read("kpis_dashboard").where(F.col("fecha_actualizacion") == run_date)
+    return run.warehouse.read("kpis_dashboard").where(F.col("fecha_actualizacion") == run_date)
 
 
 def retrain_and_score(
@@ -169,7 +168,7 @@ def batch_run_selected_stages(
     run = _open_run(spark, data_dir, target, run_date, cutoff)
     reports = replace(run, segment_store=Warehouse(spark, segment_store)).run(stages)
     return union_all(
-        run.target.read_or_empty(STAGE_TABLES[report.stage]).agg(
+        run.warehouse.read_or_empty(STAGE_TABLES[report.stage]).agg(
             F.lit(report.stage).alias("stage"),
             F.lit(report.status).alias("status"),
             F.lit(report.rows_deleted).cast("bigint").alias("rows_deleted"),
@@ -197,6 +196,6 @@ def batch_run_restart(
     interrupted.publish(interrupted.prepare("products"))
     interrupted.prepare("rules")
 
-    restarted = _open_run(spark, data_dir, interrupted.target.root, run_date, cutoff)
+    restarted = _open_run(spark, data_dir, interrupted.warehouse.root, run_date, cutoff)
     restarted.run()
-    return _row_counts(restarted.target, RESULT_TABLES)
+    return _row_counts(restarted.warehouse, RESULT_TABLES)

@@ -71,8 +71,7 @@ def publish_reporting_views(
     The cluster views need a segment table, and the forecast view a product forecast table. The
     views are permanent if a catalog ``database`` is named, and otherwise last for the session.
     """
-    tables = {table for sql in reports.VIEWS.values() for table in reports.tables_of(sql)}
-    warehouse = Warehouse(spark, data_dir).copy_to(target, tables)
+    warehouse = Warehouse(spark, data_dir).copy_to(target)
     views = register_views(
         warehouse,
         with_segments=warehouse.has("segmentacion_clientes"),

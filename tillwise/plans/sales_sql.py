@@ -60,7 +60,8 @@ FROM sales"""
 EXACT_MONTHLY_REACH = f"""
 WITH {SALES}
 SELECT coalesce(strftime(anio_mes, '%Y-%m'), 'total') AS period_label, count(*) AS total_lineas,
-       sum(amount)::DOUBLE AS ventas_totales, count(DISTINCT customer_id) AS total_clientes,
+       coalesce(sum(amount), 0)::DOUBLE AS ventas_totales,
+       count(DISTINCT customer_id) AS total_clientes,
        count(DISTINCT stockcode) AS total_productos, count(DISTINCT invoice) AS total_facturas
 FROM sales GROUP BY ROLLUP (anio_mes)"""
 

@@ -210,7 +210,7 @@ def save_segment_model_version(
     version: str = RUN_DATE.strftime(VERSION_FORMAT),
 ) -> DataFrame:
     """Save the latest clustering under a new version with today's metadata, and list the store."""
-    store = Warehouse(spark, data_dir).copy_to(target, ["segment_models"])
+    store = Warehouse(spark, data_dir).copy_to(target)
     model = load_segment_model(store)
     save_segment_model(store, model, version, _metadata(model, _rfm(spark, data_dir), version))
 

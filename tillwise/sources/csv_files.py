@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.fields import is_missing, normalize_name, split_csv, unquote
+from tillwise.operators.ranking import first_per_key
 from tillwise.runtime import broadcast_if_small, materialize
 from tillwise.schemas import RAW_FIELDS
 
@@ -53,8 +54,9 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
     """Per file with a complete header: its field count and the place of each known field."""
     names = F.transform(split_csv(F.col("line_text")), lambda name: normalize_name(unquote(name)))
     places = F.transform(F.lit(list(RAW_FIELDS)), lambda name: F.array_position("names", name))
+    headers = lines.where(F.col("line_no") == 1).select("file_name", "src_order", "line_text")
     return (
-        lines.where(F.col("line_no") == 1)
+        first_per_key(headers, "file_name", "src_order")
         .select("file_name", names.alias("names"))
         .select(
             "file_name", F.size("names").alias("width"), places.cast("array<int>").alias("places")

@@ -81,7 +81,7 @@ def insert_dimensions_and_stage_facts(
 def prepare_delivery(warehouse: Warehouse, raw: DataFrame, feed: str) -> Change | None:
     """Do all of :func:`append_delivery` but its last commit. ``None`` means nothing is new."""
     mark = f"star/loaded_through/{feed}"
-    loaded_through = warehouse.progress(mark)
+    loaded_through = warehouse.progress(mark, inherit=True)
     fresh = raw if loaded_through is None else raw.where(F.col("src_order") > loaded_through)
     newest = fresh.agg(F.max("src_order")).first()[0]
     if newest is None:

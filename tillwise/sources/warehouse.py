@@ -16,7 +16,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -28,6 +28,8 @@ from tillwise.sources import files
 
 log = logging.getLogger(__name__)
 
+_ORIGINAL = "copy_of"
+
 _commit_lock = threading.Lock()
 
 
@@ -55,24 +57,37 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = files.qualify(spark, root or new_work_folder(spark))
+        self.root = files.qualify(spark, str(root or new_work_folder(spark)))
 
-    def has(self, table: str) -> bool:
-        """Whether the table exists."""
-        return table in self._manifest().tables or files.exists(self.spark, self._plain(table))
+    def copy_to(self, root: str | None) -> Warehouse:
+        """A copy at ``root`` that moves no data: it reads a table from here until it writes it."""
+        copy = Warehouse(self.spark, root)
+        if copy.root not in dict(self._layers()):
+            copy.commit(Change(progress={_ORIGINAL: self.root}))
+        return copy
 
     def folders(self, table: str) -> list[str]:
-        """Where the table's current rows lie."""
-        return self._manifest().tables.get(table, [self._plain(table)])
+        """Where the table's current rows lie; nowhere if it does not exist."""
+        for root, manifest in self._layers():
+            if table in manifest.tables:
+                return manifest.tables[table]
+            if files.exists(self.spark, _plain_table(root, table)):
+                return [_plain_table(root, table)]
+        return []
 
-    def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """The table's current rows, or those in ``folders``, under its declared schema."""
+    def has(self, table: str) -> bool:
+        """Whether the table exists."""
+        return bool(self.folders(table))
+
+    def read(self, table: str, folders: Sequence[str] = ()) -> DataFrame:
+        """The table's current rows, or those staged in ``folders``, under its declared schema."""
         reader = self.spark.read.schema(TABLES[table]) if table in TABLES else self.spark.read
-        return reader.parquet(*(folders or self.folders(table)))
+        return reader.parquet(*(folders or self.folders(table) or [_plain_table(self.root, table)]))
 
     def read_or_empty(self, table: str) -> DataFrame:
         """A declared table's rows, or none if it does not exist yet."""
-        return self.read(table) if self.has(table) else small_frame(self.spark, [], TABLES[table])
+        folders = self.folders(table)
+        return self.read(table, folders) if folders else small_frame(self.spark, [], TABLES[table])
 
     def read_optional(self, table: str) -> DataFrame:
         """A dimension that a job can do without: no rows, and a warning, if it cannot be read."""
@@ -84,9 +99,12 @@ class Warehouse:
             return small_frame(self.spark, [], TABLES[table])
         return rows
 
-    def progress(self, key: str) -> Any:
-        """The progress note last committed under ``key``, if any."""
-        return self._manifest().progress.get(key)
+    def progress(self, key: str, inherit: bool = False) -> Any:
+        """The note last committed under ``key``. With ``inherit``, a copy sees its original's."""
+        for _, manifest in self._layers():
+            if key in manifest.progress or not inherit:
+                return manifest.progress.get(key)
+        return None
 
     def new_path(self, name: str) -> str:
         """An unused path under ``<root>/<name>``."""
@@ -110,8 +128,7 @@ class Warehouse:
             for table, folders in change.replace.items():
                 manifest.tables[table] = list(folders)
             for table, folders in change.append.items():
-                stored = self.folders(table) if self.has(table) else []
-                manifest.tables[table] = [*stored, *folders]
+                manifest.tables[table] = [*self.folders(table), *folders]
             notes = {**manifest.progress, **change.progress}
             manifest.progress = {key: note for key, note in notes.items() if note is not None}
             path = f"{self.root}/_commits/{manifest.version:010d}.json"
@@ -132,18 +149,6 @@ class Warehouse:
         self.commit(Change(append={table: folders}))
         return self.read(table, folders)
 
-    def copy_to(self, root: str | None, tables: Iterable[str]) -> Warehouse:
-        """The warehouse at ``root``, given a copy of each of these tables that it lacks."""
-        other = Warehouse(self.spark, root)
-        other.copy_from(self, [table for table in tables if not other.has(table)])
-        return other
-
-    def copy_from(self, source: Warehouse, tables: Iterable[str]) -> None:
-        """Replace tables by the source's. Written files never change, so they are shared."""
-        shared = {table: source.folders(table) for table in tables if source.has(table)}
-        if shared:
-            self.commit(Change(replace=shared))
-
     def sql_names(self, tables: Iterable[str], database: str | None = None) -> dict[str, str]:
         """Names under which SQL sees the tables' current rows, now and after every later commit.
 
@@ -165,14 +170,27 @@ class Warehouse:
         if not database:
             rows.createOrReplaceTempView(view)
             return
-        folders = self.folders(table) if self.has(table) else self.stage(table, rows)
+        folders = self.folders(table) or self.stage(table, rows)
         scans = (f"SELECT {', '.join(rows.columns)} FROM parquet.`{folder}`" for folder in folders)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(scans)}")
 
-    def _plain(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
-
     def _manifest(self) -> _Manifest:
-        path = files.last_match(self.spark, f"{self.root}/_commits/*.json")
-        return _Manifest(**json.loads(files.read_text(self.spark, path))) if path else _Manifest()
+        return _read_manifest(self.spark, self.root)
+
+    def _layers(self) -> Iterator[tuple[str, _Manifest]]:
+        """The root and latest commit of this warehouse, then of the one it copies, and so on."""
+        root = self.root
+        while root:
+            manifest = _read_manifest(self.spark, root)
+            yield root, manifest
+            root = manifest.progress.get(_ORIGINAL)
+
+
+def _plain_table(root: str, table: str) -> str:
+    return f"{root}/{table}.parquet"
+
+
+def _read_manifest(spark: SparkSession, root: str) -> _Manifest:
+    path = files.last_match(spark, f"{root}/_commits/*.json")
+    return _Manifest(**json.loads(files.read_text(spark, path))) if path else _Manifest()
