@@ -1,4 +1,4 @@
-"""Slow, obvious versions of the models, written without any of the library's code."""
+"""Slow, obvious versions of the algorithms, written without any of the library's code."""
 
 from __future__ import annotations
 
@@ -12,6 +12,25 @@ import numpy as np
 PARAMETERS = {"000": 2, "001": 3, "010": 1, "011": 2, "100": 3}
 
 
+def split_csv(line: str) -> list[str] | None:
+    """Read a CSV line character by character; ``None`` if a quote is stray or left open."""
+    fields, state = [""], "start"
+    for character in line:
+        if state == "quoted" and character == '"':
+            state = "closed"
+        elif state == "quoted" or (state == "closed" and character == '"'):
+            fields[-1], state = fields[-1] + character, "quoted"
+        elif character == ",":
+            fields, state = [*fields, ""], "start"
+        elif state == "start" and character == '"':
+            state = "quoted"
+        elif state == "closed" or character == '"':
+            return None
+        else:
+            fields[-1], state = fields[-1] + character, "plain"
+    return None if state == "quoted" else fields
+
+
 def errors(y: Sequence[float], intercept, lag_weight, error_weight) -> list:
     """A model's errors, month by month. The weights may be arrays of alternatives."""
     result = [0.0 * error_weight] * min(12, len(y))

@@ -2,13 +2,18 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.support import facts, raw_line, rows_of, run_sql, table_of, write_tables
+from tillwise.functions.fields import split_csv, unquote
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.star import flatten_star
 from tillwise.plans import loading, loading_sql, sales
+from tillwise.runtime import small_frame
 from tillwise.sources import star_loader
 from tillwise.sources.database import embedded_database
 from tillwise.sources.star_loader import append_delivery, prepare_delivery, read_star
@@ -86,6 +91,13 @@ def test_files_read_in_many_splits_keep_their_order(spark, tiny_dir, tmp_path):
     assert from_files.drop("src_order").collect() == from_table.drop("src_order").collect()
 
 
+def test_every_short_line_is_split_like_a_character_by_character_reader(spark):
+    lines = ["".join(line) for length in range(8) for line in product('a",\\', repeat=length)]
+    fields = F.transform(split_csv(F.col("line")), unquote)
+    split = small_frame(spark, zip(lines), "line string").select(fields).collect()
+    assert [row[0] for row in split] == [brute_force.split_csv(line) for line in lines]
+
+
 READINGS = [
     ("quantity", " -2.75 ", -2),
     ("quantity", "2147483647.9", 2147483647),

@@ -1,4 +1,4 @@
-"""The warehouse, scratch folders, checked broadcasts and the command line."""
+"""The warehouse, scratch folders, CSV exports and the command line."""
 
 from datetime import date
 from types import SimpleNamespace
@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import rows_of, table_of, write_tables
 from tillwise import cli
-from tillwise.runtime import broadcast_if_small, shared_folder, small_frame
+from tillwise.runtime import shared_folder, small_frame
 from tillwise.sources import files
 from tillwise.sources.csv_files import export_csv
 from tillwise.sources.warehouse import Change, Warehouse
@@ -34,6 +34,14 @@ def test_tables_and_progress_appear_together(spark, warehouse):
     assert reopened.progress("step") == 0
 
 
+def test_compaction_waits_for_enough_folders_and_keeps_the_rows(spark, warehouse):
+    for size, folders in ((1, 1), (2, 2), (3, 1)):
+        warehouse.append("numbers", spark.range(size))
+        warehouse.compact("numbers", max_folders=2)
+        assert len(warehouse.folders("numbers")) == folders
+    assert rows_of(warehouse.read("numbers")) == [(0,), (0,), (0,), (1,), (1,), (2,)]
+
+
 def test_a_control_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "note.txt")
     files.create_text(spark, path, "año")
@@ -53,16 +61,6 @@ def test_a_cluster_must_name_its_shared_folder():
     assert [shared_folder(named)] == chosen == ["hdfs:///scratch"]
 
 
-@pytest.mark.parametrize(("max_bytes", "broadcast"), [(10_000, True), (100, False)])
-def test_only_a_small_side_is_broadcast(spark, capsys, max_bytes, broadcast):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    joined = session.range(1000).join(broadcast_if_small(session.range(100), max_bytes), "id")
-    joined.explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
-    assert joined.count() == 100
-
-
 def test_csv_exports_lose_nothing(spark, tmp_path):
     values = [(1, ' a,"b" ', 0.1 + 0.2), (2, "\\", 1e-300), (3, None, None)]
     rows = small_frame(spark, values, "n int, text string, x double")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.bitsets import WORD_BITS, collect_masks, mask_names
 from tillwise.functions.codes import is_product
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_ranked
-from tillwise.runtime import broadcast_if_small, small_frame
+from tillwise.runtime import materialize_as_table, small_frame
 
 MIN_BASKET_LINES = 2
 
@@ -25,7 +26,8 @@ def brand_lines(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """The sale lines of ordinary order tables, as ``invoice`` and ``brand``."""
     sold = lineitem.where((F.col("l_quantity") > 0) & ~F.col("l_returnflag").eqNullSafe("R"))
     branded = part.where((F.col("p_retailprice") > 0) & F.isnotnull("p_brand"))
-    lines = sold.join(branded, F.col("l_partkey") == F.col("p_partkey"))
+    brands = branded.select(F.col("p_partkey").alias("l_partkey"), "p_brand")
+    lines = lookup(sold, {"l_partkey": brands}, "inner")
     return lines.select(F.col("l_orderkey").alias("invoice"), F.col("p_brand").alias("brand"))
 
 
@@ -33,7 +35,7 @@ def segment_lines(sales: DataFrame, segments: DataFrame) -> DataFrame:
     """Each sale once for every cluster in which its customer has an active row."""
     members = segments.where("activo").groupBy("customer_id")
     clusters = members.agg(F.collect_set("cluster_id").alias("clusters"))
-    lines = sales.join(broadcast_if_small(clusters), "customer_id")
+    lines = lookup(sales, {"customer_id": materialize_as_table(clusters)}, "inner")
     return lines.select(F.explode("clusters").alias("cluster_id"), "invoice", "stockcode")
 
 

@@ -38,6 +38,13 @@ MAX_MISPLACED_SHARE = 0.005
 _MIN_SUMMARY_CELLS = 200
 _SAME_POINT_VARIANCE = 1e-26
 
+_CLUSTER_FIGURES = (
+    f"array({', '.join(f'avg({axis})' for axis in AXES)}) AS mean",
+    "count(*) AS size",
+    f"({' + '.join(f'var_pop({axis})' for axis in AXES)}) * count(*) AS cost",
+    "count_if(cluster_id != previous_id) AS switched",
+)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -59,16 +66,15 @@ def measure_clusters(
 ) -> list[Clustering]:
     """Assign all points under each set of centroids and aggregate the clusters, in one pass."""
     k = max(map(len, models))
-    labelled = with_models(points, centroids=models, previous=previous or models)
-    cluster = F.col("cluster_id")
-    switched = cluster != nearest_cluster("previous", k) if previous else F.lit(False)
-    clusters = labelled.withColumn("cluster_id", nearest_cluster("centroids", k))
-    rows = clusters.withColumn("switched", switched).groupBy("model", cluster).agg(
-        F.expr(f"array({', '.join(f'avg({axis})' for axis in AXES)}) AS mean"),
-        F.expr("count(*) AS size"),
-        F.expr(f"({' + '.join(f'var_pop({axis})' for axis in AXES)}) * count(*) AS cost"),
-        F.expr("count_if(switched) AS switched"),
-    ).collect()
+    before = nearest_cluster("previous", k) if previous else F.col("cluster_id")
+    rows = (
+        with_models(points, centroids=models, previous=previous or models)
+        .withColumn("cluster_id", nearest_cluster("centroids", k))
+        .withColumn("previous_id", before)
+        .groupBy("model", "cluster_id")
+        .agg(*map(F.expr, _CLUSTER_FIGURES))
+        .collect()
+    )
 
     def clustering(model: int, centroids: np.ndarray) -> Clustering:
         own = sorted(row for row in rows if row.model == model)
@@ -138,7 +144,10 @@ def fit_kmeans(
 
 
 def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Cell means and sizes, on a grid refined until it has enough cells or separates all points."""
+    """Cell means and sizes, on a grid refined until it has enough cells or separates all points.
+
+    The cells come in grid order, which unlike their means cannot vary with the partitioning.
+    """
     for resolution in (8 * 4**step for step in range(24)):
         cells = sorted(grid_summary(points, [F.col(axis) for axis in AXES], resolution).collect())
         separated = all(cell.variance <= _SAME_POINT_VARIANCE for cell in cells)
@@ -150,11 +159,14 @@ def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _best_start(
     cells: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator
 ) -> np.ndarray:
-    """The cheapest of several converged k-means++ starts on the weighted cells."""
+    """The cheapest of several converged k-means++ starts on the weighted cells.
+
+    Comparisons are rounded, so that noise in the last digits breaks no tie.
+    """
     seeds = (_spread_out(cells, weights, k, random) for _ in range(starts))
     trials = (_settle(cells, weights, seed) for seed in seeds)
-    _, centroids = min(trials, key=lambda trial: trial[0])
-    return centroids[np.lexsort(centroids.T[::-1])]
+    _, centroids = min(trials, key=lambda trial: np.float32(trial[0]))
+    return centroids[np.lexsort(centroids.round(9).T[::-1])]
 
 
 def _spread_out(
@@ -166,7 +178,7 @@ def _spread_out(
     while len(chosen) < k:
         draws = random.choice(len(cells), 3, p=weights * nearest / (weights @ nearest))
         options = np.minimum(nearest[:, None], squared_distances(cells, cells[draws]))
-        best = (weights @ options).argmin()
+        best = np.float32(weights @ options).argmin()
         chosen.append(draws[best])
         nearest = options[:, best]
     return cells[chosen]

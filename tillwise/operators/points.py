@@ -66,7 +66,10 @@ def nearest_cluster(centroids: str, max_clusters: int) -> Column:
 def with_nearest_centroid(
     points: DataFrame, centroids: Centroids, measure_to: Centroids | None = None
 ) -> DataFrame:
-    """Add ``cluster_id``, and ``centroid_distance`` to that entry of ``measure_to`` if given."""
+    """Add each point's nearest centroid as ``cluster_id``, and its ``centroid_distance``.
+
+    With ``measure_to``, the distance is taken to the cluster's entry there instead.
+    """
     centres = centroids if measure_to is None else measure_to
     distance = F.sqrt(F.expr(squared_distance_sql("centres", "cluster_id")))
     return (
@@ -80,7 +83,7 @@ def with_nearest_centroid(
 def grid_summary(
     points: DataFrame, offsets: Sequence[Column], resolution: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Pool all points in grid cells, each with its mean, ``size`` and ``variance``.
+    """Pool all points in a grid: each ``cell`` with its ``mean``, ``size`` and ``variance``.
 
     ``offsets`` place a point relative to the grid's centre, in units of its core. Cells are
     ``1 / resolution`` wide in the core and double with every doubling of the distance from it
@@ -88,10 +91,12 @@ def grid_summary(
     so the summary stays small however many points there are, and still isolates the outliers.
     """
     ring = F.ceil(F.log2(F.greatest(F.lit(1.0), *(F.abs(offset) for offset in offsets))))
-    cell = (F.rint(offset * resolution / F.pow(2.0, "ring")) for offset in offsets)
-    cells = points.withColumn("ring", ring).groupBy(*by, "ring", *cell)
+    steps = (F.rint(offset * resolution / F.pow(2.0, "ring")).cast("bigint") for offset in offsets)
+    place = {f"step_{index}": step for index, step in enumerate(steps)}
+    cells = points.withColumn("ring", ring).withColumns(place).groupBy(*by, "ring", *place)
     return cells.agg(
+        F.array("ring", *place).alias("cell"),
         F.array(*(F.avg(axis) for axis in AXES)).alias("mean"),
         F.count("*").alias("size"),
         sum(F.var_pop(axis) for axis in AXES).alias("variance"),
-    ).select(*by, "mean", "size", "variance")
+    ).drop("ring", *place)

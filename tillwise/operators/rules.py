@@ -18,8 +18,9 @@ from tillwise.functions.codes import code_set, is_product, join_codes
 from tillwise.functions.rounding import round_ratio
 from tillwise.operators.baskets import MIN_BASKET_LINES
 from tillwise.operators.itemsets import Thresholds, mine_itemsets
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_ranked
-from tillwise.runtime import broadcast_if_small, materialize, materialize_as_table
+from tillwise.runtime import materialize, materialize_as_table
 
 MIN_SUPPORT = 0.01
 MIN_LIFT = 1.0
@@ -139,10 +140,9 @@ def with_descriptions(rules: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("side")
         .agg(F.array_join(F.sort_array(F.collect_list(names))["name"], " | "))
     )
-    worded = broadcast_if_small(worded)
-    for side, name in zip(SIDES, ("antecedent_desc", "consequent_desc")):
-        rules = rules.join(worded.toDF(side, name), side)
-    return rules
+    worded = materialize_as_table(worded)
+    described = zip(SIDES, ("antecedent_desc", "consequent_desc"))
+    return lookup(rules, {side: worded.toDF(side, name) for side, name in described})
 
 
 def active_rules(published: DataFrame) -> DataFrame:
@@ -160,9 +160,9 @@ def _rule_items_per_invoice(sales: DataFrame, rules: DataFrame, min_lines: int)
 
     When one line is enough, invoices without any such code are left out.
     """
-    codes = broadcast_if_small(rules.select(F.explode(F.concat(*SIDES)).alias("code")).distinct())
-    how = "left" if min_lines > 1 else "inner"
-    lines = sales.join(codes, F.col("stockcode") == F.col("code"), how)
+    codes = rules.select(F.explode(F.concat(*SIDES)).alias("code")).distinct()
+    named = materialize_as_table(codes).withColumn("stockcode", F.col("code"))
+    lines = lookup(sales, {"stockcode": named}, "left" if min_lines > 1 else "inner")
     invoices = lines.groupBy("invoice").agg(
         F.count("*").alias("lines"), F.sort_array(F.collect_set("code")).alias("held")
     )
@@ -182,11 +182,9 @@ def _join_contained(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
         .groupBy(itemsets.columns)
         .agg(F.min_by("anchor", F.struct("count", "anchor")).alias("anchor"))
     )
-    return (
-        baskets.withColumn("anchor", F.explode("held"))
-        .join(broadcast_if_small(anchored), "anchor")
-        .where(F.forall("items", lambda code: F.array_contains("held", code)))
-    )
+    held_items = baskets.withColumn("anchor", F.explode("held"))
+    met = lookup(held_items, {"anchor": materialize_as_table(anchored)}, "inner")
+    return met.where(F.forall("items", lambda code: F.array_contains("held", code)))
 
 
 def recheck_rules(
@@ -242,6 +240,6 @@ def recommend(rules: DataFrame, sales: DataFrame, n: int) -> DataFrame:
         .withColumn("suggestion_rank", F.row_number().over(by_merit))
         .where(F.col("suggestion_rank") <= n)
     )
-    return invoices.join(broadcast_if_small(suggestions), "held").select(
+    return lookup(invoices, {"held": materialize_as_table(suggestions)}, "inner").select(
         "invoice", "stockcode", "suggestion_rank", "terms.lift", "terms.confianza"
     )

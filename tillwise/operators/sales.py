@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_label, month_start
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_ranked
 from tillwise.schemas import MONEY
 
@@ -36,14 +37,28 @@ def total_amount() -> Column:
     return F.sum("monto_venta").cast(MONEY)
 
 
-def with_description(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each stock code's description, null if the dimension lacks it."""
-    return rows.join(products, "stockcode", "left")
+def enrich(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the customer's country and the product's description to every sale line."""
+    joined = lookup(sales, {"customer_id": _marked(customers), "stockcode": products})
+    return _settle_country(joined, UNLISTED_COUNTRY)
 
 
-def with_country(rows: DataFrame, customers: DataFrame, unlisted: str | None = None) -> DataFrame:
-    """Add each customer's country; ``unlisted`` stands in where the dimension has no row."""
-    joined = rows.join(customers.withColumn("listed", F.lit(True)), "customer_id", "left")
+def with_description(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the description to rows already aggregated per product; null if there is none."""
+    return totals.join(products, "stockcode", "left")
+
+
+def with_country(totals: DataFrame, customers: DataFrame, unlisted: str | None = None) -> DataFrame:
+    """Add the country to rows already aggregated per customer."""
+    return _settle_country(totals.join(_marked(customers), "customer_id", "left"), unlisted)
+
+
+def _marked(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("listed", F.lit(True))
+
+
+def _settle_country(joined: DataFrame, unlisted: str | None) -> DataFrame:
+    """``unlisted`` stands in where the dimension has no row; a stored null stays null."""
     country = F.when(F.col("listed"), F.col("pais")).otherwise(unlisted)
     return joined.withColumn("pais", country).drop("listed")
 

@@ -1,24 +1,22 @@
 """Silhouettes (Rousseeuw, 1987) on plain Euclidean distance, in linear time.
 
 The exact score needs every pair of points, and MLlib's evaluator avoids that only by squaring the
-distances, which can favour another ``k``. Here each cluster is pooled in a grid around its mean,
-and every point is scored against those cells. No point is sampled away. Cells are scaled to the
-cluster's mean radius, so their width is small against the distances that they stand in for.
+distances, which can favour another ``k``. Here all points of each cluster are pooled in a bounded
+grid around its mean, and distances are taken between the weighted cells. No point is sampled away.
+Cells scale with the cluster's mean radius, so they are narrow next to the distances they stand for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.kmeans import Clustering
 from tillwise.operators.points import (
-    AXES,
     grid_summary,
     nearest_cluster,
     offsets_sql,
@@ -30,40 +28,10 @@ from tillwise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-RESOLUTION = 3
+RESOLUTION = 5
 
 _CLUSTER = ["model", "cluster_id"]
-_POINTS_PER_STEP = 128
-
-
-@dataclass(frozen=True)
-class _PooledClusters:
-    """One clustering's grid cells; ``sizes`` is cells by clusters."""
-
-    centroids: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def of(cls, centroids: np.ndarray, cells: list[Row]) -> _PooledClusters:
-        sizes = np.zeros((len(cells), len(centroids)))
-        for position, cell in enumerate(cells):
-            sizes[position, cell.cluster_id] = cell.size
-        means = np.array([cell.mean for cell in cells])
-        return cls(centroids, means, np.array([cell.variance for cell in cells]), sizes)
-
-    def score(self, points: np.ndarray) -> np.ndarray:
-        """Each point's cluster and silhouette, as two rows."""
-        own = squared_distances(points, self.centroids).argmin(1)
-        is_own = own[:, None] == np.arange(len(self.centroids))
-        # About half of a cell's variance lies across the line of sight and lengthens distances.
-        totals = np.sqrt(squared_distances(points, self.means) + self.variances / 2) @ self.sizes
-        others = self.sizes.sum(0) - is_own
-        with np.errstate(all="ignore"):
-            means = np.where(others > 0, totals / others, np.inf)
-            inside, outside = means[is_own], np.where(is_own, np.inf, means).min(1)
-            return np.array([own, np.nan_to_num((outside - inside) / np.maximum(inside, outside))])
+_CELLS_PER_STEP = 128
 
 
 def cluster_silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
@@ -71,32 +39,18 @@ def cluster_silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) ->
 
     A point alone in its cluster, or without any other cluster to compare with, scores 0.
     """
-    cells = sorted(_pool(points, clusterings).collect())
-    pooled = [
-        _PooledClusters.of(clustering.centroids, [cell for cell in cells if cell.model == model])
-        for model, clustering in enumerate(clusterings)
-    ]
-
-    def score(*axes: pa.Array) -> pa.Array:
-        batch = np.column_stack(axes)
-        steps = np.array_split(batch, len(batch) // _POINTS_PER_STEP + 1)
-        per_model = [np.hstack([model.score(step) for step in steps]) for model in pooled]
-        own, value = np.dstack(per_model)
-        scores = pa.StructArray.from_arrays(
-            [own.ravel().astype(np.int32), value.ravel()], names=["cluster_id", "value"]
-        )
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(pooled), scores)
-
-    scores = F.arrow_udf(score, "array<struct<cluster_id int, value double>>")(*AXES)
+    last_cluster = max(len(clustering.centroids) for clustering in clusterings) - 1
+    scored = F.explode(F.sequence(F.lit(0), F.lit(last_cluster)))
     return (
-        points.select(F.posexplode_outer(scores).alias("model", "score"))
-        .groupBy("model", "score.cluster_id")
-        .agg(F.count("*").alias("size"), F.avg("score.value").alias("silhouette"))
+        _pool(points, clusterings)
+        .withColumn("scored", scored)
+        .groupBy("model", "scored")
+        .applyInArrow(_score_cluster, "model int, cluster_id int, size bigint, silhouette double")
     )
 
 
 def mean_silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[float]:
-    """The mean silhouette over all points under each clustering."""
+    """The mean silhouette over all points under each clustering, rounded so that reruns agree."""
     mean = F.sum(F.col("silhouette") * F.col("size")) / F.sum("size")
     scores = cluster_silhouettes(points, clusterings).groupBy("model").agg(F.round(mean, 9))
     return [score for _, score in sorted(scores.collect())]
@@ -113,3 +67,23 @@ def _pool(points: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
     offsets = [F.expr(f"{offset} / radius") for offset in offsets_sql("centres", "cluster_id")]
     measured = labelled.join(F.broadcast(radii), _CLUSTER, "left")
     return grid_summary(measured, offsets, RESOLUTION, _CLUSTER)
+
+
+def _score_cluster(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
+    """One cluster's size and mean silhouette from the cells of its model; no row if it is empty."""
+    model, cluster = key
+    labels, means = cells["cluster_id"].to_numpy(), np.stack(cells["mean"].to_numpy())
+    sizes, variances = cells["size"].to_numpy(), cells["variance"].to_numpy()
+    own = np.flatnonzero(labels == cluster.as_py())
+    members = (labels[:, None] == np.setdiff1d(labels, labels[own])) * sizes[:, None]
+    size, total = sizes[own].sum(), 0.0
+    if size > 1 and members.size:
+        for step in np.array_split(own, len(own) // _CELLS_PER_STEP + 1):
+            # About half of a cell's variance lies across the line of sight and lengthens distances.
+            spread = (variances[step, None] + variances) / 2
+            distances = np.sqrt(squared_distances(means[step], means) + spread)
+            inside = distances[:, own] @ sizes[own] / (size - 1)
+            outside = (distances @ members / members.sum(0)).min(1)
+            total += sizes[step] @ ((outside - inside) / np.maximum(inside, outside))
+    row = {"model": model, "cluster_id": cluster, "size": size, "silhouette": total / max(size, 1)}
+    return pa.Table.from_pylist([row]).slice(0, min(size, 1))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import first_per_key
 from tillwise.schemas import DIMENSION_KEYS
 
@@ -61,9 +62,7 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def flatten_star(star: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact with its dimensions' attributes, null where a key finds no row."""
     facts = star["fact_ventas"]
-    wide = facts
-    for table, key in DIMENSION_KEYS.items():
-        wide = wide.join(star[table], key, "left")
+    wide = lookup(facts, {key: star[table] for table, key in DIMENSION_KEYS.items()})
     return wide.select(*facts.columns, "anio", "mes", "dia", "pais", "descripcion")
 
 

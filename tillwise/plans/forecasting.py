@@ -29,7 +29,7 @@ from tillwise.operators.series import (
     with_recent_mean,
 )
 from tillwise.plans.common import CUTOFF, read_sales, read_table
-from tillwise.runtime import materialize, union_all
+from tillwise.runtime import fixed_partitions, materialize, union_all
 from tillwise.sources.model_store import load_forecast_models, save_forecast_models
 from tillwise.sources.publishing import stage_forecasts
 from tillwise.sources.warehouse import Warehouse
@@ -87,10 +87,9 @@ def full_grid_model_search(
     """The best of all 64 seasonal ARIMA orders per product and customer, with its next forecast."""
 
     def search(subject: Subject) -> DataFrame:
+        history = _histories(spark, data_dir, subject)
         # Fitting costs far more than the rows' size suggests, so spread them over all cores.
-        spread = _histories(spark, data_dir, subject).repartition(
-            spark.sparkContext.defaultParallelism, subject.key
-        )
+        spread = history.repartition(fixed_partitions(spark), subject.key)
         best = search_arima_orders(with_filled_series(spread), subject is CUSTOMERS, max_fits)
         return forecasts.guard_next_month(best, F.col("raw_forecast"), subject).select(
             *subject.identity(),

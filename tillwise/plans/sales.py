@@ -14,8 +14,8 @@ from tillwise.runtime import union_all
 def valid_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid sale line with its amount, month, product description and customer country."""
     customers = read_table(spark, data_dir, "dim_cliente")
-    located = sales.with_country(read_sales(spark, data_dir), customers, sales.UNLISTED_COUNTRY)
-    return sales.with_description(located, read_table(spark, data_dir, "dim_producto")).select(
+    products = read_table(spark, data_dir, "dim_producto")
+    return sales.enrich(read_sales(spark, data_dir), customers, products).select(
         "id",
         "invoice",
         "fecha",

@@ -1,4 +1,4 @@
-"""Execution helpers: shared scratch space, checkpoints, checked broadcasts and parallel actions."""
+"""Execution helpers: shared scratch space, checkpoints, sizes and parallel actions."""
 
 from __future__ import annotations
 
@@ -16,12 +16,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # What a failed Spark call raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -38,6 +36,15 @@ def runs_locally(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """A partition count for work that adaptive execution cannot size: at least one per core.
+
+    A cluster may still be growing, so there the configured shuffle partitions are the minimum.
+    """
+    configured = 1 if runs_locally(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -73,15 +80,9 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a derived join side and mark it for broadcast only if it is small.
-
-    A larger side is joined by shuffle. Being materialized, it then leaves adaptive execution free
-    to split the other side's hot keys.
-    """
-    stored = materialize(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+def stored_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which for a stored table comes from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def small_frame(

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.fields import is_missing, normalize_name, split_csv, unquote
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import first_per_key
-from tillwise.runtime import broadcast_if_small, materialize
+from tillwise.runtime import materialize, materialize_as_table
 from tillwise.schemas import RAW_FIELDS
 
 
@@ -42,7 +43,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         (lines_so_far.over(in_export) - last_position).alias("export_shift"),
         (lines_so_far.over(in_file) - last_position).alias("file_shift"),
     )
-    return lines.join(broadcast_if_small(shifts), ["file_path", "split"]).select(
+    return lines.join(materialize_as_table(shifts), ["file_path", "split"]).select(
         (F.col("position") + F.col("export_shift")).alias("src_order"),
         "file_name",
         (F.col("position") + F.col("file_shift")).alias("line_no"),
@@ -73,9 +74,9 @@ def split_export(lines: DataFrame) -> DataFrame:
     Missing values become null; any other text stays exactly as written.
     """
     origin = ["src_order", "file_name", "line_no", "line_text"]
+    body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
     records = (
-        lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-        .join(broadcast_if_small(_file_layouts(lines)), "file_name", "left")
+        lookup(body, {"file_name": materialize_as_table(_file_layouts(lines))})
         .orderBy("src_order")
         .withColumn("fields", split_csv(F.col("line_text")))
     )

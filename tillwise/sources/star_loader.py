@@ -75,6 +75,8 @@ def insert_dimensions_and_stage_facts(
         {**inserts, "fact_ventas": facts, "rejected_lines": rejected_lines(inspected)}
     )
     warehouse.commit(Change(append={table: staged.pop(table) for table in inserts}))
+    for table in inserts:
+        warehouse.compact(table)
     return staged
 
 

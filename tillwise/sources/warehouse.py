@@ -28,6 +28,8 @@ from tillwise.sources import files
 
 log = logging.getLogger(__name__)
 
+MAX_FOLDERS = 32
+
 _ORIGINAL = "copy_of"
 
 _commit_lock = threading.Lock()
@@ -149,6 +151,11 @@ class Warehouse:
         self.commit(Change(append={table: folders}))
         return self.read(table, folders)
 
+    def compact(self, table: str, max_folders: int = MAX_FOLDERS) -> None:
+        """Rewrite a table as one folder if appends have scattered it over too many."""
+        if len(self.folders(table)) > max_folders:
+            self.replace(table, self.read(table))
+
     def sql_names(self, tables: Iterable[str], database: str | None = None) -> dict[str, str]:
         """Names under which SQL sees the tables' current rows, now and after every later commit.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.ranking import consecutive_slices
+from tillwise.runtime import fixed_partitions
 from tillwise.schemas import TABLES
 from tillwise.sources import files
 from tillwise.sources.warehouse import Warehouse
@@ -33,8 +34,8 @@ class Feed:
     """Files in the layout of ``table`` that arrive under ``inbox``.
 
     Progress and state are saved in ``checkpoint``. With an ``interval`` such as ``"1 minute"`` a
-    job keeps running; without one it takes what has arrived and stops. ``state_partitions``, by
-    default one per core, is fixed by the first start.
+    job keeps running; without one it takes what has arrived and stops. The number of
+    ``state_partitions`` is fixed by the first start.
     """
 
     table: str
@@ -53,7 +54,7 @@ class Feed:
         spark = changes.sparkSession
         writer = changes.writeStream.outputMode("update").foreachBatch(handle)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        partitions = self.state_partitions or fixed_partitions(spark)
         state = {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}
         with _settings(spark, {**state, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)

@@ -8,9 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.warehouse import Change, Warehouse
-
-MAX_UPDATE_FOLDERS = 32
+from tillwise.sources.warehouse import MAX_FOLDERS, Change, Warehouse
 
 
 @dataclass(frozen=True)
@@ -23,7 +21,7 @@ class KeyedTable:
 
     name: str
     key: Sequence[str]
-    max_folders: int = MAX_UPDATE_FOLDERS
+    max_folders: int = MAX_FOLDERS
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current row of every key."""
