@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import facts, month, rows_of, table_of
-from tillwise.functions.least_squares import fit_arima_orders
+from tillwise.functions.arima_fit import fit_arima_orders
 from tillwise.operators import forecasts
 from tillwise.operators.sales import valid_sales
 from tillwise.operators.seasonal import search_arima_orders

@@ -133,6 +133,14 @@ def test_a_repeated_delivery_changes_nothing(spark, tiny_dir, warehouse):
     assert rows_of(loading.load_star_incremental(spark, warehouse.root)) == first
 
 
+def test_a_full_refresh_forgets_earlier_deliveries(spark, csv_folder, warehouse):
+    delivery = table_of(spark, "raw_lines", [raw_line(1, invoice="late")])
+    append_delivery(warehouse, delivery, "shop")
+    load_export(warehouse, csv_folder)
+    append_delivery(warehouse, delivery, "shop")
+    assert rows_of(warehouse.read("fact_ventas").where("invoice = 'late'").select("id")) == [(10,)]
+
+
 def test_an_abandoned_delivery_shows_dimensions_but_no_facts_and_loads_once_later(spark, warehouse):
     lines = [raw_line(5), raw_line(9, stockcode="B2", country="Spain"), raw_line(12, price="free")]
     append_delivery(warehouse, table_of(spark, "raw_lines", lines[:1]), "shop")

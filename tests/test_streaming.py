@@ -1,5 +1,6 @@
 """Streams: late lines, crashes around a commit, and result-table upkeep."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -83,3 +84,30 @@ def test_updates_are_folded_without_changing_the_rows(spark, warehouse):
         table.upsert(warehouse, small_frame(spark, rows, "code string, units int"), batch_id)
     assert rows_of(table.read(warehouse)) == [("A", 2), ("B", 4), ("C", 3)]
     assert len(warehouse.folders("stock")) == 2
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.upsert(warehouse, table.read(warehouse), batch_id=0)
+
+
+def test_two_feeds_load_one_star(spark, tmp_path, warehouse):
+    for name, lines in zip(["shop", "outlet"], DELIVERIES):
+        feed = Feed("raw_lines", str(tmp_path / name), str(tmp_path / f"{name}-progress"))
+        table_of(spark, "raw_lines", lines).write.parquet(feed.inbox)
+        jobs.start_star_load(feed, warehouse).awaitTermination()
+    assert rows_of(warehouse.read("fact_ventas").select("id")) == [(1,), (2,), (3,)]
+
+
+def test_a_running_job_follows_its_inbox_and_changes_no_setting(spark, tmp_path, warehouse):
+    feed = Feed("raw_lines", str(tmp_path / "inbox"), str(tmp_path / "progress"), "0.1 seconds")
+    (tmp_path / "inbox").mkdir()
+    settings = spark.conf.getAll
+    query = jobs.start_monthly_demand(feed, warehouse)
+    try:
+        for lines in DELIVERIES:
+            table_of(spark, "raw_lines", lines).write.mode("append").parquet(feed.inbox)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    jobs.start_monthly_demand(replace(feed, interval=None), warehouse).awaitTermination()
+    demand = jobs.MONTHLY_DEMAND.read(warehouse).select("stockcode", "cantidad_vendida_mes")
+    assert rows_of(demand) == [("A1", 2), ("A1", 6), ("B2", 2)]
+    assert spark.conf.getAll == settings

@@ -71,6 +71,11 @@ def raw_forecasts(horizon: int) -> Column:
     return F.transform(_steps(horizon), lambda step: projection(F.col("model_age") + step))
 
 
+def every_month(value: Column, horizon: int) -> Column:
+    """The same forecast for each month of the horizon."""
+    return F.array_repeat(value, F.size(_steps(horizon)))
+
+
 def by_month(keys: DataFrame, values: Column, name: str) -> DataFrame:
     """One row per key and array entry, with its ``step`` and month after the key's last month."""
     rows = keys.select("*", F.posexplode_outer(values).alias("step", name))
@@ -148,7 +153,7 @@ def recent_mean_forecasts(subject: Subject, horizon: int, seed: int | None = Non
     """
     if seed is None:
         mean = round_ratio(F.col("recent_total"), F.col("months_used"), subject.places)
-        return F.array_repeat(mean, horizon)
+        return every_month(mean, horizon)
 
     def varied(step: Column) -> Column:
         draw = F.xxhash64(F.lit(seed), F.col(subject.key), step) / _BIGINT_LIMIT

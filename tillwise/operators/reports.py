@@ -122,11 +122,12 @@ def forecast_error_by_month(forecasts: DataFrame, fact: DataFrame) -> DataFrame:
     current_month = fact.agg(month_start(F.max("fecha"))).scalar()
     finished = forecasts.dropna().where(F.col("fecha_prediccion") < current_month)
     compared = forecast_actuals(finished, fact).selectExpr("*", *FORECAST_ERRORS)
+    excess = F.col("cantidad_predicha").cast("decimal(20,0)") - F.col("cantidad_real")
     return compared.groupBy(month_start("fecha_prediccion").alias("anio_mes")).agg(
         F.count("*").alias("n_forecasts"),
         F.count("error_porcentual").alias("n_with_sales"),
         F.avg("diferencia_absoluta").alias("mean_abs_error"),
-        F.avg(F.col("cantidad_predicha") - F.col("cantidad_real")).alias("mean_bias"),
+        (F.sum(excess).cast("double") / F.count("*")).alias("mean_bias"),
         F.avg("error_porcentual").alias("mean_pct_error"),
     )
 

@@ -17,14 +17,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.least_squares import (
-    ARIMA_FIELDS,
-    SEASON,
-    SEASONAL_FIELDS,
-    Order,
-    fit_arima_orders,
-    fit_seasonal_forms,
-)
+from tillwise.functions.arima_fit import ARIMA_FIELDS, Order, fit_arima_orders, free_weights
+from tillwise.functions.seasonal_fit import SEASON, SEASONAL_FIELDS, fit_seasonal_forms
 
 COEFFICIENTS = ("seasonal_order", "intercept", "lag_weight", "error_weight")
 
@@ -145,7 +139,7 @@ def search_arima_orders(
     two positive months gets no non-seasonal terms. If nothing fits, the model is the series' mean.
     """
     names = F.split(F.lit(",".join("".join(map(str, order)) for order in ARIMA_ORDERS)), ",")
-    parameters = F.lit([_parameter_count(order) for order in ARIMA_ORDERS])
+    parameters = F.lit([len(free_weights(order)) + 1 for order in ARIMA_ORDERS])
     scored = F.transform(
         fit_arima_orders(F.col("series"), ARIMA_ORDERS),
         lambda fit, index: F.struct(
@@ -179,9 +173,3 @@ def search_arima_orders(
     }
     searched = series.withColumn("fits", fits).withColumn("best", F.array_min("fits"))
     return searched.withColumns(chosen).drop("fits", "best")
-
-
-def _parameter_count(order: Order) -> int:
-    """The variance, the AR and MA weights, and an intercept unless the series is differenced."""
-    p, d, q, seasonal_p, seasonal_d, seasonal_q = order
-    return 1 + p + q + seasonal_p + seasonal_q + (not (d or seasonal_d))

@@ -177,7 +177,8 @@ def trailing_mean_forecasts(
 
     def baseline(subject: Subject) -> DataFrame:
         keys = with_recent_mean(_histories(spark, data_dir, subject))
-        rows = forecasts.by_month(keys, F.array_repeat("recent_mean", horizon), "forecast_value")
+        values = forecasts.every_month(F.col("recent_mean"), horizon)
+        rows = forecasts.by_month(keys, values, "forecast_value")
         return rows.select(*subject.identity(), "fecha_prediccion", "months_used", "forecast_value")
 
     return union_all(map(baseline, SUBJECTS))

@@ -19,7 +19,9 @@ from tillwise.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Progress notes: the greatest fact id, and per feed the last src_order that is loaded.
 LAST_FACT_ID = "star/last_fact_id"
+LOADED_THROUGH = "star/loaded_through"
 
 
 class IntegrityError(RuntimeError):
@@ -56,7 +58,7 @@ def replace_star(warehouse: Warehouse, export_lines: DataFrame) -> None:
         }
     )
     require_integrity({table: warehouse.read(table, staged[table]) for table in STAR_TABLES})
-    warehouse.commit(Change(replace=staged, progress={LAST_FACT_ID: last_id}))
+    warehouse.commit(Change(replace=staged, progress={LAST_FACT_ID: last_id, LOADED_THROUGH: {}}))
     log.info("Replaced the star in %s with %d facts", warehouse.root, last_id)
 
 
@@ -82,16 +84,16 @@ def insert_dimensions_and_stage_facts(
 
 def prepare_delivery(warehouse: Warehouse, raw: DataFrame, feed: str) -> Change | None:
     """Do all of :func:`append_delivery` but its last commit. ``None`` means nothing is new."""
-    mark = f"star/loaded_through/{feed}"
-    loaded_through = warehouse.progress(mark, inherit=True)
-    fresh = raw if loaded_through is None else raw.where(F.col("src_order") > loaded_through)
+    loaded = warehouse.progress(LOADED_THROUGH, inherit=True) or {}
+    fresh = raw.where(F.col("src_order") > loaded[feed]) if feed in loaded else raw
     newest = fresh.agg(F.max("src_order")).first()[0]
     if newest is None:
         return None
     inspected = materialize(inspect_lines(fresh.orderBy("src_order")))
     numbered, last_id = number_in_order(accepted_lines(inspected), "id", _last_fact_id(warehouse))
     staged = insert_dimensions_and_stage_facts(warehouse, inspected, sales_fact(numbered, "id"))
-    return Change(append=staged, progress={mark: newest, LAST_FACT_ID: last_id})
+    progress = {LOADED_THROUGH: {**loaded, feed: newest}, LAST_FACT_ID: last_id}
+    return Change(append=staged, progress=progress)
 
 
 def append_delivery(warehouse: Warehouse, raw: DataFrame, feed: str) -> None:

@@ -22,7 +22,7 @@ from tillwise.sources.star_loader import LAST_FACT_ID, insert_dimensions_and_sta
 from tillwise.sources.warehouse import Change, Warehouse
 from tillwise.streaming.aggregates import running_customer_figures, running_daily_kpis
 from tillwise.streaming.feed import Feed
-from tillwise.streaming.results import KeyedTable
+from tillwise.streaming.results import KeyedTable, already_applied
 
 MONTHLY_DEMAND = KeyedTable("live_monthly_demand", ["stockcode", "anio_mes"])
 CUSTOMER_SEGMENTS = KeyedTable("live_customer_segments", ["customer_id"])
@@ -43,11 +43,10 @@ def _facts(feed: Feed, target: Warehouse) -> DataFrame:
 
 def start_star_load(feed: Feed, target: Warehouse) -> StreamingQuery:
     """Load raw lines into the star exactly once, with ``src_order`` as the fact id."""
-    mark = "stream/star/last_batch"
+    mark = f"stream/star/last_batch/{feed.checkpoint}"
 
     def load(raw: DataFrame, batch_id: int) -> None:
-        loaded = target.progress(mark)
-        if loaded is not None and batch_id <= loaded:
+        if already_applied(target, mark, batch_id):
             return
         inspected = materialize(inspect_lines(raw))
         facts = sales_fact(accepted_lines(inspected))

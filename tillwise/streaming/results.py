@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 from tillwise.sources.warehouse import MAX_FOLDERS, Change, Warehouse
 
 
+def already_applied(warehouse: Warehouse, mark: str, batch_id: int) -> bool:
+    """Whether this batch was committed under the progress note ``mark`` before a restart.
+
+    Spark repeats only the last batch. An earlier one means that the stream's checkpoint was lost,
+    and going on would silently skip or double rows.
+    """
+    last = warehouse.progress(mark)
+    if last is not None and batch_id < last:
+        raise RuntimeError(f"Batch {batch_id} follows batch {last}; the checkpoint was replaced")
+    return batch_id == last
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per ``key``.
@@ -33,8 +45,7 @@ class KeyedTable:
         # A replayed batch is computed too: Spark saves its state only when all rows are consumed.
         tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         folders = warehouse.stage(self.name, tagged)
-        applied = warehouse.progress(mark)
-        if applied is not None and batch_id <= applied:
+        if already_applied(warehouse, mark, batch_id):
             return
         warehouse.commit(Change(append={self.name: folders}, progress={mark: batch_id}))
         if len(warehouse.folders(self.name)) > self.max_folders:
