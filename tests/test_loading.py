@@ -1,6 +1,6 @@
 """Reading exports and loading the star: known answers, repeats and restarts."""
 
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 from itertools import product
 
@@ -15,7 +15,6 @@ from tillwise.operators.star import flatten_star
 from tillwise.plans import loading, loading_sql, sales
 from tillwise.runtime import small_frame
 from tillwise.sources import star_loader
-from tillwise.sources.database import embedded_database
 from tillwise.sources.star_loader import append_delivery, prepare_delivery, read_star
 from tillwise.sources.warehouse import Warehouse
 
@@ -188,20 +187,3 @@ def test_audit_counts_repeated_and_null_keys(spark, tmp_path):
         ("fact_ventas", "id", "duplicate_key", 4, 2),
         ("fact_ventas", "stockcode", "orphan", 3, 1),
     ]
-
-
-def test_database_tables_are_recreated_and_keep_their_values(spark):
-    rows = facts(spark, [("ñ 猫 ", date(2011, 3, 13), 2**62, None, -1, "0.001")] * 3)
-    with embedded_database(spark) as database:
-        database.replace_table("lines", rows, "id")
-        database.replace_table("lines", rows.where("id < 3"), "id")
-        database.append("lines", rows.where("id = 3"))
-        assert rows_of(database.read_table("lines", "id", 1, 2)) == rows_of(rows)
-
-
-def test_result_tables_can_be_sent_to_a_database(spark, tiny_dir):
-    rules = Warehouse(spark, tiny_dir).read("reglas_asociacion")
-    with embedded_database(spark) as database:
-        database.replace_table("reglas_asociacion", rules)
-        stored = database.read_table("reglas_asociacion", "regla_id", 1, 99)
-        assert rows_of(stored) == rows_of(rules)

@@ -9,7 +9,8 @@ from tests.support import assert_matches_sql, rows_of, run_sql, table_of
 from tillwise.operators.reports import VIEWS
 from tillwise.plans import loading, publishing, publishing_sql, reporting, reporting_sql, sales
 from tillwise.plans.common import CUTOFF, RUN_DATE
-from tillwise.scoring import RESULT_TABLES, ScoringRun
+from tillwise.schemas import RESULT_TABLES
+from tillwise.scoring import ScoringRun
 from tillwise.sources.publishing import stage_forecasts
 from tillwise.sources.warehouse import Change, Warehouse
 

@@ -13,12 +13,13 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 from types import NoneType, UnionType
-from typing import Any, get_args, get_origin, get_type_hints
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from tillwise.plans import (
     baskets,
+    exchange,
     forecasting,
     loading,
     publishing,
@@ -29,7 +30,17 @@ from tillwise.plans import (
 )
 from tillwise.session import build_session
 
-_JOB_MODULES = (loading, sales, forecasting, baskets, segmentation, reporting, publishing, streams)
+_JOB_MODULES = (
+    loading,
+    sales,
+    forecasting,
+    baskets,
+    segmentation,
+    reporting,
+    publishing,
+    streams,
+    exchange,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -54,6 +65,19 @@ def _option_format(hint: Any) -> dict[str, Any]:
     return {"type": date.fromisoformat if hint is date else hint}
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    for option in inspect.signature(job, eval_str=True).parameters.values():
+        if option.kind is option.KEYWORD_ONLY:
+            required = option.default is option.empty
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                required=required,
+                default=option.default,
+                help=None if required else f"default: {option.default}",
+                **_option_format(option.annotation),
+            )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics jobs on Spark.")
@@ -65,10 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="a new Parquet folder for the result")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
-        hints = get_type_hints(job)
-        for option, default in (job.__kwdefaults__ or {}).items():
-            flag, note = f"--{option.replace('_', '-')}", f"default: {default}"
-            command.add_argument(flag, default=default, help=note, **_option_format(hints[option]))
+        _add_job_options(command, job)
     return parser
 
 

@@ -68,12 +68,12 @@ def raw_forecasts(horizon: int) -> Column:
 
     Sales that a stored model missed only move the target months; they never enter the model.
     """
-    return F.transform(_steps(horizon), lambda step: projection(F.col("model_age") + step))
+    return projection(F.col("model_age"), _checked(horizon))
 
 
 def every_month(value: Column, horizon: int) -> Column:
     """The same forecast for each month of the horizon."""
-    return F.array_repeat(value, F.size(_steps(horizon)))
+    return F.array_repeat(value, _checked(horizon))
 
 
 def by_month(keys: DataFrame, values: Column, name: str) -> DataFrame:
@@ -111,7 +111,7 @@ def guard_next_month(keys: DataFrame, raw: Column, subject: Subject) -> DataFram
 
 def next_month_forecasts(keys: DataFrame, subject: Subject) -> DataFrame:
     """Add the guarded forecast for the month after each key's last sale."""
-    raw = F.when(has_model(), projection(F.col("model_age") + 1))
+    raw = F.when(has_model(), F.get(raw_forecasts(1), 0))
     guarded = guard_next_month(keys, raw, subject)
     return guarded.withColumn("fecha_prediccion", F.add_months("last_month", 1))
 
@@ -159,7 +159,7 @@ def recent_mean_forecasts(subject: Subject, horizon: int, seed: int | None = Non
         draw = F.xxhash64(F.lit(seed), F.col(subject.key), step) / _BIGINT_LIMIT
         return round_estimate(F.col("recent_mean") * (1 + subject.jitter * draw), subject.places)
 
-    return F.transform(_steps(horizon), varied)
+    return F.transform(F.sequence(F.lit(1), F.lit(_checked(horizon))), varied)
 
 
 def scored_forecasts(
@@ -235,10 +235,10 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def _steps(horizon: int) -> Column:
+def _checked(horizon: int) -> int:
     if horizon < 1:
         raise ValueError("The horizon must be at least one month")
-    return F.sequence(F.lit(1), F.lit(horizon))
+    return horizon
 
 
 def _rounded_mean(subject: Subject) -> Column:

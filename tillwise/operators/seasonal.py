@@ -116,17 +116,21 @@ def _error_at(index: Column) -> Column:
     return F.when(index >= SEASON, F.aggregate(same_month, F.lit(0.0), next_error)).otherwise(0.0)
 
 
-def projection(months_ahead: Column) -> Column:
-    """A model's raw forecast for a month after the last one it was fitted on; may be non-finite."""
-    month = (months_ahead - 1) % SEASON
-    later_years = F.array_repeat(F.lit(0), F.floor((months_ahead - 1) / SEASON).cast("int"))
+def projection(skip: Column, months: int) -> Column:
+    """A model's raw forecasts, maybe not finite, from ``skip`` months after the last one it saw."""
 
     def next_year(y: Column) -> Column:
         return F.col("intercept") + F.col("lag_weight") * y
 
-    shock = F.col("error_weight") * F.get("last_errors", month)
-    first_year = next_year(F.get("last_values", month)) + shock
-    return F.expm1(F.aggregate(later_years, first_year, lambda y, _: next_year(y)))
+    def carry(y: Column, index: Column) -> Column:
+        later_years = F.array_repeat(F.lit(0), F.floor((skip + index) / SEASON).cast("int"))
+        return F.expm1(F.aggregate(later_years, y, lambda last, _: next_year(last)))
+
+    first_year = F.zip_with(
+        "last_values", "last_errors", lambda y, error: next_year(y) + F.col("error_weight") * error
+    )
+    same_months = F.flatten(F.array_repeat(first_year, months // SEASON + 2))
+    return F.transform(F.slice(same_months, skip % SEASON + 1, months), carry)
 
 
 def search_arima_orders(

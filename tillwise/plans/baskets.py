@@ -58,7 +58,10 @@ def top_items(spark: SparkSession, data_dir: str, *, n: int = TOP_ITEMS) -> Data
 
 
 def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One shopping basket per invoice with at least two sale lines."""
+    """One shopping basket per invoice with at least two sale lines.
+
+    ``basket`` lists the distinct codes, sorted and comma-joined; it is never cut short.
+    """
     return baskets.invoice_baskets(read_sales(spark, data_dir)).select(
         "invoice",
         "line_count",
@@ -97,7 +100,10 @@ def top_item_quantity_matrix(
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
-    """All sets of products that are bought together often enough, ranked by support."""
+    """All sets of products that are bought together often enough, ranked by support.
+
+    ``support`` is the share of baskets that hold the whole set. Single products count as sets.
+    """
     itemsets = mine_itemsets(read_sales(spark, data_dir), Thresholds(min_support)).itemsets
     order = [F.desc("basket_count"), "itemset"]
     return number_rows(_itemset_listing(itemsets), order, "support_rank")
@@ -119,7 +125,10 @@ def approx_frequent_itemsets(
     min_support: float = MIN_SUPPORT,
     sample_baskets: int = SAMPLE_BASKETS,
 ) -> DataFrame:
-    """Frequent product sets estimated from a uniform sample of invoices, for a quick first look."""
+    """Frequent product sets estimated from a uniform sample of invoices, for a quick first look.
+
+    A table with no more baskets than the sample needs is mined whole.
+    """
     thresholds = Thresholds(min_support)
     lines = read_sales(spark, data_dir).select("invoice", "stockcode")
     sample = sample_invoices(lines, sample_baskets, thresholds.min_lines)
@@ -142,7 +151,11 @@ def association_rules(
     min_support: float = MIN_SUPPORT,
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """All association rules, with consequents of any size and every interest measure."""
+    """All association rules, with consequents of any size and every interest measure.
+
+    A rule says that baskets with the ``antecedents`` also hold the ``consequents``: ``confidence``
+    is how often, and ``lift`` how much more often than baskets in general.
+    """
     found = rules.mine_rules(read_sales(spark, data_dir), min_support, min_lift)
     return rules.with_text_sides(rules.with_measures(found)).select(
         *SIDES,
@@ -204,7 +217,10 @@ def long_tail_rules(
     min_count: int = 10,
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """Rules over the whole real catalogue at low support, to reach beyond the best sellers."""
+    """Rules over the whole real catalogue at low support, to reach beyond the best sellers.
+
+    Every invoice is a basket. ``min_count`` keeps chance out where the share means few baskets.
+    """
     thresholds = Thresholds(min_support, min_count, min_lines=1)
     return _rule_listing(_product_lines(spark, data_dir), thresholds, min_lift)
 
@@ -217,7 +233,10 @@ def rules_by_segment(
     min_count: int = 10,
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """Rules for each published customer segment, with all segments mined in the same passes."""
+    """Rules for each published customer segment, with all segments mined in the same passes.
+
+    Support is measured within the segment, so a small segment's habits are not drowned out.
+    """
     segments = read_table(spark, data_dir, "segmentacion_clientes")
     lines = baskets.segment_lines(read_sales(spark, data_dir), segments)
     thresholds = Thresholds(min_support, min_count, min_baskets=MIN_BASKETS)
@@ -280,7 +299,11 @@ def _mining_report(figures: dict[str, object], best: list[Row]) -> str:
 
 
 def load_or_mine_rules(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
-    """Ask two stores for the best rules: the published one, and an empty one, which must mine."""
+    """Ask two stores for the best rules: the published one, and an empty one, which must mine.
+
+    A store with rules answers from its latest run without reading any sales. ``source`` tells the
+    answers apart.
+    """
     columns = [*_PUBLISHED_NAMES.values(), "lift"]
     order = [F.desc("lift"), F.desc("confianza"), "antecedentes", "consecuentes", F.desc("soporte")]
 
@@ -319,7 +342,10 @@ def recheck_stored_rules(
     min_support: float = MIN_SUPPORT,
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """Measure the active published rules on today's baskets, and flag those that still hold."""
+    """Measure the active published rules on today's baskets, and flag those that still hold.
+
+    A rule that was published several times, or with its codes in another order, is measured once.
+    """
     active = rules.active_rules(read_table(spark, data_dir, "reglas_asociacion"))
     checked = rules.recheck_rules(active, read_sales(spark, data_dir), min_support, min_lift)
     listing = checked.select(*SIDES, "basket_count", *_FIGURES, "still_holds")
@@ -327,6 +353,9 @@ def recheck_stored_rules(
 
 
 def basket_recommendations(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
-    """Apply the active published rules to every invoice and suggest the best products it lacks."""
+    """Apply the active published rules to every invoice and suggest the best products it lacks.
+
+    Postage and fees are never suggested. An invoice that fires no rule has no row.
+    """
     active = rules.active_rules(read_table(spark, data_dir, "reglas_asociacion"))
     return rules.recommend(active, read_sales(spark, data_dir), n)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators.sales import valid_sales
+from tillwise.runtime import union_all
 from tillwise.sources.warehouse import Warehouse
 
 # Results are stamped with the run date, and replace those published from the cutoff on. Both are
@@ -23,3 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid sales among the stored facts."""
     return valid_sales(read_table(spark, data_dir, "fact_ventas"))
+
+
+def row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+    """Each table's ``row_count`` as read back; 0 if it does not exist."""
+    return union_all(
+        warehouse.read_or_empty(table).agg(
+            F.lit(table).alias("table_name"), F.count("*").alias("row_count")
+        )
+        for table in tables
+    )

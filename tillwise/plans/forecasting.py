@@ -29,13 +29,16 @@ from tillwise.operators.series import (
     with_recent_mean,
 )
 from tillwise.plans.common import CUTOFF, read_sales, read_table
-from tillwise.runtime import fixed_partitions, materialize, union_all
+from tillwise.runtime import in_parallel, materialize, spread_out, union_all
 from tillwise.sources.model_store import load_forecast_models, save_forecast_models
 from tillwise.sources.publishing import stage_forecasts
 from tillwise.sources.warehouse import Warehouse
 
 HOLDOUT_START = date(2010, 12, 1)
 
+# Enough series to keep the vectorized search over all orders efficient.
+_SERIES_PER_TASK = 2_500
+
 
 def _histories(spark: SparkSession, data_dir: str, subject: Subject) -> DataFrame:
     return histories(read_sales(spark, data_dir), subject)
@@ -47,7 +50,11 @@ def _with_stored_models(spark: SparkSession, data_dir: str, subject: Subject) ->
 
 
 def customer_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's spend as a gapless monthly series, with the logarithm that models fit."""
+    """Every customer's spend as a gapless monthly series, with the logarithm that models fit.
+
+    A series runs from the customer's own first month to their own last; months between that had no
+    sales are 0 and not ``observed``.
+    """
     history = _histories(spark, data_dir, CUSTOMERS)
     return history.select("*", F.posexplode(filled_values()).alias("step", "monto")).select(
         "customer_id",
@@ -59,7 +66,10 @@ def customer_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_seasonal_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five seasonal candidates fitted to each product with enough history, the best marked."""
+    """The five seasonal candidates fitted to each product with enough history, the best marked.
+
+    Training keeps only the winner; this shows how close the other forms came.
+    """
     fits = candidate_fits(with_filled_series(_histories(spark, data_dir, PRODUCTS)))
     weights = ["intercept", "lag_weight", "error_weight"]
     return fits.select("stockcode", "seasonal_order", "n_months", *weights, "sse", "aic", "chosen")
@@ -68,7 +78,10 @@ def product_seasonal_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forecast_models(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Fit a model to every product and customer, save them for scoring, and list the store."""
+    """Fit a model to every product and customer, save them for scoring, and list the store.
+
+    A key that is trained again gets its model replaced; the store's other models stay.
+    """
     store = Warehouse(spark, target)
     save_forecast_models(
         store, {each: forecasts.train(_histories(spark, data_dir, each)) for each in SUBJECTS}
@@ -84,12 +97,14 @@ def train_forecast_models(
 def full_grid_model_search(
     spark: SparkSession, data_dir: str, *, max_fits: int = len(ARIMA_ORDERS)
 ) -> DataFrame:
-    """The best of all 64 seasonal ARIMA orders per product and customer, with its next forecast."""
+    """The best of all 64 seasonal ARIMA orders per product and customer, with its next forecast.
+
+    Unlike the five stored forms, these orders also use the previous month, so the result shows
+    where a richer model would fit better. ``n_fits`` counts the orders that could be fitted.
+    """
 
     def search(subject: Subject) -> DataFrame:
-        history = _histories(spark, data_dir, subject)
-        # Fitting costs far more than the rows' size suggests, so spread them over all cores.
-        spread = history.repartition(fixed_partitions(spark), subject.key)
+        spread = spread_out(_histories(spark, data_dir, subject), subject.key, _SERIES_PER_TASK)
         best = search_arima_orders(with_filled_series(spread), subject is CUSTOMERS, max_fits)
         return forecasts.guard_next_month(best, F.col("raw_forecast"), subject).select(
             *subject.identity(),
@@ -106,7 +121,7 @@ def full_grid_model_search(
             "forecast_value",
         )
 
-    return union_all(map(search, SUBJECTS))
+    return union_all(in_parallel(spark, search, SUBJECTS).values())
 
 
 def _train_leaders(
@@ -123,7 +138,11 @@ def _train_leaders(
 def next_month_product_forecast(
     spark: SparkSession, data_dir: str, *, target: str | None = None, n: int = 5
 ) -> DataFrame:
-    """Train and save models for the best-selling products, and forecast next month's units."""
+    """Train and save models for the best-selling products, and forecast next month's units.
+
+    Each product is forecast for the month after its own last sale, and ``mes_prediccion`` names the
+    latest of those months. The highest forecast comes first.
+    """
     leaders = _train_leaders(spark, data_dir, target, PRODUCTS, n)
     units = F.col("forecast_value").cast("bigint").alias("cantidad_predicha")
     return (
@@ -136,7 +155,11 @@ def next_month_product_forecast(
 def next_month_customer_forecast(
     spark: SparkSession, data_dir: str, *, target: str | None = None, n: int = 5
 ) -> DataFrame:
-    """Train and save models for the highest-spending customers, and forecast next month's spend."""
+    """Train and save models for the highest-spending customers, and forecast next month's spend.
+
+    Each customer is forecast for the month after their own last purchase, and ``mes_prediccion``
+    names the latest of those months. The highest forecast comes first.
+    """
     leaders = _train_leaders(spark, data_dir, target, CUSTOMERS, n)
     spend = F.col("forecast_value").alias("monto_predicho")
     return (
@@ -149,7 +172,11 @@ def next_month_customer_forecast(
 def forecast_from_stored_models(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON
 ) -> DataFrame:
-    """What the stored models really predict: no refitting, no guards, null where not finite."""
+    """What the stored models really predict: no refitting, no guards, null where not finite.
+
+    Use it to find the models that the guards would hide. Keys without sales, and models fitted
+    beyond their key's last sale, give no rows.
+    """
 
     def project(subject: Subject) -> DataFrame:
         keys = _with_stored_models(spark, data_dir, subject).where(forecasts.has_model())
@@ -161,7 +188,10 @@ def forecast_from_stored_models(
 
 
 def guarded_next_month_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's value for every key from its stored model, or its mean where that fails."""
+    """Next month's value for every key from its stored model, or its mean where that fails.
+
+    ``outcome`` is ``model``, ``floored`` at 0, ``replaced`` as implausible, or ``no_model``.
+    """
     return union_all(
         forecasts.next_month_forecasts(
             _with_stored_models(spark, data_dir, subject), subject
@@ -192,7 +222,10 @@ def fallback_forecasts(
     horizon: int = HORIZON,
     seed: int = 42,
 ) -> DataFrame:
-    """A cold start without models: the leading keys' recent means, with seeded variation."""
+    """A cold start without models: the leading keys' recent means, with seeded variation.
+
+    Each month's ``forecast_value`` is within 15% of ``base_value`` for products, 10% for customers.
+    """
 
     def vary(subject: Subject) -> DataFrame:
         keys = with_recent_mean(leading_keys(_histories(spark, data_dir, subject), subject, n))
@@ -207,7 +240,10 @@ def fallback_forecasts(
 def forecast_all_products(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON
 ) -> DataFrame:
-    """Train on the whole catalogue and forecast every product's units."""
+    """Train on the whole catalogue and forecast every product's units.
+
+    If a model overflows in any month, the product gets its recent mean throughout.
+    """
     trained = forecasts.train(_histories(spark, data_dir, PRODUCTS))
     units = F.col("forecast_value").cast("bigint").alias("cantidad_predicha")
     rows = forecasts.horizon_forecasts(trained, PRODUCTS, horizon)
@@ -217,7 +253,10 @@ def forecast_all_products(
 def forecast_all_customers(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON
 ) -> DataFrame:
-    """Train on the whole customer base and forecast every customer's guarded spend."""
+    """Train on the whole customer base and forecast every customer's guarded spend.
+
+    A forecast above three times the customer's best month is replaced by their monthly mean.
+    """
     trained = forecasts.train(_histories(spark, data_dir, CUSTOMERS))
     spend = F.col("forecast_value").alias("monto_predicho")
     rows = forecasts.horizon_forecasts(trained, CUSTOMERS, horizon)

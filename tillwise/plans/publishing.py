@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.forecasts import HORIZON
 from tillwise.plans.baskets import train_rule_model
-from tillwise.plans.common import CUTOFF, RUN_DATE
+from tillwise.plans.common import CUTOFF, RUN_DATE, row_counts
 from tillwise.plans.forecasting import train_forecast_models
 from tillwise.plans.segmentation import train_customer_segments
 from tillwise.runtime import in_parallel, small_frame, union_all
-from tillwise.schemas import TABLES
-from tillwise.scoring import RESULT_TABLES, STAGE_TABLES, STAGES, ScoringRun
+from tillwise.schemas import RESULT_TABLES, TABLES
+from tillwise.scoring import STAGE_TABLES, STAGES, ScoringRun
 from tillwise.sources.model_store import MissingModelError
 from tillwise.sources.warehouse import Warehouse
 
@@ -35,15 +35,6 @@ def _open_run(
     return ScoringRun(Warehouse(spark, data_dir).copy_to(target), run_date, cutoff)
 
 
-def _row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
-    return union_all(
-        warehouse.read_or_empty(table).agg(
-            F.lit(table).alias("table_name"), F.count("*").alias("row_count")
-        )
-        for table in tables
-    )
-
-
 def publish_product_forecasts(
     spark: SparkSession,
     data_dir: str,
@@ -53,7 +44,11 @@ def publish_product_forecasts(
     horizon: int = HORIZON,
     jitter_seed: int | None = None,
 ) -> DataFrame:
-    """Publish units from the stored product models, topped up with means; return the new rows."""
+    """Publish units from the stored product models, topped up with means; return the new rows.
+
+    If fewer than five models are usable, the best sellers without one get their recent mean. The
+    rows replace those from the cutoff on, and earlier ones for the same product and month.
+    """
     run = _open_run(spark, data_dir, target, cutoff=cutoff)
     return replace(run, horizon=horizon, jitter_seed=jitter_seed).publish_alone("products")
 
@@ -67,7 +62,11 @@ def publish_customer_forecasts(
     horizon: int = HORIZON,
     jitter_seed: int | None = None,
 ) -> DataFrame:
-    """Publish spend from the stored customer models, topped up with means; return the new rows."""
+    """Publish spend from the stored customer models, topped up with means; return the new rows.
+
+    If fewer than five models are usable, the top spenders without one get their recent mean. The
+    rows replace those from the cutoff on, and earlier ones for the same customer and month.
+    """
     run = _open_run(spark, data_dir, target, cutoff=cutoff)
     return replace(run, horizon=horizon, jitter_seed=jitter_seed).publish_alone("customers")
 
@@ -80,7 +79,10 @@ def publish_association_rules(
     run_date: date = RUN_DATE,
     cutoff: date = CUTOFF,
 ) -> DataFrame:
-    """Publish the hundred best rules in place of the recent ones; return the whole rule table."""
+    """Publish the hundred best rules in place of the recent ones; return the whole rule table.
+
+    The rules come from the stored ``rule_model`` if there is one, and are mined otherwise.
+    """
     run = _open_run(spark, data_dir, target, run_date, cutoff)
     run.publish_alone("rules")
     return run.warehouse.read("reglas_asociacion")
@@ -124,7 +126,11 @@ def batch_run_all_stages(
     cutoff: date = CUTOFF,
     view_database: str | None = None,
 ) -> DataFrame:
-    """The whole scoring run, views included; return the dashboard figures that report on it."""
+    """The whole scoring run, views included; return the dashboard figures that report on it.
+
+    The stages are ``products``, ``customers``, ``rules`` and ``segments``. One that fails is logged
+    and gives no figures. A run that was cut short resumes when started again on the same target.
+    """
     run = _open_run(spark, data_dir, target, run_date, cutoff)
     *_, figures = replace(run, view_database=view_database).run(stages)
     if figures.error:
@@ -198,4 +204,4 @@ def batch_run_restart(
 
     restarted = _open_run(spark, data_dir, interrupted.warehouse.root, run_date, cutoff)
     restarted.run()
-    return _row_counts(restarted.warehouse, RESULT_TABLES)
+    return row_counts(restarted.warehouse, RESULT_TABLES)

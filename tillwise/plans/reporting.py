@@ -21,7 +21,11 @@ def _report(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active customer row with its activity status and value tier."""
+    """Each active customer row with its activity status and value tier.
+
+    The status changes after 30 and 90 days without a purchase. The tiers begin at the median and
+    the 80th percentile of spend over all published rows, inactive ones included.
+    """
     return _report(spark, data_dir, reports.CUSTOMER_METRICS)
 
 
@@ -38,12 +42,18 @@ def products_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each published product forecast beside the net units really sold that month."""
+    """Each published product forecast beside the net units really sold that month.
+
+    Repeated forecast rows count once. The percentage error is null unless some units were sold.
+    """
     return _report(spark, data_dir, reports.FORECAST_VS_ACTUAL)
 
 
 def forecast_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy and bias of the published product forecasts in each finished month."""
+    """The accuracy and bias of the published product forecasts in each finished month.
+
+    A positive ``mean_bias`` means that the forecasts were too high.
+    """
     source = Warehouse(spark, data_dir)
     forecasts = source.read("predicciones_mensuales")
     return reports.forecast_error_by_month(forecasts, source.read("fact_ventas"))

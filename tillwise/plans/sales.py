@@ -12,7 +12,10 @@ from tillwise.runtime import union_all
 
 
 def valid_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid sale line with its amount, month, product description and customer country."""
+    """Every valid sale line with its amount, month, product description and customer country.
+
+    A customer whom the dimension lacks is from ``Desconocido``. No lookup adds or drops a line.
+    """
     customers = read_table(spark, data_dir, "dim_cliente")
     products = read_table(spark, data_dir, "dim_producto")
     return sales.enrich(read_sales(spark, data_dir), customers, products).select(
@@ -50,7 +53,10 @@ def monthly_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str, *, n: int = 30) -> DataFrame:
-    """The products with most units sold."""
+    """The products with most units sold.
+
+    These are the first candidates for forecasting. Postage and fee codes compete too.
+    """
     top = sales.top_products(read_sales(spark, data_dir), n)
     described = sales.with_description(top, read_table(spark, data_dir, "dim_producto"))
     columns = ["stockcode", "product_rank", "descripcion", "cantidad_total"]
@@ -58,7 +64,10 @@ def top_products(spark: SparkSession, data_dir: str, *, n: int = 30) -> DataFram
 
 
 def top_customers(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
-    """The customers with most spend."""
+    """The customers with most spend.
+
+    These are the first candidates for forecasting. Returns are not subtracted.
+    """
     top = sales.top_customers(read_sales(spark, data_dir), n)
     customers = read_table(spark, data_dir, "dim_cliente")
     located = sales.with_country(top, customers, sales.UNLISTED_COUNTRY)
@@ -91,12 +100,19 @@ def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers, products and invoices per month and overall."""
+    """Estimated distinct customers, products and invoices per month and overall.
+
+    Sketches spare a dashboard the shuffle of exact distinct counts. Lines and sales are exact.
+    """
     return sales.approximate_reach(read_sales(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How recently, how often and how much each customer has bought."""
+    """How recently, how often and how much each customer has bought.
+
+    ``recencia`` counts the days from their last sale to the day after the shop's last one,
+    ``frecuencia`` their distinct invoices, and ``monto`` their spend.
+    """
     features = rfm.customer_rfm(read_sales(spark, data_dir))
     return features.select("customer_id", "recencia", "frecuencia", F.col("monto").cast("double"))
 

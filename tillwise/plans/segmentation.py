@@ -71,7 +71,10 @@ def _metadata(
 
 
 def standardize_rfm(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Fit the feature scaling on all customers, save it as ``feature_scaling``, and apply it."""
+    """Fit the feature scaling on all customers, save it as ``feature_scaling``, and apply it.
+
+    Days, invoices and money differ by orders of magnitude; unscaled, spend alone would decide.
+    """
     rfm = _rfm(spark, data_dir)
     scaler = Scaler.fit(rfm)
     save_scaler(Warehouse(spark, target), scaler)
@@ -91,7 +94,10 @@ def kmeans_segments(
 
 
 def select_cluster_count(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """Cost and silhouette of two to nine clusters, with the best count marked."""
+    """Cost and silhouette of two to nine clusters, with the best count marked.
+
+    Cost always falls as clusters are added, so the highest silhouette decides.
+    """
     rfm = _rfm(spark, data_dir)
     options = segments.score_cluster_counts(Scaler.fit(rfm).apply(rfm), seed=seed)
     best = segments.best_candidate(options)
@@ -140,7 +146,10 @@ def train_customer_segments(
 
 
 def refine_stored_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain from the stored centroids, so that cluster ids keep their meaning."""
+    """Retrain from the stored centroids, so that cluster ids keep their meaning.
+
+    Returns the moved centroids in the features' own units, with their sizes and the iterations run.
+    """
     model = _stored_model(spark, data_dir)
     points = model.scaler.apply(_rfm(spark, data_dir))
     refined, iterations = refine_centroids(points, model.centroids)
@@ -157,7 +166,10 @@ def refine_stored_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_stored_clusters(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Give every customer a cluster from the stored model, and export the result as CSV."""
+    """Give every customer a cluster from the stored model, and export the result as CSV.
+
+    Neither scaling nor centroids are refitted. Returns the export as read back.
+    """
     customers = _assigned(spark, data_dir).select(*_customer_columns(), "centroid_distance")
     folder = Warehouse(spark, target).new_path("cluster_exports")
     log.info("Exporting the customers' clusters to %s", folder)
@@ -165,7 +177,10 @@ def assign_stored_clusters(
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the stored clustering separates today's customers, per cluster and overall."""
+    """How well the stored clustering separates today's customers, per cluster and overall.
+
+    A falling score is the sign to retrain. Scores are null if only one cluster has customers.
+    """
     model = _stored_model(spark, data_dir)
     points = model.scaler.apply(_rfm(spark, data_dir))
     clusters = cluster_silhouettes(points, measure_clusters(points, [np.array(model.centroids)]))
@@ -197,7 +212,10 @@ def cluster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers have moved from their last published segment to their cluster today."""
+    """How customers have moved from their last published segment to their cluster today.
+
+    A customer never published before comes from ``Nuevo``; one without sales goes to cluster -1.
+    """
     published = read_table(spark, data_dir, "segmentacion_clientes")
     return segments.segment_migration(_assigned(spark, data_dir), published)
 
@@ -236,7 +254,10 @@ def save_segment_model_version(
 def refresh_from_export(
     spark: SparkSession, data_dir: str, *, target: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
-    """Load the CSV export, score the written star's customers, and summarize their clusters."""
+    """Load the CSV export, score the written star's customers, and summarize their clusters.
+
+    Besides the star it writes ``customer_clusters`` and ``cluster_totals``, which it returns.
+    """
     model = _stored_model(spark, data_dir)
     warehouse = Warehouse(spark, target)
     load_star_schema(spark, data_dir, target=warehouse.root, csv_folder=csv_folder)

@@ -80,6 +80,13 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spread_out(rows: DataFrame, key: str, min_rows_per_task: int) -> DataFrame:
+    """Partition by row count, for work that costs far more than the rows' size suggests."""
+    stored = materialize(rows)
+    tasks = min(stored.count() // min_rows_per_task + 1, fixed_partitions(rows.sparkSession))
+    return stored.repartition(tasks, key)
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with, which for a stored table comes from its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

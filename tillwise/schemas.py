@@ -74,3 +74,12 @@ TABLES = {
 # Each dimension and the fact column that points to it.
 DIMENSION_KEYS = {"dim_fecha": "fecha", "dim_cliente": "customer_id", "dim_producto": "stockcode"}
 STAR_TABLES = ("fact_ventas", *DIMENSION_KEYS)
+
+RESULT_TABLES = (
+    "predicciones_mensuales",
+    "predicciones_montos_clientes",
+    "reglas_asociacion",
+    "segmentacion_clientes",
+    "resumen_clusters",
+    "kpis_dashboard",
+)

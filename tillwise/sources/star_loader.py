@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 # Progress notes: the greatest fact id, and per feed the last src_order that is loaded.
 LAST_FACT_ID = "star/last_fact_id"
 LOADED_THROUGH = "star/loaded_through"
+FRESH_STAR = {LAST_FACT_ID: None, LOADED_THROUGH: {}}
 
 
 class IntegrityError(RuntimeError):
@@ -58,7 +59,7 @@ def replace_star(warehouse: Warehouse, export_lines: DataFrame) -> None:
         }
     )
     require_integrity({table: warehouse.read(table, staged[table]) for table in STAR_TABLES})
-    warehouse.commit(Change(replace=staged, progress={LAST_FACT_ID: last_id, LOADED_THROUGH: {}}))
+    warehouse.commit(Change(replace=staged, progress={**FRESH_STAR, LAST_FACT_ID: last_id}))
     log.info("Replaced the star in %s with %d facts", warehouse.root, last_id)
 
 
