@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import raw_line, rows_of, table_of
+from tests.support import raw_line, rows_of, table_of, write_tables
 from tillwise.plans import streams
 from tillwise.runtime import small_frame
 from tillwise.sources.warehouse import Warehouse
@@ -71,11 +71,15 @@ def test_straggling_lines_grow_their_basket(spark, tmp_path):
     assert rows_of(jobs.BASKETS.read(target)) == [("1001", JANUARY, 3, "A1,B2")]
 
 
-def test_the_result_depends_on_neither_deliveries_nor_reruns(spark, tiny_dir, warehouse):
+def test_the_result_depends_on_neither_deliveries_nor_reruns(spark, tiny_dir, tmp_path, warehouse):
     job = streams.stream_monthly_product_sales
     at_once = rows_of(job(spark, tiny_dir, deliveries=1))
-    for _ in range(2):
-        assert rows_of(job(spark, tiny_dir, target=warehouse.root, deliveries=4)) == at_once
+    lines = Warehouse(spark, tiny_dir).read("raw_lines")
+    earlier_dir = write_tables(tmp_path, raw_lines=lines.where("src_order < 500"))
+    job(spark, earlier_dir, target=warehouse.root, deliveries=1)
+    for deliveries in (3, 2):
+        resumed = job(spark, tiny_dir, target=warehouse.root, deliveries=deliveries)
+        assert rows_of(resumed) == at_once
 
 
 def test_updates_are_folded_without_changing_the_rows(spark, warehouse):

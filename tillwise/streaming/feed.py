@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.ranking import consecutive_slices
@@ -88,13 +90,17 @@ def replay(
     """Backfill a streaming job from a stored table, cut into deliveries by its first column.
 
     The job stops after each delivery and restarts from its saved progress, as it would when run by
-    a scheduler. Deliveries that an earlier replay into the same target made are not made again.
+    a scheduler. A second replay into the same target goes on after the last delivered row.
     """
     spark, folder = source.spark, f"{target.root}/replays/{start_job.__name__}"
     feed = Feed(table, f"{folder}/inbox", f"{folder}/progress")
     rows = source.read(table)
-    for number, delivery in enumerate(consecutive_slices(rows, rows.columns[0], deliveries)):
-        place = f"{feed.inbox}/{number:06d}"
-        if not files.exists(spark, place):
-            files.put_in_place(spark, *target.stage(table, delivery), place)
+    order = rows.columns[0]
+    if files.exists(spark, feed.inbox):
+        arrived = spark.read.schema(rows.schema).parquet(feed.inbox, recursiveFileLookup=True)
+        last = arrived.agg(F.max(order)).first()[0]
+        rows = rows if last is None else rows.where(F.col(order) > last)
+    for delivery in consecutive_slices(rows, order, deliveries):
+        (draft,) = target.stage(table, delivery)
+        files.put_in_place(spark, draft, f"{feed.inbox}/{posixpath.basename(draft)}")
         start_job(feed, target, **job_options).awaitTermination()
