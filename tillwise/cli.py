@@ -12,7 +12,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -42,12 +42,20 @@ _JOB_MODULES = (
     exchange,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*_JOB_MODULES)
 
 
 def _read_json(path: str) -> Any:
@@ -78,11 +86,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -103,16 +111,16 @@ class _ConsoleLog(logging.StreamHandler):
         super().emit(record)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job and print or write its result. The exit status is 1 if a part of it failed."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, master, output, show = (options.pop(key) for key in ("job", "master", "output", "show"))
     log, console = logging.getLogger("tillwise"), _ConsoleLog()
     console.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
     log.setLevel(logging.INFO)
     log.addHandler(console)
     try:
-        result = JOBS[name](build_session(master), **options)
+        result = jobs[name](build_session(master), **options)
         if output:
             result.write.parquet(output)
         else:

@@ -6,8 +6,9 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # What a failed Spark call raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -80,6 +83,20 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as that query ends.
+
+    Otherwise they fill the executors' disks until the application happens to collect its garbage.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def spread_out(rows: DataFrame, key: str, min_rows_per_task: int) -> DataFrame:
     """Partition by row count, for work that costs far more than the rows' size suggests."""
     stored = materialize(rows)
