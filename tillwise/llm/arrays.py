@@ -1,0 +1,127 @@
+"""Batches of texts or lists as flat NumPy arrays, so that a task needs no loop over their items."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
+    """Where rows of these lengths start when laid end to end, followed by their total."""
+    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers from each start on, as many as its length, concatenated."""
+    offsets = offsets_of(lengths)
+    numbers = np.repeat(starts - offsets[:-1], lengths)
+    numbers += np.arange(offsets[-1])
+    return numbers
+
+
+def count_up(lengths: np.ndarray) -> np.ndarray:
+    """The integers from 0 on, as many as each length, concatenated."""
+    return ranges(np.zeros(len(lengths), np.int64), lengths)
+
+
+def run_offsets(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, followed by the number of keys."""
+    begins = np.ones(len(keys[0]) + 1, bool)
+    begins[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(begins)
+
+
+def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of true values."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive slices of rows, each within ``limit`` but for the size of its last row."""
+    cuts = run_offsets(offsets_of(sizes)[:-1] // limit)
+    return [slice(start, stop) for start, stop in pairwise(cuts.tolist())]
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Well-mixed, one-to-one hashes of unsigned 64-bit values: the output step of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+@dataclass(frozen=True)
+class Ragged:
+    """Rows of unequal length: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of_bytes(cls, texts: pa.Array) -> Ragged:
+        """The bytes of strings or binary values; a null is an empty row."""
+        data = texts.cast(pa.large_binary()).fill_null(b"")
+        _, offset_buffer, value_buffer = data.buffers()
+        offsets = np.frombuffer(offset_buffer, np.int64, len(data) + 1, 8 * data.offset)
+        values = np.frombuffer(value_buffer or b"", np.uint8)
+        return cls(values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    @classmethod
+    def of_lists(cls, lists: pa.Array) -> Ragged:
+        """The numbers in lists; a null list is an empty row."""
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return (self.values[start:stop] for start, stop in pairwise(self.offsets.tolist()))
+
+    @property
+    def starts(self) -> np.ndarray:
+        """Where each row starts."""
+        return self.offsets[:-1]
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """How many values each row has."""
+        return np.diff(self.offsets)
+
+    def row_at(self, positions: np.ndarray) -> np.ndarray:
+        """The row that holds each position."""
+        return np.searchsorted(self.offsets, positions, side="right") - 1
+
+    def take(self, rows: np.ndarray) -> Ragged:
+        """The given rows, in the given order."""
+        lengths = self.lengths[rows]
+        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+
+    def where(self, keep: np.ndarray) -> Ragged:
+        """The same rows, with only the flagged values."""
+        kept = np.flatnonzero(keep)
+        return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
+
+    def joined(self, row_offsets: np.ndarray) -> Ragged:
+        """Consecutive rows concatenated, with a new row starting at each of ``row_offsets``."""
+        return Ragged(self.values, self.offsets[row_offsets])
+
+    def sums(self) -> np.ndarray:
+        """The sum of each row, as doubles."""
+        rows = np.repeat(np.arange(len(self)), self.lengths)
+        return np.bincount(rows, self.values, len(self)).astype(np.float64)
+
+    def to_lists(self) -> pa.Array:
+        """The rows as Arrow lists."""
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
+
+    def to_binary(self) -> pa.Array:
+        """The memory of each row as an Arrow binary value."""
+        offsets = pa.array(self.offsets * self.values.itemsize, pa.int32())
+        buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(self.values))]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
