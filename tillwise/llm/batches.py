@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.llm.arrays import bounded_slices, run_offsets
+from tillwise.functions.arrays import bounded_slices, run_offsets
 
 PIECE_BYTES = 256 * 1024
 

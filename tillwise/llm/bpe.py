@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillwise.llm.arrays import Ragged, count_up, offsets_of, run_offsets
+from tillwise.functions.arrays import Ragged, count_up, offsets_of, run_offsets
 from tillwise.llm.batches import array_function, share
 from tillwise.llm.word_cache import PIECE_BYTES, WordCache, cut_between
 from tillwise.sources import files

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import bounded_slices, ranges
+from tillwise.functions.arrays import bounded_slices, ranges
 from tillwise.llm.batches import Columns, map_groups, numbers
 from tillwise.llm.frames import join_salted, salt, salts_used, store
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import Ragged, scramble
+from tillwise.functions.arrays import Ragged, scramble
 from tillwise.llm.batches import Columns, map_pieces, numbers
 from tillwise.llm.buckets import BLOCK_ROWS, ENTRIES, map_tiles, shared_buckets, tile_pairs
 from tillwise.llm.components import EDGES, connected_components, stars

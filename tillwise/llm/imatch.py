@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import Ragged, scramble
+from tillwise.functions.arrays import Ragged, scramble
 from tillwise.llm.batches import array_function, share
 from tillwise.llm.frames import store
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import run_offsets, scramble
+from tillwise.functions.arrays import run_offsets, scramble
 from tillwise.llm.batches import PIECE_BYTES, Columns, array_function, map_pieces, numbers, share
 from tillwise.llm.frames import store
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import Ragged, offsets_of
+from tillwise.functions.arrays import Ragged, offsets_of
 from tillwise.llm.batches import Columns, array_function, map_pieces, repeated
 from tillwise.llm.frames import (
     TEXT_KEY,

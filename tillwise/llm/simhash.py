@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import Ragged
+from tillwise.functions.arrays import Ragged
 from tillwise.llm.batches import array_function
 from tillwise.llm.buckets import BLOCK_ROWS
 from tillwise.llm.components import connected_components

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import (
+from tillwise.functions.arrays import (
     Ragged,
     bounded_slices,
     count_up,

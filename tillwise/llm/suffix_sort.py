@@ -12,7 +12,7 @@ from itertools import count
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillwise.llm.arrays import Ragged, count_up, ranges, scramble
+from tillwise.functions.arrays import Ragged, count_up, ranges, scramble
 
 _VERIFIED_BYTES_AT_ONCE = 1 << 19
 

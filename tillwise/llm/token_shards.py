@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwise.llm.arrays import Ragged, bounded_slices, offsets_of
+from tillwise.functions.arrays import Ragged, bounded_slices, offsets_of
 from tillwise.llm.batches import Columns, map_pieces, map_tasks, share
 from tillwise.llm.frames import doc_id, with_running_total
 from tillwise.llm.wavelet import WaveletMatrix

@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from tillwise.llm.arrays import Ragged, offsets_of
+from tillwise.functions.arrays import Ragged, offsets_of
 
 # The more text is cut at once, the more of its words repeat.
 PIECE_BYTES = 2 * 1024 * 1024
