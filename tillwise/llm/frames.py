@@ -32,11 +32,12 @@ def doc_id() -> Column:
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Each ``row`` as a struct, with a key that is never null and tells apart texts of one id.
 
-    ``doc`` orders the documents as their ids do, with those that lack one last.
+    ``doc`` orders the documents as their ids do. Those without one come last, by their texts' hash.
     """
+    stand_in = _LAST_ID - F.shiftrightunsigned(F.xxhash64("text"), 8)
     return documents.select(
         F.struct("*").alias("row"),
-        F.coalesce(doc_id(), F.lit(_LAST_ID)).alias("doc"),
+        F.coalesce(doc_id(), stand_in).alias("doc"),
         F.hash("text").alias("variant"),
     )
 
