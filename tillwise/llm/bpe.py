@@ -90,6 +90,10 @@ class Vocabulary:
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         keys = np.array([ids[left] << 32 | ids[right] for left, right in pairs], np.int64)
         self._merged = np.array([ids[left + right] for left, right in pairs], np.int64)
+        made_by = np.full(len(rows), -1)
+        made_by[self._merged] = np.arange(len(keys))
+        if (np.maximum(*made_by[np.array(np.divmod(keys, 2**32))]) >= np.arange(len(keys))).any():
+            raise ValueError("Every merge must come after those that make its two parts")
         self._ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)
         self._keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
 
