@@ -71,10 +71,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``lang``, ``source``, BPE ``ids`` and ``n_tokens``; none if null."""
-    ids = BytePairCodec(spark, vocabulary_path(BYTE_BPE)).encode("text")
-    encoded = docs.select("doc_id", "lang", "source", ids.alias("ids"))
-    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
+    """Each row's ``doc_id``, ``lang``, ``source``, BPE ``ids`` and ``n_tokens``.
+
+    A null text is empty. ``lossless`` says whether decoding the ids gives the text back.
+    """
+    codec = BytePairCodec(spark, vocabulary_path(BYTE_BPE))
+    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode("text").alias("ids"))
+    figures = {
+        "n_tokens": F.array_size("ids").cast("long"),
+        "lossless": codec.decode("ids") == F.coalesce("text", F.lit("")),
+    }
+    return encoded.withColumns(figures).drop("text")
 
 
 STAGES = [
