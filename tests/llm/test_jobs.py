@@ -126,11 +126,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     times = Counter(row.doc_id for row in mixed)
     assert times[1] > 1 >= times[60]
     assert {row[name] for row in mixed for name in CLASHING_NAMES} == {"other"}
-    assert Counter(row.doc_id for row in encoded) == times
+    assert Counter(row.doc_id for row in encoded if row.lossless) == times
     assert [row.ids for row in encoded] == tokenize(BYTE_BPE, [texts[r.doc_id] for r in encoded])
 
 
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     folder = write_tables(tmp_path, documents=small_frame(spark, [], DOCUMENTS))
     result = corpus_pipeline.run(spark, folder)
-    assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "lossless"]
+    assert result.isEmpty()
