@@ -8,8 +8,8 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_matches_sql, facts, rows_of, write_tables
-from tillwise.operators import baskets, itemsets, rules, support_counting
-from tillwise.operators.itemsets import Thresholds, mine_itemsets, sample_invoices
+from tillwise.operators import baskets, itemsets, joins, rules, support_counting
+from tillwise.operators.itemsets import Thresholds, mine_itemsets
 from tillwise.plans import baskets as jobs
 from tillwise.plans import baskets_sql, publishing
 from tillwise.runtime import small_frame
@@ -36,20 +36,16 @@ def expected_counts(contents, one_in):
     return {s: n for s, n in brute_force.subset_counts(kept).items() if n * one_in >= len(kept)}
 
 
-@pytest.fixture(
-    params=[
-        {},
-        {"MAX_CANDIDATES_PER_PASS": 60, "LOOKAHEAD_FAMILIES": 0},
-        {"LOOKAHEAD_FAMILIES": 60},
-        {"MAX_ITEMS": 1},
-        {"MAX_ITEMSETS": 2},
-    ],
-    ids=["one pass", "many passes", "short lookahead", "too many items", "too many sets"],
-)
-def any_limits(request, monkeypatch):
-    """Limits that send the mining down each of its paths in turn."""
-    for name, limit in request.param.items():
-        monkeypatch.setattr(support_counting, name, limit)
+@pytest.fixture(params=[(4096, 100_000, 10_000), (0, 100_000, 10_000), (20, 60, 7)])
+def any_limits(request, monkeypatch, spark):
+    """One deep pass; a pass for each size; and many small blocks that are joined to many shards."""
+    lookahead, broadcast_rows, batch_rows = request.param
+    monkeypatch.setattr(support_counting, "LOOKAHEAD_SETS", lookahead)
+    monkeypatch.setattr(itemsets, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 @pytest.mark.usefixtures("any_limits")
@@ -85,9 +81,25 @@ def test_one_basket_of_the_whole_catalogue_is_counted_in_full(spark):
     assert Counter(map(len, counts_of(mined.itemsets))) == {1: 1500, 2: 3, 3: 1}
 
 
-def test_items_that_only_a_huge_invoice_repeats_are_weeded_out(spark, monkeypatch):
-    monkeypatch.setattr(support_counting, "MAX_ITEMS", 60)
-    monkeypatch.delattr(itemsets, "FPGrowth")
+def test_over_ten_thousand_frequent_products_give_exact_rules(spark, tmp_path):
+    # Each code is in ten invoices and in one that holds them all. Only 0 and 1 share their ten.
+    draws = {code: random.Random(max(code, 1)).sample(range(9000), 10) for code in range(10_500)}
+    lines = [(str(invoice), str(code)) for code, some in draws.items() for invoice in [*some, -1]]
+    fact = facts(spark, ((invoice, None, None, code, 1, 1) for invoice, code in lines))
+    total = len({invoice for invoice, _ in lines})
+    figures = (11, 11 / total, 1, total / 11)
+    found = jobs.long_tail_rules(spark, write_tables(tmp_path, fact_ventas=fact))
+    assert rows_of(found) == [("0", "1", *figures), ("1", "0", *figures)]
+
+
+def test_long_baskets_just_short_of_the_threshold_make_no_sets(spark):
+    codes = [f"{number:03d}" for number in range(300)]
+    contents = [codes] * 19 + [[code, code] for code in codes] + [codes[:3]]
+    mined = mine_itemsets(lines_of(spark, contents), Thresholds(0.001, min_count=20))
+    assert Counter(map(len, counts_of(mined.itemsets))) == {1: 300, 2: 3, 3: 1}
+
+
+def test_items_that_only_a_huge_invoice_repeats_are_weeded_out(spark):
     contents = [["A", "B"]] * 300 + [["A", *(f"x{n}" for n in range(500))] * 10]
     mined = mine_itemsets(lines_of(spark, contents), Thresholds(0.01))
     assert counts_of(mined.itemsets) == {("A",): 301, ("B",): 300, ("A", "B"): 300}
@@ -139,22 +151,23 @@ def test_measures_survive_counts_whose_products_exceed_a_bigint(spark):
     ]
 
 
-def test_small_tables_are_not_sampled(spark, any_dir):
+def test_the_quick_listing_is_exact(spark, any_dir):
     exact = f"SELECT itemset, item_count, support FROM ({baskets_sql.FREQUENT_ITEMSETS})"
     assert_matches_sql(jobs.approx_frequent_itemsets(spark, any_dir), any_dir, exact)
 
 
-def test_a_sample_holds_whole_invoices_and_estimates_support(spark):
-    # Half of the invoices have one line and are no baskets; a tenth of the rest pair A with B.
-    lines = spark.range(200_000).selectExpr(
-        "id AS invoice",
-        "explode(if(id % 2 = 1, array('A'), array('A', if(id % 20 = 0, 'B', 'C')))) AS stockcode",
-    )
-    sample = sample_invoices(lines, 20_000, min_lines=2)
-    mined = mine_itemsets(sample, Thresholds(0.01))
-    assert 20_000 <= mined.n_baskets < 30_000
-    assert counts_of(mined.itemsets)[("A", "B")] / mined.n_baskets == pytest.approx(0.1, abs=0.01)
-    assert sample_invoices(lines.repartition(3), 20_000, min_lines=2).count() == sample.count()
+def test_the_quick_listing_counts_every_one_of_many_baskets(spark, tmp_path):
+    spark.range(450_000).selectExpr(
+        "id",
+        "string(id) AS invoice",
+        "DATE '2011-01-01' AS fecha",
+        "1L AS customer_id",
+        "explode(array('A', if(id % 80 = 0, 'B', if(id % 150 = 1, 'C', 'A')))) AS stockcode",
+        "1 AS cantidad",
+        "CAST(1 AS decimal(18,3)) AS precio_unitario",
+    ).write.parquet(str(tmp_path / "fact_ventas.parquet"))
+    found = jobs.approx_frequent_itemsets(spark, str(tmp_path))
+    assert rows_of(found) == [("A", 1, 1), ("A,B", 2, 0.0125), ("B", 1, 0.0125)]
 
 
 def test_matrix_has_a_column_per_code_and_a_legend(spark, tmp_path, warehouse):
@@ -189,8 +202,12 @@ def test_stored_rules_spare_the_mining(spark):
     assert stored_or_mined(stored.limit(0), lambda: stored).first().source == "mined"
 
 
-def test_scoring_publishes_a_trained_rule_model_without_any_sales(spark, tiny_dir, warehouse):
-    jobs.train_rule_model(spark, tiny_dir, target=warehouse.root)
-    published = publishing.publish_association_rules(spark, tiny_dir)
-    mined = published.where("fecha_generacion = '2011-12-14'")
-    assert rows_of(publishing.publish_association_rules(spark, warehouse.root)) == rows_of(mined)
+def test_publishing_mines_unless_asked_for_the_trained_rule_model(spark, tiny_dir, warehouse):
+    def publish(data_dir, **options):
+        table = publishing.publish_association_rules(spark, data_dir, **options)
+        return rows_of(table.where("fecha_generacion = '2011-12-14'"))
+
+    jobs.train_rule_model(spark, tiny_dir, target=warehouse.root, min_support=0.08)
+    assert publish(tiny_dir, target=warehouse.root) == publish(tiny_dir)
+    stored = publish(warehouse.root, use_rule_model=True)
+    assert 0 < len(stored) == warehouse.read("rule_model").count() < 100

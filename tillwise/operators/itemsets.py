@@ -1,34 +1,33 @@
 """Frequent itemsets: which sets of items occur together in enough baskets.
 
-Two exact methods share the work. At ordinary thresholds few items are frequent, each in very many
-baskets, and :mod:`tillwise.operators.support_counting` counts their sets without moving any basket.
-MLlib's FP-growth suits that case badly: it gathers all baskets of an item in one task's memory, and
-a basket of many hundreds of items can overflow its stack. It takes over only where a very low
-threshold lets more items or sets through than can safely be broadcast.
+One exact method serves all sizes: count distribution (Agrawal and Shafer, 1996). The baskets are
+built once and packed into blocks; each pass counts sets within the blocks, and Spark adds the
+counts up. The first pass counts the pairs that occur together. Then frequent sets that differ only
+in their last item form a *family*, and the next pass combines those endings. Every level is a
+DataFrame in the shared folder. No itemset reaches the application, and nothing limits their number.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from typing import Any
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.support_counting import (
-    PerGroup,
-    TooManyCandidates,
-    count_itemsets,
-    of_group,
-)
+from tillwise.operators.joins import lookup
+from tillwise.operators.support_counting import count_families, count_pairs, pack_blocks
 from tillwise.runtime import materialize, materialize_as_table, union_all
 
 log = logging.getLogger(__name__)
 
-_SAMPLE_MARGIN = 1.25
+# So many items or itemsets may be broadcast. More are joined, and meet a block in several shards.
+BROADCAST_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -62,67 +61,97 @@ def mine_itemsets(
 ) -> MinedItemsets:
     """All frequent sets of any size among the lines' invoices, for each value of ``by`` apart.
 
-    ``lines`` is read several times, so materialize it if it is costly. ``by`` must have few values.
+    ``lines`` is read twice, so materialize it if it is costly. ``by`` must have few values.
     """
     group = F.col(by) if by else F.lit(0)
     lines = lines.select(group.alias("group"), "invoice", F.col(item).alias("item"))
-    totals = _count_baskets(lines, thresholds.min_lines)
+    tallies = materialize(_tally(lines, thresholds.min_lines))
+    summary = tallies.groupBy("group").agg(F.sum("baskets"), F.sum("seen")).collect()
+    totals = {group: baskets for group, baskets, _ in summary}
     needed = {
         group: thresholds.needed(total)
         for group, total in totals.items()
-        if total >= thresholds.min_baskets
+        if total >= max(thresholds.min_baskets, 1)
     }
     if not needed:
         log.warning("Nothing to mine: only %d baskets are left", sum(totals.values()))
-    try:
-        found = count_itemsets(lines, needed, thresholds.min_lines)
-    except TooManyCandidates as reason:
-        log.info("Mining with FP-growth: %s", reason)
-        found = _grow_itemsets(lines, needed, totals, thresholds.min_lines)
-    found = found.withColumn("n_baskets", of_group(totals))
-    itemsets = found.withColumnRenamed("group", by) if by else found.drop("group")
-    return MinedItemsets(itemsets, sum(totals.values()))
 
+    # Counting lines can only overstate an item, and only so many items can have enough of them.
+    plausible = tallies.where(F.col("seen") >= _of_group(needed))
+    most_items = sum(seen // needed[group] for group, _, seen in summary if group in needed)
+    blocks = materialize(_blocks(lines, plausible, most_items, needed, thresholds.min_lines))
+
+    levels = [_frequent(blocks, partial(count_pairs, needed), needed)]
+    while size := levels[-1].where("open").count():
+        shards = _families(levels[-1].where("open"), math.ceil(size / BROADCAST_ROWS))
+        levels.append(_frequent(_join(blocks, shards, "group", size), count_families, needed))
+
+    itemsets = union_all(levels).select(
+        *([F.col("group").alias(by)] if by else []),
+        F.sort_array("items").alias("items"),
+        "basket_count",
+        _of_group(totals).alias("n_baskets"),
+    )
+    return MinedItemsets(itemsets, sum(totals.values()))
 
-def sample_invoices(lines: DataFrame, n_baskets: int, min_lines: int) -> DataFrame:
-    """The lines of a repeatable uniform sample of invoices holding at least ``n_baskets`` baskets.
 
-    Invoices are picked by hash while scanning, so only the sample is ever shuffled.
-    """
-    draw = F.abs(F.xxhash64("invoice") / 2.0**63)
-    invoices = lines.agg(F.approx_count_distinct("invoice")).first()[0]
-    share = _SAMPLE_MARGIN * n_baskets / max(invoices, 1)
-    while share < 1:
-        sample = materialize_as_table(lines.where(draw < share))
-        drawn = sum(_count_baskets(sample.withColumn("group", F.lit(0)), min_lines).values())
-        if drawn >= n_baskets:
-            return sample
-        share *= _SAMPLE_MARGIN * n_baskets / max(drawn, 1)
-    return lines
+def _of_group(counts: Mapping[Any, int]) -> Column:
+    """The count that belongs to a row's ``group``, or null."""
+    cases = (F.when(F.col("group") == group, count) for group, count in counts.items())
+    return F.coalesce(*cases, F.lit(None)).cast("bigint")
 
 
-def _count_baskets(lines: DataFrame, min_lines: int) -> PerGroup:
-    baskets = lines.groupBy("group", "invoice").count().where(F.col("count") >= min_lines)
-    return dict(baskets.groupBy("group").count().collect())
+def _tally(lines: DataFrame, min_lines: int) -> DataFrame:
+    """In one scan: on how many lines each item is ``seen``, and each group's ``baskets``."""
+    both = lines.groupingSets([["group", "invoice"], ["group", "item"]], *lines.columns)
+    counted = both.agg(F.count("*").alias("lines"), (F.grouping("item") == 1).alias("is_invoice"))
+    return counted.groupBy("group", "item").agg(
+        F.expr(f"count_if(is_invoice AND lines >= {min_lines}) AS baskets"),
+        F.expr("sum(if(is_invoice, 0, lines)) AS seen"),
+    )
 
 
-def _grow_itemsets(
-    lines: DataFrame, needed: PerGroup, totals: PerGroup, min_lines: int
+def _blocks(
+    lines: DataFrame,
+    plausible: DataFrame,
+    most_items: int,
+    needed: Mapping[Any, int],
+    min_lines: int,
 ) -> DataFrame:
-    """The frequent sets by parallel FP-growth (Li et al., 2008), one model per group."""
-    invoices = lines.groupBy("group", "invoice").agg(
-        F.count("*").alias("lines"), F.collect_set("item").alias("items")
+    """The baskets, reduced to their plausible items and packed.
+
+    Lines are merged before the shuffle, so the threshold bounds a basket however hot its invoice.
+    """
+    items = plausible.groupBy("item").agg(F.sum("seen").alias("seen"))
+    held = F.collect_set(F.when(F.isnotnull("seen"), F.struct("seen", "item")))
+    invoices = _join(lines, items, "item", most_items, "left").groupBy("group", "invoice")
+    baskets = invoices.agg(F.count("*").alias("lines"), held.alias("held")).where(
+        (F.col("lines") >= min_lines) & (F.size("held") > 0) & _of_group(needed).isNotNull()
     )
-    baskets = materialize_as_table(invoices.where(F.col("lines") >= min_lines))
-
-    def grow(group: object) -> DataFrame:
-        # Half a basket below the threshold, so that FP-growth's own rounding up lands on it.
-        miner = FPGrowth(minSupport=min((needed[group] - 0.5) / totals[group], 1.0))
-        model = miner.fit(baskets.where(F.col("group") == group))
-        return model.freqItemsets.where(F.col("freq") >= needed[group]).select(
-            F.lit(group).alias("group"),
-            F.sort_array("items").alias("items"),
-            F.col("freq").alias("basket_count"),
-        )
-
-    return materialize(union_all(map(grow, needed)))
+    types = dict(baskets.dtypes)
+    schema = f"group {types['group']}, legend {types['held']}, sizes binary, members binary"
+    return baskets.drop("invoice", "lines").mapInArrow(pack_blocks, schema)
+
+
+def _frequent(blocks: DataFrame, count: Callable, needed: Mapping[Any, int]) -> DataFrame:
+    """One pass: the sets whose counts reach the threshold. The ``open`` ones may grow further."""
+    group, items = (kind for _, kind in blocks.select("group", "legend.item").dtypes)
+    counts = blocks.mapInArrow(count, f"group {group}, items {items}, open boolean, count bigint")
+    sums = counts.groupBy("group", "items", "open").agg(F.sum("count").alias("basket_count"))
+    return materialize(sums.where(F.col("basket_count") >= _of_group(needed)))
+
+
+def _families(itemsets: DataFrame, shards: int) -> DataFrame:
+    """The families of some frequent sets, gathered into a number of rows for each group."""
+    prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
+    endings = F.collect_list(F.element_at("items", -1)).alias("endings")
+    families = itemsets.groupBy("group", prefix).agg(endings).where(F.size("endings") > 1)
+    sharded = families.groupBy("group", F.pmod(F.hash("prefix"), shards).alias("shard"))
+    return sharded.agg(F.collect_list(F.struct("prefix", "endings")).alias("families"))
+
+
+def _join(rows: DataFrame, table: DataFrame, key: str, size: int, how: str = "inner") -> DataFrame:
+    """Join a table that holds at most ``size`` items or itemsets."""
+    if size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, {key: materialize_as_table(table)}, how)

@@ -1,202 +1,173 @@
-"""Itemset mining by count distribution (Agrawal and Shafer, 1996).
+"""Counting itemsets within one block of baskets: the part of the mining that runs inside a task.
 
-Baskets stay where they are. Each pass sends candidate sets to the tasks, the tasks count them in
-their own baskets, and Spark adds the counts up. A task holds only a few Arrow batches at a time.
-What is broadcast, shuffled and collected depends on the support threshold, not on the number of
-baskets, and is checked against the limits below.
-
-The input has the columns ``group``, ``invoice`` and ``item``. Groups share every pass.
+A block is one row that packs many baskets of a ``group``. Its items are numbered rarest first, by
+how often they were ``seen`` in the whole table, so all blocks list a set's items in the same order.
+Only sets that occur in a block are ever counted there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+import math
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate, batched
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
-from tillwise.functions.bitsets import WORD_BITS, collect_masks, mask_names
-from tillwise.runtime import materialize, ship_with_tasks, small_frame
+from tillwise.functions.arrays import Ragged, bounded_slices, offsets_of, ranges
+from tillwise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_ITEMS = 10_000
-MAX_ITEMSETS = 500_000
-
-# Candidates beyond this many are counted in further passes.
-MAX_CANDIDATES_PER_PASS = 2_000_000
-
-# Larger sets are counted ahead, in the same pass, while it has at most this many families.
-LOOKAHEAD_FAMILIES = 4_000
-
-_BATCHES_PER_BLOCK = 8
-
-PerGroup = dict[Any, int]
-
-# Ascending item numbers.
-Itemset = tuple[int, ...]
-
-# Sets that differ only in their last item: their common prefix, and those last items.
-Family = tuple[Itemset, np.ndarray]
-
-
-class TooManyCandidates(Exception):
-    """The threshold lets more through than this method may collect and broadcast."""
-
-
-def of_group(counts: PerGroup) -> Column:
-    """The count that belongs to a row's ``group``, or null."""
-    cases = (F.when(F.col("group") == group, count) for group, count in counts.items())
-    return F.coalesce(*cases, F.lit(None)).cast("bigint")
-
-
-def count_itemsets(lines: DataFrame, needed: PerGroup, min_lines: int) -> DataFrame:
-    """``group``, sorted ``items`` and ``basket_count`` of every set in the ``needed`` baskets."""
-    items = _plausible_items(lines, needed)
-    counts = _search(_encode(lines, items, min_lines), items, needed) if items else {}
-    found = (
-        (items[numbers[0]].group, sorted(items[number].item for number in numbers), count)
-        for numbers, count in counts.items()
-    )
-    types = dict(lines.dtypes)
-    schema = f"group {types['group']}, items array<{types['item']}>, basket_count bigint"
-    return small_frame(lines.sparkSession, found, schema)
-
-
-def _plausible_items(lines: DataFrame, needed: PerGroup) -> list[Row]:
-    """The items that may be frequent, by group and rarest first. An item's position is its number.
-
-    Counting lines is cheap and can only overstate an item. Where that lets many through, as one
-    huge invoice can, invoices are counted instead.
-    """
-    for count, limit in ((F.count("*"), MAX_ITEMS // 3), (F.count_distinct("invoice"), MAX_ITEMS)):
-        seen = lines.groupBy("group", "item").agg(count.alias("seen"))
-        passing = seen.where(F.col("seen") >= of_group(needed)).orderBy("group", "seen", "item")
-        items = passing.limit(limit + 1).collect()
-        if len(items) <= limit:
-            return items
-    raise TooManyCandidates(f"over {MAX_ITEMS} items are frequent")
-
-
-def _encode(lines: DataFrame, items: list[Row], min_lines: int) -> DataFrame:
-    """Each basket as masks of its plausible items, counted from its group's ``first`` number."""
-    firsts: PerGroup = {}
-    slots = []
-    for number, row in enumerate(items):
-        first = firsts.setdefault(row.group, number)
-        slots.append((row.group, row.item, first, number - first))
-    n_slots = max(slot for *_, slot in slots) + 1
-    schema = lines.selectExpr("`group`", "item", "0 AS first", "0 AS slot").schema
-    lookup = F.broadcast(small_frame(lines.sparkSession, slots, schema))
-
-    invoices = lines.join(lookup, ["group", "item"], "left").groupBy("group", "invoice")
-    baskets = invoices.agg(
-        F.count("*").alias("lines"), F.max("first").alias("first"), *collect_masks("slot", n_slots)
-    )
-    kept = baskets.where((F.col("lines") >= min_lines) & F.isnotnull("first"))
-    return materialize(kept.select("first", *mask_names(n_slots)))
-
-
-def _search(baskets: DataFrame, items: list[Row], needed: PerGroup) -> dict[Itemset, int]:
-    """Count ever larger candidates until no frequent set is left to extend."""
-    singles = [((), np.flatnonzero([row.group == group for row in items])) for group in needed]
-    levels, size = [singles, list(_extend(singles))], 0
-    found: dict[Itemset, int] = {}
-    while levels[0]:
-        levels = _look_ahead(levels)
-        for families in _passes(chain.from_iterable(levels)):
-            for itemset, count in _count(baskets, families, min(needed.values())):
-                if count >= needed[items[itemset[0]].group]:
-                    found[itemset] = count
-            if len(found) > MAX_ITEMSETS:
-                raise TooManyCandidates(f"over {MAX_ITEMSETS} sets are frequent")
-        size += len(levels)
-        levels = [list(_extend(_families(itemset for itemset in found if len(itemset) == size)))]
-    return found
-
-
-def _families(itemsets: Iterable[Itemset]) -> list[Family]:
-    endings: dict[Itemset, list[int]] = {}
-    for itemset in sorted(itemsets):
-        endings.setdefault(itemset[:-1], []).append(itemset[-1])
-    return [(prefix, np.array(last)) for prefix, last in endings.items()]
-
-
-def _extend(families: list[Family]) -> Iterator[Family]:
-    """The sets with one more item that could be frequent if the given ones are."""
-    endings = dict(families)
-    for prefix, last in families:
-        for position in range(len(last) - 1):
-            longer, later = (*prefix, int(last[position])), last[position + 1 :]
-            if prefix:
-                later = later[np.isin(later, endings.get(longer[1:], ()))]
-            if later.size:
-                yield longer, later
-
-
-def _look_ahead(levels: list[list[Family]]) -> list[list[Family]]:
-    """Add the next sizes' candidates unverified, as long as that is cheaper than another pass."""
-    most_new_families = sum(len(last) - 1 for _, last in levels[-1] if len(last))
-    if 0 < most_new_families <= LOOKAHEAD_FAMILIES - sum(map(len, levels)):
-        return _look_ahead([*levels, list(_extend(levels[-1]))])
-    return levels
-
-
-def _passes(families: Iterable[Family]) -> Iterator[list[Family]]:
-    current: list[Family] = []
-    candidates = 0
-    for prefix, last in families:
-        if current and candidates + len(last) > MAX_CANDIDATES_PER_PASS:
-            yield current
-            current, candidates = [], 0
-        current.append((prefix, last))
-        candidates += len(last)
-    yield current
-
-
-def _count(baskets: DataFrame, families: list[Family], floor: int) -> list[tuple[Itemset, int]]:
-    """One pass: the candidates held by at least ``floor`` baskets, with their exact counts."""
-    shared = baskets.sparkSession.sparkContext.broadcast(families)
-    partial = baskets.mapInArrow(
-        lambda batches: _count_in_task(batches, shared.value), "family int, last int, count bigint"
-    )
-    totals = partial.groupBy("family", "last").agg(F.sum("count").alias("count"))
-    frequent = totals.where(F.col("count") >= floor).collect()
-    shared.unpersist()
-    return [((*families[family][0], last), count) for family, last, count in frequent]
-
-
-def _count_in_task(
-    batches: Iterable[pa.RecordBatch], families: list[Family]
+# A family is counted as deep as this many sets allow, which mostly finishes it in one pass.
+LOOKAHEAD_SETS = 4_096
+
+BATCHES_PER_BLOCK = 16
+
+_VALUES_AT_ONCE = 1 << 20
+
+_RAREST_FIRST = [("seen", "ascending"), ("item", "ascending")]
+
+# Sets of one size as rows of item numbers, their counts, and whether they may still be extended.
+Counted = tuple[np.ndarray, np.ndarray, bool]
+
+
+def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows of ``group`` and ``held``, a list of ``(seen, item)``, into blocks."""
+    for some in batched(batches, BATCHES_PER_BLOCK):
+        rows = pa.concat_batches(some)
+        for group in rows["group"].unique():
+            baskets = rows.filter(pc.equal(rows["group"], group))
+            cells, sizes = baskets["held"].flatten(), baskets["held"].value_lengths().to_numpy()
+            codes = cells.field("item").dictionary_encode().indices.to_numpy()
+            items = cells.take(np.unique(codes, return_index=True)[1])
+            rarest_first = pc.sort_indices(items, _RAREST_FIRST).to_numpy()
+            owners = np.repeat(np.arange(len(sizes)), sizes)
+            members = np.sort(owners << 32 | np.argsort(rarest_first)[codes])
+            yield pa.record_batch(
+                {
+                    "group": baskets["group"][:1],
+                    "legend": pa.ListArray.from_arrays([0, len(items)], items.take(rarest_first)),
+                    "sizes": [sizes.astype(np.int32).tobytes()],
+                    "members": [members.astype(np.int32).tobytes()],
+                }
+            )
+
+
+def count_pairs(
+    needed: Mapping[Any, int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count candidates by intersecting the bitmaps of their items."""
-    sizes = [len(last) for _, last in families]
-    endings = np.concatenate([last for _, last in families]).astype(np.int32)
-    counts = np.zeros(len(endings), np.int64)
-    tallies = np.split(counts, np.cumsum(sizes)[:-1])
-    for block in batched(batches, _BATCHES_PER_BLOCK):
-        bitmaps = np.vstack([_item_bitmaps(batch, endings.max(initial=0) + 1) for batch in block])
-        for (prefix, last), tally in zip(families, tallies):
-            holders = np.bitwise_and.reduce(bitmaps[:, prefix], axis=1)
-            words = np.flatnonzero(holders)
-            both = bitmaps[words[:, None], last] & holders[words, None]
-            tally += np.bitwise_count(both).sum(0, dtype=np.int64)
-    family = np.repeat(np.arange(len(families), dtype=np.int32), sizes)
-    seen = counts > 0
-    yield pa.record_batch({"family": family[seen], "last": endings[seen], "count": counts[seen]})
-
-
-def _item_bitmaps(batch: pa.RecordBatch, n_items: int) -> np.ndarray:
-    """Transpose encoded baskets: a column per item number below ``n_items``, a bit per basket."""
-    first, *masks = (column.to_numpy() for column in batch.columns)
-    bits = np.unpackbits(np.column_stack(masks).view(np.uint8), axis=1, bitorder="little")
-    basket, slot = np.divmod(np.flatnonzero(bits.view(bool)), bits.shape[1])
-    number = first[basket] + slot
-    basket, number = basket[number < n_items].astype(np.uint64), number[number < n_items]
-    bitmaps = np.zeros((batch.num_rows // WORD_BITS + 1, n_items), np.uint64)
-    np.bitwise_or.at(bitmaps, (basket // WORD_BITS, number), 1 << (basket % WORD_BITS))
-    return bitmaps
+    """Each block's counts of single items and of pairs."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            block = _Block(row)
+            yield from block.report(block.singles_and_pairs(needed[row["group"].as_py()]))
+
+
+def count_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's counts for the ``families`` joined to it: a prefix with two or more endings."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            block = _Block(row)
+            yield from block.report(block.extensions(row["families"].as_py()))
+
+
+class _Block:
+    """The items of each basket, and the baskets of each item."""
+
+    def __init__(self, row: pa.StructScalar) -> None:
+        self.group, self.legend = row["group"], row["legend"].values
+        sizes, members = (np.frombuffer(row[key].as_py(), np.int32) for key in ("sizes", "members"))
+        self.baskets = Ragged(members, offsets_of(sizes))
+        self.places = Ragged(np.argsort(members, kind="stable"), offsets_of(np.bincount(members)))
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        self.holders = list(Ragged(owners[self.places.values], self.places.offsets))
+
+    def singles_and_pairs(self, needed: int) -> Iterator[Counted]:
+        """Every item, and the pairs that the baskets of other blocks could still make frequent."""
+        yield np.arange(len(self.legend))[:, None], self.places.lengths, False
+        elsewhere = self.legend.field("seen").to_numpy() - self.places.lengths
+        for item, (places, holders) in enumerate(zip(self.places, self.holders)):
+            later = ranges(places + 1, self.baskets.offsets[holders + 1] - places - 1)
+            partners, counts = np.unique(self.baskets.values[later], return_counts=True)
+            hopeful = counts + elsewhere[item] >= needed
+            yield _after([item], partners[hopeful, None]), counts[hopeful], True
+
+    def extensions(self, families: Iterable[Mapping[str, list]]) -> Iterator[Counted]:
+        """Each family's prefix with two or more of its endings."""
+        numbers = {name: at for at, name in enumerate(self.legend.field("item").to_pylist())}
+        for family in families:
+            prefix = [numbers.get(name) for name in family["prefix"]]
+            endings = np.sort([numbers[name] for name in family["endings"] if name in numbers])
+            if None in prefix or len(endings) < 2:
+                continue
+            baskets = self.holders[prefix[0]]
+            for item in prefix[1:]:
+                baskets = baskets[self._hold(baskets, item)]
+            bitmaps = np.array([np.packbits(self._hold(baskets, item)) for item in endings])
+            # The depth goes by the whole family, so that it is the same in every block.
+            width = len(family["endings"])
+            depth = _depth(width)
+            for chosen, counts in _grow(np.arange(len(endings))[:, None], bitmaps, bitmaps, depth):
+                yield _after(prefix, endings[chosen]), counts, chosen.shape[1] == depth < width
+
+    def report(self, found: Iterable[Counted]) -> Iterator[pa.RecordBatch]:
+        """Rows of ``group``, ``items``, ``open`` and ``count``, a bounded number at a time."""
+        pending, size = [], 0
+        for counted in found:
+            pending.append(counted)
+            size += counted[0].size
+            if size >= _VALUES_AT_ONCE:
+                yield self._rows(pending)
+                pending, size = [], 0
+        if size:
+            yield self._rows(pending)
+
+    def _hold(self, baskets: np.ndarray, item: int) -> np.ndarray:
+        holders = self.holders[item]
+        return holders.take(holders.searchsorted(baskets), mode="clip") == baskets
+
+    def _rows(self, found: list[Counted]) -> pa.RecordBatch:
+        sets, counts, still_open = zip(*found)
+        heights = [len(each) for each in sets]
+        offsets = offsets_of(np.repeat([each.shape[1] for each in sets], heights))
+        names = self.legend.field("item").take(np.concatenate(sets, axis=None))
+        return pa.record_batch(
+            {
+                "group": pa.repeat(self.group, sum(heights)),
+                "items": pa.ListArray.from_arrays(offsets, names),
+                "open": np.repeat(still_open, heights),
+                "count": np.concatenate(counts),
+            }
+        )
+
+
+def _depth(endings: int) -> int:
+    """How many of a family's endings are combined in one pass: at least two."""
+    totals = accumulate(math.comb(endings, size) for size in range(2, endings + 1))
+    too_deep = (size for size, total in enumerate(totals, start=2) if total > LOOKAHEAD_SETS)
+    return max(next(too_deep, endings + 1) - 1, 2)
+
+
+def _grow(
+    chosen: np.ndarray, held: np.ndarray, bitmaps: np.ndarray, depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add each later ending to the ``chosen`` ones, by intersecting bitmaps, down to ``depth``."""
+    firsts = chosen[:, -1] + 1
+    later = len(bitmaps) - firsts
+    for rows in bounded_slices(later * (bitmaps.shape[1] + depth), _VALUES_AT_ONCE):
+        parents = np.repeat(np.arange(rows.start, rows.stop), later[rows])
+        added = ranges(firsts[rows], later[rows])
+        both = held[parents] & bitmaps[added]
+        counts = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        occurs = counts > 0
+        longer = np.column_stack((chosen[parents[occurs]], added[occurs]))
+        yield longer, counts[occurs]
+        if longer.shape[1] < depth and len(longer):
+            yield from _grow(longer, both[occurs], bitmaps, depth)
+
+
+def _after(prefix: list[int], endings: np.ndarray) -> np.ndarray:
+    return np.hstack((np.broadcast_to(prefix, (len(endings), len(prefix))), endings))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.codes import join_codes, split_codes
 from tillwise.operators import baskets, rules
-from tillwise.operators.itemsets import Thresholds, mine_itemsets, sample_invoices
+from tillwise.operators.itemsets import Thresholds, mine_itemsets
 from tillwise.operators.ranking import latest_rows, number_rows, top_ranked
 from tillwise.operators.rules import MIN_BASKETS, MIN_LIFT, MIN_SUPPORT, SIDES
 from tillwise.plans.common import read_sales, read_table
@@ -22,9 +22,6 @@ log = logging.getLogger(__name__)
 
 TOP_ITEMS = 100
 
-# With this many baskets, a support of 2% is estimated to within 0.002 at seven standard errors.
-SAMPLE_BASKETS = 250_000
-
 _FIGURES = ("support", "confidence", "lift")
 _PUBLISHED_NAMES = {
     "antecedents": "antecedentes",
@@ -119,20 +116,14 @@ def top_itemsets(
 
 
 def approx_frequent_itemsets(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    min_support: float = MIN_SUPPORT,
-    sample_baskets: int = SAMPLE_BASKETS,
+    spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
-    """Frequent product sets estimated from a uniform sample of invoices, for a quick first look.
+    """The frequent product sets with their support, unranked, for a quick first look.
 
-    A table with no more baskets than the sample needs is mined whole.
+    Every basket counts at any size, so the supports carry no error.
     """
-    thresholds = Thresholds(min_support)
-    lines = read_sales(spark, data_dir).select("invoice", "stockcode")
-    sample = sample_invoices(lines, sample_baskets, thresholds.min_lines)
-    return _itemset_listing(mine_itemsets(sample, thresholds).itemsets).drop("basket_count")
+    itemsets = mine_itemsets(read_sales(spark, data_dir), Thresholds(min_support)).itemsets
+    return _itemset_listing(itemsets).drop("basket_count")
 
 
 def _itemset_listing(itemsets: DataFrame) -> DataFrame:
@@ -177,7 +168,7 @@ def train_rule_model(
     min_lift: float = MIN_LIFT,
     n: int = 15,
 ) -> DataFrame:
-    """Mine all rules into ``rule_model``, which saves scoring runs the mining; list the best."""
+    """Mine all rules into ``rule_model``, for scoring runs that ask for it; list the best."""
     found = rules.mine_rules(read_sales(spark, data_dir), min_support, min_lift)
     saved = Warehouse(spark, target).replace("rule_model", found)
     best = rules.with_text_sides(rules.top_rules(saved, n))
