@@ -229,3 +229,13 @@ def test_training_copes_with_too_few_customers(spark, tiny_dir, tmp_path, custom
         assert rows_of(job(spark, data_dir).select("cluster_id")) == [(0,)] * customers
     silhouettes = segmentation.segment_silhouette(spark, data_dir).drop("cluster_id")
     assert rows_of(silhouettes) == [(1, None, None)] * customers
+
+
+def test_a_cluster_that_a_step_empties_is_reseeded(spark, monkeypatch):
+    # The middle start holds -3 and 3, and loses both once its neighbours move to their means.
+    start = np.array([[-7.0, 0, 0], [0, 0, 0], [7, 0, 0]])
+    monkeypatch.setattr("tillwise.operators.kmeans._best_start", lambda *_: start)
+    rows = [(x, 0.0, 0.0) for x in (-4.0, -3.0, 3.0, 4.0)] * 10
+    points = small_frame(spark, rows, ", ".join(f"{axis} double" for axis in AXES))
+    fitted = fit_kmeans(points, [3])[3]
+    assert sorted(fitted.sizes) == [10, 10, 20] and fitted.cost == pytest.approx(5)

@@ -23,6 +23,7 @@ from tillwise.operators.points import (
     nearest_cluster,
     squared_distances,
     with_models,
+    with_nearest_centroid,
 )
 
 log = logging.getLogger(__name__)
@@ -131,9 +132,9 @@ def fit_kmeans(
             points, [fitted[k].means for k in moving], [fitted[k].centroids for k in moving]
         )
         unsettled = {
-            k: step
+            k: _refill_empty_clusters(points, step)
             for k, step in zip(moving, steps)
-            if step.switched > MAX_MISPLACED_SHARE * weights.sum() and step.sizes.all()
+            if step.switched > MAX_MISPLACED_SHARE * weights.sum()
         }
         if not unsettled:
             return fitted
@@ -143,6 +144,19 @@ def fit_kmeans(
     return fitted
 
 
+def _refill_empty_clusters(points: DataFrame, clustering: Clustering) -> Clustering:
+    """Move each empty cluster's centroid to the point that lies farthest from all centroids."""
+    while not clustering.sizes.all():
+        measured = with_nearest_centroid(points, clustering.centroids)
+        distance, *point = measured.agg(F.max(F.struct("centroid_distance", *AXES))).first()[0]
+        if not distance:
+            break
+        centroids = clustering.centroids.copy()
+        centroids[clustering.sizes.argmin()] = point
+        (clustering,) = measure_clusters(points, [centroids])
+    return clustering
+
+
 def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Cell means and sizes, on a grid refined until it has enough cells or separates all points.
 
