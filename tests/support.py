@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwise.runtime import small_frame
 from tillwise.schemas import TABLES
@@ -61,8 +62,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def table_of(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
-    """Rows in the declared layout of a table."""
-    return small_frame(spark, rows, TABLES[table])
+    """Rows in the declared layout of a table; columns that they leave off at the end are null."""
+    schema = StructType.fromDDL(TABLES[table])
+    return small_frame(spark, ((*row, *[None] * (len(schema) - len(row))) for row in rows), schema)
 
 
 def write_tables(folder: Path, **tables: DataFrame) -> str:

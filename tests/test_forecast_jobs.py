@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_matches_sql, month, rows_of, run_sql
-from tillwise.plans import forecasting, forecasting_sql, publishing
+from tillwise.plans import forecasting, forecasting_sql, publishing, segmentation
 
 
 @dataclass(frozen=True)
@@ -172,13 +172,13 @@ def test_leading_keys_get_next_months_forecast(spark, any_dir, job, kind, as_key
 
 
 @pytest.mark.parametrize(
-    ("job", "kind", "ceiling"),
+    ("job", "kind"),
     [
-        (forecasting.product_forecast_backtest, "product", 1e6),
-        (forecasting.customer_forecast_backtest, "customer", 1e5),
+        (forecasting.product_forecast_backtest, "product"),
+        (forecasting.customer_forecast_backtest, "customer"),
     ],
 )
-def test_backtest_trains_only_on_the_past(spark, any_dir, job, kind, ceiling):
+def test_backtest_trains_only_on_the_past(spark, any_dir, job, kind):
     start, known = date(2010, 12, 1), histories(any_dir, kind)
     result = grouped(job(spark, any_dir), 0)
     assert set(result) == {key for key in known if min(known[key].sold) < start}
@@ -189,7 +189,11 @@ def test_backtest_trains_only_on_the_past(spark, any_dir, job, kind, ceiling):
         assert [row.fecha_prediccion for row in rows] == [month(i, start) for i in range(12)]
         for row, raw in zip(rows, raws):
             actual = float(sold.get(row.fecha_prediccion, 0))
-            model = float(past.mean) if raw > ceiling else max(0, raw)
+            model = float(past.mean) if raw > 1e6 else max(0, raw)
+            if kind == "customer":
+                guarded = past.mean if raw > 3 * max(past.values) else max(0, raw)
+                model = round(row.model_spend, 2)
+                assert abs(model - guarded) <= 0.00500001
             expected = (actual, baseline, abs(baseline - actual), model, abs(model - actual))
             assert row[2:7] == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
@@ -234,3 +238,38 @@ def test_fallback_varies_within_bounds_and_repeats_with_its_seed(spark, shop_dir
         assert min(factors) < 1 - 0.7 * spread and max(factors) > 1 + 0.7 * spread
     assert rows_of(forecasting.fallback_forecasts(spark, shop_dir)) == rows
     assert rows_of(forecasting.fallback_forecasts(spark, shop_dir, seed=1)) != rows
+
+
+def test_training_a_few_models_keeps_all_other_stored_ones(spark, tiny_dir, warehouse):
+    into = {"target": warehouse.root}
+    leaders = forecasting.next_month_product_forecast(spark, tiny_dir, **into).collect()
+    trained = {row.stockcode for row in leaders}
+    segmentation.train_customer_segments(spark, tiny_dir, **into)
+    assert warehouse.read("segment_models").count() == 5
+    for job in (publishing.publish_product_forecasts, publishing.publish_customer_forecasts):
+        before, after = rows_of(job(spark, tiny_dir)), rows_of(job(spark, tiny_dir, **into))
+        untouched = [row for row in before if row[0] not in trained]
+        assert untouched and untouched == [row for row in after if row[0] not in trained]
+
+
+def test_saved_grid_winners_are_carried_forward_and_published(spark, any_dir):
+    result = forecasting.publish_full_grid_forecasts(spark, any_dir)
+    months = defaultdict(list)
+    for row in result.orderBy("fecha_prediccion").collect():
+        months[row.kind, row.entity_key].append(row)
+    assert len(months) == len(histories(any_dir, "product")) + len(histories(any_dir, "customer"))
+    for (kind, key), rows in months.items():
+        history, first = histories(any_dir, kind)[key], rows[0]
+        y, model = history.y, (int(first.arima_order[1]), int(first.seasonal_order[1]), *first[7:])
+        if len(y) < 16:
+            y = [first.intercept] * 12
+        assert [row[2] for row in rows] == [month(step, history.last) for step in range(1, 13)]
+        for _ in rows:
+            y.append(-brute_force.arima_errors([*y, 0.0], *model)[-1])
+        if max(map(abs, y)) > 40:
+            continue
+        for row, raw in zip(rows, map(math.expm1, y[-12:])):
+            assert row.raw_forecast == pytest.approx(raw, rel=1e-5, abs=1e-5)
+            replaced = kind == "customer" and raw > 3 * max(history.values)
+            guarded = history.mean if replaced else max(row.raw_forecast, 0)
+            assert abs(row.forecast_value - guarded) <= (0.5 if kind == "product" else 0.00500001)

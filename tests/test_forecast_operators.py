@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import facts, month, rows_of, table_of
+from tillwise.functions import arima_fit
 from tillwise.functions.arima_fit import fit_arima_orders
 from tillwise.operators import forecasts
 from tillwise.operators.sales import valid_sales
@@ -97,7 +98,8 @@ def test_top_up_takes_the_leading_keys_without_a_usable_model(spark, caplog):
         constant_model(6, "never sold", 1.0),
     ]
     stored = table_of(spark, "forecast_models", models)
-    rows = forecasts.scored_forecasts(histories(sales, PRODUCTS), stored, PRODUCTS, horizon=1)
+    scored = forecasts.score_keys(histories(sales, PRODUCTS), stored, PRODUCTS, horizon=1)
+    rows = forecasts.scored_forecasts(scored, PRODUCTS, horizon=1)
     assert rows_of(rows.drop("fecha_prediccion")) == [
         ("R1", 10, "model"),
         ("R2", 98, "mean"),
@@ -111,9 +113,10 @@ def test_top_up_takes_the_leading_keys_without_a_usable_model(spark, caplog):
 def test_recent_mean_skips_months_without_sales(spark):
     sales = sales_of(spark, A=[100, 10, 0, 20, 30, 0, 40, 50, 0, 0, 60])
     history, no_models = histories(sales, PRODUCTS), table_of(spark, "forecast_models", [])
-    plain = forecasts.scored_forecasts(history, no_models, PRODUCTS)
+    scored = forecasts.score_keys(history, no_models, PRODUCTS)
+    plain = forecasts.scored_forecasts(scored, PRODUCTS)
     assert rows_of(plain) == [("A", month(11 + step), 35, "mean") for step in range(12)]
-    varied = forecasts.scored_forecasts(history, no_models, PRODUCTS, jitter_seed=3).collect()
+    varied = forecasts.scored_forecasts(scored, PRODUCTS, jitter_seed=3).collect()
     values = {row.forecast_value for row in varied}
     assert len(values) > 1 and values <= set(range(30, 41))
 
@@ -165,3 +168,19 @@ def test_arima_fit_recovers_the_weights_of_a_simulated_series(spark):
     nudged = [fit[:5] + nudge for nudge in np.vstack([np.eye(5), -np.eye(5)]) * 0.01]
     assert fit.sse == pytest.approx(sse(fit[:5]))
     assert fit.sse <= min(map(sse, [truth, *nudged]))
+
+
+def test_a_slow_fit_runs_until_it_settles_or_counts_as_failed(spark, monkeypatch):
+    noise = np.random.default_rng(0).normal(3, 1, (400, 20)).tolist()
+    series = small_frame(spark, zip(noise), "series array<double>")
+
+    def errors():
+        fits = series.select(fit_arima_orders(F.col("series"), [(1, 0, 1, 1, 0, 1)])[0]["sse"])
+        return np.array(fits.collect())[:, 0]
+
+    settled = errors()
+    monkeypatch.setattr(arima_fit, "MAX_STEPS", 30)
+    cut_short = errors()
+    slow = np.isnan(cut_short)
+    assert np.isfinite(settled[slow]).any()
+    assert cut_short[~slow] == pytest.approx(settled[~slow])

@@ -1,6 +1,6 @@
 """Reading exports and loading the star: known answers, repeats and restarts."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
 
@@ -187,3 +187,65 @@ def test_audit_counts_repeated_and_null_keys(spark, tmp_path):
         ("fact_ventas", "id", "duplicate_key", 4, 2),
         ("fact_ventas", "stockcode", "orphan", 3, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    "deliveries",
+    [
+        pytest.param([[4, 5, 6], [1, 2, 3]], id="reversed"),
+        pytest.param([[1, 3, 5], [2, 4, 6]], id="interleaved"),
+        pytest.param([[3, 4, 6], [1, 2, 3, 4, 5], [3, 4, 6]], id="overlapping and repeated"),
+    ],
+)
+def test_deliveries_in_any_order_load_every_line_once(spark, warehouse, deliveries):
+    for orders in deliveries:
+        lines = [raw_line(n, invoice=str(n), price="free" if n == 3 else "1") for n in orders]
+        append_delivery(warehouse, table_of(spark, "raw_lines", lines), "shop")
+    ids, invoices = zip(*rows_of(warehouse.read("fact_ventas").select("id", "invoice")))
+    assert (ids, sorted(invoices)) == ((1, 2, 3, 4, 5), list("12456"))
+    assert rows_of(warehouse.read("rejected_lines").select("src_order")) == [(3,)]
+
+
+def write_export(path, dates, order=("Quantity", "Price")):
+    """A made-up export that sells 2 units at 7 on each date."""
+    numbers = ",".join({"Quantity": "2", "Price": "7"}[name] for name in order)
+    header = f"Invoice,StockCode,Description,{','.join(order)},InvoiceDate,Customer ID,Country\n"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(header + "".join(f"1,A1,Mug,{numbers},{moment},1,UK\n" for moment in dates))
+
+
+@pytest.mark.parametrize("pattern", ["", "/day=*"])
+def test_files_of_one_name_keep_their_own_headers(spark, tmp_path, pattern):
+    write_export(tmp_path / "day=1" / "sales.csv", ["x"])
+    write_export(tmp_path / "day=2" / "sales.csv", ["x"], ("Price", "Quantity"))
+    lines = loading.read_sales_csv(spark, "", csv_folder=f"{tmp_path}{pattern}")
+    assert rows_of(lines.select("file_name", "quantity", "price")) == [
+        ("day=1/sales.csv", "2", "7"),
+        ("day=2/sales.csv", "2", "7"),
+    ]
+
+
+def test_each_files_date_format_is_detected_and_never_swapped(spark, tmp_path, warehouse):
+    folder = tmp_path / "exports"
+    write_export(folder / "a.csv", ["2009-12-01 07:45:00", "12/1/2009 7:45"])
+    write_export(folder / "b.csv", ["12/1/2009 7:45", "4/13/2011 09:00:59", "13/4/2011 9:00"])
+    write_export(folder / "c.csv", ["01/12/2009 07:45:00", "13/4/2011 9:00", "30/2/2011 9:00"])
+    write_export(folder / "d.csv", ["1/2/2011 24:00", "1/2/11 9:00", "1/2/2011 9:00:60"])
+    star = loading.load_regional_exports(spark, "", target=warehouse.root, csv_folder=str(folder))
+    assert rows_of(star.select("id", "fecha", "date_format")) == [
+        (1, date(2009, 12, 1), "iso"),
+        (2, date(2009, 12, 1), "month_first"),
+        (3, date(2011, 4, 13), "month_first"),
+        (4, date(2009, 12, 1), "day_first"),
+        (5, date(2011, 4, 13), "day_first"),
+    ]
+    assert rows_of(warehouse.read("rejected_lines").select("reason")) == [("unreadable",)] * 6
+
+
+def test_an_export_without_a_readable_date_leaves_the_star(spark, tmp_path, warehouse, caplog):
+    write_export(tmp_path / "exports" / "a.csv", ["12/1/2009 7:45"])
+    options = {"target": warehouse.root, "csv_folder": str(tmp_path / "exports")}
+    star = rows_of(loading.load_star_schema(spark, "", date_format="day_first", **options))
+    assert [row[2] for row in star] == [date(2009, 1, 12)]
+    assert rows_of(loading.load_star_schema(spark, "", **options)) == star
+    assert "No date of the export can be read as iso" in caplog.text

@@ -1,8 +1,13 @@
 """The warehouse, scratch folders, CSV exports and the command line."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows_of, table_of, write_tables
@@ -42,6 +47,33 @@ def test_compaction_waits_for_enough_folders_and_keeps_the_rows(spark, warehouse
     assert rows_of(warehouse.read("numbers")) == [(0,), (0,), (0,), (1,), (1,), (2,)]
 
 
+def test_a_hundred_batches_keep_commits_and_rewrites_small(spark, warehouse, monkeypatch):
+    rewritten, probes, exists = [], [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *path: probes.append(batch) or exists(*path))
+
+    def counted(rows):
+        rewritten.append(rows.count())
+        return rows
+
+    for batch in range(100):
+        folder = Path(urlparse(warehouse.new_path("numbers")).path)
+        folder.mkdir(parents=True)
+        values = np.random.default_rng(batch).random(1000)
+        pq.write_table(pa.table({"value": values}), folder / "part.parquet")
+        warehouse.commit(Change(append={"numbers": [str(folder)]}))
+        warehouse.compact("numbers", 8, counted)
+        assert len(warehouse.folders("numbers")) <= 8
+    assert warehouse.read("numbers").count() == 100_000 and sum(rewritten) < 350_000
+    assert max(map(probes.count, range(80, 99))) <= max(map(probes.count, range(1, 20)))
+
+
+def test_another_applications_commits_are_found(warehouse, monkeypatch):
+    for step in range(1, 12):
+        warehouse.commit(Change(progress={"step": step}))
+        monkeypatch.setattr("tillwise.sources.warehouse._seen_versions", {})
+        assert warehouse.progress("step") == step
+
+
 def test_a_control_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "note.txt")
     files.create_text(spark, path, "año")
@@ -74,6 +106,11 @@ def test_options_are_typed_like_the_jobs_arguments():
     assert all(name in cli.build_parser().format_help() for name in cli.JOBS)
 
 
+def test_the_command_line_stamps_results_with_today():
+    options = cli.build_parser().parse_args("batch_run_all_stages in --use-rule-model".split())
+    assert (options.run_date, options.use_rule_model) == (date.today(), True)
+
+
 def test_the_command_line_runs_jobs_and_signals_failure(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     assert cli.main(["top_products", tiny_dir, "--n", "3", "--output", str(tmp_path / "top")]) == 0

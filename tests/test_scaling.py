@@ -110,3 +110,22 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir, capsys):
 def test_facts_are_scanned_and_series_fitted_only_once(spark, tiny_dir, capsys, job, fits):
     final_plan = executed_plan(job(spark, tiny_dir), capsys).split("== Initial Plan ==")[0]
     assert (final_plan.count("Scan parquet"), final_plan.count("ArrowEvalPython")) == (1, fits)
+
+
+def test_one_customers_history_is_filtered_at_the_scan(spark, tiny_dir, capsys):
+    everything = rows_of(sales.monthly_histories(spark, tiny_dir))
+    for kind, column in (("customer", "customer_id"), ("product", "stockcode")):
+        key = max(row[1] for row in everything if row[0] == kind)
+        history = sales.monthly_histories(spark, tiny_dir, entity_key=key)
+        assert f"EqualTo({column},{key})" in executed_plan(history, capsys)
+        assert rows_of(history) == [row for row in everything if row[1] == key]
+
+
+@pytest.mark.parametrize("job", [reporting.forecast_vs_actual, reporting.forecast_error_by_month])
+def test_only_the_forecast_months_of_the_facts_are_read(spark, tiny_dir, capsys, job):
+    plan = executed_plan(job(spark, tiny_dir), capsys)
+    assert "GreaterThanOrEqual(fecha," in plan and "LessThanOrEqual(fecha," in plan
+
+
+def test_a_top_list_reads_only_its_own_rows_of_the_dimension(spread_session, tiny_dir, capsys):
+    assert "In(stockcode" in executed_plan(sales.top_products(spread_session, tiny_dir), capsys)

@@ -1,17 +1,18 @@
 """Publishing: atomic replacement, reruns, failures, restarts and views."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows_of, run_sql, table_of
+from tests.support import assert_matches_sql, rows_of, run_sql, table_of, write_tables
+from tillwise import scoring
 from tillwise.operators.reports import VIEWS
 from tillwise.plans import loading, publishing, publishing_sql, reporting, reporting_sql, sales
 from tillwise.plans.common import CUTOFF, RUN_DATE
 from tillwise.schemas import RESULT_TABLES
-from tillwise.scoring import ScoringRun
-from tillwise.sources.publishing import stage_forecasts
+from tillwise.scoring import ScoringRun, StageError
+from tillwise.sources.publishing import Scope, stage_replacement
 from tillwise.sources.warehouse import Change, Warehouse
 
 
@@ -33,7 +34,8 @@ def finished(spark, tiny_dir):
 
 def test_a_rerun_recomputes_every_stage_and_changes_nothing(spark, tiny_dir, finished):
     before = contents(finished)
-    reports = open_run(spark, tiny_dir, finished.root).run()
+    *reports, views = open_run(spark, tiny_dir, finished.root).run()
+    assert (views.stage, views.keys) == ("views", 4)
     assert all(report.rows_deleted == report.rows_written > 0 for report in reports)
     assert contents(finished) == before
 
@@ -94,7 +96,8 @@ def test_replacement_is_invisible_until_published_and_spares_unmatched_rows(spar
     stale = [("A", november, 4), ("B", CUTOFF, 5), (None, date(2030, 1, 1), 6)]
     fresh = [("A", november, 7)]
     warehouse.replace(table, table_of(spark, table, kept + stale))
-    update = stage_forecasts(warehouse, table, table_of(spark, table, fresh), "stockcode", CUTOFF)
+    scope = Scope.of(table, RUN_DATE, CUTOFF)
+    update = stage_replacement(warehouse, table, table_of(spark, table, fresh), scope)
     assert (update.rows_deleted, update.rows_written) == (3, 1)
     assert rows_of(warehouse.read(table)) == rows_of(table_of(spark, table, kept + stale))
     update.publish()
@@ -151,3 +154,92 @@ def test_scoring_uses_and_keeps_a_star_that_was_merged_into_its_target(spark, ti
     assert warehouse.read("fact_ventas").count() == merged
     totals = sales.sales_totals(spark, warehouse.root).first()
     assert rows_of(figures)[0][:2] == ("Total Clientes", totals.total_clientes)
+
+
+def test_replacing_a_day_rewrites_no_other_days_files(spark, tmp_path):
+    table, days = "kpis_dashboard", [RUN_DATE + timedelta(days) for days in range(4)]
+    source = tmp_path / "in 100%"
+    for day in days[:2]:
+        rows = table_of(spark, table, [("old", 1.0, "General", day)])
+        rows.coalesce(1).write.mode("append").parquet(str(source / f"{table}.parquet"))
+    warehouse = Warehouse(spark, str(source)).copy_to(str(tmp_path / "out é"))
+
+    def publish(day):
+        rows = table_of(spark, table, [("new", 2.0, "General", day)])
+        stage_replacement(warehouse, table, rows, Scope.of(table, day, CUTOFF)).publish()
+        stored = warehouse.read(table)
+        return rows_of(stored.select("fecha_actualizacion", "kpi_nombre", "_metadata.file_name"))
+
+    publish(days[2])
+    before = publish(days[3])
+    publish(days[1])
+    after = publish(days[2])
+    assert [name for _, name, _ in after] == ["old", "new", "new", "new"]
+    assert [old == new for old, new in zip(before, after)] == [True, False, False, True]
+
+
+def test_a_dimension_with_one_corrupt_file_gives_unknown_countries(spark, tiny_dir, tmp_path):
+    source = Warehouse(spark, tiny_dir)
+    needed = {table: source.read(table) for table in ("fact_ventas", "segment_models")}
+    write_tables(tmp_path / "dim_cliente.parquet", a=source.read("dim_cliente"))
+    # A deliberately corrupted file, made up for the test.
+    (tmp_path / "dim_cliente.parquet" / "b.parquet").write_text("not a Parquet file")
+    segments = publishing.publish_customer_segments(spark, write_tables(tmp_path, **needed))
+    assert rows_of(segments.select("pais").distinct()) == [("Unknown",)]
+
+
+def test_views_published_by_default_follow_the_input(spark, tiny_dir, tmp_path):
+    source, table = Warehouse(spark, tiny_dir), "segmentacion_clientes"
+    names = ("fact_ventas", "dim_cliente", "dim_producto", "segment_models")
+    data_dir = write_tables(tmp_path, **{name: source.read(name) for name in names})
+    write_tables(tmp_path / f"{table}.parquet", first=source.read(table))
+    active = source.read(table).where("activo").count()
+    reporting.publish_reporting_views(spark, data_dir)
+
+    write_tables(tmp_path / f"{table}.parquet", second=source.read(table))
+    assert spark.table("vista_metricas_clientes").count() == 2 * active
+    publishing.publish_customer_segments(spark, data_dir, target=data_dir)
+    current = rows_of(reporting.customer_metrics(spark, data_dir))
+    assert rows_of(spark.table("vista_metricas_clientes")) == current and len(current) < 2 * active
+
+
+def test_an_abandoned_run_adds_no_figures_to_another(spark, tiny_dir, warehouse):
+    abandoned = open_run(spark, tiny_dir, warehouse.root)
+    abandoned.publish(abandoned.prepare("products"))
+    alone = publishing.publish_dashboard_kpis(spark, tiny_dir, target=warehouse.root)
+    assert alone.where(F.col("fecha_actualizacion") == RUN_DATE).count() == 3
+    other = publishing.batch_run_all_stages(spark, tiny_dir, target=warehouse.root, stages=[])
+    assert other.count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "broken", "stage"),
+    [
+        (publishing.batch_run_all_stages, "register_views", "views"),
+        (publishing.batch_run_restart, "load_segment_model", "segments"),
+    ],
+)
+def test_a_failure_reaches_the_caller(spark, tiny_dir, monkeypatch, job, broken, stage):
+    monkeypatch.setattr(scoring, broken, None)
+    with pytest.raises(StageError, match=f"{stage} failed"):
+        job(spark, tiny_dir)
+
+
+def test_rescoring_after_a_merge_keeps_the_first_runs_history(spark, tiny_dir, finished, warehouse):
+    rows = rows_of(publishing.load_and_rescore(spark, tiny_dir, target=warehouse.root))
+    later = date(2012, 12, 14)
+
+    def published(table, day):
+        return {key: value for name, key, dated, value in rows if (name, dated) == (table, day)}
+
+    first = finished.read("kpis_dashboard").where(F.col("fecha_actualizacion") == RUN_DATE)
+    assert published("kpis_dashboard", RUN_DATE) == dict(row[:2] for row in rows_of(first))
+    customers = sales.sales_totals(spark, warehouse.root).first().total_clientes
+    assert published("kpis_dashboard", later)["Total Clientes"] == customers
+    assert len(published("segmentacion_clientes", later)) == customers
+    assert 0 < len(published("segmentacion_clientes", RUN_DATE)) < customers
+
+    before = contents(warehouse)
+    loading.load_star_incremental(spark, tiny_dir, target=warehouse.root)
+    ScoringRun(warehouse, later, later.replace(day=1)).run()
+    assert contents(warehouse) == before

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import raw_line, rows_of, table_of, write_tables
+from tests.support import facts, raw_line, rows_of, table_of, write_tables
+from tillwise.operators.segments import Scaler, SegmentModel
 from tillwise.plans import streams
 from tillwise.runtime import small_frame
 from tillwise.sources.warehouse import Warehouse
@@ -71,11 +73,36 @@ def test_straggling_lines_grow_their_basket(spark, tmp_path):
     assert rows_of(jobs.BASKETS.read(target)) == [("1001", JANUARY, 3, "A1,B2")]
 
 
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_an_invoice_spread_over_deliveries_counts_once(spark, tmp_path, after_commit):
+    model = SegmentModel(Scaler([0, 0, 0], [1, 1, 1]), [[10, 2, 15], [150, 1, 10]])
+    start = partial(jobs.start_customer_segments, model=model, as_of=date(2011, 6, 11))
+    target = run_with_a_crash(spark, tmp_path, start, after_commit)
+    segments = rows_of(jobs.CUSTOMER_SEGMENTS.read(target))
+    assert segments == [(1, JUNE, 10, 2, 15, 0), (2, JANUARY, 157, 1, 10, 1)]
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_forecasts_are_tracked_against_stored_and_arriving_units(spark, tmp_path, after_commit):
+    published = [("A1", JANUARY, 10), ("A1", JANUARY, 10), ("A1", JUNE, 1), ("C3", JUNE, 4)]
+    start = partial(
+        jobs.start_forecast_tracking,
+        forecasts=table_of(spark, "predicciones_mensuales", published),
+        stored_facts=facts(spark, [("C9", date(2011, 1, 31), None, "A1", -1, 0)]),
+    )
+    target = run_with_a_crash(spark, tmp_path, start, after_commit)
+    assert rows_of(jobs.FORECAST_TRACKING.read(target)) == [
+        ("A1", JANUARY, 10, 5, 5, 100),
+        ("A1", JUNE, 1, 2, 1, 50),
+        ("C3", JUNE, 4, 0, 4, None),
+    ]
+
+
 def test_the_result_depends_on_neither_deliveries_nor_reruns(spark, tiny_dir, tmp_path, warehouse):
     job = streams.stream_monthly_product_sales
     at_once = rows_of(job(spark, tiny_dir, deliveries=1))
     lines = Warehouse(spark, tiny_dir).read("raw_lines")
-    earlier_dir = write_tables(tmp_path, raw_lines=lines.where("src_order < 500"))
+    earlier_dir = write_tables(tmp_path, raw_lines=lines.where("src_order % 1000 >= 500"))
     job(spark, earlier_dir, target=warehouse.root, deliveries=1)
     for deliveries in (3, 2):
         resumed = job(spark, tiny_dir, target=warehouse.root, deliveries=deliveries)

@@ -66,6 +66,8 @@ def _option_format(hint: Any) -> dict[str, Any]:
     """How to read an option of this type. Mappings come from a file, to keep secrets unlisted."""
     if isinstance(hint, UnionType):
         (hint,) = set(get_args(hint)) - {NoneType}
+    if hint is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if get_origin(hint) is Sequence:
         return {"nargs": "+"}
     if get_origin(hint) is Mapping:
@@ -77,11 +79,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     for option in inspect.signature(job, eval_str=True).parameters.values():
         if option.kind is option.KEYWORD_ONLY:
             required = option.default is option.empty
+            default = date.today() if option.name == "run_date" else option.default
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 required=required,
-                default=option.default,
-                help=None if required else f"default: {option.default}",
+                default=default,
+                help=None if required else f"default: {default}",
                 **_option_format(option.annotation),
             )
 

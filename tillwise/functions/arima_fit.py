@@ -35,7 +35,9 @@ _INTERCEPT, _AR, _MA, _SEASONAL_AR, _SEASONAL_MA = range(5)
 _MA_LAGS = {_MA: 1, _SEASONAL_MA: SEASON}
 _LIMITS = np.array([[np.inf], [np.inf], [MAX_ERROR_WEIGHT], [np.inf], [MAX_ERROR_WEIGHT]])
 
-_MAX_STEPS = 30
+# A fit that is still improving after so many steps has failed, and does not compete.
+MAX_STEPS = 500
+
 _MIN_GAIN = 1e-4
 _RIDGE = 1e-9
 
@@ -56,7 +58,7 @@ def fit_arima_orders(series: Column, orders: Sequence[Order]) -> Column:
 
 
 def _solve(y: np.ndarray, scored: np.ndarray, order: Order) -> np.ndarray:
-    """Levenberg-Marquardt from zero. A series leaves the loop once it stops improving."""
+    """Levenberg-Marquardt from zero. A series leaves the loop once it settles, or gets NaN."""
     _, d, _, _, seasonal_d, _ = order
     w = _difference(y, SEASON) if seasonal_d else y
     w = _difference(w, 1) if d else w
@@ -66,9 +68,9 @@ def _solve(y: np.ndarray, scored: np.ndarray, order: Order) -> np.ndarray:
     if _INTERCEPT in free:
         weights[_INTERCEPT] = column_dot(w[SEASON:], scored) / scored.sum(0)
     errors = _errors(w, weights) * scored
-    damping, active = np.full(len(everyone), 1e-3), everyone
-    for _ in range(_MAX_STEPS):
-        if not (free.size and active.size):
+    damping, active = np.full(len(everyone), 1e-3), everyone if free.size else everyone[:0]
+    for _ in range(MAX_STEPS):
+        if not active.size:
             break
         series, mask, start, before = (a.take(active, 1) for a in (w, scored, weights, errors))
         slopes = np.array([_slopes(series, start, before, index) * mask for index in free])
@@ -79,6 +81,7 @@ def _solve(y: np.ndarray, scored: np.ndarray, order: Order) -> np.ndarray:
         weights[:, active[better]], errors[:, active[better]] = trial[:, better], after[:, better]
         damping[active] = np.where(better, damping[active] / 4 + _RIDGE, damping[active] * 4 + 0.25)
         active = active[np.abs(gain) > _MIN_GAIN]
+    errors[:, active] = np.nan
 
     # The month after a series is padded with 0, so its "error" is minus its forecast.
     following = _errors(w, weights)[scored.sum(0).astype(int), everyone]

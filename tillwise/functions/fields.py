@@ -13,6 +13,12 @@ MISSING_TOKENS = (
 
 _NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 _CLOCK_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_SLASHED_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}(?::[0-9]{2}){1,2})\z"
+
+# How an export may write the first of December: 2009-12-01 07:45:00, 12/1/2009 7:45 or
+# 01/12/2009 07:45:00. The slashed formats take one or two digits, and seconds or none.
+ISO, MONTH_FIRST, DAY_FIRST = DATE_FORMATS = ("iso", "month_first", "day_first")
+_AS_ISO = {MONTH_FIRST: "$3-$1-$2 $4", DAY_FIRST: "$3-$2-$1 $4"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -34,9 +40,17 @@ def read_price(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("decimal(18,3)"))
 
 
-def read_clock_time(text: Column) -> Column:
-    """A real time written ``yyyy-MM-dd HH:mm:ss``, without a zone."""
-    return F.when(text.rlike(_CLOCK_TIME), text.try_cast("timestamp_ntz"))
+def read_clock_time(text: Column, date_format: Column | str = ISO) -> Column:
+    """A real time without a zone, in one of ``DATE_FORMATS`` or in the one that a column names."""
+    if isinstance(date_format, Column):
+        cases = (F.when(date_format == name, read_clock_time(text, name)) for name in DATE_FORMATS)
+        return F.coalesce(*cases)
+    if date_format not in DATE_FORMATS:
+        raise ValueError(f"Unknown date format {date_format!r}; choose among {DATE_FORMATS}")
+    if date_format == ISO:
+        return F.when(text.rlike(_CLOCK_TIME), text.try_cast("timestamp_ntz"))
+    reordered = F.regexp_replace(text, _SLASHED_TIME, _AS_ISO[date_format])
+    return F.when(text.rlike(_SLASHED_TIME), reordered.try_cast("timestamp_ntz"))
 
 
 def split_csv(line: Column) -> Column:

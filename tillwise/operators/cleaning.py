@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.fields import is_missing, read_clock_time, read_integer, read_price
+from tillwise.functions.fields import ISO, is_missing, read_clock_time, read_integer, read_price
 from tillwise.schemas import RAW_FIELDS
 
 # The fields that are not free text, and the columns that hold their values once read.
@@ -18,11 +18,11 @@ def _names_where(faults: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
 
 
-def inspect_lines(raw: DataFrame) -> DataFrame:
+def inspect_lines(raw: DataFrame, date_format: Column | str = ISO) -> DataFrame:
     """Add each line's typed values, and ``clean``: whether all eight fields could be read."""
     values = F.struct(
         read_integer(F.col("quantity"), "int").alias(_VALUE_OF["quantity"]),
-        read_clock_time(F.col("invoicedate")).alias(_VALUE_OF["invoicedate"]),
+        read_clock_time(F.col("invoicedate"), date_format).alias(_VALUE_OF["invoicedate"]),
         read_price(F.col("price")).alias(_VALUE_OF["price"]),
         read_integer(F.col("customer_id"), "bigint").alias(_VALUE_OF["customer_id"]),
     )
@@ -35,10 +35,15 @@ def inspect_lines(raw: DataFrame) -> DataFrame:
     return typed.withColumn("clean", clean)
 
 
-def accepted_lines(inspected: DataFrame) -> DataFrame:
+def has_readable_date(inspected: DataFrame) -> bool:
+    """Whether the date of any line could be read."""
+    return not inspected.where(F.isnotnull(_VALUE_OF["invoicedate"])).isEmpty()
+
+
+def accepted_lines(inspected: DataFrame, *keep: str) -> DataFrame:
     """The clean lines with their proper types. Returns, free goods and repeats all stay."""
     return inspected.where("clean").select(
-        "src_order", *(F.col(_VALUE_OF.get(name, name)).alias(name) for name in RAW_FIELDS)
+        "src_order", *keep, *(F.col(_VALUE_OF.get(name, name)).alias(name) for name in RAW_FIELDS)
     )
 
 
@@ -57,6 +62,6 @@ def rejected_lines(inspected: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, date_format: str = ISO) -> DataFrame:
     """Drop the lines with a missing or unreadable field and type the rest. Works on streams."""
-    return accepted_lines(inspect_lines(raw))
+    return accepted_lines(inspect_lines(raw, date_format))

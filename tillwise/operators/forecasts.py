@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_number
 from tillwise.functions.rounding import round_estimate, round_ratio
-from tillwise.operators.seasonal import COEFFICIENTS, fit_models, projection
+from tillwise.operators.seasonal import COEFFICIENTS, MODEL_STATE, fit_models, projection
 from tillwise.operators.series import (
     Subject,
     histories,
@@ -52,7 +52,7 @@ def with_stored_models(
         .withColumn("place", F.row_number().over(newest_first))
         .where(F.col("place") == 1)
         .withColumnRenamed("last_month", "fitted_through")
-        .select(subject.key, *COEFFICIENTS, "last_values", "last_errors", "fitted_through")
+        .select(subject.key, *MODEL_STATE, "fitted_through")
     )
     age = month_number("last_month") - month_number("fitted_through")
     return history.join(stored, subject.key, how).withColumn("model_age", age)
@@ -68,7 +68,7 @@ def raw_forecasts(horizon: int) -> Column:
 
     Sales that a stored model missed only move the target months; they never enter the model.
     """
-    return projection(F.col("model_age"), _checked(horizon))
+    return projection("model_age", _checked(horizon))
 
 
 def every_month(value: Column, horizon: int) -> Column:
@@ -162,19 +162,10 @@ def recent_mean_forecasts(subject: Subject, horizon: int, seed: int | None = Non
     return F.transform(F.sequence(F.lit(1), F.lit(_checked(horizon))), varied)
 
 
-def scored_forecasts(
-    history: DataFrame,
-    models: DataFrame,
-    subject: Subject,
-    horizon: int = HORIZON,
-    min_keys: int = MIN_FORECAST_KEYS,
-    jitter_seed: int | None = None,
+def score_keys(
+    history: DataFrame, models: DataFrame, subject: Subject, horizon: int = HORIZON
 ) -> DataFrame:
-    """Forecasts from all usable stored models, topped up to ``min_keys`` keys with recent means.
-
-    The top-up takes the leading keys without a usable model. ``source`` tells the two apart, and
-    the models that could not be used are logged by reason.
-    """
+    """Each key's ``total``, recent mean, model ``status`` and ``guarded`` forecasts, stored."""
     keys = with_stored_models(with_recent_mean(history), models, subject, "full")
     status = (
         F.when(F.isnotnull("guarded"), "usable")
@@ -185,8 +176,21 @@ def scored_forecasts(
     )
     needed = ["last_month", "total", "recent_total", "months_used", "recent_mean", "guarded"]
     scored = guard_horizon(keys, F.when(has_model(), raw_forecasts(horizon)), subject)
-    scored = materialize(scored.select(subject.key, *needed, status.alias("status")))
+    return materialize(scored.select(subject.key, *needed, status.alias("status")))
 
+
+def scored_forecasts(
+    scored: DataFrame,
+    subject: Subject,
+    horizon: int = HORIZON,
+    min_keys: int = MIN_FORECAST_KEYS,
+    jitter_seed: int | None = None,
+) -> DataFrame:
+    """The usable forecasts of :func:`score_keys`, topped up to ``min_keys`` keys with means.
+
+    The top-up takes the leading keys without a usable model. ``source`` tells the two apart, and
+    the models that could not be used are logged by reason.
+    """
     counts = dict(scored.where(F.col("status") != "no_model").groupBy("status").count().collect())
     shortfall = min_keys - counts.pop("usable", 0)
     if counts:
@@ -205,8 +209,9 @@ def scored_forecasts(
 def backtest(sales: DataFrame, subject: Subject, start: date, horizon: int = HORIZON) -> DataFrame:
     """Train on the months before ``start`` and set model and recent mean beside what followed.
 
-    Gives unrounded ``actual``, ``model`` and ``baseline`` values, and both absolute errors, per key
-    and held-out month. Quiet months up to ``start`` count as zeros in training.
+    Gives ``actual``, ``model`` and ``baseline`` values, and both absolute errors, per key and
+    held-out month. Quiet months up to ``start`` count as zeros in training. A subject whose
+    published forecasts are held to a multiple of its best month is judged on just those values.
     """
     start = start.replace(day=1)
     day = F.col("fecha")
@@ -217,13 +222,15 @@ def backtest(sales: DataFrame, subject: Subject, start: date, horizon: int = HOR
     raw = F.col("raw")
     mean = F.col("total").cast("double") / F.col("n_months")
     implausible = F.isnan(raw) | (raw > subject.next_month_ceiling)
-    forecasts = by_month(with_recent_mean(train(history)), raw_forecasts(horizon), "raw").select(
-        subject.key,
-        "fecha_prediccion",
-        *COEFFICIENTS,
-        F.when(implausible, mean).otherwise(F.greatest(raw, F.lit(0.0))).alias("model"),
-        F.col("recent_mean").alias("baseline"),
-    )
+    keys = with_recent_mean(train(history))
+    if subject.horizon_peak_multiple:
+        guarded = guard_horizon(keys, raw_forecasts(horizon), subject)
+        months = by_month(guarded, F.col("guarded"), "model")
+    else:
+        model = F.when(implausible, mean).otherwise(F.greatest(raw, F.lit(0.0)))
+        months = by_month(keys, raw_forecasts(horizon), "raw").withColumn("model", model)
+    baseline = F.col("recent_mean").alias("baseline")
+    forecasts = months.select(subject.key, "fecha_prediccion", *COEFFICIENTS, "model", baseline)
     compared = forecasts.join(actuals, [subject.key, "fecha_prediccion"], "left")
     return compared.fillna({"actual": 0}).withColumns(
         {f"{name}_error": F.abs(F.col(name) - F.col("actual")) for name in ("model", "baseline")}

@@ -33,6 +33,11 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
     return rows
 
 
+def rows_for(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table for the keys of a materialized top-n list, found by the scan."""
+    return table.where(F.col(key).isin([row[0] for row in few.select(key).collect()]))
+
+
 def _hot_hashes(rows: DataFrame, keys: list[str]) -> dict[str, list[int]]:
     """Per column, the hashes of all its hot values, null included, and perhaps of a few others."""
     hashes = rows.select(*(F.xxhash64(key).alias(key) for key in keys))

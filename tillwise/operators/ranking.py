@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 
+_POSITION = "sorted_position"
+
 
 def top_ranked(rows: DataFrame, order: Order, n: int, name: str) -> DataFrame:
     """The first ``n`` rows by ``order``, numbered from 1 in column ``name``."""
@@ -22,23 +24,29 @@ def top_ranked(rows: DataFrame, order: Order, n: int, name: str) -> DataFrame:
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def number_in_order(ordered: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number rows consecutively from ``after + 1`` as they lie; also return the last number.
+def with_positions(ordered: DataFrame) -> DataFrame:
+    """Record where each row of a sorted frame lies, so that it can be numbered once stored."""
+    return ordered.withColumn(_POSITION, F.monotonically_increasing_id())
+
+
+def number_in_order(stored: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """Number rows consecutively from ``after + 1``; also return the last number.
 
-    ``ordered`` must be a materialized, sorted frame or a filter of one, so that its partitions are
-    the same on every pass. Only one count per partition is collected.
+    ``stored`` holds a frame of :func:`with_positions`, or the first rows of each of its partitions.
+    Only one count per partition is collected.
     """
-    sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
+    partition = f"int({_POSITION} div {_ROWS_PER_PARTITION})"
+    sizes = dict(stored.groupBy(F.expr(partition)).count().collect())
     partitions = range(max(sizes, default=0) + 1)
     starts = list(accumulate((sizes.get(index, 0) for index in partitions), initial=after + 1))
-    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[spark_partition_id()]")
-    number = start + F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-    return ordered.withColumn(name, number), starts[-1] - 1
+    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[{partition}]")
+    number = start + F.col(_POSITION) % _ROWS_PER_PARTITION
+    return stored.withColumn(name, number).drop(_POSITION), starts[-1] - 1
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 by ``order``, using a range-partitioned sort."""
-    return number_in_order(materialize(rows.orderBy(*order)), name)[0]
+    return number_in_order(materialize(with_positions(rows.orderBy(*order))), name)[0]
 
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:

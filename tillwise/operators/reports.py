@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_start
 from tillwise.functions.rounding import round_amount
 from tillwise.operators.quantiles import quantiles_sql
-from tillwise.operators.sales import sales_totals
 
 CUSTOMER_METRICS = f"""
     WITH cuts AS ({quantiles_sql("{segmentacion_clientes}", "monto_total", (50, 80))}),
@@ -78,7 +77,10 @@ FORECAST_ERRORS = (
 FORECAST_ACTUALS = """
     WITH sold AS (
         SELECT stockcode AS code, trunc(fecha, 'month') AS month, sum(cantidad) AS units
-        FROM {fact_ventas} GROUP BY ALL),
+        FROM {fact_ventas}
+        WHERE fecha >= (SELECT trunc(min(fecha_prediccion), 'month') FROM {predicciones_mensuales})
+          AND fecha <= (SELECT last_day(max(fecha_prediccion)) FROM {predicciones_mensuales})
+        GROUP BY ALL),
     forecasts AS (
         SELECT DISTINCT stockcode, fecha_prediccion, cantidad_predicha
         FROM {predicciones_mensuales})
@@ -132,8 +134,8 @@ def forecast_error_by_month(forecasts: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_kpis(sales: DataFrame, run_date: date, others: Sequence[Figure] = ()) -> DataFrame:
-    """The three general figures, and any others, in the layout of ``kpis_dashboard``."""
+def dashboard_kpis(totals: DataFrame, run_date: date, others: Sequence[Figure] = ()) -> DataFrame:
+    """The general figures from a row of sales totals, and any others, as dashboard rows."""
     general = [
         ("Total Clientes", F.col("total_clientes"), "General"),
         ("Total Productos", F.col("total_productos"), "General"),
@@ -148,4 +150,4 @@ def dashboard_kpis(sales: DataFrame, run_date: date, others: Sequence[Figure] =
         )
         for name, value, category in [*general, *others]
     )
-    return sales_totals(sales).select(F.inline(F.array(*figures)))
+    return totals.select(F.inline(F.array(*figures)))

@@ -12,6 +12,7 @@ their AICs (Akaike, 1974) compare.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,12 @@ from tillwise.functions.seasonal_fit import SEASON, SEASONAL_FIELDS, fit_seasona
 
 COEFFICIENTS = ("seasonal_order", "intercept", "lag_weight", "error_weight")
 
+# What a model of the full grid has besides. A model of the five forms leaves these null.
+GRID_COEFFICIENTS = {"nonseasonal_order": "string", "ar_weight": "double", "ma_weight": "double"}
+
+# All that forecasting needs of a model.
+MODEL_STATE = (*COEFFICIENTS, *GRID_COEFFICIENTS, "last_values", "last_errors")
+
 # Each form and its number of parameters, the variance included.
 FORMS = {"000": 2, "001": 3, "010": 1, "011": 2, "100": 3}
 
@@ -33,6 +40,9 @@ MIN_MONTHS = 16
 
 _MIN_VARIANCE = 1e-12
 
+# How far a model of the full grid looks back, at most.
+_VALUES_KEPT, _ERRORS_KEPT = 2 * (SEASON + 1), SEASON + 1
+
 
 def _aic(sse: Column, parameters: Column) -> Column:
     months = F.col("n_months") - SEASON
@@ -100,6 +110,7 @@ def fit_models(series: DataFrame) -> DataFrame:
         {
             "last_values": F.slice(padded, -SEASON, SEASON),
             "last_errors": F.transform(last_year, _error_at),
+            **{name: F.lit(None).cast(kind) for name, kind in GRID_COEFFICIENTS.items()},
         }
     )
 
@@ -116,9 +127,13 @@ def _error_at(index: Column) -> Column:
     return F.when(index >= SEASON, F.aggregate(same_month, F.lit(0.0), next_error)).otherwise(0.0)
 
 
-def projection(skip: Column, months: int) -> Column:
-    """A model's raw forecasts, maybe not finite, from ``skip`` months after the last one it saw."""
+def projection(skip: str, months: int) -> Column:
+    """A model's raw forecasts, maybe not finite, after as many months as column ``skip`` says."""
+    seasonal = F.when(F.isnull("nonseasonal_order"), _seasonal_projection(F.col(skip), months))
+    return seasonal.otherwise(_grid_projection(skip, months))
 
+
+def _seasonal_projection(skip: Column, months: int) -> Column:
     def next_year(y: Column) -> Column:
         return F.col("intercept") + F.col("lag_weight") * y
 
@@ -133,14 +148,69 @@ def projection(skip: Column, months: int) -> Column:
     return F.transform(F.slice(same_months, skip % SEASON + 1, months), carry)
 
 
+def _expected_sql(value: Callable[[int], str], error: Callable[[int], str]) -> str:
+    """What a model of the full grid expects, given SQL for the value and error some months back.
+
+    Its autoregressive and differencing factors are multiplied out, by month and by year.
+    """
+
+    def factors(weight: str, order: str) -> tuple[str, str, str]:
+        differenced = f"int(substr({order}, 2, 1))"
+        return "1", f"(-{weight} - {differenced})", f"{weight} * {differenced}"
+
+    monthly = enumerate(factors("ar_weight", "nonseasonal_order"))
+    yearly = enumerate(factors("lag_weight", "seasonal_order"))
+    remembered = (
+        f"{by_month} * {by_year} * {value(months + SEASON * years)}"
+        for (months, by_month), (years, by_year) in product(monthly, yearly)
+        if months or years
+    )
+    return f"""intercept - ({" + ".join(remembered)}) + ma_weight * {error(1)}
+        + error_weight * ({error(SEASON)} + ma_weight * {error(SEASON + 1)})"""
+
+
+def _grid_projection(skip: str, months: int) -> Column:
+    """Carry the last values forward month by month; the errors of future months are 0."""
+    now = f"size(y) - {_VALUES_KEPT - _ERRORS_KEPT}"
+    expected = _expected_sql(
+        lambda back: f"element_at(y, -{back})",
+        lambda back: f"coalesce(get(last_errors, {now} - {back}), 0)",
+    )
+    steps = f"sequence(1, {skip} + {months})"
+    carried = f"aggregate({steps}, last_values, (y, step) -> array_append(y, {expected}))"
+    return F.transform(F.slice(F.expr(carried), -months, months), F.expm1)
+
+
+def with_grid_state(models: DataFrame) -> DataFrame:
+    """Add to the result of :func:`search_arima_orders` the values and errors that forecasts need.
+
+    The first year is repeated before the series, which makes its differences 0, as in the fit.
+    """
+    expected = _expected_sql(
+        lambda back: f"coalesce(get(extended, t - {back}), 0)",
+        lambda back: f"element_at(e, -{back})",
+    )
+    scored = f"filter(sequence(0, size(extended) - 1), t -> t >= {_VALUES_KEPT + 2 * SEASON})"
+    errors = f"""aggregate({scored}, array_repeat(0D, {_ERRORS_KEPT}),
+        (e, t) -> array_append(slice(e, 2, {_ERRORS_KEPT}), extended[t] - ({expected})))"""
+    padding = F.array_repeat(F.lit(0.0), _VALUES_KEPT)
+    extended = F.concat(padding, F.slice("series", 1, SEASON), "series")
+    state = {
+        "last_values": F.slice("extended", -_VALUES_KEPT, _VALUES_KEPT),
+        "last_errors": F.expr(errors),
+    }
+    return models.withColumn("extended", extended).withColumns(state).drop("extended")
+
+
 def search_arima_orders(
     series: DataFrame, restrict_sparse: bool = False, max_fits: int = len(ARIMA_ORDERS)
 ) -> DataFrame:
     """Add each series' best of the full seasonal ARIMA grid, and its forecast for the next month.
 
-    A fit fails, and is skipped, if it has no more scored months than parameters or no finite score.
-    The first ``max_fits`` successful ones compete. With ``restrict_sparse``, a series with under
-    two positive months gets no non-seasonal terms. If nothing fits, the model is the series' mean.
+    A fit fails, and is skipped, if it has no more scored months than parameters, does not settle
+    or has no finite score. The first ``max_fits`` successful ones compete. With
+    ``restrict_sparse``, a series with under two positive months gets no non-seasonal terms. If
+    nothing fits, the model is the series' mean.
     """
     names = F.split(F.lit(",".join("".join(map(str, order)) for order in ARIMA_ORDERS)), ",")
     parameters = F.lit([len(free_weights(order)) + 1 for order in ARIMA_ORDERS])

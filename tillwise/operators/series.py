@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_number
 from tillwise.operators.ranking import top_ranked
+from tillwise.runtime import materialize
 from tillwise.schemas import MONEY
 
 RECENT_MONTHS = 6
@@ -63,18 +64,37 @@ SUBJECTS = (PRODUCTS, CUSTOMERS)
 
 def monthly_totals(sales: DataFrame, subject: Subject) -> DataFrame:
     """The exact ``value`` of each key in each month with sales."""
-    value = F.sum(subject.measure).cast(subject.value_type)
-    return sales.groupBy(subject.key, "anio_mes").agg(value.alias("value"))
+    return sales.groupBy(subject.key, "anio_mes").agg(_total(subject).alias("value"))
+
+
+def joint_monthly_totals(sales: DataFrame) -> dict[Subject, DataFrame]:
+    """The :func:`monthly_totals` of all subjects, stored after one scan of the sales."""
+    keys = [subject.key for subject in SUBJECTS]
+    grouped = sales.groupingSets([[key, "anio_mes"] for key in keys], *keys, "anio_mes")
+    totals = materialize(grouped.agg(*(_total(each).alias(each.kind) for each in SUBJECTS)))
+    return {
+        each: totals.select(each.key, "anio_mes", F.col(each.kind).alias("value")).dropna()
+        for each in SUBJECTS
+    }
+
+
+def _total(subject: Subject) -> Column:
+    return F.sum(subject.measure).cast(subject.value_type)
 
 
 def histories(sales: DataFrame, subject: Subject, through: date | None = None) -> DataFrame:
+    """The :func:`gather_histories` of the sales' monthly totals."""
+    return gather_histories(monthly_totals(sales, subject), subject, through)
+
+
+def gather_histories(months: DataFrame, subject: Subject, through: date | None = None) -> DataFrame:
     """Each key's months with sales in order (``points``), with their ``total`` and ``peak``.
 
     A history spans ``n_months`` from the key's ``first_month`` to its own ``last_month``, or to
     the month ``through`` if given. An unfinished month counts like any other.
     """
     last_month = F.max("anio_mes") if through is None else F.lit(through.replace(day=1))
-    spans = monthly_totals(sales, subject).groupBy(subject.key).agg(
+    spans = months.groupBy(subject.key).agg(
         F.sort_array(F.collect_list(F.struct("anio_mes", "value"))).alias("points"),
         F.min("anio_mes").alias("first_month"),
         last_month.alias("last_month"),
@@ -90,6 +110,19 @@ def leading_keys(history: DataFrame, subject: Subject, n: int) -> DataFrame:
     return top_ranked(history, [F.desc("total"), subject.key], n, "key_rank")
 
 
+def leading_histories(sales: DataFrame, subject: Subject, n: int) -> DataFrame:
+    """Like :func:`leading_keys`, but totals are ranked first, and only ``n`` histories built."""
+    totals = sales.groupBy(subject.key).agg(F.sum(subject.measure).alias("total"))
+    keys = [row[0] for row in totals.orderBy(F.desc("total"), subject.key).take(n)]
+    return leading_keys(histories(sales.where(F.col(subject.key).isin(keys)), subject), subject, n)
+
+
+def sales_of(sales: DataFrame, subject: Subject, entity_key: str) -> DataFrame:
+    """The sales of the key that is written so. Compared in its own type, it reaches the scan."""
+    key, typed = F.col(subject.key), F.lit(entity_key).try_cast(sales.schema[subject.key].dataType)
+    return sales.where((key == typed) & (key.cast("string") == entity_key))
+
+
 def history_rows(history: DataFrame, subject: Subject, *keep: str) -> DataFrame:
     """Histories in long form: one row per key and month with sales, numbered in month order."""
     months = history.select("*", F.posexplode_outer("points").alias("position", "point"))

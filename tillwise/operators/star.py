@@ -41,8 +41,8 @@ def dimensions(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def sales_fact(clean: DataFrame, id_column: str = "src_order") -> DataFrame:
-    """One fact per clean line, identified by ``id_column``."""
+def sales_fact(clean: DataFrame, id_column: str = "src_order", *keep: str) -> DataFrame:
+    """One fact per clean line, identified by ``id_column``, with any columns to ``keep``."""
     return clean.select(
         F.col(id_column).alias("id"),
         "invoice",
@@ -51,6 +51,7 @@ def sales_fact(clean: DataFrame, id_column: str = "src_order") -> DataFrame:
         "stockcode",
         F.col("quantity").alias("cantidad"),
         F.col("price").alias("precio_unitario"),
+        *keep,
     )
 
 

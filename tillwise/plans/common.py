@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.sales import valid_sales
 from tillwise.runtime import union_all
+from tillwise.sources.csv_files import read_lines
 from tillwise.sources.warehouse import Warehouse
 
 # Results are stamped with the run date, and replace those published from the cutoff on. Both are
-# fixed by default, so that a job gives the same result on any day; scheduled runs pass their own.
+# fixed by default, so that a job gives the same result on any day; the command line stamps today.
 RUN_DATE = date(2011, 12, 14)
 CUTOFF = date(2011, 12, 1)
 
@@ -28,6 +29,16 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_sales(read_table(spark, data_dir, "fact_ventas"))
 
 
+def export_lines(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
+    """The lines of the CSV files in ``csv_folder``, or else the table ``csv_lines``."""
+    return read_lines(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "csv_lines")
+
+
+def open_model_store(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+    """Where training saves. A named target starts with the input's models, as scoring sees it."""
+    return Warehouse(spark, data_dir).copy_to(target) if target else Warehouse(spark)
+
+
 def row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
     """Each table's ``row_count`` as read back; 0 if it does not exist."""
     return union_all(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label
 from tillwise.operators import forecasts
 from tillwise.operators.forecasts import HORIZON, MIN_FORECAST_KEYS
+from tillwise.operators.joins import rows_for
 from tillwise.operators.sales import UNLISTED_COUNTRY, with_country, with_description
 from tillwise.operators.seasonal import (
     ARIMA_ORDERS,
     COEFFICIENTS,
     candidate_fits,
     search_arima_orders,
+    with_grid_state,
 )
 from tillwise.operators.series import (
     CUSTOMERS,
@@ -24,14 +27,15 @@ from tillwise.operators.series import (
     Subject,
     filled_values,
     histories,
-    leading_keys,
+    leading_histories,
     with_filled_series,
     with_recent_mean,
 )
-from tillwise.plans.common import CUTOFF, read_sales, read_table
+from tillwise.plans.common import CUTOFF, RUN_DATE, open_model_store, read_sales, read_table
 from tillwise.runtime import in_parallel, materialize, spread_out, union_all
+from tillwise.scoring import FORECAST_STAGES, ScoringRun
 from tillwise.sources.model_store import load_forecast_models, save_forecast_models
-from tillwise.sources.publishing import stage_forecasts
+from tillwise.sources.publishing import Scope, stage_replacement
 from tillwise.sources.warehouse import Warehouse
 
 HOLDOUT_START = date(2010, 12, 1)
@@ -39,6 +43,17 @@ HOLDOUT_START = date(2010, 12, 1)
 # Enough series to keep the vectorized search over all orders efficient.
 _SERIES_PER_TASK = 2_500
 
+# The textbook names of a stored model's orders and coefficients.
+_ARIMA_NAMES = {
+    "arima_order": "nonseasonal_order",
+    "seasonal_order": "seasonal_order",
+    "intercept": "intercept",
+    "ar": "ar_weight",
+    "ma": "ma_weight",
+    "seasonal_ar": "lag_weight",
+    "seasonal_ma": "error_weight",
+}
+
 
 def _histories(spark: SparkSession, data_dir: str, subject: Subject) -> DataFrame:
     return histories(read_sales(spark, data_dir), subject)
@@ -78,22 +93,25 @@ def product_seasonal_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forecast_models(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Fit a model to every product and customer, save them for scoring, and list the store.
+    """Fit a model to every product and customer, save them for scoring, and list them.
 
     A key that is trained again gets its model replaced; the store's other models stay.
     """
-    store = Warehouse(spark, target)
-    save_forecast_models(
-        store, {each: forecasts.train(_histories(spark, data_dir, each)) for each in SUBJECTS}
-    )
+    trained = {each: forecasts.train(_histories(spark, data_dir, each)) for each in SUBJECTS}
+    saved = save_forecast_models(open_model_store(spark, data_dir, target), trained)
     return union_all(
-        load_forecast_models(store, subject).select(
+        saved.where(F.col("kind") == subject.kind).select(
             *subject.identity(), "n_months", "last_month", *COEFFICIENTS, "aic"
         )
         for subject in SUBJECTS
     )
 
 
+def _grid_winners(spark: SparkSession, data_dir: str, max_fits: int, subject: Subject) -> DataFrame:
+    spread = spread_out(_histories(spark, data_dir, subject), subject.key, _SERIES_PER_TASK)
+    return search_arima_orders(with_filled_series(spread), subject is CUSTOMERS, max_fits)
+
+
 def full_grid_model_search(
     spark: SparkSession, data_dir: str, *, max_fits: int = len(ARIMA_ORDERS)
 ) -> DataFrame:
@@ -104,8 +122,7 @@ def full_grid_model_search(
     """
 
     def search(subject: Subject) -> DataFrame:
-        spread = spread_out(_histories(spark, data_dir, subject), subject.key, _SERIES_PER_TASK)
-        best = search_arima_orders(with_filled_series(spread), subject is CUSTOMERS, max_fits)
+        best = _grid_winners(spark, data_dir, max_fits, subject)
         return forecasts.guard_next_month(best, F.col("raw_forecast"), subject).select(
             *subject.identity(),
             "n_months",
@@ -124,13 +141,51 @@ def full_grid_model_search(
     return union_all(in_parallel(spark, search, SUBJECTS).values())
 
 
+def publish_full_grid_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    horizon: int = HORIZON,
+    max_fits: int = len(ARIMA_ORDERS),
+) -> DataFrame:
+    """Save every key's best of the 64 orders, then score from the saved models and publish.
+
+    Each month shows the model's ``raw_forecast``, null if not finite, beside the guarded
+    ``forecast_value`` that was published, null if the model proved unusable.
+    """
+    store = Warehouse(spark, data_dir).copy_to(target)
+    found = in_parallel(spark, partial(_grid_winners, spark, data_dir, max_fits), SUBJECTS)
+    winners = {subject: with_grid_state(models) for subject, models in found.items()}
+    saved = save_forecast_models(store, winners).withColumn("model_age", F.lit(0))
+    run = ScoringRun(store, RUN_DATE, cutoff, horizon)
+
+    def publish(subject: Subject) -> DataFrame:
+        rows = run.publish_alone(FORECAST_STAGES[subject]).drop("source")
+        published = rows.toDF("entity_key", "fecha_prediccion", "forecast_value")
+        models = saved.where(F.col("kind") == subject.kind)
+        months = forecasts.by_month(models, forecasts.raw_forecasts(horizon), "raw")
+        keyed = months.withColumn("entity_key", F.col(subject.key).cast("string"))
+        return keyed.join(published, ["entity_key", "fecha_prediccion"], "left").select(
+            "kind",
+            "entity_key",
+            "fecha_prediccion",
+            forecasts.finite_or_null(F.col("raw")).alias("raw_forecast"),
+            F.col("forecast_value").cast("double"),
+            *(F.col(stored).alias(name) for name, stored in _ARIMA_NAMES.items()),
+        )
+
+    return union_all(in_parallel(spark, publish, SUBJECTS).values())
+
+
 def _train_leaders(
     spark: SparkSession, data_dir: str, target: str | None, subject: Subject, n: int
 ) -> DataFrame:
     """Fit and save models for the leading keys, and forecast one month under a common label."""
-    leaders = leading_keys(_histories(spark, data_dir, subject), subject, n)
+    leaders = leading_histories(read_sales(spark, data_dir), subject, n)
     trained = materialize(forecasts.train(leaders))
-    save_forecast_models(Warehouse(spark, target), {subject: trained})
+    save_forecast_models(open_model_store(spark, data_dir, target), {subject: trained})
     label = month_label(F.max("fecha_prediccion").over(Window.partitionBy()))
     return forecasts.next_month_forecasts(trained, subject).withColumn("mes_prediccion", label)
 
@@ -145,8 +200,9 @@ def next_month_product_forecast(
     """
     leaders = _train_leaders(spark, data_dir, target, PRODUCTS, n)
     units = F.col("forecast_value").cast("bigint").alias("cantidad_predicha")
+    products = rows_for(read_table(spark, data_dir, "dim_producto"), leaders, "stockcode")
     return (
-        with_description(leaders, read_table(spark, data_dir, "dim_producto"))
+        with_description(leaders, products)
         .select("stockcode", "descripcion", "mes_prediccion", units, *COEFFICIENTS)
         .orderBy(F.desc("cantidad_predicha"), "stockcode")
     )
@@ -162,8 +218,9 @@ def next_month_customer_forecast(
     """
     leaders = _train_leaders(spark, data_dir, target, CUSTOMERS, n)
     spend = F.col("forecast_value").alias("monto_predicho")
+    customers = rows_for(read_table(spark, data_dir, "dim_cliente"), leaders, "customer_id")
     return (
-        with_country(leaders, read_table(spark, data_dir, "dim_cliente"), UNLISTED_COUNTRY)
+        with_country(leaders, customers, UNLISTED_COUNTRY)
         .select("customer_id", "pais", "mes_prediccion", spend, *COEFFICIENTS)
         .orderBy(F.desc("monto_predicho"), "customer_id")
     )
@@ -228,7 +285,7 @@ def fallback_forecasts(
     """
 
     def vary(subject: Subject) -> DataFrame:
-        keys = with_recent_mean(leading_keys(_histories(spark, data_dir, subject), subject, n))
+        keys = with_recent_mean(leading_histories(read_sales(spark, data_dir), subject, n))
         values = forecasts.recent_mean_forecasts(subject, horizon, seed)
         base = F.col("recent_mean").alias("base_value")
         rows = forecasts.by_month(keys, values, "forecast_value")
@@ -311,7 +368,7 @@ def replace_future_forecasts(
     months = forecasts.by_month(keys, forecasts.recent_mean_forecasts(PRODUCTS, horizon), "units")
     units = F.col("units").cast("bigint").alias("cantidad_predicha")
     rows = months.select("stockcode", "fecha_prediccion", units)
-    update = stage_forecasts(warehouse, table, rows, "stockcode", cutoff)
+    update = stage_replacement(warehouse, table, rows, Scope.of(table, RUN_DATE, cutoff))
     update.publish()
     return update.kept_rows.withColumn("is_new", F.lit(False)).unionByName(
         update.new_rows.withColumn("is_new", F.lit(True))

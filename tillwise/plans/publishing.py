@@ -16,13 +16,23 @@ from tillwise.plans.common import CUTOFF, RUN_DATE, row_counts
 from tillwise.plans.forecasting import train_forecast_models
 from tillwise.plans.segmentation import train_customer_segments
 from tillwise.runtime import in_parallel, small_frame, union_all
-from tillwise.schemas import RESULT_TABLES, TABLES
-from tillwise.scoring import STAGE_TABLES, STAGES, ScoringRun
+from tillwise.schemas import RESULT_DATES, RESULT_TABLES, TABLES
+from tillwise.scoring import STAGE_TABLES, STAGES, ScoringRun, require_success
 from tillwise.sources.model_store import MissingModelError
+from tillwise.sources.star_loader import append_delivery
 from tillwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What a published row is about and what it says of that, as SQL.
+_ROW_SUMMARIES = {
+    "predicciones_mensuales": ("stockcode", "cantidad_predicha"),
+    "predicciones_montos_clientes": ("client_id", "monto_predicho"),
+    "reglas_asociacion": ("antecedentes || '=>' || consecuentes", "lift"),
+    "segmentacion_clientes": ("string(customer_id)", "cluster_id"),
+    "kpis_dashboard": ("kpi_nombre", "valor"),
+}
+
 
 def _open_run(
     spark: SparkSession,
@@ -78,13 +88,14 @@ def publish_association_rules(
     target: str | None = None,
     run_date: date = RUN_DATE,
     cutoff: date = CUTOFF,
+    use_rule_model: bool = False,
 ) -> DataFrame:
     """Publish the hundred best rules in place of the recent ones; return the whole rule table.
 
-    The rules come from the stored ``rule_model`` if there is one, and are mined otherwise.
+    The rules are mined from all invoices, unless ``use_rule_model`` asks for the stored ones.
     """
     run = _open_run(spark, data_dir, target, run_date, cutoff)
-    run.publish_alone("rules")
+    replace(run, use_rule_model=use_rule_model).publish_alone("rules")
     return run.warehouse.read("reglas_asociacion")
 
 
@@ -125,16 +136,17 @@ def batch_run_all_stages(
     run_date: date = RUN_DATE,
     cutoff: date = CUTOFF,
     view_database: str | None = None,
+    use_rule_model: bool = False,
 ) -> DataFrame:
     """The whole scoring run, views included; return the dashboard figures that report on it.
 
     The stages are ``products``, ``customers``, ``rules`` and ``segments``. One that fails is logged
-    and gives no figures. A run that was cut short resumes when started again on the same target.
+    and gives no figures; if the figures or the views fail, the job raises at its end. A run that
+    was cut short resumes when started again on the same target.
     """
     run = _open_run(spark, data_dir, target, run_date, cutoff)
-    *_, figures = replace(run, view_database=view_database).run(stages)
-    if figures.error:
-        raise RuntimeError(f"The run's dashboard figures were not published. {figures.error}")
+    reports = replace(run, view_database=view_database, use_rule_model=use_rule_model).run(stages)
+    require_success(reports, tolerated=STAGES)
     return run.warehouse.read("kpis_dashboard").where(F.col("fecha_actualizacion") == run_date)
 
 
@@ -150,10 +162,43 @@ def retrain_and_score(
 
     Returns the run's dashboard figures. Every product and customer gets a forecast.
     """
-    root = Warehouse(spark, target).root
+    root = Warehouse(spark, data_dir).copy_to(target).root
     trainers = (train_forecast_models, train_customer_segments, train_rule_model)
     in_parallel(spark, lambda train: train(spark, data_dir, target=root), trainers)
-    return batch_run_all_stages(spark, data_dir, target=root, run_date=run_date, cutoff=cutoff)
+    dates = {"run_date": run_date, "cutoff": cutoff}
+    return batch_run_all_stages(spark, data_dir, target=root, use_rule_model=True, **dates)
+
+
+def load_and_rescore(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    first_run_date: date = RUN_DATE,
+    first_cutoff: date = CUTOFF,
+    run_date: date = RUN_DATE.replace(year=RUN_DATE.year + 1),
+    cutoff: date = CUTOFF.replace(year=CUTOFF.year + 1),
+    feed: str = "raw_lines",
+) -> DataFrame:
+    """The recurring cycle: score, merge the newly arrived lines into the star, and score again.
+
+    Each run replaces only what is dated from its own cutoff, so the history of earlier runs stays.
+    Returns the key, date and main value of every published row but the cluster summary's.
+    """
+    first = _open_run(spark, data_dir, target, first_run_date, first_cutoff)
+    warehouse = first.warehouse
+    require_success(first.run(), tolerated=STAGES)
+    append_delivery(warehouse, warehouse.read("raw_lines"), feed)
+    require_success(ScoringRun(warehouse, run_date, cutoff).run(), tolerated=STAGES)
+    return union_all(
+        warehouse.read_or_empty(table).select(
+            F.lit(table).alias("table_name"),
+            F.expr(key).alias("entity_key"),
+            F.col(RESULT_DATES[table]).alias("fecha"),
+            F.col(value).cast("double").alias("valor"),
+        )
+        for table, (key, value) in _ROW_SUMMARIES.items()
+    )
 
 
 def batch_run_selected_stages(
@@ -173,6 +218,7 @@ def batch_run_selected_stages(
     """
     run = _open_run(spark, data_dir, target, run_date, cutoff)
     reports = replace(run, segment_store=Warehouse(spark, segment_store)).run(stages)
+    require_success(reports, tolerated=STAGE_TABLES)
     return union_all(
         run.warehouse.read_or_empty(STAGE_TABLES[report.stage]).agg(
             F.lit(report.stage).alias("stage"),
@@ -182,6 +228,7 @@ def batch_run_selected_stages(
             F.count("*").alias("table_rows"),
         )
         for report in reports
+        if report.stage in STAGE_TABLES
     )
 
 
@@ -196,12 +243,12 @@ def batch_run_restart(
     """Recovery drill: abandon the scoring run midway, restart it, and count each result table.
 
     The first attempt publishes product forecasts and writes rules, but never publishes those. The
-    restart knows only what the target folder holds.
+    restart knows only what the target folder holds, and the job raises if any of its stages fails.
     """
     interrupted = _open_run(spark, data_dir, target, run_date, cutoff)
     interrupted.publish(interrupted.prepare("products"))
     interrupted.prepare("rules")
 
     restarted = _open_run(spark, data_dir, interrupted.warehouse.root, run_date, cutoff)
-    restarted.run()
+    require_success(restarted.run())
     return row_counts(restarted.warehouse, RESULT_TABLES)

@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import rfm, sales
-from tillwise.operators.series import SUBJECTS, histories, history_rows, leading_keys
+from tillwise.operators.joins import rows_for
+from tillwise.operators.series import (
+    SUBJECTS,
+    Subject,
+    histories,
+    history_rows,
+    leading_histories,
+    sales_of,
+)
 from tillwise.plans.common import read_sales, read_table
-from tillwise.runtime import union_all
+from tillwise.runtime import materialize, union_all
 
 
 def valid_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +65,9 @@ def top_products(spark: SparkSession, data_dir: str, *, n: int = 30) -> DataFram
 
     These are the first candidates for forecasting. Postage and fee codes compete too.
     """
-    top = sales.top_products(read_sales(spark, data_dir), n)
-    described = sales.with_description(top, read_table(spark, data_dir, "dim_producto"))
+    top = materialize(sales.top_products(read_sales(spark, data_dir), n))
+    products = rows_for(read_table(spark, data_dir, "dim_producto"), top, "stockcode")
+    described = sales.with_description(top, products)
     columns = ["stockcode", "product_rank", "descripcion", "cantidad_total"]
     return described.select(columns).orderBy("product_rank").limit(n)
 
@@ -68,8 +77,8 @@ def top_customers(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFra
 
     These are the first candidates for forecasting. Returns are not subtracted.
     """
-    top = sales.top_customers(read_sales(spark, data_dir), n)
-    customers = read_table(spark, data_dir, "dim_cliente")
+    top = materialize(sales.top_customers(read_sales(spark, data_dir), n))
+    customers = rows_for(read_table(spark, data_dir, "dim_cliente"), top, "customer_id")
     located = sales.with_country(top, customers, sales.UNLISTED_COUNTRY)
     columns = ["customer_id", "customer_rank", "pais", F.col("monto_total").cast("double")]
     return located.select(columns).orderBy("customer_rank").limit(n)
@@ -80,15 +89,19 @@ def monthly_histories(
 ) -> DataFrame:
     """Every product's units and customer's spend month by month, or only those of one key."""
     valid = read_sales(spark, data_dir)
-    months = union_all(history_rows(histories(valid, subject), subject) for subject in SUBJECTS)
-    return months if entity_key is None else months.where(F.col("entity_key") == entity_key)
+
+    def months(subject: Subject) -> DataFrame:
+        chosen = valid if entity_key is None else sales_of(valid, subject, entity_key)
+        return history_rows(histories(chosen, subject), subject)
+
+    return union_all(map(months, SUBJECTS))
 
 
 def top_key_histories(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
     """The monthly histories of the leading products and customers, to set beside forecasts."""
     valid = read_sales(spark, data_dir)
     return union_all(
-        history_rows(leading_keys(histories(valid, subject), subject, n), subject, "key_rank")
+        history_rows(leading_histories(valid, subject, n), subject, "key_rank")
         for subject in SUBJECTS
     )
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.fields import ISO
 from tillwise.operators import segments
 from tillwise.operators.kmeans import SEED, fit_kmeans, measure_clusters, refine_centroids
 from tillwise.operators.points import AXES, with_nearest_centroid
@@ -20,8 +21,7 @@ from tillwise.operators.rfm import (
 )
 from tillwise.operators.segments import Scaler, SegmentModel
 from tillwise.operators.silhouette import cluster_silhouettes
-from tillwise.plans.common import RUN_DATE, read_sales, read_table
-from tillwise.plans.loading import load_star_schema
+from tillwise.plans.common import RUN_DATE, export_lines, open_model_store, read_sales, read_table
 from tillwise.runtime import small_frame
 from tillwise.sources.csv_files import export_csv
 from tillwise.sources.model_store import (
@@ -33,6 +33,7 @@ from tillwise.sources.model_store import (
     save_segment_model,
     version_time,
 )
+from tillwise.sources.star_loader import replace_star
 from tillwise.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -132,7 +133,7 @@ def train_customer_segments(
     model = SegmentModel(scaler, best.clustering.centroids.tolist() if best else _ONE_CLUSTER)
     score = best.silhouette if best else None
 
-    store, version = Warehouse(spark, target), version or new_version()
+    store, version = open_model_store(spark, data_dir, target), version or new_version()
     customers = model.assign(rfm).select(_customer_columns())
     export_csv(customers, store.new_path(f"training_exports/{version}"))
     save_segment_model(store, model, version, _metadata(model, rfm, version, score))
@@ -252,7 +253,12 @@ def save_segment_model_version(
 
 
 def refresh_from_export(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, csv_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    csv_folder: str | None = None,
+    date_format: str = ISO,
 ) -> DataFrame:
     """Load the CSV export, score the written star's customers, and summarize their clusters.
 
@@ -260,7 +266,7 @@ def refresh_from_export(
     """
     model = _stored_model(spark, data_dir)
     warehouse = Warehouse(spark, target)
-    load_star_schema(spark, data_dir, target=warehouse.root, csv_folder=csv_folder)
+    replace_star(warehouse, export_lines(spark, data_dir, csv_folder), date_format)
     assigned = model.assign(_rfm(spark, warehouse.root))
     results = {
         "customer_clusters": assigned.select(_customer_columns()),

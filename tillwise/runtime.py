@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -134,6 +134,17 @@ def in_parallel(
         return {item: future.result() for item, future in futures.items()}
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that gives all its callers, from any thread, the result of one computation."""
+    lock, cached = threading.Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return cached()
+
+    return result
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -26,6 +26,7 @@ TABLES = {
     "rejected_lines": f"""
         src_order bigint, {_RAW_COLUMNS}, reason string, missing_fields string,
         unreadable_fields string, file_name string, line_no bigint, line_text string""",
+    "loaded_lines": "feed string, src_order bigint",
     # Order tables, as far as brand baskets need them
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double, l_returnflag string",
     "part": "p_partkey bigint, p_brand string, p_retailprice double",
@@ -40,7 +41,8 @@ TABLES = {
     "forecast_models": """
         model_id bigint, kind string, stockcode string, customer_id bigint, seasonal_order string,
         intercept double, lag_weight double, error_weight double, aic double, last_month date,
-        last_values array<double>, last_errors array<double>, n_months int""",
+        last_values array<double>, last_errors array<double>, n_months int,
+        nonseasonal_order string, ar_weight double, ma_weight double""",
     "segment_models": """
         model_version string, means array<double>, scales array<double>,
         centroids array<array<double>>,
@@ -75,11 +77,25 @@ TABLES = {
 DIMENSION_KEYS = {"dim_fecha": "fecha", "dim_cliente": "customer_id", "dim_producto": "stockcode"}
 STAR_TABLES = ("fact_ventas", *DIMENSION_KEYS)
 
-RESULT_TABLES = (
-    "predicciones_mensuales",
-    "predicciones_montos_clientes",
-    "reglas_asociacion",
-    "segmentacion_clientes",
-    "resumen_clusters",
-    "kpis_dashboard",
-)
+# Each result table and the column that dates its rows.
+RESULT_DATES = {
+    "predicciones_mensuales": "fecha_prediccion",
+    "predicciones_montos_clientes": "fecha_prediccion",
+    "reglas_asociacion": "fecha_generacion",
+    "segmentacion_clientes": "fecha_actualizacion",
+    "resumen_clusters": "fecha_actualizacion",
+    "kpis_dashboard": "fecha_actualizacion",
+}
+RESULT_TABLES = tuple(RESULT_DATES)
+
+# Each result table's main figure.
+RESULT_VALUES = {
+    "predicciones_mensuales": "cantidad_predicha",
+    "predicciones_montos_clientes": "monto_predicho",
+    "reglas_asociacion": "lift",
+    "segmentacion_clientes": "monto_total",
+    "resumen_clusters": "monto_total_cluster",
+    "kpis_dashboard": "valor",
+}
+
+FORECAST_KEYS = {"predicciones_mensuales": "stockcode", "predicciones_montos_clientes": "client_id"}

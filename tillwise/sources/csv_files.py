@@ -7,25 +7,39 @@ they are read as numbered text lines and matched against each file's own header.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.fields import is_missing, normalize_name, split_csv, unquote
+from tillwise.functions.fields import (
+    DATE_FORMATS,
+    is_missing,
+    normalize_name,
+    read_clock_time,
+    split_csv,
+    unquote,
+)
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import first_per_key
 from tillwise.runtime import materialize, materialize_as_table
 from tillwise.schemas import RAW_FIELDS
+from tillwise.sources import files
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text files of a folder in the layout of ``csv_lines``, numbered by file name and line.
 
-    Large files are read in parallel splits. Only one row per split is ordered globally.
+    A file is named by its path within the folder, since subfolders may repeat a name. Large files
+    are read in parallel splits. Only one row per split is ordered globally.
     """
+    fixed_part = re.split(r"/[^/]*[*?\[{]", files.qualify(spark, folder))[0]
+    steps = F.split("_metadata.file_path", "/+")
+    skipped = F.least(F.lit(len(re.split("/+", fixed_part))), F.size(steps) - 1)
     lines = materialize(
-        spark.read.text(folder).select(
+        spark.read.text(folder, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"),
+            F.array_join(F.slice(steps, skipped + 1, F.size(steps)), "/").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
@@ -73,7 +87,6 @@ def split_export(lines: DataFrame) -> DataFrame:
     quoting is broken, its field count is not its header's, or its file has no complete header.
     Missing values become null; any other text stays exactly as written.
     """
-    origin = ["src_order", "file_name", "line_no", "line_text"]
     body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
     records = (
         lookup(body, {"file_name": materialize_as_table(_file_layouts(lines))})
@@ -82,7 +95,7 @@ def split_export(lines: DataFrame) -> DataFrame:
     )
     well_formed = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
     picked = records.select(
-        *origin,
+        *lines.columns,
         (~well_formed).alias("malformed"),
         *(
             F.when(well_formed, F.element_at("fields", F.col("places")[index])).alias(name)
@@ -94,6 +107,19 @@ def split_export(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_date_formats(lines: DataFrame) -> DataFrame:
+    """Add to export lines the ``date_format`` that reads most dates of their file.
+
+    A tie goes to the earliest of ``DATE_FORMATS``.
+    """
+    dates = F.col("invoicedate")
+    counts = F.array(*(F.count(read_clock_time(dates, name)) for name in DATE_FORMATS))
+    best = F.array_position(counts, F.array_max(counts)).cast("int")
+    chosen = F.element_at(F.lit(list(DATE_FORMATS)), best).alias("date_format")
+    formats = split_export(lines).groupBy("file_name").agg(chosen)
+    return lookup(lines, {"file_name": materialize_as_table(formats)})
+
+
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as headed CSV files into a new folder, and return a reader of those files."""
     dialect = {

@@ -26,11 +26,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, by name, that matches a glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+def stored_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

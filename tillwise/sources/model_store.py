@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.rfm import FEATURES
-from tillwise.operators.seasonal import COEFFICIENTS
+from tillwise.operators.seasonal import MODEL_STATE
 from tillwise.operators.segments import Scaler, SegmentModel
 from tillwise.operators.series import Subject
 from tillwise.runtime import small_frame, union_all
@@ -40,11 +40,11 @@ class SegmentMetadata:
     feature_names: list[str] = field(default_factory=lambda: list(FEATURES))
 
 
-def save_forecast_models(warehouse: Warehouse, trained: Mapping[Subject, DataFrame]) -> None:
-    """Save fitted models in place of those stored for the same keys, and keep all others."""
+def save_forecast_models(warehouse: Warehouse, trained: Mapping[Subject, DataFrame]) -> DataFrame:
+    """Save models in place of those for the same keys, keep all others, and read the new back."""
     table = "forecast_models"
     stored = warehouse.read_or_empty(table)
-    state = [*COEFFICIENTS, "aic", "last_month", "last_values", "last_errors", "n_months"]
+    state = [*MODEL_STATE, "aic", "last_month", "n_months"]
     models = union_all(
         stored.limit(0).unionByName(
             fitted.select(F.lit(subject.kind).alias("kind"), subject.key, *state),
@@ -55,12 +55,14 @@ def save_forecast_models(warehouse: Warehouse, trained: Mapping[Subject, DataFra
     last_id = stored.agg(F.max("model_id")).first()[0] if warehouse.has(table) else None
     model_id = F.monotonically_increasing_id() + (last_id or 0) + 1
     folders = warehouse.stage(table, models.withColumn("model_id", model_id))
+    saved = warehouse.read(table, folders)
     if last_id is not None:
         key = F.coalesce("stockcode", F.col("customer_id").cast("string"))
-        saved = warehouse.read(table, folders).select("kind", key.alias("key"))
-        kept = stored.withColumn("key", key).join(saved, ["kind", "key"], "left_anti")
+        replaced = saved.select("kind", key.alias("key"))
+        kept = stored.withColumn("key", key).join(replaced, ["kind", "key"], "left_anti")
         folders += warehouse.stage(table, kept.select(stored.columns))
     warehouse.commit(Change(replace={table: folders}))
+    return saved
 
 
 def load_forecast_models(warehouse: Warehouse, subject: Subject) -> DataFrame:

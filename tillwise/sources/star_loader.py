@@ -8,21 +8,25 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.cleaning import accepted_lines, inspect_lines, rejected_lines
+from tillwise.functions.fields import ISO
+from tillwise.operators.cleaning import (
+    accepted_lines,
+    has_readable_date,
+    inspect_lines,
+    rejected_lines,
+)
 from tillwise.operators.quality import integrity_audit
-from tillwise.operators.ranking import number_in_order
-from tillwise.operators.star import dimensions, sales_fact, unseen_rows
-from tillwise.runtime import materialize
-from tillwise.schemas import DIMENSION_KEYS, STAR_TABLES
-from tillwise.sources.csv_files import split_export
+from tillwise.operators.ranking import number_in_order, with_positions
+from tillwise.operators.star import dimensions, flatten_star, sales_fact, unseen_rows
+from tillwise.runtime import materialize_as_table
+from tillwise.schemas import DIMENSION_KEYS, STAR_TABLES, TABLES
+from tillwise.sources.csv_files import split_export, with_date_formats
 from tillwise.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Progress notes: the greatest fact id, and per feed the last src_order that is loaded.
+# The progress note that holds the greatest fact id.
 LAST_FACT_ID = "star/last_fact_id"
-LOADED_THROUGH = "star/loaded_through"
-FRESH_STAR = {LAST_FACT_ID: None, LOADED_THROUGH: {}}
 
 
 class IntegrityError(RuntimeError):
@@ -34,6 +38,14 @@ def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {table: warehouse.read_or_empty(table) for table in STAR_TABLES}
 
 
+def read_with_date_formats(warehouse: Warehouse) -> DataFrame:
+    """Every fact with its dimensions' attributes and the ``date_format`` of its export file."""
+    reader = warehouse.spark.read.schema(f"{TABLES['fact_ventas']}, date_format string")
+    facts = reader.parquet(*warehouse.folders("fact_ventas"))
+    flat = flatten_star({**read_star(warehouse), "fact_ventas": facts})
+    return flat.select(*flat.drop("date_format").columns, "date_format")
+
+
 def require_integrity(star: Mapping[str, DataFrame]) -> None:
     """Raise unless all keys are unique and every fact finds its dimensions."""
     failures = integrity_audit(star).where(F.col("violations") > 0).collect()
@@ -41,28 +53,53 @@ def require_integrity(star: Mapping[str, DataFrame]) -> None:
         raise IntegrityError(str([failure.asDict() for failure in failures]))
 
 
-def replace_star(warehouse: Warehouse, export_lines: DataFrame) -> None:
+def publish_star(
+    warehouse: Warehouse, staged: Mapping[str, list[str]], last_id: int | None = None
+) -> None:
+    """Switch to a whole new star, which has had no deliveries yet."""
+    warehouse.commit(Change({**staged, "loaded_lines": []}, progress={LAST_FACT_ID: last_id}))
+
+
+def replace_star(
+    warehouse: Warehouse, export_lines: DataFrame, date_format: str | None = ISO
+) -> None:
     """Rebuild the star from the lines of a CSV export and set the faulty lines aside.
 
-    All tables are written and checked first, and then replace the old ones in one step.
+    Without a ``date_format`` each file's own is detected; the facts' files record the one used. All
+    tables are written and checked first, and then replace the old ones in one step. If no date can
+    be read, that is logged as an error and an existing star stays.
     """
-    inspected = inspect_lines(split_export(export_lines))
+    if date_format is None:
+        lines = with_date_formats(export_lines)
+    else:
+        lines = export_lines.withColumn("date_format", F.lit(date_format))
+    inspected = inspect_lines(split_export(lines), date_format or F.col("date_format"))
     evidence = F.when(~F.col("clean"), F.col("line_text"))
-    inspected = materialize(inspected.withColumn("line_text", evidence))
-    clean = accepted_lines(inspected)
-    numbered, last_id = number_in_order(clean, "id")
+    inspected = _store_in_order(inspected.withColumn("line_text", evidence))
+    facts, last_id = _numbered_facts(inspected, 0, "date_format")
+    if not (last_id or has_readable_date(inspected)):
+        log.error("No date of the export can be read as %s", date_format or "any known format")
+        if warehouse.has("fact_ventas"):
+            return
     staged = warehouse.stage_all(
         {
-            "fact_ventas": sales_fact(numbered, "id"),
-            **dimensions(clean),
+            "fact_ventas": facts,
+            **dimensions(accepted_lines(inspected)),
             "rejected_lines": rejected_lines(inspected),
         }
     )
     require_integrity({table: warehouse.read(table, staged[table]) for table in STAR_TABLES})
-    warehouse.commit(Change(replace=staged, progress={**FRESH_STAR, LAST_FACT_ID: last_id}))
+    publish_star(warehouse, staged, last_id)
     log.info("Replaced the star in %s with %d facts", warehouse.root, last_id)
 
 
+def commit_appends(warehouse: Warehouse, change: Change) -> None:
+    """Commit a change, and fold the tables that it has scattered over too many folders."""
+    warehouse.commit(change)
+    for table in change.append:
+        warehouse.compact(table)
+
+
 def insert_dimensions_and_stage_facts(
     warehouse: Warehouse, inspected: DataFrame, facts: DataFrame
 ) -> dict[str, list[str]]:
@@ -77,37 +114,50 @@ def insert_dimensions_and_stage_facts(
     staged = warehouse.stage_all(
         {**inserts, "fact_ventas": facts, "rejected_lines": rejected_lines(inspected)}
     )
-    warehouse.commit(Change(append={table: staged.pop(table) for table in inserts}))
-    for table in inserts:
-        warehouse.compact(table)
+    commit_appends(warehouse, Change(append={table: staged.pop(table) for table in inserts}))
     return staged
 
 
-def prepare_delivery(warehouse: Warehouse, raw: DataFrame, feed: str) -> Change | None:
+def prepare_delivery(
+    warehouse: Warehouse, raw: DataFrame, feed: str, date_format: str = ISO
+) -> Change | None:
     """Do all of :func:`append_delivery` but its last commit. ``None`` means nothing is new."""
-    loaded = warehouse.progress(LOADED_THROUGH, inherit=True) or {}
-    fresh = raw.where(F.col("src_order") > loaded[feed]) if feed in loaded else raw
-    newest = fresh.agg(F.max("src_order")).first()[0]
-    if newest is None:
+    in_range = F.col("src_order").between(*raw.agg(F.min("src_order"), F.max("src_order")).first())
+    loaded = warehouse.read_or_empty("loaded_lines").where((F.col("feed") == feed) & in_range)
+    fresh = raw.join(loaded, "src_order", "left_anti")
+    inspected = _store_in_order(inspect_lines(fresh.orderBy("src_order"), date_format))
+    if inspected.isEmpty():
         return None
-    inspected = materialize(inspect_lines(fresh.orderBy("src_order")))
-    numbered, last_id = number_in_order(accepted_lines(inspected), "id", _last_fact_id(warehouse))
-    staged = insert_dimensions_and_stage_facts(warehouse, inspected, sales_fact(numbered, "id"))
-    progress = {LOADED_THROUGH: {**loaded, feed: newest}, LAST_FACT_ID: last_id}
-    return Change(append=staged, progress=progress)
+    facts, last_id = _numbered_facts(inspected, _last_fact_id(warehouse))
+    staged = insert_dimensions_and_stage_facts(warehouse, inspected, facts)
+    keys = warehouse.stage("loaded_lines", inspected.select(F.lit(feed).alias("feed"), "src_order"))
+    return Change(append={**staged, "loaded_lines": keys}, progress={LAST_FACT_ID: last_id})
 
 
-def append_delivery(warehouse: Warehouse, raw: DataFrame, feed: str) -> None:
+def append_delivery(
+    warehouse: Warehouse, raw: DataFrame, feed: str, date_format: str = ISO
+) -> None:
     """Merge raw lines into the star exactly once, continuing the fact ids without gaps.
 
-    ``src_order`` is the order of arrival within the named ``feed``. The star remembers how far each
-    feed is loaded, in the same commit as the facts, and skips lines that are delivered again.
+    ``src_order`` identifies a line within the named ``feed``. The star records each line that it
+    takes, in the same commit as the facts, so deliveries may overlap, repeat or come in any order.
     """
-    change = prepare_delivery(warehouse, raw, feed)
+    change = prepare_delivery(warehouse, raw, feed, date_format)
     if change is None:
         log.info("The delivery holds no new lines of feed %s", feed)
     else:
-        warehouse.commit(change)
+        commit_appends(warehouse, change)
+
+
+def _store_in_order(inspected: DataFrame) -> DataFrame:
+    """Write sorted lines once as Parquet, so that each table reads only the columns it needs."""
+    clean_first = inspected.sortWithinPartitions(F.desc("clean"), "src_order")
+    return materialize_as_table(with_positions(clean_first))
+
+
+def _numbered_facts(inspected: DataFrame, after: int, *keep: str) -> tuple[DataFrame, int]:
+    numbered, last_id = number_in_order(inspected.where("clean"), "id", after)
+    return sales_fact(accepted_lines(numbered, "id", *keep), "id", *keep), last_id
 
 
 def _last_fact_id(warehouse: Warehouse) -> int:

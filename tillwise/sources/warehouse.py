@@ -16,7 +16,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -34,6 +34,13 @@ _ORIGINAL = "copy_of"
 
 _commit_lock = threading.Lock()
 
+# Per root, the last commit that this application has seen: where the search for the latest starts.
+_seen_versions: dict[str, int] = {}
+
+# Per root and table, the views of this application that a commit there may change, each with the
+# warehouse that it shows.
+_followers: dict[tuple[str, str], dict[tuple[SparkSession, str], Warehouse]] = {}
+
 
 @dataclass(frozen=True)
 class Change:
@@ -86,16 +93,16 @@ class Warehouse:
         reader = self.spark.read.schema(TABLES[table]) if table in TABLES else self.spark.read
         return reader.parquet(*(folders or self.folders(table) or [_plain_table(self.root, table)]))
 
-    def read_or_empty(self, table: str) -> DataFrame:
-        """A declared table's rows, or none if it does not exist yet."""
-        folders = self.folders(table)
+    def read_or_empty(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """A declared table's rows, or those in ``folders``; none if there are no folders."""
+        folders = self.folders(table) if folders is None else folders
         return self.read(table, folders) if folders else small_frame(self.spark, [], TABLES[table])
 
     def read_optional(self, table: str) -> DataFrame:
-        """A dimension that a job can do without: no rows, and a warning, if it cannot be read."""
+        """A dimension that a job can do without: no rows, and a warning, if any is unreadable."""
         try:
             rows = self.read(table)
-            rows.first()
+            rows.write.format("noop").mode("append").save()
         except SPARK_ERRORS as error:
             log.warning("Going on without %s, which cannot be read: %s", table, error)
             return small_frame(self.spark, [], TABLES[table])
@@ -133,11 +140,14 @@ class Warehouse:
                 manifest.tables[table] = [*self.folders(table), *folders]
             notes = {**manifest.progress, **change.progress}
             manifest.progress = {key: note for key, note in notes.items() if note is not None}
-            path = f"{self.root}/_commits/{manifest.version:010d}.json"
+            path = _commit_path(self.root, manifest.version)
             files.create_text(self.spark, path, json.dumps(asdict(manifest), indent=1))
             for table in (*change.replace, *change.append):
-                for view in manifest.progress.get(f"sql/{table}", []):
-                    self._point_view(view, table)
+                permanent = manifest.progress.get(f"sql/{table}", [])
+                views = {(self.spark, view): self for view in permanent}
+                for (_, view), shown in (views | _followers.get((self.root, table), {})).items():
+                    if shown.spark.sparkContext is self.spark.sparkContext:
+                        shown._point_view(view, table)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows``, which may be computed from it; return them as written."""
@@ -151,36 +161,56 @@ class Warehouse:
         self.commit(Change(append={table: folders}))
         return self.read(table, folders)
 
-    def compact(self, table: str, max_folders: int = MAX_FOLDERS) -> None:
-        """Rewrite a table as one folder if appends have scattered it over too many."""
-        if len(self.folders(table)) > max_folders:
-            self.replace(table, self.read(table))
+    def compact(
+        self,
+        table: str,
+        max_folders: int = MAX_FOLDERS,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Fold a table's newest folders into one if appends have scattered it over too many.
+
+        A folder is left alone while it outweighs all later ones together, so a row is rewritten
+        only each time the data around it has doubled.
+        """
+        folders = self.folders(table)
+        if len(folders) <= max_folders:
+            return
+        sizes = [files.stored_size(self.spark, folder) for folder in folders]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2)
+        folded = self.stage(table, merge(self.read(table, folders[first:])).hint("rebalance"))
+        self.commit(Change(replace={table: folders[:first] + folded}))
 
     def sql_names(self, tables: Iterable[str], database: str | None = None) -> dict[str, str]:
-        """Names under which SQL sees the tables' current rows, now and after every later commit.
+        """Names under which SQL sees the tables' current rows, now and after later changes.
 
-        They are views in the catalog's ``database``, or temporary views if none is given.
+        They are views in the catalog's ``database``, or temporary views if none is given. They
+        follow the files of plain tables, and this application's commits here or in the original of
+        a copy. Permanent ones also follow other applications' commits here.
         """
         prefix = f"{database}." if database else ""
         suffix = hashlib.sha256(self.root.encode()).hexdigest()[:12]
         names = {table: f"{prefix}{table}_{suffix}" for table in tables}
-        notes = {}
-        for table, view in names.items():
-            self._point_view(view, table)
-            notes[f"sql/{table}"] = sorted({view, *(self.progress(f"sql/{table}") or [])})
-        self.commit(Change(progress=notes))
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            notes = {
+                f"sql/{table}": sorted({view, *(self.progress(f"sql/{table}") or [])})
+                for table, view in names.items()
+            }
+            self.commit(Change(progress=notes))
+        for root, _ in self._layers():
+            for table, view in names.items():
+                _followers.setdefault((root, table), {})[self.spark, view] = self
+        in_parallel(self.spark, lambda table: self._point_view(names[table], table), names)
         return names
 
     def _point_view(self, view: str, table: str) -> None:
+        """Define a view as SQL text, which Spark resolves to files anew for every query."""
         rows = self.read_or_empty(table)
-        database = view.rpartition(".")[0]
-        if not database:
-            rows.createOrReplaceTempView(view)
-            return
         folders = self.folders(table) or self.stage(table, rows)
-        scans = (f"SELECT {', '.join(rows.columns)} FROM parquet.`{folder}`" for folder in folders)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(scans)}")
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in rows.dtypes)
+        scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in folders)
+        kind = "VIEW" if "." in view else "TEMPORARY VIEW"
+        self.spark.sql(f"CREATE OR REPLACE {kind} {view} AS {scans}")
 
     def _manifest(self) -> _Manifest:
         return _read_manifest(self.spark, self.root)
@@ -198,6 +228,28 @@ def _plain_table(root: str, table: str) -> str:
     return f"{root}/{table}.parquet"
 
 
+def _commit_path(root: str, version: int) -> str:
+    return f"{root}/_commits/{version:010d}.json"
+
+
+def _latest_version(spark: SparkSession, root: str) -> int:
+    """The number of the last commit, or 0. Commits are consecutive, so they are never listed."""
+
+    def exists(version: int) -> bool:
+        return version == 0 or files.exists(spark, _commit_path(root, version))
+
+    seen = _seen_versions.get(root, 0)
+    version, step = seen if exists(seen) else 0, 1
+    while exists(version + step):
+        version, step = version + step, 2 * step
+    while step := step // 2:
+        version += step * exists(version + step)
+    _seen_versions[root] = version
+    return version
+
+
 def _read_manifest(spark: SparkSession, root: str) -> _Manifest:
-    path = files.last_match(spark, f"{root}/_commits/*.json")
-    return _Manifest(**json.loads(files.read_text(spark, path))) if path else _Manifest()
+    version = _latest_version(spark, root)
+    if not version:
+        return _Manifest()
+    return _Manifest(**json.loads(files.read_text(spark, _commit_path(root, version))))

@@ -9,11 +9,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.ranking import consecutive_slices
-from tillwise.runtime import fixed_partitions
+from tillwise.runtime import fixed_partitions, materialize_as_table
 from tillwise.schemas import TABLES
 from tillwise.sources import files
 from tillwise.sources.warehouse import Warehouse
@@ -90,7 +89,7 @@ def replay(
     """Backfill a streaming job from a stored table, cut into deliveries by its first column.
 
     The job stops after each delivery and restarts from its saved progress, as it would when run by
-    a scheduler. A second replay into the same target goes on after the last delivered row.
+    a scheduler. A second replay into the same target delivers just the rows not yet delivered.
     """
     spark, folder = source.spark, f"{target.root}/replays/{start_job.__name__}"
     feed = Feed(table, f"{folder}/inbox", f"{folder}/progress")
@@ -98,8 +97,7 @@ def replay(
     order = rows.columns[0]
     if files.exists(spark, feed.inbox):
         arrived = spark.read.schema(rows.schema).parquet(feed.inbox, recursiveFileLookup=True)
-        last = arrived.agg(F.max(order)).first()[0]
-        rows = rows if last is None else rows.where(F.col(order) > last)
+        rows = materialize_as_table(rows.join(arrived.select(order), order, "left_anti"))
     for delivery in consecutive_slices(rows, order, deliveries):
         (draft,) = target.stage(table, delivery)
         files.put_in_place(spark, draft, f"{feed.inbox}/{posixpath.basename(draft)}")

@@ -17,8 +17,12 @@ from tillwise.operators.reports import FORECAST_ERRORS, forecast_actuals
 from tillwise.operators.sales import monthly_product_sales, valid_sales
 from tillwise.operators.segments import SegmentModel
 from tillwise.operators.star import sales_fact
-from tillwise.runtime import materialize
-from tillwise.sources.star_loader import LAST_FACT_ID, insert_dimensions_and_stage_facts
+from tillwise.runtime import materialize, materialize_as_table
+from tillwise.sources.star_loader import (
+    LAST_FACT_ID,
+    commit_appends,
+    insert_dimensions_and_stage_facts,
+)
 from tillwise.sources.warehouse import Change, Warehouse
 from tillwise.streaming.aggregates import running_customer_figures, running_daily_kpis
 from tillwise.streaming.feed import Feed
@@ -48,10 +52,11 @@ def start_star_load(feed: Feed, target: Warehouse) -> StreamingQuery:
     def load(raw: DataFrame, batch_id: int) -> None:
         if already_applied(target, mark, batch_id):
             return
-        inspected = materialize(inspect_lines(raw))
+        inspected = materialize_as_table(inspect_lines(raw))
         facts = sales_fact(accepted_lines(inspected))
         staged = insert_dimensions_and_stage_facts(target, inspected, facts)
-        target.commit(Change(append=staged, progress={mark: batch_id, LAST_FACT_ID: None}))
+        progress = {mark: batch_id, LAST_FACT_ID: None}
+        commit_appends(target, Change(append=staged, progress=progress))
 
     return feed.start(feed.read(target.spark), load)
 

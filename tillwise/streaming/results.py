@@ -28,7 +28,7 @@ class KeyedTable:
     """A table with one current row per ``key``.
 
     An update writes only the changed rows, tagged with their batch, and reading keeps each key's
-    newest. Updates are folded into one folder once ``max_folders`` have piled up.
+    newest. Recent updates are folded together once ``max_folders`` have piled up.
     """
 
     name: str
@@ -37,7 +37,7 @@ class KeyedTable:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current row of every key."""
-        return self._current(warehouse).drop("batch_id")
+        return self._newest(warehouse.read(self.name)).drop("batch_id")
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of the changed keys, unless this batch has been applied before."""
@@ -48,9 +48,8 @@ class KeyedTable:
         if already_applied(warehouse, mark, batch_id):
             return
         warehouse.commit(Change(append={self.name: folders}, progress={mark: batch_id}))
-        if len(warehouse.folders(self.name)) > self.max_folders:
-            warehouse.replace(self.name, self._current(warehouse))
+        warehouse.compact(self.name, self.max_folders, self._newest)
 
-    def _current(self, warehouse: Warehouse) -> DataFrame:
+    def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
-        return warehouse.read(self.name).withColumn("age", age).where("age = 1").drop("age")
+        return rows.withColumn("age", age).where("age = 1").drop("age")
