@@ -18,8 +18,8 @@ from tillwise.llm.simhash import near_duplicate_groups
 from tillwise.llm.vocabularies import BYTE_BPE, vocabulary_path
 from tillwise.plans.common import read_table
 
-# About four times the cosine that a text has with a language by chance.
-MIN_LANGUAGE_SCORE = 0.06
+# About ten times the cosine that arises by chance. A few words of a language are enough for it.
+MIN_LANGUAGE_SCORE = 0.15
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
