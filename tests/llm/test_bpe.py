@@ -79,11 +79,13 @@ def test_broken_ids_decode_as_in_the_library(spark, codec, library):
         assert text == library.decode(valid, skip_special_tokens=False)
 
 
-def test_a_full_cache_starts_afresh(vocabulary, library, monkeypatch):
-    monkeypatch.setattr("tillwise.llm.word_cache.MAX_CACHED_WORDS", 20)
+def test_words_that_share_a_slot_or_an_opening_keep_their_own_ids(vocabulary, library, monkeypatch):
+    monkeypatch.setattr("tillwise.llm.word_cache.SLOT_BITS", 3)
     cache = WordCache(vocabulary.encode)
-    for text in (prose(seed, 10) for seed in range(3)):
-        assert cache.encode(pa.array([text])).values.tolist() == library.encode(text).ids
+    alike = ["a" * length + ending for length in (1, 22, 23, 24, 30) for ending in ("", "b", "\0")]
+    for text in [*(prose(seed, 10) for seed in range(3)), *alike]:
+        for _ in range(2):
+            assert cache.encode(pa.array([text])).values.tolist() == library.encode(text).ids
 
 
 def test_an_empty_table_gives_no_rows(spark, codec):

@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwise.functions.arrays import Ragged, count_up, offsets_of, run_offsets
 from tillwise.llm.batches import array_function, share
-from tillwise.llm.word_cache import PIECE_BYTES, WordCache, cut_between
+from tillwise.llm.word_cache import PIECE_BYTES, WORD_END_MARKS, WordCache, cut_between
 from tillwise.sources import files
 
 # Vocabulary files write these bytes as themselves, and the others, in order, from U+0100 on.
@@ -172,7 +172,7 @@ def _check_supported(definition: Mapping[str, Any]) -> None:
     alters_text = definition["normalizer"] or splitter.get("add_prefix_space")
     loose_specials = any(
         any(map(token.get, ("lstrip", "rstrip", "single_word")))
-        or re.search(r"[\s.,:;!?]", token["content"])
+        or re.search(rf"[\s{re.escape(WORD_END_MARKS)}]", token["content"])
         for token in definition["added_tokens"]
     )
     if not (plain_model and plain_words) or alters_text or loose_specials:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwise.functions.arrays import Ragged, bounded_slices, offsets_of
+from tillwise.functions.arrays import Ragged, offsets_of
 from tillwise.llm.batches import Columns, map_pieces, map_tasks, share
 from tillwise.llm.frames import doc_id, with_running_total
 from tillwise.llm.wavelet import WaveletMatrix
@@ -30,7 +30,7 @@ from tillwise.operators.joins import lookup
 from tillwise.runtime import freeing_shuffles
 from tillwise.sources import files
 
-SHARD_TOKENS = 2 * 1024 * 1024
+SHARD_TOKENS = 4 * 1024 * 1024
 
 _SHARDS = (
     "shard long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
@@ -42,7 +42,7 @@ _INDEX = "shard long, n_tokens long, start long"
 # task's number above this many bits.
 _ROW_BITS = 33
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 32
 
 
 class TextEncoder:
@@ -59,12 +59,15 @@ class TextEncoder:
 
     def encode_each(self, texts: Sequence[str]) -> Ragged:
         """The ids of each string, many to a call since each call has a high fixed cost."""
-        ids, lengths = [], []
+        ids, owners, sizes = [], [], []
         for part in batched(texts, _WORDS_PER_CALL):
             encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
-        return Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+            ids += encoding.ids
+            owners += encoding.word_ids
+            sizes.append(len(encoding))
+        firsts = np.repeat(np.arange(0, len(texts), _WORDS_PER_CALL), sizes)
+        lengths = np.bincount(firsts + np.array(owners, np.int64), minlength=len(texts))
+        return Ragged(np.array(ids, np.int32), offsets_of(lengths))
 
 
 def write_token_shards(
@@ -194,16 +197,19 @@ class _Shard:
 def _build_shards(
     encoder: Broadcast, end_id: int, shard_tokens: int, pieces: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    pending: list[pa.RecordBatch] = []
+    pending, room = [], shard_tokens
     for piece in pieces:
         ids = encoder.value.encode(piece["text"])
         ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
-        encoded = piece.drop_columns("text").append_column("ids", ended.to_lists())
-        rows = pa.concat_batches([*pending, encoded])
-        *full, rest = bounded_slices(rows["ids"].value_lengths().to_numpy(), shard_tokens)
-        yield from (_shard_row(rows[part]) for part in full)
-        pending = [rows[rest]]
-    yield from map(_shard_row, pending)
+        rows, taken = piece.drop_columns("text").append_column("ids", ended.to_lists()), 0
+        while room <= ended.offsets[-1]:
+            filled = int(np.searchsorted(ended.offsets, room))
+            yield _shard_row(pa.concat_batches([*pending, rows[taken:filled]]))
+            pending, room, taken = [], ended.offsets[filled] + shard_tokens, filled
+        pending.append(rows[taken:])
+        room -= ended.offsets[-1]
+    if room < shard_tokens:
+        yield _shard_row(pa.concat_batches(pending))
 
 
 def _shard_row(rows: pa.RecordBatch) -> Columns:

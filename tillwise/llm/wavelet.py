@@ -15,6 +15,9 @@ _WORD_BITS = 64
 _BLOCK_WORDS = 8
 _BLOCK_BITS = _BLOCK_WORDS * _WORD_BITS
 
+# Whole levels are rearranged so many tokens at a time, which stay in the processor's cache.
+_CHUNK = 1 << 15
+
 
 @dataclass(frozen=True)
 class WaveletMatrix:
@@ -31,11 +34,16 @@ class WaveletMatrix:
         tokens = tokens.astype(np.min_scalar_type(largest))
         levels, blocks = largest.bit_length(), len(tokens) // _BLOCK_BITS + 1
         planes = np.zeros((levels, blocks, _BLOCK_WORDS), "<u8")
-        for level, plane in enumerate(planes):
-            ones = (tokens & (1 << (levels - 1 - level))) != 0
-            packed = np.packbits(ones, bitorder="little")
-            plane.reshape(-1).view(np.uint8)[: len(packed)] = packed
-            tokens = np.concatenate((tokens.compress(~ones), tokens.compress(ones)))
+        for level, plane in enumerate(planes.reshape(levels, -1).view(np.uint8)):
+            zeros, ones = [], []
+            for first in range(0, len(tokens) + 1, _CHUNK):
+                chunk = tokens[first : first + _CHUNK]
+                bits = (chunk & (1 << (levels - 1 - level))) != 0
+                packed = np.packbits(bits, bitorder="little")
+                plane[first // 8 :][: len(packed)] = packed
+                zeros.append(chunk.compress(~bits))
+                ones.append(chunk.compress(bits))
+            np.concatenate(zeros + ones, out=tokens)
         counts = np.bitwise_count(planes).sum(axis=2)
         return cls(len(tokens), planes, (counts.cumsum(axis=1) - counts).astype("<u4"))
 
@@ -51,12 +59,18 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, by undoing the levels from the bottom up."""
-        tokens = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
-        for shift, plane in enumerate(self.planes[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little")
-            zeros, ones = np.flatnonzero(bits == 0), np.flatnonzero(bits.view(bool))
-            below, tokens = tokens, np.empty_like(tokens)
-            tokens[zeros], tokens[ones] = below[: len(zeros)], below[len(zeros) :] | (1 << shift)
+        tokens, below = np.zeros((2, self.length), np.min_scalar_type(2 ** len(self.planes) - 1))
+        for shift, level in enumerate(reversed(range(len(self.planes)))):
+            tokens, below = below, tokens
+            sides = np.split(below, [self._zeros(level)])
+            sides[1] |= 1 << shift
+            plane = self.planes[level].reshape(-1).view(np.uint8)
+            for first in range(0, self.length, _CHUNK):
+                chunk = tokens[first : first + _CHUNK]
+                bits = np.unpackbits(plane[first // 8 :], count=len(chunk), bitorder="little")
+                for bit, side in enumerate(sides):
+                    places = np.flatnonzero(bits == bit)
+                    chunk[places], sides[bit] = side[: len(places)], side[len(places) :]
         return tokens
 
     def access(self, positions: np.ndarray) -> np.ndarray:

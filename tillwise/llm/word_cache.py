@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tillwise.functions.arrays import Ragged, offsets_of
+from tillwise.functions.arrays import Ragged, offsets_of, scramble
 
-# The more text is cut at once, the more of its words repeat.
-PIECE_BYTES = 2 * 1024 * 1024
+PIECE_BYTES = 512 * 1024
 
-MAX_CACHED_WORDS = 600_000
+# The marks before which a word ends. Those that special tokens are written with are left out.
+WORD_END_MARKS = ".,:;!?\"()*#$%&"
+
+# The cache has 2 ** SLOT_BITS slots of 64 bytes: a word of up to 23 bytes with its length, and up
+# to 9 ids with their number. Longer words are encoded each time a piece holds them.
+SLOT_BITS = 21
+_KEY_BYTES, _ID_CELLS = 24, 10
+_SLOT = np.dtype([("key", np.uint64, _KEY_BYTES // 8), ("ids", np.int32, _ID_CELLS)])
 
 _LAST_WHITE_SPACE = 0x3000
 
@@ -31,8 +39,8 @@ def _word_breaks() -> np.ndarray:
     spaces = (chr(code) for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace())
     may_end_space = _byte_set(bytes(space.encode()[-1] for space in spaces))
     before_space = np.outer(~may_end_space, _byte_set(b" \n"))
-    before_mark = np.outer(_byte_set(string.ascii_letters.encode()), _byte_set(b".,:;!?"))
-    return before_space | before_mark
+    letters, marks = _byte_set(string.ascii_letters.encode()), _byte_set(WORD_END_MARKS.encode())
+    return before_space | np.outer(letters, marks)
 
 
 _WORD_BREAKS = _word_breaks()
@@ -60,22 +68,45 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[str]], Ragged]) -> None:
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._slots: np.ndarray | None = None
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text; a null text has none."""
         words, text_offsets = cut_between(Ragged.of_bytes(texts), _WORD_BREAKS)
         encoded = words.to_binary().dictionary_encode()
-        ids = self._look_up(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return ids.take(encoded.indices.to_numpy()).joined(text_offsets)
-
-    def _look_up(self, words: list[bytes]) -> Ragged:
-        packed = list(map(self._known.get, words))
-        if missing := [index for index, ids in enumerate(packed) if ids is None]:
-            fresh = self._encode_words([words[index].decode() for index in missing])
-            for index, ids in zip(missing, fresh.to_binary().to_numpy(zero_copy_only=False)):
-                packed[index] = self._known[words[index]] = ids
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known = dict(zip(words[:MAX_CACHED_WORDS], packed))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return Ragged(ids, offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize)
+        ids, rows = self._look_up(encoded.dictionary)
+        return ids.take(rows[encoded.indices.to_numpy()]).joined(text_offsets)
+
+    def _look_up(self, words: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The ids of distinct words, and the row of each word. A new word takes over its slot."""
+        if self._slots is None:
+            self._slots = np.zeros(1 << SLOT_BITS, _SLOT)
+        spelled = Ragged.of_bytes(words)
+        keys = _padded(spelled, _KEY_BYTES).view(np.uint64)
+        places = reduce(lambda mixed, part: scramble(mixed ^ part), keys.T, 0) >> (64 - SLOT_BITS)
+        slots = self._slots.take(places.view(np.int64))
+        found = (slots["key"] == keys).all(axis=1)
+        hits, misses = np.flatnonzero(found), np.flatnonzero(~found)
+
+        unknown = words.take(misses).cast(pa.string()).to_numpy(zero_copy_only=False)
+        fresh = self._encode_words(unknown.tolist())
+        new = np.empty(len(misses), _SLOT)
+        new["key"], new["ids"] = keys[misses], _padded(fresh, _ID_CELLS)
+        fits = (spelled.lengths[misses] < _KEY_BYTES) & (fresh.lengths < _ID_CELLS)
+        self._slots[places[misses[fits]]] = new[fits]
+
+        cells = slots["ids"][hits]
+        known = cells[np.arange(_ID_CELLS) < cells[:, -1:]]
+        offsets = offsets_of(np.concatenate((cells[:, -1], fresh.lengths)))
+        rows = np.empty(len(words), np.int64)
+        rows[np.concatenate((hits, misses))] = np.arange(len(words))
+        return Ragged(np.concatenate((known, fresh.values)), offsets), rows
+
+
+def _padded(rows: Ragged, width: int) -> np.ndarray:
+    """Each row cut or padded to a width. Its last cell is its length, or the width if too long."""
+    lengths = np.minimum(rows.lengths, width)
+    cells = sliding_window_view(np.pad(rows.values, (0, width)), width)[rows.starts]
+    cells *= np.tri(width + 1, width, -1, cells.dtype)[lengths]
+    cells[:, -1] = lengths
+    return cells
