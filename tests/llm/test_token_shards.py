@@ -6,15 +6,18 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, prose, texts_frame
 from tests.support import rows_of
+from tillwise.llm.library_encoder import LibraryEncoder
 from tillwise.llm.token_shards import write_token_shards
-from tillwise.llm.vocabularies import FOLDER_VARIABLE, WORD_BPE, vocabulary_path
+from tillwise.llm.vocabularies import BYTE_BPE, FOLDER_VARIABLE, WORD_BPE, vocabulary_path
 from tillwise.llm.wavelet import WaveletMatrix
+from tillwise.llm.word_cache import WordCache
 
 END = 1
 TEXTS = [*ODD_TEXTS, *(prose(seed, 12) for seed in range(40)), prose(0, 5000, "bb")]
@@ -34,6 +37,17 @@ def test_a_matrix_answers_like_its_sequence(length, largest):
         assert matrix.count(token, length // 3, length // 2) == (middle == token).sum()
 
 
+@pytest.mark.parametrize("file", [WORD_BPE, BYTE_BPE])
+def test_words_get_the_ids_that_they_have_within_a_text(file):
+    definition = (Path(os.environ[FOLDER_VARIABLE]) / file).read_text()
+    library = Tokenizer.from_str(definition)
+    cache = WordCache(LibraryEncoder(definition).encode_words)
+    characters = map(chr, [*range(0x500), *range(0x2000, 0x2130)])
+    texts = [f"{c} a{c}\n{c}B, {c}{c}'s {c}." for c in characters]
+    expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in cache.encode(pa.array(texts))] == expected
+
+
 @pytest.fixture(scope="module")
 def expected():
     library = Tokenizer.from_file(str(Path(os.environ[FOLDER_VARIABLE]) / WORD_BPE))

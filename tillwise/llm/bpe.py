@@ -25,7 +25,7 @@ from tillwise.sources import files
 
 # Vocabulary files write these bytes as themselves, and the others, in order, from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_TO_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=0x100))
+BYTE_OF_LETTER = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=0x100))
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -97,10 +97,10 @@ class Vocabulary:
         self._ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)
         self._keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
 
-    def encode(self, texts: list[str]) -> Ragged:
+    def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         words, counts, specials = [], [], {}
-        for text in texts:
+        for text in texts.to_pylist():
             before = len(words)
             for part in self._special_pattern.split(text):
                 if part in self._special:
@@ -154,7 +154,7 @@ class Vocabulary:
 
 
 def _to_bytes(token: str) -> bytes:
-    return token.translate(_TO_BYTES).encode("latin-1")
+    return token.translate(BYTE_OF_LETTER).encode("latin-1")
 
 
 def _decode(spellings: Ragged, lists: pa.Array) -> pa.Array:

@@ -12,18 +12,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillwise.functions.arrays import Ragged, offsets_of
 from tillwise.llm.batches import Columns, map_pieces, map_tasks, share
 from tillwise.llm.frames import doc_id, with_running_total
+from tillwise.llm.library_encoder import LibraryEncoder
 from tillwise.llm.wavelet import WaveletMatrix
 from tillwise.llm.word_cache import PIECE_BYTES, WordCache
 from tillwise.operators.joins import lookup
@@ -42,33 +41,6 @@ _INDEX = "shard long, n_tokens long, start long"
 # task's number above this many bits.
 _ROW_BITS = 33
 
-_WORDS_PER_CALL = 32
-
-
-class TextEncoder:
-    """Encodes texts with the ``tokenizers`` library, adding no special tokens."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text; a null text has none."""
-        return self.encode_each(texts.fill_null("").to_pylist())
-
-    def encode_each(self, texts: Sequence[str]) -> Ragged:
-        """The ids of each string, many to a call since each call has a high fixed cost."""
-        ids, owners, sizes = [], [], []
-        for part in batched(texts, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners += encoding.word_ids
-            sizes.append(len(encoding))
-        firsts = np.repeat(np.arange(0, len(texts), _WORDS_PER_CALL), sizes)
-        lengths = np.bincount(firsts + np.array(owners, np.int64), minlength=len(texts))
-        return Ragged(np.array(ids, np.int32), offsets_of(lengths))
-
 
 def write_token_shards(
     documents: DataFrame,
@@ -88,8 +60,8 @@ def write_token_shards(
     if end_id < 0 or shard_tokens < 1:
         raise ValueError("The end id cannot be negative, and a shard needs at least one token")
     spark = documents.sparkSession
-    encoder = TextEncoder(files.read_text(spark, tokenizer_file))
-    shared = share(spark, WordCache(encoder.encode_each) if by_words else encoder)
+    encoder = LibraryEncoder(files.read_text(spark, tokenizer_file))
+    shared = share(spark, WordCache(encoder.encode_words) if by_words else encoder)
     ordered = documents.select(doc_id(), "text").orderBy("doc_id", F.xxhash64("text"))
     numbered = ordered.withColumn("row", F.monotonically_increasing_id())
     build = partial(_build_shards, shared, end_id, shard_tokens)

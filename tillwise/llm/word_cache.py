@@ -66,7 +66,7 @@ class WordCache:
     and keeps it from task to task.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Ragged]) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged]) -> None:
         self._encode_words = encode_words
         self._slots: np.ndarray | None = None
 
@@ -88,8 +88,7 @@ class WordCache:
         found = (slots["key"] == keys).all(axis=1)
         hits, misses = np.flatnonzero(found), np.flatnonzero(~found)
 
-        unknown = words.take(misses).cast(pa.string()).to_numpy(zero_copy_only=False)
-        fresh = self._encode_words(unknown.tolist())
+        fresh = self._encode_words(words.take(misses).cast(pa.string()))
         new = np.empty(len(misses), _SLOT)
         new["key"], new["ids"] = keys[misses], _padded(fresh, _ID_CELLS)
         fits = (spelled.lengths[misses] < _KEY_BYTES) & (fresh.lengths < _ID_CELLS)
