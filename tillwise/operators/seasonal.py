@@ -184,17 +184,21 @@ def _grid_projection(skip: str, months: int) -> Column:
 def with_grid_state(models: DataFrame) -> DataFrame:
     """Add to the result of :func:`search_arima_orders` the values and errors that forecasts need.
 
-    The first year is repeated before the series, which makes its differences 0, as in the fit.
+    The series is extended backwards such that, once differenced, it is 0 there, as in the fit.
     """
     expected = _expected_sql(
         lambda back: f"coalesce(get(extended, t - {back}), 0)",
         lambda back: f"element_at(e, -{back})",
     )
-    scored = f"filter(sequence(0, size(extended) - 1), t -> t >= {_VALUES_KEPT + 2 * SEASON})"
+    lead = 3 * SEASON
+    scored = f"filter(sequence(0, size(extended) - 1), t -> t >= {lead + SEASON})"
     errors = f"""aggregate({scored}, array_repeat(0D, {_ERRORS_KEPT}),
         (e, t) -> array_append(slice(e, 2, {_ERRORS_KEPT}), extended[t] - ({expected})))"""
-    padding = F.array_repeat(F.lit(0.0), _VALUES_KEPT)
-    extended = F.concat(padding, F.slice("series", 1, SEASON), "series")
+    extended = F.expr(f"""
+        CASE WHEN seasonal_order LIKE '_1_'
+             THEN flatten(array_repeat(slice(series, 1, {SEASON}), {lead // SEASON}))
+             ELSE array_repeat(if(nonseasonal_order LIKE '_1_', series[0], 0D), {lead})
+        END || series""")
     state = {
         "last_values": F.slice("extended", -_VALUES_KEPT, _VALUES_KEPT),
         "last_errors": F.expr(errors),
