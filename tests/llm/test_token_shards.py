@@ -41,11 +41,14 @@ def test_a_matrix_answers_like_its_sequence(length, largest):
 def test_words_get_the_ids_that_they_have_within_a_text(file):
     definition = (Path(os.environ[FOLDER_VARIABLE]) / file).read_text()
     library = Tokenizer.from_str(definition)
-    cache = WordCache(LibraryEncoder(definition).encode_words)
+    encoder = LibraryEncoder(definition)
+    cache = WordCache(encoder.encode_words, encoder.fold)
     characters = map(chr, [*range(0x500), *range(0x2000, 0x2130)])
     texts = [f"{c} a{c}\n{c}B, {c}{c}'s {c}." for c in characters]
     expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
     assert [ids.tolist() for ids in cache.encode(pa.array(texts))] == expected
+    special = "A<|endoftext|>B <|ENDOFTEXT|>"
+    assert cache.encode(pa.array([special])).values.tolist() == library.encode(special).ids
 
 
 @pytest.fixture(scope="module")

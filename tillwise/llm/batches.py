@@ -9,11 +9,13 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +31,14 @@ Columns = Mapping[str, Any]
 
 _FIELD_BYTES = 8
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 * PIECE_BYTES
+
 
 def array_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, piece_bytes: int = PIECE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that ``compute`` evaluates, piece by piece."""
+    _prefer_small_batches(SparkSession.active())
 
     def by_pieces(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
@@ -51,6 +56,7 @@ def map_tasks(
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """The rows that ``compute`` makes of each task's pieces. Columns it leaves out are null."""
+    _prefer_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -114,16 +120,27 @@ def map_groups(
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast a model of bounded size with its classes, which executors need not have."""
-    return spark.sparkContext.broadcast(_ByValue(cloudpickle.dumps(model)))
+    """Broadcast a model of bounded size with its classes, which executors need not have.
+
+    Its arrays travel compressed. They end up in NumPy's own memory, whose large pages make random
+    lookups in big tables much faster.
+    """
+    buffers: list[pickle.PickleBuffer] = []
+    pickled = cloudpickle.dumps(model, buffer_callback=buffers.append)
+    raw = (_OnArrival(zstandard.decompress, zstandard.compress(each.raw(), 1)) for each in buffers)
+    arrays = [_OnArrival(np.array, _OnArrival(memoryview, data)) for data in raw]
+    return spark.sparkContext.broadcast(_OnArrival(partial(pickle.loads, buffers=arrays), pickled))
 
 
 @dataclass(frozen=True)
-class _ByValue:
-    pickled: bytes
+class _OnArrival:
+    """Unpickles as ``restore(data)``."""
+
+    restore: Callable[[Any], Any]
+    data: Any
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (self.pickled,)
+        return self.restore, (self.data,)
 
 
 def numbers(piece: pa.RecordBatch, name: str) -> np.ndarray:
@@ -136,6 +153,12 @@ def repeated(piece: pa.RecordBatch, names: Iterable[str], rows: np.ndarray) -> d
     return {name: piece[name].take(rows) for name in names}
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that Spark holds on both sides of Python, unless the session does so."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _row_bytes(array: pa.Array) -> np.ndarray:
     if pa.types.is_struct(array.type):
         return sum(map(_row_bytes, array.flatten()))

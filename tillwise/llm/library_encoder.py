@@ -34,6 +34,9 @@ _PLAIN_WORD = r"\A[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 _RESPELLED = {byte: letter for letter, byte in BYTE_OF_LETTER.items() if byte != ord(" ")}
 _BYTE_LETTERS = "".join(chr(_RESPELLED.get(byte, byte)) for byte in range(256))
 
+_FOLD = bytes.maketrans(b"\n", b" ").lower()
+_SPECIAL_MARK = "<|"
+
 # Each call has a high fixed cost, and long inputs are slow too.
 _WORDS_PER_CALL = 32
 
@@ -60,6 +63,16 @@ class LibraryEncoder:
         lengths = np.bincount(firsts + np.array(owners, np.int64), minlength=len(texts))
         return Ragged(np.array(ids, np.int32), offsets_of(lengths))
 
+    def fold(self, texts: Ragged) -> Ragged:
+        """Without capitals and line breaks, if the tokenizer ignores them: more words repeat.
+
+        Special tokens are matched with their case, so texts that may hold one stay as they are.
+        """
+        data = texts.values.tobytes()
+        if self._plain_words is None or _SPECIAL_MARK.encode() in data:
+            return texts
+        return Ragged(np.frombuffer(data.translate(_FOLD), np.uint8), texts.offsets)
+
     def encode_words(self, words: pa.Array) -> Ragged:
         """Like :meth:`encode`, but words that need no preparing go straight to the BPE model."""
         if self._plain_words is None:
@@ -98,5 +111,5 @@ def _has_word_ends(definition: Mapping[str, Any]) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         and (definition["normalizer"] or {}).get("normalizers") == _WORD_END_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_END_SPLITTERS
-        and all("<" in token["content"] for token in definition["added_tokens"])
+        and all(_SPECIAL_MARK in token["content"] for token in definition["added_tokens"])
     )

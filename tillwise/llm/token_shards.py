@@ -37,6 +37,12 @@ _SHARDS = (
 )
 _INDEX = "shard long, n_tokens long, start long"
 
+_ONE_SHARD_PER_FILE = {
+    "maxRecordsPerFile": 1,
+    "compression": "zstd",
+    "parquet.enable.dictionary": False,
+}
+
 # A shard is named by monotonically_increasing_id() of its first row, which has the writing
 # task's number above this many bits.
 _ROW_BITS = 33
@@ -61,13 +67,13 @@ def write_token_shards(
         raise ValueError("The end id cannot be negative, and a shard needs at least one token")
     spark = documents.sparkSession
     encoder = LibraryEncoder(files.read_text(spark, tokenizer_file))
-    shared = share(spark, WordCache(encoder.encode_words) if by_words else encoder)
+    shared = share(spark, WordCache(encoder.encode_words, encoder.fold) if by_words else encoder)
     ordered = documents.select(doc_id(), "text").orderBy("doc_id", F.xxhash64("text"))
     numbered = ordered.withColumn("row", F.monotonically_increasing_id())
     build = partial(_build_shards, shared, end_id, shard_tokens)
-    writer = map_tasks(numbered, build, _SHARDS, PIECE_BYTES).write.option("maxRecordsPerFile", 1)
+    writer = map_tasks(numbered, build, _SHARDS, PIECE_BYTES).write.options(**_ONE_SHARD_PER_FILE)
     with freeing_shuffles(spark):
-        writer.parquet(f"{path}/shards", compression="zstd")
+        writer.parquet(f"{path}/shards")
     sizes = spark.read.schema(_SHARDS).parquet(f"{path}/shards").select("shard", "n_tokens")
     task = F.shiftright("shard", _ROW_BITS)
     with_running_total(sizes, "n_tokens", "start", [], "shard", task).write.parquet(f"{path}/index")

@@ -43,7 +43,24 @@ def _word_breaks() -> np.ndarray:
     return before_space | np.outer(letters, marks)
 
 
-_WORD_BREAKS = _word_breaks()
+def _short_letters() -> np.ndarray:
+    """For each two bytes, whether they spell a Latin, Greek or Cyrillic letter in either case."""
+    letters = np.zeros((256, 256), bool)
+    for character in map(chr, range(0xC0, 0x500)):
+        letters[tuple(character.encode())] = character.lower().isalpha()
+    return letters
+
+
+_WORD_BREAKS, _SHORT_LETTERS = _word_breaks(), _short_letters()
+
+
+def _cut_words(data: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Like :func:`cut_between` for word breaks, with two-byte letters counting like ASCII ones."""
+    leads = np.flatnonzero(data.values >= 0xC0)
+    shapes = data.values.copy()
+    shapes[leads[_SHORT_LETTERS[shapes[leads], shapes[leads + 1]]] + 1] = ord("a")
+    words, text_offsets = cut_between(Ragged(shapes, data.offsets), _WORD_BREAKS)
+    return Ragged(data.values, words.offsets), text_offsets
 
 
 def cut_between(data: Ragged, breaks: np.ndarray) -> tuple[Ragged, np.ndarray]:
@@ -63,16 +80,20 @@ class WordCache:
 
     That is exact for tokenizers which split at white space and punctuation themselves, and add
     nothing at the start of a text. Broadcast it: each Python worker then fills a copy of its own,
-    and keeps it from task to task.
+    and keeps it from task to task. ``fold`` may erase differences that do not change the ids.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], Ragged]) -> None:
-        self._encode_words = encode_words
+    def __init__(
+        self,
+        encode_words: Callable[[pa.Array], Ragged],
+        fold: Callable[[Ragged], Ragged] = lambda texts: texts,
+    ) -> None:
+        self._encode_words, self._fold = encode_words, fold
         self._slots: np.ndarray | None = None
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text; a null text has none."""
-        words, text_offsets = cut_between(Ragged.of_bytes(texts), _WORD_BREAKS)
+        words, text_offsets = _cut_words(self._fold(Ragged.of_bytes(texts)))
         encoded = words.to_binary().dictionary_encode()
         ids, rows = self._look_up(encoded.dictionary)
         return ids.take(rows[encoded.indices.to_numpy()]).joined(text_offsets)
