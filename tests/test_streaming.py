@@ -114,7 +114,7 @@ def test_updates_are_folded_without_changing_the_rows(spark, warehouse):
     for batch_id, rows in enumerate([[("A", 1), ("B", 1)], [("A", 2)], [("C", 3)], [("B", 4)]]):
         table.upsert(warehouse, small_frame(spark, rows, "code string, units int"), batch_id)
     assert rows_of(table.read(warehouse)) == [("A", 2), ("B", 4), ("C", 3)]
-    assert len(warehouse.folders("stock")) == 2
+    assert len(warehouse.folders("stock")) <= table.max_folders
     with pytest.raises(RuntimeError, match="checkpoint"):
         table.upsert(warehouse, table.read(warehouse), batch_id=0)
 

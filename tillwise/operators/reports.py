@@ -74,12 +74,14 @@ FORECAST_ERRORS = (
        AS error_porcentual""",
 )
 
+# The two bounds are written differently, or Spark merges them into a struct that no scan can use.
 FORECAST_ACTUALS = """
     WITH sold AS (
         SELECT stockcode AS code, trunc(fecha, 'month') AS month, sum(cantidad) AS units
         FROM {fact_ventas}
         WHERE fecha >= (SELECT trunc(min(fecha_prediccion), 'month') FROM {predicciones_mensuales})
-          AND fecha <= (SELECT last_day(max(fecha_prediccion)) FROM {predicciones_mensuales})
+          AND fecha <= (SELECT last_day(fecha_prediccion) FROM {predicciones_mensuales}
+                        ORDER BY 1 DESC LIMIT 1)
         GROUP BY ALL),
     forecasts AS (
         SELECT DISTINCT stockcode, fecha_prediccion, cantidad_predicha
