@@ -40,7 +40,7 @@ def test_matches_all_pairs_with_a_third_of_the_rows_in_one_group(spark, uncoales
     groups = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum() - 1, group, n == group) for n, group in groups.items()]
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
-    assert dedup(spark, rows, recall=1 - 1e-7, block_rows=16) == expected
+    assert dedup(spark, rows, recall=1 - 1e-7, unsplit_rows=8) == expected
 
 
 def test_recall_at_the_threshold_and_no_link_below_it(spark):

@@ -21,19 +21,27 @@ from tillwise.llm.frames import join_salted, salt, salts_used, store
 
 ENTRIES = "bucket long, id long, asks boolean, listed boolean"
 
-BLOCK_ROWS = 256
+MAX_BLOCK_ROWS = 4096
 
 _ROLES = ("asks", "listed")
 
 _PIECE_BYTES = 1024 * 1024
 
 
-def shared_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
-    """The entries of the buckets that hold a candidate pair, with the bucket's block counts."""
+def shared_buckets(entries: DataFrame, unsplit_rows: int) -> DataFrame:
+    """The entries of the buckets that hold a candidate pair, with the bucket's block counts.
+
+    Beyond ``unsplit_rows``, the number of blocks and their size both grow with the square root of
+    the bucket, which balances the size of a tile against the copies made of each entry.
+    """
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(F.greatest(F.sqrt(rows / unsplit_rows), rows / MAX_BLOCK_ROWS))
+
     salted = store(entries).select("*", salt("id"))
     buckets = salted.groupBy("bucket").agg(
         F.count("*").alias("entries"),
-        *(F.ceil(F.count_if(role) / block_rows).alias(f"{role}_blocks") for role in _ROLES),
+        *(blocks(F.count_if(role)).alias(f"{role}_blocks") for role in _ROLES),
         salts_used(),
     )
     shared = buckets.where("entries > 1 AND asks_blocks > 0 AND listed_blocks > 0")

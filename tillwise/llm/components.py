@@ -9,37 +9,35 @@ neither needs all edges of a node in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import Columns, map_pieces, numbers
+from tillwise.llm.batches import Columns, map_tasks, numbers
 from tillwise.llm.frames import attach, store
 
 EDGES = "node long, parent long"
 
-_PIECE_BYTES = 16 * 1024 * 1024
+_PIECES_AT_ONCE = 64
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component_id`` of every node that reaches a smaller one: the smallest of them.
 
-    ``edges`` has the columns ``node`` and ``parent``, in either order of size.
+    ``edges`` has the columns ``node`` and ``parent``, in either order of size. Pass a stored table:
+    Spark then packs its files into full tasks, which contract much of it before any shuffle.
     """
-    edges = edges.select(
-        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
-    )
     while True:
-        nearby = edges.hint("rebalance", "node").sortWithinPartitions("node")
-        edges = store(map_pieces(nearby, _contract, EDGES, _PIECE_BYTES))
+        edges = _contracted(edges)
         unsettled = store(_unsettled_nodes(edges))
         if unsettled.isEmpty():
             return edges.toDF("id", "component_id")
-        edges = attach(edges, unsettled.toDF("parent", "above"), ["parent"], "left").select(
-            "node", F.coalesce("above", "parent").alias("parent")
-        )
+        raised = attach(edges, unsettled.toDF("parent", "above"), ["parent"], "left")
+        raised = raised.withColumn("parent", F.coalesce("above", "parent"))
+        edges = _contracted(raised.hint("rebalance", "node").sortWithinPartitions("node"))
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
@@ -57,8 +55,12 @@ def stars(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
     return {"node": nodes[moved], "parent": nodes[root[moved]]}
 
 
-def _contract(piece: pa.RecordBatch) -> Iterator[Columns]:
-    yield stars(numbers(piece, "node"), numbers(piece, "parent"))
+def _contracted(edges: DataFrame) -> DataFrame:
+    def contract(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for some in map(pa.concat_batches, batched(pieces, _PIECES_AT_ONCE)):
+            yield stars(numbers(some, "node"), numbers(some, "parent"))
+
+    return store(map_tasks(edges.select("node", "parent"), contract, EDGES))
 
 
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import Ragged, scramble
 from tillwise.llm.batches import Columns, map_pieces, numbers
-from tillwise.llm.buckets import BLOCK_ROWS, ENTRIES, map_tiles, shared_buckets, tile_pairs
+from tillwise.llm.buckets import ENTRIES, map_tiles, shared_buckets, tile_pairs
 from tillwise.llm.components import EDGES, connected_components, stars
 from tillwise.llm.frames import attach, join_salted, salt, salts_used, store
 
+# Vectors are costly to copy, so a bucket is spread over tasks only beyond this size.
+UNSPLIT_ROWS = 256
+
 # The width of a cell, in multiples of the distance between vectors that barely link.
 _CELL_WIDTH = 4.0
 
@@ -74,7 +77,7 @@ def near_duplicate_vectors(
     within: str | None = None,
     recall: float = 0.995,
     seed: int = 0,
-    block_rows: int = BLOCK_ROWS,
+    unsplit_rows: int = UNSPLIT_ROWS,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -106,7 +109,7 @@ def near_duplicate_vectors(
     # Vectors travel only to the buckets in which they have company.
     vectors = distinct.select("id", "scope", "vector", "copies")
     entries = map_pieces(vectors, partial(_entries, hashes), f"{ENTRIES}, table int")
-    candidates = attach(shared_buckets(entries, block_rows), vectors, ["id"], "inner")
+    candidates = attach(shared_buckets(entries, unsplit_rows), vectors, ["id"], "inner")
     verify = partial(_verify, hashes, min_cosine)
     found = store(map_tiles(candidates, verify, f"{EDGES}, id long, partners long"))
 

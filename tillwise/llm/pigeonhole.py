@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import scramble
 from tillwise.llm.batches import Columns, map_pieces, numbers
-from tillwise.llm.buckets import BLOCK_ROWS, ENTRIES, map_tiles, shared_buckets, tile_pairs
+from tillwise.llm.buckets import ENTRIES, map_tiles, shared_buckets, tile_pairs
 from tillwise.llm.components import EDGES, stars
 
 BITS = 64
 
+# Entries are narrow and cheap to copy, so even modest buckets are spread over tasks.
+UNSPLIT_ROWS = 16
+
 # Candidate counts are estimated from histograms over at most this many bits each.
 _HISTOGRAM_BITS = 11
 
@@ -36,7 +39,7 @@ _PROBE_COST = 16
 _PAIRS_AT_ONCE = 1 << 18
 
 
-def hamming_links(prints: DataFrame, distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def hamming_links(prints: DataFrame, distance: int, unsplit_rows: int = UNSPLIT_ROWS) -> DataFrame:
     """Edges that connect exactly the ids whose fingerprints are joined by a chain of links.
 
     ``prints`` is a stored table of ``id`` and distinct ``fingerprint``. Only bit statistics of a
@@ -53,7 +56,7 @@ def hamming_links(prints: DataFrame, distance: int, block_rows: int = BLOCK_ROWS
     histograms = _cell_totals(prints, partial(_section_histograms, partitions), cells)
     plan = ProbePlan.fit(partitions, histograms / count, count, distance)
     entries = map_pieces(prints, plan.entries, f"{ENTRIES}, fingerprint long")
-    return map_tiles(shared_buckets(entries, block_rows), partial(_verify, distance), EDGES)
+    return map_tiles(shared_buckets(entries, unsplit_rows), partial(_verify, distance), EDGES)
 
 
 def group_correlated_bits(both_set: np.ndarray, parts: int) -> list[np.ndarray]:

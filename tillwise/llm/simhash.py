@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import Ragged
 from tillwise.llm.batches import array_function
-from tillwise.llm.buckets import BLOCK_ROWS
 from tillwise.llm.components import connected_components
 from tillwise.llm.frames import attach, doc_id, join_salted, salt, salts_used, store
 from tillwise.llm.pigeonhole import BITS, hamming_links
@@ -43,10 +42,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def near_duplicate_groups(
-    documents: DataFrame,
-    shingle_words: int = 3,
-    max_distance: int = 2,
-    block_rows: int = BLOCK_ROWS,
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the smallest id it reaches.
 
@@ -59,7 +55,7 @@ def near_duplicate_groups(
     prints = store(fingerprints(documents, shingle_words))
     named = prints.where(F.col("doc_id").isNotNull()).select("*", salt("doc_id"))
     distinct = store(named.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), salts_used()))
-    links = hamming_links(distinct.drop("salts"), max_distance, block_rows)
+    links = store(hamming_links(distinct.drop("salts"), max_distance))
     groups = attach(distinct, connected_components(links), ["id"], "left")
     linked = join_salted(named, groups, ["fingerprint"]).select(
         "doc_id", "fingerprint", F.coalesce("component_id", "id").alias("component_id")
