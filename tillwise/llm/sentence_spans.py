@@ -92,8 +92,8 @@ def with_repeats_removed(documents: DataFrame, rule: SpanRule = SpanRule()) -> D
     """Each ``row`` as a struct, its remaining ``text``, and ``n_removed`` of its ``n_sentences``.
 
     Spans are equal if their sentences have the same words; they are compared by a 64-bit hash. The
-    first occurrence stays: the earliest in the document with the smallest id, a null id counting
-    as the largest. Rows that share an id tie, and take nothing from each other. A text that loses
+    first occurrence stays: the earliest in the document with the smallest id, null ids coming
+    last. Rows that share an id tie, and take nothing from each other. A text that loses
     no sentence is returned as it came, null or empty too. An empty table gives no rows.
     """
     texts = keyed_texts(documents)
