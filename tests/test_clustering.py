@@ -100,7 +100,7 @@ def test_training_saves_a_model_that_reproduces_its_clusters(spark, data_dir, tm
     rescored = load_segment_model(store).assign(result.select(RFM_COLUMNS))
     clusters = rows_of(result.select(*RFM_COLUMNS, "cluster_id"))
     assert rows_of(rescored.select(*RFM_COLUMNS, "cluster_id")) == clusters
-    metadata = store.read("segment_models").first().metadata
+    metadata = store.read("segment_models").sort("model_version").collect()[-1].metadata
     assert (metadata.best_k, metadata.n_customers) == (best_k, len(rows))
     assert metadata.cluster_distribution == dict(enumerate(np.bincount(labels)))
     assert metadata.feature_names == RFM_COLUMNS[1:]
