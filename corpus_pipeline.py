@@ -48,12 +48,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of sentences that occurred earlier, and drop a document that loses them all.
+    """Cut the sentence runs and passages that occurred earlier, and drop a document left empty.
 
     ``n_chars`` follows the new text. Null and empty texts have nothing to lose, and stay.
     """
     cleaned = with_repeats_removed(docs)
-    kept = cleaned.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_sentences")))
+    kept = cleaned.where((F.col("n_removed") == 0) | (F.col("text") != ""))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
     return kept.select(updated.alias("row")).select("row.*")

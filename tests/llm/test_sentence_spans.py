@@ -53,14 +53,37 @@ def test_short_phrases_stay_and_one_long_sentence_goes(spark):
     assert [text for _, text, _ in cleaned(spark, rows)] == [phrases, phrases, sentence, "Before."]
 
 
+def test_three_short_sentences_go(spark):
+    run = "Sign in here. Read our terms. Thank you."
+    rows = [(1, f"One. {run}"), (2, f"Two. {run} More.")]
+    assert cleaned(spark, rows) == [(*rows[0], 0), (2, "Two. More.", 3)]
+
+
+def test_a_passage_that_starts_and_ends_inside_a_sentence_goes(spark):
+    rows, expected = [], []
+    for seed, sizes in enumerate([(20, 3, 4, 3, 4, 3, 4, 20), (12, 14, 14, 12), (26, 26), (52,)]):
+        sentences = [prose(10 * seed + at, 1, words=(size, size)) for at, size in enumerate(sizes)]
+        passage = " ".join(" ".join(sentences).split()[1:-1])
+        first, second = f"First {passage} here.", f"Intro {seed}. Then {passage} there."
+        rows += [(2 * seed, f"{first} Again {passage} too."), (2 * seed + 1, second)]
+        expected += [
+            (2 * seed, f"{first} Again too.", len(sizes)),
+            (2 * seed + 1, f"Intro {seed}. Then there.", len(sizes)),
+        ]
+    assert cleaned(spark, rows) == expected
+
+
 def test_a_very_long_text_loses_its_own_repeat(spark):
     half = prose(5, 8000)
     assert cleaned(spark, [(1, f"{half}\n{half}")]) == [(1, half, 8000)]
 
 
-def test_odd_texts_come_back_unchanged(spark):
+def test_odd_texts_come_back_unchanged_but_for_a_copy_of_three_sentences(spark):
     rows = list(enumerate(ODD_TEXTS * 2))
-    assert cleaned(spark, rows) == [(*row, 0) for row in rows]
+    expected = [(*row, 0) for row in rows]
+    _, copy = (number for number, text in rows if len(split_sentences(text)) >= 3)
+    expected[copy] = (copy, "", 3)
+    assert cleaned(spark, rows) == expected
 
 
 def test_rows_of_one_id_tie_and_a_null_id_comes_last(spark):

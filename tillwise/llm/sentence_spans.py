@@ -1,8 +1,11 @@
 """Removing repeated passages by sliding spans of sentences (after Raffel et al., 2020).
 
 Every span is hashed, the hashes are joined over the whole corpus, and a sentence goes if it lies in
-a span that occurred earlier. Only hashes and positions are shuffled by span; a text is moved once,
-to meet its list of cuts.
+a span that occurred earlier. A long passage may start and end anywhere in a sentence, so windows of
+words are joined in the same way. Equal windows have the same *anchor*, the shorter run of words in
+them with the smallest hash, and only those whose anchor occurs twice need to be compared.
+
+Only hashes and positions are shuffled by span; a text moves to meet its windows and its cuts.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import Ragged, offsets_of
+from tillwise.functions.arrays import Ragged, offsets_of, ranges, run_offsets, scramble
 from tillwise.llm.batches import Columns, array_function, map_pieces, repeated
 from tillwise.llm.frames import (
     TEXT_KEY,
@@ -35,7 +38,14 @@ from tillwise.llm.frames import (
 # after any closing quotes and brackets.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["')\]»”’]*\s+)""")
 
+_WORD = re.compile(r"\s*\S+\s*")
+
 _DIGEST_BYTES = 8
+_LOW_HALF = np.uint64(2**32 - 1)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+_PLACES = "hash long, doc long, variant int, start int, length int"
+_SPANS = f"{_PLACES}, again boolean"
 
 
 @dataclass(frozen=True)
@@ -44,15 +54,19 @@ class SpanRule:
 
     It takes ``sentences`` sentences holding ``min_words`` words, so that strings of short phrases
     such as "Yes. No. Thanks." stay; or any number of sentences holding ``sure_words`` words.
+    A passage of ``passage_words`` words is long enough wherever its sentences start and end.
     """
 
     sentences: int = 3
-    min_words: int = 25
+    min_words: int = 6
     sure_words: int = 40
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.sure_words:
             raise ValueError("A span needs a sentence, and 1 <= min_words <= sure_words")
+        if self.passage_words < 1:
+            raise ValueError("A passage needs a word")
 
     def spans(self, word_counts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the shortest such runs from and up to each sentence, in order.
@@ -93,13 +107,37 @@ def with_repeats_removed(documents: DataFrame, rule: SpanRule = SpanRule()) -> D
 
     Spans are equal if their sentences have the same words; they are compared by a 64-bit hash. The
     first occurrence stays: the earliest in the document with the smallest id, null ids coming
-    last. Rows that share an id tie, and take nothing from each other. A text that loses
-    no sentence is returned as it came, null or empty too. An empty table gives no rows.
+    last. Rows that share an id tie, and take nothing from each other.
+
+    A sentence that a repeated passage covers only in part loses that part, unless it has fewer than
+    ``rule.min_words`` words and so may agree by chance. ``n_removed`` counts the sentences that go
+    wholly or in part. A text that loses nothing is returned as it came, null or empty too. An empty
+    table gives no rows.
     """
     texts = keyed_texts(documents)
-    schema = "hash long, doc long, variant int, start int, length int, again boolean"
     bare = texts.select(*TEXT_KEY, "row.text")
-    spans = store(map_pieces(bare, partial(_hash_spans, rule), schema))
+    suspects = attach(bare, _windows_to_compare(bare, rule), TEXT_KEY, "inner")
+    passages = _later(map_pieces(suspects, partial(_hash_windows, rule), _SPANS), "passages")
+    cuts = _later(map_pieces(bare, partial(_hash_spans, rule), _SPANS), "cuts")
+    marked = attach(attach(texts, cuts, TEXT_KEY, "left"), passages, TEXT_KEY, "left")
+    result = "struct<text: string, n_sentences: long, n_removed: long>"
+    cut = array_function(partial(_cut, rule), result)
+    cleaned = marked.select("row", cut(F.struct("row.text", "cuts", "passages")).alias("cleaned"))
+    return cleaned.select("row", "cleaned.*")
+
+
+def _windows_to_compare(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """By text, the runs of ``windows`` whose anchor also occurs in another place."""
+    anchors = store(map_pieces(texts, partial(_hash_anchors, rule), _PLACES))
+    anchors = anchors.select("*", salt("doc", "start"))
+    shared = anchors.groupBy("hash").agg(F.count("*").alias("places"), salts_used())
+    shared = store(shared.where(F.col("places") > 1).drop("places"))
+    return _by_text(join_salted(anchors, shared, ["hash"]), "windows")
+
+
+def _later(hashed: DataFrame, name: str) -> DataFrame:
+    """By text, as ``name``, the places whose hash occurred earlier."""
+    spans = store(hashed)
     earliest = spans.where(~F.col("again")).select("*", salt("doc"))
     shared = earliest.groupBy("hash").agg(
         F.min("doc").alias("first_doc"), F.count("*").alias("texts"), salts_used()
@@ -107,12 +145,12 @@ def with_repeats_removed(documents: DataFrame, rule: SpanRule = SpanRule()) -> D
     shared = store(shared.where(F.col("texts") > 1).drop("texts"))
     copied = join_salted(earliest, shared, ["hash"]).where(F.col("doc") > F.col("first_doc"))
     place = [*TEXT_KEY, "start", "length"]
-    later = copied.select(place).union(spans.where("again").select(place))
-    cuts = later.groupBy(*TEXT_KEY).agg(F.collect_set(F.array("start", "length")).alias("cuts"))
-    marked = attach(texts, store(cuts), TEXT_KEY, "left")
-    cut = array_function(_cut, "struct<text: string, n_sentences: long, n_removed: long>")
-    cleaned = marked.select("row", cut(F.struct("row.text", "cuts")).alias("cleaned"))
-    return cleaned.select("row", "cleaned.*")
+    return _by_text(copied.select(place).union(spans.where("again").select(place)), name)
+
+
+def _by_text(places: DataFrame, name: str) -> DataFrame:
+    listed = F.collect_set(F.array("start", "length")).alias(name)
+    return store(places.groupBy(*TEXT_KEY).agg(listed))
 
 
 def _hash_spans(rule: SpanRule, piece: pa.RecordBatch) -> Iterator[Columns]:
@@ -125,30 +163,124 @@ def _hash_spans(rule: SpanRule, piece: pa.RecordBatch) -> Iterator[Columns]:
     bounds = zip((starts * _DIGEST_BYTES).tolist(), (ends * _DIGEST_BYTES).tolist())
     hashed = b"".join([xxhash.xxh3_64_digest(digests[start:end]) for start, end in bounds])
     hashes, rows = np.frombuffer(hashed, "<i8"), counts.row_at(starts)
-    order = np.argsort(hashes, kind="stable")
-    again = np.zeros(len(order), bool)
-    again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(rows[order]) == 0)
     yield {
         "hash": hashes,
         **repeated(piece, TEXT_KEY, rows),
         "start": starts - counts.offsets[rows],
         "length": ends - starts,
-        "again": again,
+        "again": _again(hashes, rows),
+    }
+
+
+def _hash_anchors(rule: SpanRule, piece: pa.RecordBatch) -> Iterator[Columns]:
+    """Every run of windows that share an anchor, and its hash; the leftmost anchor wins a tie."""
+    words, size = _word_hashes(piece["text"]), rule.passage_words // 3 + 1
+    starts = ranges(words.starts, np.maximum(words.lengths - rule.passage_words + 1, 0))
+    hashes = _sliding_hashes(words.values, size)
+    least = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
+    for step in _doublings(rule.passage_words - size + 1):
+        least = np.minimum(least[:-step], least[step:])
+    anchors = (least[starts] & _LOW_HALF).view(np.int64)
+    runs = run_offsets(anchors)
+    firsts = starts[runs[:-1]]
+    rows = words.row_at(firsts)
+    yield {
+        "hash": hashes[anchors[runs[:-1]]].view(np.int64),
+        **repeated(piece, TEXT_KEY, rows),
+        "start": firsts - words.offsets[rows],
+        "length": np.diff(runs),
+    }
+
+
+def _hash_windows(rule: SpanRule, piece: pa.RecordBatch) -> Iterator[Columns]:
+    """Like :func:`_hash_spans`, for the listed ``windows``, with places counted in words."""
+    words, listed = _word_hashes(piece["text"]), piece["windows"]
+    firsts, counts = Ragged.of_lists(listed.flatten()).values.reshape(-1, 2).T
+    starts = np.sort(ranges(np.repeat(words.starts, listed.value_lengths()) + firsts, counts))
+    hashes = _sliding_hashes(words.values, rule.passage_words)[starts].view(np.int64)
+    rows = words.row_at(starts)
+    yield {
+        "hash": hashes,
+        **repeated(piece, TEXT_KEY, rows),
+        "start": starts - words.offsets[rows],
+        "length": np.full(len(starts), rule.passage_words),
+        "again": _again(hashes, rows),
     }
 
 
-def _cut(marked: pa.StructArray) -> pa.Array:
+def _word_hashes(texts: pa.Array) -> Ragged:
+    words = [" ".join((text or "").split()).encode().split() for text in texts.to_pylist()]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
+    return Ragged(hashes, offsets_of(list(map(len, words))).astype(np.int64))
+
+
+def _sliding_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every ``size`` consecutive ones."""
+    for step in _doublings(size):
+        hashes = scramble(hashes[:-step] * _SPREAD + hashes[step:])
+    return hashes
+
+
+def _doublings(size: int) -> Iterator[int]:
+    """The steps by which a window of one grows to ``size``, at most doubling each time."""
+    covered = 1
+    while step := min(covered, size - covered):
+        yield step
+        covered += step
+
+
+def _again(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Whether each hash came before in the same row."""
+    order = np.argsort(hashes, kind="stable")
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(rows[order]) == 0)
+    return again
+
+
+def _cut(rule: SpanRule, marked: pa.StructArray) -> pa.Array:
     texts, totals, losses = [], [], []
-    for text, cuts in zip(marked.field("text").to_pylist(), marked.field("cuts").to_pylist()):
-        sentences = split_sentences(text)
-        gone = {index for start, length in cuts or () for index in range(start, start + length)}
-        texts.append(_without(sentences, gone) if gone else text)
+    listed = marked.field("passages")
+    places = Ragged.of_lists(listed.flatten())
+    places = places.joined(offsets_of(listed.value_lengths().fill_null(0).to_numpy()))
+    rows = zip(marked.field("text").to_pylist(), marked.field("cuts").to_pylist(), places)
+    for text, cuts, passages in rows:
+        parts = sentences = split_sentences(text)
+        gone = hit = {at for start, length in cuts or () for at in range(start, start + length)}
+        if len(passages) and len(gone) < len(sentences):
+            divided = list(_divide(sentences, gone, _covered(text, passages), rule.min_words))
+            parts = [part for _, part, _ in divided]
+            gone = {at for at, (_, _, goes) in enumerate(divided) if goes}
+            hit = {sentence for sentence, _, goes in divided if goes}
+        texts.append(_without(parts, gone) if gone else text)
         totals.append(len(sentences))
-        losses.append(len(gone))
+        losses.append(len(hit))
     columns = [pa.array(texts, pa.string()), pa.array(totals), pa.array(losses)]
     return pa.StructArray.from_arrays(columns, ["text", "n_sentences", "n_removed"])
 
 
+def _covered(text: str, passages: np.ndarray) -> bytes:
+    """A flag for each character: whether it is of a passage's word or the space after that."""
+    sizes = np.fromiter(map(len, _WORD.findall(text)), np.int64)
+    starts, lengths = passages.reshape(-1, 2).T
+    begun, ended = (np.bincount(at, minlength=len(sizes) + 1) for at in (starts, starts + lengths))
+    return np.repeat(np.cumsum(begun - ended)[:-1] > 0, sizes).tobytes()
+
+
+def _divide(
+    sentences: Sequence[str], gone: set[int], covered: bytes, min_words: int
+) -> Iterator[tuple[int, str, bool]]:
+    """The sentences parted at the passages' edges: each part's sentence, text and if it goes."""
+    end = 0
+    for index, sentence in enumerate(sentences):
+        flags = covered[end : (end := end + len(sentence))]
+        if index in gone or 0 not in flags or 1 not in flags:
+            yield index, sentence, index in gone or 1 in flags
+            continue
+        for start, stop in pairwise(run_offsets(np.frombuffer(flags, bool)).tolist()):
+            part = sentence[start:stop]
+            yield index, part, flags[start] == 1 and len(part.split()) >= min_words
+
+
 def _without(sentences: Sequence[str], gone: set[int]) -> str:
     """Join the other sentences, keeping the line break of a line that loses only its end."""
     kept: list[str] = []
