@@ -13,6 +13,7 @@ from tests.llm.brute_force import words_of
 from tests.llm.corpora import ODD_TEXTS, prose, texts_frame
 from tests.support import assert_same_rows, rows_of
 from tillwise.functions.arrays import Ragged
+from tillwise.llm import lm_scoring
 from tillwise.llm.context_mixing import ContextHasher, Counts
 from tillwise.llm.lm_scoring import CorpusModel, ModelLimits, spell
 
@@ -137,6 +138,23 @@ def test_scores_are_the_same_when_the_contexts_outgrow_the_broadcast(spark, mode
     assert joined.mixer.counts is None
 
 
+def test_texts_meet_their_rare_contexts_a_part_at_a_time(spark, model, monkeypatch):
+    joined = CorpusModel(texts_frame(spark, enumerate(TRAINING)), replace(LIMITS, row_bits=4))
+    rows = [*enumerate(TRAINING[:90]), *[(None, None), (7, prose(7, 9))] * 3]
+    expected, store, sizes = rows_of(model.score(texts_frame(spark, rows))), lm_scoring.store, []
+
+    def counting_store(part):
+        stored = store(part)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(lm_scoring, "store", counting_store)
+    monkeypatch.setattr(lm_scoring, "_BUNDLE_BYTES", 10_000, raising=False)
+    assert_same_rows(rows_of(joined.score(texts_frame(spark, rows))), expected)
+    assert len(expected) == len(rows) and max(sizes) < len(rows) / 2
+    assert joined.score(texts_frame(spark, [])).count() == 0
+
+
 @pytest.mark.filterwarnings("error::RuntimeWarning")
 def test_long_texts_take_part_in_fitting_the_weights(spark):
     text = prose(900, 1500)

@@ -29,7 +29,7 @@ from tillwise.llm.context_mixing import (
 )
 from tillwise.llm.frames import store
 
-REQUESTS = "array<struct<context: int, shard: long, events: binary>>"
+REQUESTS = "bundle long, context int, shard long, events binary"
 
 _SHARD_KEY = ("context", "shard")
 _SHARD = "context int, shard long, events binary, times binary"
@@ -101,25 +101,26 @@ class ContextCounts:
         found = _by_context(map_pieces(self._table, choose, _SHARD))
         return [Counts.total(list(map(_counts_in, rows))) for rows in found]
 
-    def answers(self, bundles: DataFrame) -> DataFrame:
-        """A row for each of the ``requests`` of each ``bundle``, to be read by :func:`answered`.
+    def answers(self, requests: DataFrame) -> DataFrame:
+        """A row for each of the ``REQUESTS``, to be read by :func:`answered`.
 
         A shard is sorted ahead of its requests, which then stream past it.
         """
-        asked = bundles.select("bundle", F.inline("requests"))
-        rows = asked.unionByName(self._table, allowMissingColumns=True).repartition(*_SHARD_KEY)
+        rows = requests.unionByName(self._table, allowMissingColumns=True).repartition(*_SHARD_KEY)
         rows = rows.sortWithinPartitions(*_SHARD_KEY, F.asc_nulls_first("bundle"))
         schema = "bundle long, context int, shard long, events binary, forecasts binary"
         return map_tasks(rows, _answer, schema)
 
 
-def requests_for(events: Sequence[np.ndarray], shards: int) -> list[dict]:
-    """The ``REQUESTS`` for the forecasts of each predictor's sorted events."""
-    return [
-        {"context": context, "shard": shard, "events": _pack_sorted(wanted[places])}
+def requests_for(bundle: int, events: Sequence[np.ndarray], shards: int) -> Columns:
+    """A bundle's ``REQUESTS`` for the forecasts of each predictor's sorted events."""
+    rows = [
+        (bundle, context, shard, _pack_sorted(wanted[places]))
         for context, wanted in enumerate(events)
         for shard, places in _deal(wanted, shards)
     ]
+    names = ("bundle", *_SHARD_KEY, "events")
+    return {name: [row[index] for row in rows] for index, name in enumerate(names)}
 
 
 def answered(answers: Sequence[dict]) -> LookUp:

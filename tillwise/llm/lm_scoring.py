@@ -8,23 +8,25 @@ space and with A-Z lower-cased, followed by one end token.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwise.functions.arrays import Ragged
-from tillwise.llm.batches import PIECE_BYTES, Columns, map_pieces, map_tasks, share
+from tillwise.llm.batches import PIECE_BYTES, Columns, map_pieces, share
 from tillwise.llm.context_counts import REQUESTS, ContextCounts, answered, requests_for
 from tillwise.llm.context_mixing import ContextHasher, LookUp, MixingModel, fit_weights, in_batches
 from tillwise.llm.frames import attach, doc_id, store
+from tillwise.runtime import union_all
 
 # The end token is written as a line feed, which no word can hold.
 _SPACE, _END = b" \n"
@@ -33,6 +35,17 @@ _FOLD = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _WORD_PIECE_BYTES, _MODEL_PIECE_BYTES = 20 * PIECE_BYTES, 4 * PIECE_BYTES
 _SAMPLE_PASSAGE_BYTES = 8192
 
+# Texts are joined to their rare contexts in bundles of about this size, in so many waves.
+_BUNDLE_BYTES, _WAVES = 16 * PIECE_BYTES, 3
+
+_SCORES = (
+    "doc_id long, copies long, n_tokens long, n_known long, log_counts double, bits double, "
+    "n_bytes long, rare array<binary>"
+)
+
+# Makes rows of the shared models, a piece of texts, and any forecasts that were fetched for it.
+Reader = Callable[[Broadcast, pa.RecordBatch, LookUp | None], Iterable[Columns]]
+
 
 @dataclass(frozen=True)
 class ModelLimits:
@@ -81,8 +94,7 @@ class CorpusModel:
         ``bits_per_byte`` is the latter's cost for each byte of the space-joined tokens. Texts are
         scored whole; a null one is empty. An empty table gives no rows.
         """
-        numbered = documents.select(doc_id(), "text", F.monotonically_increasing_id().alias("row"))
-        scored = store(self._score_rows(numbered))
+        scored = self._score_rows(documents.select(doc_id(), "text"))
         rare = scored.select("row", F.explode("rare").alias("word"))
         found = attach(rare, self._vocabulary, ["word"], "inner").groupBy("row")
         extra = found.agg(
@@ -90,7 +102,8 @@ class CorpusModel:
         )
         log_total = math.log10(self.tokens + self.distinct_tokens + 1)
         log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0))
-        return attach(scored.drop("rare"), extra, ["row"], "left").select(
+        whole = attach(scored.drop("rare"), extra, ["row"], "left")
+        return _each_copy(whole).select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
@@ -100,23 +113,46 @@ class CorpusModel:
         )
 
     def _score_rows(self, rows: DataFrame) -> DataFrame:
-        """Score texts where they lie if all counts were broadcast, and else in *bundles*.
-
-        A bundle asks once for each forecast that the caches lack, and is moved to meet the answers.
+        """Store the ``_SCORES``. If all counts were broadcast, texts are scored where they lie."""
+        if self.mixer.counts is None:
+            return self._read_bundles(rows, _score_texts, _SCORES, self._shared, fetch=True)
+        single, score = rows.withColumn("copies", F.lit(1)), partial(_score_texts, self._shared)
+        return _store_waves([map_pieces(single, score, _SCORES, _WORD_PIECE_BYTES)])
+
+    def _read_bundles(
+        self, rows: DataFrame, read: Reader, schema: str, shared: Broadcast, fetch: bool
+    ) -> DataFrame:
+        """Store what ``read`` makes of all rows, which it gets in *bundles* of a bounded size.
+
+        Equal rows are merged, with their number of ``copies``, and dealt by their hash. So a
+        bundle is the same under any partitioning. To ``fetch`` the forecasts that the caches lack
+        takes several times the size of the texts in shuffle files; hence the bundles go in
+        *waves*, each of which frees its files before the next begins.
         """
-        schema = (
-            "row long, doc_id long, n_tokens long, n_known long, log_counts double, bits double, "
-            "n_bytes long, rare array<binary>"
-        )
-        if self.mixer.counts is not None:
-            return map_pieces(rows, partial(_score_texts, self._shared), schema, _WORD_PIECE_BYTES)
-        bundle = partial(_bundle, self._shared, self._contexts.shards)
-        bundles = map_pieces(rows, bundle, f"rows binary, requests {REQUESTS}", _WORD_PIECE_BYTES)
-        bundles = store(bundles.withColumn("bundle", F.monotonically_increasing_id()))
-        answers = self._contexts.answers(bundles)
-        met = answers.unionByName(bundles.drop("requests"), allowMissingColumns=True)
-        met = met.repartition("bundle").sortWithinPartitions("bundle", F.asc_nulls_last("context"))
-        return map_tasks(met, partial(_score_bundles, self._shared), schema)
+        size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+        count = size // _BUNDLE_BYTES + 1
+        dealt = rows.withColumn("bundle", F.pmod(F.xxhash64(*rows.columns), count))
+        waves, shards = min(count, _WAVES) if fetch else 1, self._contexts.shards
+        asked, made = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (REQUESTS, schema))
+
+        def ask(key: tuple[pa.Scalar, ...], bundle: pa.Table) -> pa.Table:
+            events = shared.value[0].uncached(spell(bundle["text"].combine_chunks()))
+            return pa.table(requests_for(key[0].as_py(), events, shards), schema=asked)
+
+        def read_with(bundle: pa.Table, answers: pa.Table | None) -> pa.Table:
+            fetched = None if answers is None else answered(answers.to_pylist())
+            results = read(shared, pa.concat_batches(bundle.to_batches()), fetched)
+            return pa.concat_tables(pa.table(columns, schema=made) for columns in results)
+
+        def wave(number: int) -> DataFrame:
+            own = dealt.where(F.col("bundle") % waves == number)
+            bundles = own.groupBy(own.columns).agg(F.count("*").alias("copies")).groupBy("bundle")
+            if not fetch:
+                return bundles.applyInArrow(lambda bundle: read_with(bundle, None), schema)
+            answers = self._contexts.answers(bundles.applyInArrow(ask, REQUESTS))
+            return bundles.cogroup(answers.groupBy("bundle")).applyInArrow(read_with, schema)
+
+        return _store_waves(map(wave, range(waves)))
 
 
 def spell(texts: pa.Array) -> Ragged:
@@ -170,26 +206,19 @@ def _sample(texts: DataFrame, sample_bytes: int, total_bytes: int) -> Ragged:
     return spell(chosen["text"].combine_chunks())
 
 
-def _bundle(shared: Broadcast, shards: int, piece: pa.RecordBatch) -> Iterator[Columns]:
-    """The piece as one compressed value, and its requests for forecasts."""
-    mixer, _ = shared.value
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-    with pa.ipc.new_stream(sink, piece.schema, options=options) as writer:
-        writer.write(piece)
-    requests = requests_for(mixer.uncached(spell(piece["text"])), shards)
-    yield {"rows": [sink.getvalue().to_pybytes()], "requests": [requests]}
+def _store_waves(waves: Iterable[DataFrame]) -> DataFrame:
+    """Store one wave after the other, with a ``row`` number that is unique among them all."""
+    return union_all(
+        store(rows.withColumn("row", F.monotonically_increasing_id() * _WAVES + number))
+        for number, rows in enumerate(waves)
+    )
 
 
-def _score_bundles(shared: Broadcast, pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Score bundles, each of which comes after its answers."""
-    answers = []
-    for row in (row for piece in pieces for row in piece.to_pylist()):
-        if row["rows"] is None:
-            answers.append(row)
-        else:
-            piece = pa.ipc.open_stream(row["rows"]).read_next_batch()
-            yield from _score_texts(shared, piece, answered(answers))
-            answers = []
+def _each_copy(rows: DataFrame, at_once: int = 10_000) -> DataFrame:
+    """Each row as many times as it has ``copies``, without an array of that length."""
+    left = F.explode(F.sequence("copies", F.lit(1), F.lit(-at_once)))
+    copy = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(at_once))))
+    return rows.withColumn("left", left).withColumn("copy", copy).drop("left", "copy")
 
 
 def _score_texts(
@@ -205,8 +234,8 @@ def _score_texts(
     batches = in_batches(spelled, _MODEL_PIECE_BYTES)
     bits = np.concatenate([mixer.bits(batch, fetched) for batch in batches])
     yield {
-        "row": piece["row"],
         "doc_id": piece["doc_id"],
+        "copies": piece["copies"],
         "n_tokens": every.lengths,
         "n_known": every.lengths - rare.lengths,
         "log_counts": Ragged(np.log10(counts + 1.0), offsets).sums(),
