@@ -163,6 +163,28 @@ def test_long_texts_take_part_in_fitting_the_weights(spark):
     assert np.ptp(weights) > 0.1
 
 
+def test_the_weights_are_fitted_on_all_text_however_little_a_task_holds(spark, model):
+    limits = replace(LIMITS, mixer_sample_bytes=100)
+    weights = CorpusModel(texts_frame(spark, enumerate(TRAINING)), limits).mixer.weights
+    texts = spell(pa.array([prose(seed, 2) for seed in range(700, 740)]))
+    costs = replace(model.mixer, weights=weights).bits(texts)
+    assert costs.sum() == pytest.approx(model.mixer.bits(texts).sum(), rel=0.005)
+
+
+def test_every_symbol_of_every_copy_takes_part_in_the_fit(model, monkeypatch):
+    monkeypatch.setattr("tillwise.llm.context_mixing._STRETCH_BYTES", 1001)
+    texts = spell(pa.array([prose(1, 3), prose(2, 90), None, prose(3, 4), prose(4, 5)]))
+    copies = np.array([1, 2, 3, 4, 5])
+    _, uses = model.mixer.fit_weights(texts, copies, held_bytes=100)
+    assert uses.sum() == model.mixer.hasher.contexts(texts)[0].lengths @ copies
+
+
+def test_a_left_out_occurrence_is_forecast_as_if_it_had_not_been_counted():
+    events = np.array([0x10] * 23 + [0x13, 0x25, 0x31, 0x31], np.uint64)
+    without = [Counts.of(np.delete(events, at)).forecasts(events[[at]])[0] for at in range(27)]
+    assert Counts.of(events).forecasts(events, left_out=1).tolist() == without
+
+
 def test_more_rows_than_an_event_can_name_are_refused():
     with pytest.raises(ValueError, match="row_bits"):
         ContextHasher.fit(np.zeros(256), row_bits=25)

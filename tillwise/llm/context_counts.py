@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import Ragged, run_offsets, scramble
-from tillwise.llm.batches import PIECE_BYTES, Columns, map_pieces, map_tasks, share
+from tillwise.llm.batches import PIECE_BYTES, Columns, map_pieces, map_tasks
 from tillwise.llm.context_mixing import (
     CONTEXTS,
     ContextHasher,
@@ -58,7 +58,7 @@ class ContextCounts:
         parts = map_tasks(texts, count, _SHARD, 4 * PIECE_BYTES)
         self._table = store(parts.groupBy(*_SHARD_KEY).applyInArrow(_add_up, _SHARD))
 
-    def frequent(self) -> tuple[list[ForecastCache], list[Counts] | None]:
+    def frequent(self, left_out: int = 0) -> tuple[list[ForecastCache], list[Counts] | None]:
         """Each predictor's cache of its most frequent events, and all counts if they fit too."""
         levels = map_pieces(self._table, _count_levels, "context int, level long, events long")
         sizes = levels.groupBy("level", "context").agg(F.sum("events")).collect()
@@ -72,7 +72,7 @@ class ContextCounts:
             for row in piece.to_pylist():
                 counts = _counts_in(row)
                 kept = _only(counts, _levels(counts) >= least[row["context"]])
-                forecasts = [_pack(counts.forecasts(kept.events))]
+                forecasts = [_pack(counts.forecasts(kept.events, left_out))]
                 yield {**_row(row["context"], row["shard"], kept), "forecasts": forecasts}
 
         caches, every = [], None if any(least) else []
@@ -86,22 +86,7 @@ class ContextCounts:
                 every.append(counts)
         return caches, every
 
-    def of_contexts_in(self, sample: Ragged) -> list[Counts]:
-        """Each predictor's counts of the contexts that occur in a sample of bounded size."""
-        contexts = [np.unique(context_of(own.events)) for own in self._hasher.count(sample)]
-        wanted, shards = share(self._table.sparkSession, contexts), self.shards
-
-        def choose(piece: pa.RecordBatch) -> Iterator[Columns]:
-            for row in piece.to_pylist():
-                counts, contexts = _counts_in(row), wanted.value[row["context"]]
-                contexts = contexts[_shard_of(contexts, shards) == row["shard"]]
-                kept = _only(counts, np.isin(context_of(counts.events), contexts))
-                yield _row(row["context"], row["shard"], kept)
-
-        found = _by_context(map_pieces(self._table, choose, _SHARD))
-        return [Counts.total(list(map(_counts_in, rows))) for rows in found]
-
-    def answers(self, requests: DataFrame) -> DataFrame:
+    def answers(self, requests: DataFrame, left_out: int = 0) -> DataFrame:
         """A row for each of the ``REQUESTS``, to be read by :func:`answered`.
 
         A shard is sorted ahead of its requests, which then stream past it.
@@ -109,7 +94,7 @@ class ContextCounts:
         rows = requests.unionByName(self._table, allowMissingColumns=True).repartition(*_SHARD_KEY)
         rows = rows.sortWithinPartitions(*_SHARD_KEY, F.asc_nulls_first("bundle"))
         schema = "bundle long, context int, shard long, events binary, forecasts binary"
-        return map_tasks(rows, _answer, schema)
+        return map_tasks(rows, partial(_answer, left_out), schema)
 
 
 def requests_for(bundle: int, events: Sequence[np.ndarray], shards: int) -> Columns:
@@ -169,7 +154,7 @@ def _count_levels(piece: pa.RecordBatch) -> Iterator[Columns]:
         yield {"context": [row["context"]] * len(levels), "level": levels, "events": events}
 
 
-def _answer(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _answer(left_out: int, pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     held, nothing = {}, Counts.total([])
     for piece in pieces:
         forecasts = []
@@ -179,7 +164,7 @@ def _answer(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 held = {key: _counts_in(row)}
             else:
                 events = _unpack(row["events"]).cumsum()
-                forecasts.append(_pack(held.get(key, nothing).forecasts(events)))
+                forecasts.append(_pack(held.get(key, nothing).forecasts(events, left_out)))
         asked = piece.filter(piece["bundle"].is_valid())
         kept = {name: asked[name] for name in ("bundle", *_SHARD_KEY, "events")}
         yield {**kept, "forecasts": forecasts}

@@ -74,7 +74,10 @@ _BLOCK = 128
 _STRETCH_BYTES = 1 << 18
 
 _WEIGHT_RATE, _GAIN_RATE, _DAMPING = 0.2, 0.0003, 48.0
-_FITTING_PASSES = 6
+
+# Starting weights move once in so many symbols. Texts that fall short of so many bytes in all are
+# read several times.
+_FITTING_BLOCK, _FITTING_BYTES, _FITTING_PASSES = 1 << 12, 1 << 22, 6
 
 # Amounts of work whose arrays stay in the processor's cache.
 _BYTES_AT_ONCE, _EVENTS_AT_ONCE, _LANES_AT_ONCE = 1 << 15, 1 << 14, 80
@@ -178,9 +181,10 @@ class Counts:
     @classmethod
     def of(cls, events: np.ndarray) -> Counts:
         """The counts of events in any order."""
-        events = np.sort(events)
+        events = events.astype(np.uint32 if events.max(initial=0) < 2**32 else np.uint64)
+        events.sort()
         runs = run_offsets(events)
-        return cls(events[runs[:-1]], np.diff(runs))
+        return cls(events[runs[:-1]].astype(np.uint64), np.diff(runs))
 
     @classmethod
     def total(cls, parts: Sequence[Counts]) -> Counts:
@@ -192,17 +196,22 @@ class Counts:
         runs = run_offsets(events)
         return cls(events[runs[:-1]], np.diff(offsets_of(times[order])[runs]))
 
-    def forecasts(self, events: np.ndarray) -> np.ndarray:
-        """The forecast for each event, be it counted or not. Sorted events are fastest."""
+    def forecasts(self, events: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """The forecast for each event, be it counted or not. Sorted events are fastest.
+
+        So many of the event's own occurrences as are ``left_out`` do not count towards it.
+        """
         found = np.empty(len(events), np.uint64)
         for first in range(0, len(events), _EVENTS_AT_ONCE):
             some = events[first : first + _EVENTS_AT_ONCE]
             runs = run_offsets(context_of(some))
             followers, totals = self._followers(some[runs[:-1]])
             rows = np.repeat(np.arange(len(totals)), np.diff(runs))
-            trust = (totals > 0).astype(np.uint64) + (totals >= _SURE_TIMES)
-            odds = _bit_odds(followers, rows * _SYMBOLS + (some & _LAST[1]).view(np.int64))
-            found[first : first + len(some)] = trust[rows] << 32 | odds
+            cells = rows * _SYMBOLS + (some & _LAST[1]).view(np.int64)
+            own = np.minimum(followers[cells], left_out)
+            others = totals[rows] - own
+            trust = (others > 0).astype(np.uint64) + (others >= _SURE_TIMES)
+            found[first : first + len(some)] = trust << 32 | _bit_odds(followers, cells, own)
         return found
 
     def _followers(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,31 +238,31 @@ class ForecastCache:
         # An empty slot must name an event that hashes elsewhere, and 0 hashes to the first.
         cache.slots[0, 0] = 1
         ranked = np.argsort(-counts.times, kind="stable")
-        places, firsts = np.unique(cache._places(counts.events[ranked]), return_index=True)
+        places, firsts = np.unique(_places(counts.events[ranked], size), return_index=True)
         cache.slots[places] = np.stack([counts.events, forecasts], axis=1)[ranked[firsts]]
         return cache
 
     def find(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The events' forecasts, and the positions at which one has yet to be filled in."""
-        owners, forecasts = self.slots.take(self._places(events), axis=0, mode="wrap").T
+        places = _places(events, len(self.slots))
+        owners, forecasts = self.slots.take(places, axis=0, mode="wrap").T
         return forecasts, np.flatnonzero(owners != events)
 
-    def _places(self, events: np.ndarray) -> np.ndarray:
-        return (events * _SPREAD >> 65 - len(self.slots).bit_length()).view(np.int64)
-
 
 @dataclass(frozen=True)
 class MixingModel:
     """The predictors' caches, and the weights by predictor and gate with which every text starts.
 
     It holds all ``counts`` if they are few. Otherwise the forecasts for a text's :meth:`uncached`
-    events must be fetched from where the counts are kept.
+    events must be fetched from where the counts are kept. ``left_out`` is that of
+    :meth:`Counts.forecasts`, and the cached and fetched forecasts must agree with it.
     """
 
     hasher: ContextHasher
     weights: np.ndarray
     caches: Sequence[ForecastCache]
     counts: Sequence[Counts] | None
+    left_out: int = 0
 
     def uncached(self, texts: Ragged) -> list[np.ndarray]:
         """For each predictor, the distinct events of the texts that its cache lacks, in order."""
@@ -265,32 +274,82 @@ class MixingModel:
 
     def bits(self, texts: Ragged, fetched: LookUp | None = None) -> np.ndarray:
         """The cost of each text: minus the binary logarithm of its probability."""
+        look_up = self._look_up(fetched)
+        (short, long), bits = _short_and_long(texts), np.empty(len(texts))
+        inputs, gates = _predict(self.hasher, short, look_up)
+        bits[texts.lengths <= _STRETCH_BYTES] = _mix(inputs, gates, self.weights)
+        for row, text in long.items():
+            bits[row] = self._long_bits(text, look_up)
+        return bits
+
+    def fit_weights(
+        self, texts: Ragged, copies: np.ndarray, held_bytes: int, fetched: LookUp | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Weights trained on every symbol of the texts, and how often each gate was used.
+
+        A text weighs as much as its ``copies``. The result is the mean over all gradient steps,
+        in which the later and better settled ones count more (after Polyak and Juditsky, 1992).
+        """
+        passes = min(max(_FITTING_BYTES // max(len(texts.values), 1), 1), _FITTING_PASSES)
+        weights, mean = _fresh_state(self.weights, 1)[0], self.weights.astype(np.float64)
+        uses, steps = np.zeros(_GATES), 0
+        examples = self._examples(texts, copies.astype(np.float32), held_bytes, fetched)
+        for inputs, gates, times in examples:
+            uses += np.bincount(gates, times, _GATES)
+            for first in list(range(0, len(gates), _FITTING_BLOCK)) * passes:
+                block = slice(first, first + _FITTING_BLOCK)
+                sets = gates[block].astype(np.int64)
+                odds, mixed = _mixed(inputs[:, block], weights, sets)
+                errors = 1 / (1 + np.exp(mixed.clip(-15, 15)))
+                _move_weights(weights, sets, odds, errors, times[block])
+                steps += 1
+                mean += (weights - mean) * (2 / (steps + 1))
+        return mean, uses
+
+    def _examples(
+        self, texts: Ragged, copies: np.ndarray, held_bytes: int, fetched: LookUp | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The :func:`_inputs` of all symbols and their texts' copies, a bounded part at a time."""
+        (short, long), look_up = _short_and_long(texts), self._look_up(fetched)
+        for row, text in long.items():
+            for inputs, gates in self._stretch_inputs(text, look_up):
+                yield inputs, gates, np.full(len(gates), copies[row])
+        left = copies[texts.lengths <= _STRETCH_BYTES]
+        for batch in in_batches(short, held_bytes):
+            inputs, gates = _predict(self.hasher, batch, look_up)
+            times, left = np.repeat(left[: len(batch)], gates.lengths), left[len(batch) :]
+            yield inputs[:, : len(times)], gates.values[: len(times)], times
+
+    def _look_up(self, fetched: LookUp | None) -> LookUp:
         if fetched is None and self.counts is None:
             raise ValueError("This model needs the forecasts for the uncached events")
 
         def look_up(context: int, events: np.ndarray) -> np.ndarray:
             found, lacking = self.caches[context].find(events)
             if fetched is None:
-                found[lacking] = self.counts[context].forecasts(events[lacking])
+                found[lacking] = self.counts[context].forecasts(events[lacking], self.left_out)
             else:
                 found[lacking] = fetched(context, events[lacking])
             return found
 
-        (short, long), bits = _short_and_long(texts), np.empty(len(texts))
-        inputs, gates = _predict(self.hasher, short, look_up)
-        bits[texts.lengths <= _STRETCH_BYTES] = _mix(inputs, gates, self.weights, shared=False)
-        for row, text in long.items():
-            bits[row] = self._long_bits(text, look_up)
-        return bits
+        return look_up
+
+    def _stretch_inputs(
+        self, text: np.ndarray, look_up: LookUp
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The :func:`_inputs` of each stretch of one text, which recalls from all before it."""
+        memory = np.zeros(0, np.uint64)
+        for symbols, history, events in self.hasher.stretches(text):
+            recalled = _recall(symbols, history)
+            memory = _recall_earlier(memory, symbols.values, history, *recalled)
+            yield _inputs(events, recalled, look_up)
 
     def _long_bits(self, text: np.ndarray, look_up: LookUp) -> float:
         """The cost of one text, whose stretches hand on weights, gains and what can be recalled."""
         weights, gains = _fresh_state(self.weights, 1)
-        memory, held, nats = np.zeros(0, np.uint64), [], 0.0
-        for number, (symbols, history, events) in enumerate(self.hasher.stretches(text), 1):
-            recalled = _recall(symbols, history)
-            memory = _recall_earlier(memory, symbols.values, history, *recalled)
-            inputs, gates = _padded([*held, _inputs(events, recalled, look_up)])
+        held, nats = [], 0.0
+        for number, stretch in enumerate(self._stretch_inputs(text, look_up), 1):
+            inputs, gates = _padded([*held, stretch])
             ready = size = len(gates) - _BLOCK
             if number * _STRETCH_BYTES < len(text):
                 ready -= size % _BLOCK
@@ -300,22 +359,9 @@ class MixingModel:
         return nats / math.log(2)
 
 
-def fit_weights(hasher: ContextHasher, counts: Sequence[Counts], sample: Ragged) -> np.ndarray:
-    """Starting weights from a ``sample`` of the counted texts, given the counts of its contexts.
-
-    The sample's own counts are left out, or the mixer would trust rare contexts for merely
-    remembering it.
-    """
-    own, forecasts = hasher.count(sample), []
-    for every, part in zip(counts, own):
-        rest = Counts.total([every, Counts(part.events, -part.times)])
-        # A passage cut out of a text has a few events at its ends that were never counted.
-        forecasts.append(Counts(rest.events, rest.times.clip(0)).forecasts(part.events))
-    inputs, gates = _predict(hasher, sample, listed([part.events for part in own], forecasts))
-    weights = np.full((CONTEXTS + 1, _GATES), 1 / CONTEXTS, np.float32)
-    for _ in range(_FITTING_PASSES):
-        _mix(inputs, gates, weights, shared=True)
-    return weights
+def even_weights() -> np.ndarray:
+    """The weights of a mixer that has learned nothing yet."""
+    return np.full((CONTEXTS + 1, _GATES), 1 / CONTEXTS, np.float32)
 
 
 def context_of(events: np.ndarray) -> np.ndarray:
@@ -325,7 +371,19 @@ def context_of(events: np.ndarray) -> np.ndarray:
 
 def listed(events: Sequence[np.ndarray], forecasts: Sequence[np.ndarray]) -> LookUp:
     """A look-up for just these sorted events of each predictor."""
-    return lambda context, wanted: forecasts[context][np.searchsorted(events[context], wanted)]
+    # Hashing finds most events at once; only those that lost their slot are searched for.
+    indexes = [np.zeros(4 << len(own).bit_length(), np.uint32) for own in events]
+    for own, index in zip(events, indexes):
+        index[_places(own, len(index))] = np.arange(len(own))
+
+    def look_up(context: int, wanted: np.ndarray) -> np.ndarray:
+        own, index = events[context], indexes[context]
+        at = index.take(_places(wanted, len(index))).astype(np.int64)
+        lost = np.flatnonzero(own.take(at) != wanted)
+        at[lost] = np.searchsorted(own, wanted[lost])
+        return forecasts[context].take(at)
+
+    return look_up
 
 
 def in_batches(texts: Ragged, size: int) -> list[Ragged]:
@@ -335,6 +393,11 @@ def in_batches(texts: Ragged, size: int) -> list[Ragged]:
     return [Ragged(texts.values[bounds[0] : bounds[-1]], bounds - bounds[0]) for bounds in cuts]
 
 
+def _places(events: np.ndarray, slots: int) -> np.ndarray:
+    """The slot to which each event hashes, among a power of two of them."""
+    return (events * _SPREAD >> 65 - slots.bit_length()).view(np.int64)
+
+
 def _short_and_long(texts: Ragged) -> tuple[Ragged, dict[int, np.ndarray]]:
     """The texts of at most one stretch, and the others by their row."""
     long = texts.lengths > _STRETCH_BYTES
@@ -377,11 +440,11 @@ def _padded(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     return [np.concatenate(arrays, axis=-1) for arrays in zip(*parts, zeros)]
 
 
-def _bit_odds(followers: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def _bit_odds(followers: np.ndarray, cells: np.ndarray, own: np.ndarray) -> np.ndarray:
     """For the symbol of each cell, the log-odds of each of its bits given those before, packed."""
     odds = np.empty((len(cells), _SYMBOL_BITS), np.int8)
     for bit in range(_SYMBOL_BITS):
-        ratios = (followers[cells] + 0.3) / (followers[cells ^ 1] + 0.3)
+        ratios = (followers[cells] - own + 0.3) / (followers[cells ^ 1] + 0.3)
         odds[:, bit] = np.rint(_ODDS_STEPS * np.log(ratios)).clip(-127, 127)
         followers, cells = followers[::2] + followers[1::2], cells >> 1
     return odds.view(np.uint32).ravel()
@@ -430,20 +493,17 @@ def _recall_earlier(
     return np.insert(memory, places[~known], latest[~known])
 
 
-def _mix(inputs: np.ndarray, gates: Ragged, start: np.ndarray, shared: bool) -> np.ndarray:
+def _mix(inputs: np.ndarray, gates: Ragged, start: np.ndarray) -> np.ndarray:
     """Read all texts block by block, learning on the way, and return the bits of each.
 
-    Each text is a *lane*, and lanes advance together. Each adapts its own copy of the weights
-    ``start``, or with ``shared`` they all train ``start`` itself.
+    Each text is a *lane*, and lanes advance together. Each adapts its own copy of ``start``.
     """
     longest_first = np.argsort(-gates.lengths, kind="stable")
     firsts, lengths = gates.starts[longest_first], gates.lengths[longest_first]
     blocks, nats = _blocks(inputs, gates.values), np.zeros(len(gates))
-    together = max(len(gates), 1) if shared else _LANES_AT_ONCE
-    for first in range(0, len(gates), together):
-        some = slice(first, first + together)
-        weights, gains = _fresh_state(start, len(firsts[some]))
-        state = start if shared else weights, gains
+    for first in range(0, len(gates), _LANES_AT_ONCE):
+        some = slice(first, first + _LANES_AT_ONCE)
+        state = _fresh_state(start, len(firsts[some]))
         nats[longest_first[some]] = _read_lanes(*blocks, firsts[some], lengths[some], *state)
     return nats / math.log(2)
 
@@ -468,11 +528,11 @@ def _read_lanes(
 ) -> np.ndarray:
     """The cost in nats of some lanes, longest first, given the block that starts at each symbol.
 
-    ``weights``, each lane's own or one copy for all, and ``gains`` learn in place. A lane's last
-    block runs on past its end. Those symbols cost nothing and move no weight.
+    Each lane's ``weights`` and ``gains`` learn in place. A lane's last block runs on past its end.
+    Those symbols cost nothing and move no weight.
     """
     lanes, nats = np.repeat(np.arange(len(firsts)), _BLOCK), np.zeros(len(firsts))
-    first_sets, first_gains = lanes * _GATES % weights.shape[1], (lanes * _GAINS).astype(np.int32)
+    first_sets, first_gains = lanes * _GATES, (lanes * _GAINS).astype(np.int32)
     first_inputs = np.arange(len(weights))[:, None] * (len(gates) + _BLOCK - 1)
     filled = np.tri(_BLOCK + 1, _BLOCK, -1, np.float32)
     for done in range(0, lengths[0], _BLOCK):
@@ -494,10 +554,7 @@ def _learn_block(
     first_gains: np.ndarray,
 ) -> np.ndarray:
     """The cost of the ``real`` symbols in nats; then a gradient step for weights and gains."""
-    by_bit = packed.view(np.int32)[:, None] << _BYTE_TO_TOP
-    odds = np.right_shift(by_bit, 24, out=by_bit).astype(np.float32)
-    mixed = np.einsum("pbs,ps->bs", odds, weights.take(sets, axis=1, mode="wrap"))
-    mixed *= 1 / _ODDS_STEPS
+    odds, mixed = _mixed(packed, weights, sets)
     levels = np.abs(mixed).clip(0, _GAINS - 1).astype(np.int32)
     levels = np.add(levels, first_gains, out=levels).astype(np.int64)
     against = np.negative(gains).take(levels, mode="wrap")
@@ -506,13 +563,31 @@ def _learn_block(
     inverse = against + 1
     errors = np.divide(against, inverse, out=against)
 
-    uses = np.zeros(weights.shape[1], np.float32)
-    np.add.at(uses, sets, real)
-    steps = np.einsum("pbs,bs->ps", odds, errors)
-    steps *= (_WEIGHT_RATE / _ODDS_STEPS / (uses + _DAMPING)).take(sets, mode="wrap") * real
-    for weight, step in zip(weights, steps):
-        np.add.at(weight, sets, step)
+    _move_weights(weights, sets, odds, errors, real)
     errors *= mixed
     errors *= _GAIN_RATE
     np.add.at(gains, levels.ravel(), errors.ravel())
     return np.log(inverse.prod(axis=0)) * real
+
+
+def _mixed(
+    packed: np.ndarray, weights: np.ndarray, sets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds by predictor, bit and symbol, and their weighted sums over the predictors."""
+    by_bit = packed.view(np.int32)[:, None] << _BYTE_TO_TOP
+    odds = np.right_shift(by_bit, 24, out=by_bit).astype(np.float32)
+    mixed = np.einsum("pbs,ps->bs", odds, weights.take(sets, axis=1, mode="wrap"))
+    mixed *= 1 / _ODDS_STEPS
+    return odds, mixed
+
+
+def _move_weights(
+    weights: np.ndarray, sets: np.ndarray, odds: np.ndarray, errors: np.ndarray, times: np.ndarray
+) -> None:
+    """One gradient step in place, in which each symbol counts so many ``times``."""
+    uses = np.zeros(weights.shape[1], np.float32)
+    np.add.at(uses, sets, times)
+    steps = np.einsum("pbs,bs->ps", odds, errors)
+    steps *= (_WEIGHT_RATE / _ODDS_STEPS / (uses + _DAMPING)).take(sets, mode="wrap") * times
+    for weight, step in zip(weights, steps):
+        np.add.at(weight, sets, step)

@@ -22,9 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.functions.arrays import Ragged
-from tillwise.llm.batches import PIECE_BYTES, Columns, map_pieces, share
+from tillwise.llm.batches import PIECE_BYTES, Columns, map_pieces, numbers, share
 from tillwise.llm.context_counts import REQUESTS, ContextCounts, answered, requests_for
-from tillwise.llm.context_mixing import ContextHasher, LookUp, MixingModel, fit_weights, in_batches
+from tillwise.llm.context_mixing import ContextHasher, LookUp, MixingModel, even_weights, in_batches
 from tillwise.llm.frames import attach, doc_id, store
 from tillwise.runtime import union_all
 
@@ -33,7 +33,6 @@ _SPACE, _END = b" \n"
 _FOLD = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
 _WORD_PIECE_BYTES, _MODEL_PIECE_BYTES = 20 * PIECE_BYTES, 4 * PIECE_BYTES
-_SAMPLE_PASSAGE_BYTES = 8192
 
 # Texts are joined to their rare contexts in bundles of about this size, in so many waves.
 _BUNDLE_BYTES, _WAVES = 16 * PIECE_BYTES, 3
@@ -54,8 +53,8 @@ class ModelLimits:
     The counts of at most ``frequent_words`` words are broadcast; the rare rest is joined, and so
     holds no hot key. Likewise each predictor broadcasts a cache of at most ``2 ** row_bits`` rows
     of 128 bytes, and the rest is joined; ``row_bits`` can be up to 24, and changes no score. The
-    mixer's starting weights are fitted on a hash sample of passages of all texts, of at most
-    ``mixer_sample_bytes`` in all.
+    mixer's starting weights are fitted on all texts, of which a task takes up about
+    ``mixer_sample_bytes`` at a time.
     """
 
     frequent_words: int = 400_000
@@ -81,8 +80,7 @@ class CorpusModel:
 
         hasher = ContextHasher.fit(_byte_counts(frequent), limits.row_bits)
         self._contexts = ContextCounts(texts, spell, hasher, total_bytes)
-        sample = _sample(texts, limits.mixer_sample_bytes, total_bytes)
-        weights = fit_weights(hasher, self._contexts.of_contexts_in(sample), sample)
+        weights = self._fit_weights(texts, hasher, limits.mixer_sample_bytes)
         self.mixer = MixingModel(hasher, weights, *self._contexts.frequent())
         self._shared = share(training.sparkSession, (self.mixer, frequent))
 
@@ -112,27 +110,45 @@ class CorpusModel:
             (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
         )
 
+    def _fit_weights(self, texts: DataFrame, hasher: ContextHasher, held_bytes: int) -> np.ndarray:
+        """The mixer's starting weights: the mean of all bundles' fits, by their use of each gate.
+
+        Each symbol is predicted from the counts of all the others, or the mixer would trust rare
+        contexts for merely remembering it.
+        """
+        weights = even_weights()
+        model = MixingModel(hasher, weights, *self._contexts.frequent(left_out=1), left_out=1)
+        shared = share(texts.sparkSession, (model, None))
+        fit, schema = partial(_fit_texts, held_bytes), "place long, weight double, uses double"
+        fits = self._read_bundles(texts, fit, schema, model, shared).where(F.col("uses") > 0)
+        mean = F.sum(F.col("weight") * F.col("uses")) / F.sum("uses")
+        for place, weight in fits.groupBy("place").agg(mean).collect():
+            weights.flat[place] = weight
+        shared.destroy()
+        return weights
+
     def _score_rows(self, rows: DataFrame) -> DataFrame:
         """Store the ``_SCORES``. If all counts were broadcast, texts are scored where they lie."""
         if self.mixer.counts is None:
-            return self._read_bundles(rows, _score_texts, _SCORES, self._shared, fetch=True)
+            return self._read_bundles(rows, _score_texts, _SCORES, self.mixer, self._shared)
         single, score = rows.withColumn("copies", F.lit(1)), partial(_score_texts, self._shared)
         return _store_waves([map_pieces(single, score, _SCORES, _WORD_PIECE_BYTES)])
 
     def _read_bundles(
-        self, rows: DataFrame, read: Reader, schema: str, shared: Broadcast, fetch: bool
+        self, rows: DataFrame, read: Reader, schema: str, model: MixingModel, shared: Broadcast
     ) -> DataFrame:
         """Store what ``read`` makes of all rows, which it gets in *bundles* of a bounded size.
 
         Equal rows are merged, with their number of ``copies``, and dealt by their hash. So a
-        bundle is the same under any partitioning. To ``fetch`` the forecasts that the caches lack
+        bundle is the same under any partitioning. To fetch the forecasts that the caches lack
         takes several times the size of the texts in shuffle files; hence the bundles go in
         *waves*, each of which frees its files before the next begins.
         """
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
         count = size // _BUNDLE_BYTES + 1
         dealt = rows.withColumn("bundle", F.pmod(F.xxhash64(*rows.columns), count))
-        waves, shards = min(count, _WAVES) if fetch else 1, self._contexts.shards
+        fetch, shards = model.counts is None, self._contexts.shards
+        waves = min(count, _WAVES) if fetch else 1
         asked, made = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (REQUESTS, schema))
 
         def ask(key: tuple[pa.Scalar, ...], bundle: pa.Table) -> pa.Table:
@@ -149,7 +165,7 @@ class CorpusModel:
             bundles = own.groupBy(own.columns).agg(F.count("*").alias("copies")).groupBy("bundle")
             if not fetch:
                 return bundles.applyInArrow(lambda bundle: read_with(bundle, None), schema)
-            answers = self._contexts.answers(bundles.applyInArrow(ask, REQUESTS))
+            answers = self._contexts.answers(bundles.applyInArrow(ask, REQUESTS), model.left_out)
             return bundles.cogroup(answers.groupBy("bundle")).applyInArrow(read_with, schema)
 
         return _store_waves(map(wave, range(waves)))
@@ -191,21 +207,6 @@ def _byte_counts(words: pa.Table) -> np.ndarray:
     return np.bincount(spelled.values, np.repeat(counts, spelled.lengths), 256)
 
 
-def _sample(texts: DataFrame, sample_bytes: int, total_bytes: int) -> Ragged:
-    """Distinct passages, taken in the order of their hashes while they fit ``sample_bytes``."""
-    step = F.lit(max(min(_SAMPLE_PASSAGE_BYTES, sample_bytes // 4), 1))
-    encoded = texts.select(F.col("text").cast("binary")).where(F.length("text") > 0)
-    starts = F.sequence(F.lit(1), F.length("text"), step)
-    cut = F.transform(starts, lambda start: F.substring("text", start, step))
-    passages = encoded.select(F.explode(cut).alias("text"))
-    draw, size = F.pmod(F.xxhash64("text"), 2**62) / 2**62, F.octet_length("text")
-    likely = draw < 2 * sample_bytes / max(total_bytes, 1)
-    drawn = passages.where(likely).distinct()
-    filled = drawn.withColumn("filled", F.sum(size).over(Window.orderBy(draw, "text")))
-    chosen = filled.where(F.col("filled") <= sample_bytes).toArrow().sort_by("text")
-    return spell(chosen["text"].combine_chunks())
-
-
 def _store_waves(waves: Iterable[DataFrame]) -> DataFrame:
     """Store one wave after the other, with a ``row`` number that is unique among them all."""
     return union_all(
@@ -221,6 +222,20 @@ def _each_copy(rows: DataFrame, at_once: int = 10_000) -> DataFrame:
     return rows.withColumn("left", left).withColumn("copy", copy).drop("left", "copy")
 
 
+def _fit_texts(
+    held_bytes: int, shared: Broadcast, piece: pa.RecordBatch, fetched: LookUp | None
+) -> Iterator[Columns]:
+    """Each weight as fitted on the piece's texts, and on how many of their symbols."""
+    (mixer, _), piece = shared.value, piece.sort_by("text")
+    spelled, copies = spell(piece["text"]), numbers(piece, "copies")
+    weights, uses = mixer.fit_weights(spelled, copies, held_bytes, fetched)
+    yield {
+        "place": np.arange(weights.size),
+        "weight": weights.ravel(),
+        "uses": np.tile(uses, len(weights)),
+    }
+
+
 def _score_texts(
     shared: Broadcast, piece: pa.RecordBatch, fetched: LookUp | None = None
 ) -> Iterator[Columns]:
