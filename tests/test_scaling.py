@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, month, rows_of, table_of
 from tillwise.operators import joins
 from tillwise.plans import baskets, forecasting, loading, reporting, sales, segmentation
+from tillwise.sources.publishing import Scope, stage_replacement
+from tillwise.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +131,22 @@ def test_only_the_forecast_months_of_the_facts_are_read(spark, tiny_dir, capsys,
 
 def test_a_top_list_reads_only_its_own_rows_of_the_dimension(spread_session, tiny_dir, capsys):
     assert "In(stockcode" in executed_plan(sales.top_products(spread_session, tiny_dir), capsys)
+
+
+def test_replacing_forecasts_hands_no_task_all_the_new_keys(spark, warehouse, monkeypatch, capsys):
+    table, stage = "predicciones_mensuales", Warehouse.stage
+    kept = [("A", month(1), 1), ("B", month(0), 2), (None, month(0), 3), ("A", None, 4)]
+    replaced = [("A", month(0), 5), ("A", month(0), 5), (None, month(9), 6)]
+    new = table_of(spark, table, [("A", month(0), 7), ("A", month(0), 8), (None, month(0), 9)])
+    warehouse.replace(table, table_of(spark, table, kept + replaced))
+
+    def explain_and_stage(self, name, rows):
+        rows.explain()
+        return stage(self, name, rows)
+
+    monkeypatch.setattr(Warehouse, "stage", explain_and_stage)
+    update = stage_replacement(warehouse, table, new, Scope.of(table, month(6), month(6)))
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert update.rows_deleted == len(replaced)
+    assert rows_of(update.kept_rows) == rows_of(table_of(spark, table, kept))
