@@ -13,7 +13,7 @@ from tillwise.functions import arima_fit
 from tillwise.functions.arima_fit import fit_arima_orders
 from tillwise.operators import forecasts
 from tillwise.operators.sales import valid_sales
-from tillwise.operators.seasonal import search_arima_orders
+from tillwise.operators.seasonal import ARIMA_ORDERS, search_arima_orders
 from tillwise.operators.series import (
     CUSTOMERS,
     PRODUCTS,
@@ -184,3 +184,15 @@ def test_a_slow_fit_runs_until_it_settles_or_counts_as_failed(spark, monkeypatch
     slow = np.isnan(cut_short)
     assert np.isfinite(settled[slow]).any()
     assert cut_short[~slow] == pytest.approx(settled[~slow])
+
+
+def test_slow_fits_of_all_orders_share_their_steps_and_keep_their_results(monkeypatch):
+    present = np.arange(36)[:, None] < np.tile(np.arange(24, 36), 5)
+    y = np.random.default_rng(1).normal(3, 1, present.shape) * present
+    scored, step, calls = present[12:].astype(float), arima_fit._damped_step, []
+    monkeypatch.setattr(arima_fit, "_damped_step", lambda fits: calls.append(1) or step(fits))
+    together = arima_fit._solve(y, scored, ARIMA_ORDERS)
+    shared = len(calls)
+    alone = np.concatenate([arima_fit._solve(y, scored, [order]) for order in ARIMA_ORDERS])
+    assert together == pytest.approx(alone, nan_ok=True)
+    assert 3 * shared < len(calls) - shared

@@ -163,7 +163,7 @@ def publish_full_grid_forecasts(
 
     def publish(subject: Subject) -> DataFrame:
         rows = run.publish_alone(FORECAST_STAGES[subject]).drop("source")
-        published = rows.toDF("entity_key", "fecha_prediccion", "forecast_value")
+        published = rows.toDF("entity_key", "fecha_prediccion", "forecast_value").hint("merge")
         models = saved.where(F.col("kind") == subject.kind)
         months = forecasts.by_month(models, forecasts.raw_forecasts(horizon), "raw")
         keyed = months.withColumn("entity_key", F.col(subject.key).cast("string"))
