@@ -211,3 +211,20 @@ def test_publishing_mines_unless_asked_for_the_trained_rule_model(spark, tiny_di
     assert publish(tiny_dir, target=warehouse.root) == publish(tiny_dir)
     stored = publish(warehouse.root, use_rule_model=True)
     assert 0 < len(stored) == warehouse.read("rule_model").count() < 100
+
+
+def test_only_lines_of_plausible_items_are_gathered_yet_all_lines_count(spark, monkeypatch):
+    contents = [["A", "B", f"rare {n}"] for n in range(6)] + [["A", "B"]] * 3 + [["A", "A", "A"]]
+    join, gathered = itemsets._join, []
+
+    def recording_join(rows, table, key, *rest):
+        joined = join(rows, table, key, *rest)
+        if key == "item":
+            gathered.extend(row.item for row in joined.collect())
+        return joined
+
+    monkeypatch.setattr(itemsets, "_join", recording_join)
+    mined = mine_itemsets(lines_of(spark, contents), Thresholds(0.5, min_lines=3))
+    assert set(gathered) == {"A", "B"}
+    assert mined.n_baskets == 7
+    assert counts_of(mined.itemsets) == {("A",): 7, ("B",): 6, ("A", "B"): 6}
