@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, prose, texts_frame
 from tests.support import assert_same_rows, rows_of
 from tillwise.functions.arrays import Ragged
 from tillwise.llm import lm_scoring
-from tillwise.llm.context_mixing import ContextHasher, Counts
+from tillwise.llm.context_mixing import ORDERS, ContextHasher, Counts, ForecastCache
 from tillwise.llm.lm_scoring import CorpusModel, ModelLimits, spell
 
 TRAINING = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(150)), prose(0, 30)]
@@ -22,6 +22,16 @@ TRAINING = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(150)), prose(0, 30)]
 # So few words are broadcast that most are joined.
 LIMITS = ModelLimits(frequent_words=200, row_bits=15, mixer_sample_bytes=60_000)
 
+# Made up for the tests: words of every length around that of the history, and stray bytes.
+UNEVEN = [
+    b"",
+    b" ".join(b"katomineru"[length % 7 :].ljust(length, b"a")[:length] for length in range(40)),
+    b"  two  spaces and no end",
+    bytes(range(256)) * 2,
+    b"a" * 400,
+    b" ",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -185,6 +195,72 @@ def test_a_left_out_occurrence_is_forecast_as_if_it_had_not_been_counted():
     assert Counts.of(events).forecasts(events, left_out=1).tolist() == without
 
 
+def test_cache_look_ups_are_shared_among_orders_and_among_repeats(model, monkeypatch):
+    find, sizes = ForecastCache.find, []
+
+    def counting_find(cache, events):
+        sizes.append(len(events))
+        return find(cache, events)
+
+    def look_ups(action, copies):
+        sizes.clear()
+        action(spell(pa.array([prose(3, 30)] * copies)))
+        return sum(sizes)
+
+    monkeypatch.setattr(ForecastCache, "find", counting_find)
+    symbols = model.mixer.hasher.contexts(spell(pa.array([prose(3, 30)])))[0]
+    assert look_ups(model.mixer.bits, 1) < 1.5 * len(symbols.values)
+    assert look_ups(model.mixer.uncached, 20) == look_ups(model.mixer.uncached, 1)
+
+
+@pytest.mark.parametrize("common", [b" katomineru", b"katomineru"])
+def test_events_follow_their_definition(common):
+    hasher = ContextHasher.fit(np.bincount(list(common), minlength=256), row_bits=4)
+
+    def digits(data):
+        cells = hasher.spellings[list(data)].view(np.uint8)
+        return "".join(f"{cell % 16:x}" for cell in cells if cell != 0xFF)
+
+    expected = []
+    for text in UNEVEN:
+        history, word = "", digits(b" " * 16)
+        for byte in text:
+            for symbol in digits([byte]):
+                history, word = history + symbol, word + symbol
+                contexts = [*(history[-order - 1 :] for order in ORDERS), word[-16:]]
+                expected.append([int(context, 16) for context in contexts])
+            word = digits(b" " * 16) if byte == ord(" ") else word
+    events = hasher.contexts(Ragged.of_bytes(pa.array(UNEVEN)))[2]
+    assert np.stack(events, axis=1).tolist() == expected
+
+
+def test_derived_counts_are_those_of_the_texts(model):
+    events = model.mixer.hasher.contexts(spell(pa.array(TRAINING)))[2]
+    for counts, seen in zip(model.mixer.counts, events, strict=True):
+        assert dict(zip(counts.events.tolist(), counts.times.tolist())) == Counter(seen.tolist())
+
+
+@pytest.mark.parametrize("stretch", [7, 101, 1 << 18])
+def test_exactly_the_events_that_reading_lacks_are_requested(model, monkeypatch, stretch):
+    monkeypatch.setattr("tillwise.llm.context_mixing._STRETCH_BYTES", stretch)
+    texts = Ragged.of_bytes(pa.array([*UNEVEN, prose(1, 5, "dd").encode(), prose(600, 9).encode()]))
+    tables = [counts.tabulated() for counts in model.mixer.counts]
+    lacked = [set() for _ in tables]
+
+    def fetched(context, events):
+        lacked[context].update(events.tolist())
+        return tables[context](events)
+
+    assert model.mixer.bits(texts, fetched).tolist() == model.mixer.bits(texts).tolist()
+    assert [events.tolist() for events in model.mixer.uncached(texts)] == list(map(sorted, lacked))
+
+
+def test_spelling_folds_only_capitals_and_white_space():
+    texts = [*UNEVEN, None, *(bytes([byte]) for byte in range(256)), b"A\tb " * 100_000, b" End"]
+    expected = [b" ".join([*(text or b"").lower().split(), b"\n"]) for text in texts]
+    assert [text.tobytes() for text in spell(pa.array(texts))] == expected
+
+
 def test_more_rows_than_an_event_can_name_are_refused():
     with pytest.raises(ValueError, match="row_bits"):
         ContextHasher.fit(np.zeros(256), row_bits=25)

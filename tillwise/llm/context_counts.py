@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import Ragged, run_offsets, scramble
-from tillwise.llm.batches import PIECE_BYTES, Columns, map_pieces, map_tasks
+from tillwise.llm.batches import PIECE_BYTES, Columns, map_pieces, map_tasks, numbers
 from tillwise.llm.context_mixing import (
     CONTEXTS,
+    ORDERS,
     ContextHasher,
     Counts,
     ForecastCache,
+    ForecastTable,
     LookUp,
+    OrderCache,
     context_of,
-    listed,
+    each_order,
 )
 from tillwise.llm.frames import store
 
@@ -37,28 +40,36 @@ _SHARD = "context int, shard long, events binary, times binary"
 # There is a shard for every so many bytes of text.
 _SHARD_TEXT_BYTES = 32 * PIECE_BYTES
 
-# A task hands on a predictor's counts whenever it holds so many.
-_HELD_EVENTS = 1 << 21
+# A task counts its events and hands the counts on whenever they take so many bytes.
+_HELD_BYTES = 1 << 26
 
 _LEVELS_PER_DOUBLING = 4
 
 
 class ContextCounts:
-    """What follows every context in about ``total_bytes`` of ``text``, as ``spell`` reads it."""
+    """What follows every context in about ``total_bytes`` of ``text``, as ``spell`` reads it.
+
+    ``vocabulary`` has the ``count`` of each spelled ``word`` of the same texts.
+    """
 
     def __init__(
         self,
         texts: DataFrame,
+        vocabulary: DataFrame,
         spell: Callable[[pa.Array], Ragged],
         hasher: ContextHasher,
         total_bytes: int,
     ) -> None:
         self._hasher, self.shards = hasher, total_bytes // _SHARD_TEXT_BYTES + 2
         count = partial(_count, spell, hasher, self.shards)
+        count_words = partial(_count_words, hasher, self.shards)
         parts = map_tasks(texts, count, _SHARD, 4 * PIECE_BYTES)
+        parts = parts.union(map_pieces(vocabulary, count_words, _SHARD, 4 * PIECE_BYTES))
         self._table = store(parts.groupBy(*_SHARD_KEY).applyInArrow(_add_up, _SHARD))
 
-    def frequent(self, left_out: int = 0) -> tuple[list[ForecastCache], list[Counts] | None]:
+    def frequent(
+        self, left_out: int = 0
+    ) -> tuple[list[ForecastCache | OrderCache], list[Counts] | None]:
         """Each predictor's cache of its most frequent events, and all counts if they fit too."""
         levels = map_pieces(self._table, _count_levels, "context int, level long, events long")
         sizes = levels.groupBy("level", "context").agg(F.sum("events")).collect()
@@ -76,14 +87,15 @@ class ContextCounts:
                 yield {**_row(row["context"], row["shard"], kept), "forecasts": forecasts}
 
         caches, every = [], None if any(least) else []
-        for rows in _by_context(map_pieces(self._table, choose, f"{_SHARD}, forecasts binary")):
-            parts = list(map(_counts_in, rows))
-            order = np.argsort(_joined([part.events for part in parts]))
-            forecasts = _joined([_unpack(row["forecasts"]) for row in rows])[order]
-            counts = Counts.total(parts)
-            caches.append(ForecastCache.of(counts, forecasts, self._hasher.slots))
+        chosen = _by_context(map_pieces(self._table, choose, f"{_SHARD}, forecasts binary"))
+        for rows, size in zip(chosen, map(self._hasher.slots_for, totals)):
+            parts = ((_counts_in(row), _unpack(row["forecasts"])) for row in rows)
+            if len(caches) == len(ORDERS) - 1:
+                caches.append(OrderCache.of(parts, size, caches))
+            else:
+                caches.append(ForecastCache.of(parts, size))
             if every is not None:
-                every.append(counts)
+                every.append(Counts.total(list(map(_counts_in, rows))))
         return caches, every
 
     def answers(self, requests: DataFrame, left_out: int = 0) -> DataFrame:
@@ -110,14 +122,12 @@ def requests_for(bundle: int, events: Sequence[np.ndarray], shards: int) -> Colu
 
 def answered(answers: Sequence[dict]) -> LookUp:
     """A look-up for the events that were requested."""
-    events, forecasts = [], []
+    tables = []
     for context in range(CONTEXTS):
         rows = [row for row in answers if row["context"] == context]
-        asked = _joined([_unpack(row["events"]).cumsum() for row in rows])
-        order = np.argsort(asked, kind="stable")
-        events.append(asked[order])
-        forecasts.append(_joined([_unpack(row["forecasts"]) for row in rows])[order])
-    return listed(events, forecasts)
+        events = _joined([_unpack(row["events"]).cumsum() for row in rows])
+        tables.append(ForecastTable(events, _joined([_unpack(row["forecasts"]) for row in rows])))
+    return lambda context, events: tables[context].find(events)[0]
 
 
 def _count(
@@ -126,20 +136,27 @@ def _count(
     shards: int,
     pieces: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
-    held: list[list[Counts]] = [[] for _ in range(CONTEXTS)]
+    """Rows of partial counts for the orders, of which only the highest is read from the texts."""
+    held: list[np.ndarray] = []
 
-    def hand_on(context: int) -> Iterator[Columns]:
-        counts, held[context] = Counts.total(held[context]), []
-        for shard, places in _deal(counts.events, shards):
-            yield _row(context, shard, _only(counts, places))
+    def hand_on() -> Iterator[Columns]:
+        highest = Counts.of(*held)
+        held.clear()
+        for context, counts in enumerate(each_order(highest)):
+            yield _rows(context, counts, shards)
 
     for piece in pieces:
-        for context, counts in enumerate(hasher.count(spell(piece["text"]))):
-            held[context].append(counts)
-            if sum(len(part.events) for part in held[context]) > _HELD_EVENTS:
-                yield from hand_on(context)
-    for context in range(CONTEXTS):
-        yield from hand_on(context)
+        held.extend(hasher.highest_order(spell(piece["text"])))
+        if sum(events.nbytes for events in held) > _HELD_BYTES:
+            yield from hand_on()
+    if held:
+        yield from hand_on()
+
+
+def _count_words(hasher: ContextHasher, shards: int, piece: pa.RecordBatch) -> Iterator[Columns]:
+    """Rows of partial counts for the word predictor, from a piece of the vocabulary."""
+    counts = hasher.count_words(Ragged.of_bytes(piece["word"]), numbers(piece, "count"))
+    yield _rows(CONTEXTS - 1, counts, shards)
 
 
 def _add_up(group: pa.Table) -> pa.Table:
@@ -155,16 +172,16 @@ def _count_levels(piece: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _answer(left_out: int, pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    held, nothing = {}, Counts.total([])
+    held, nothing = {}, Counts.total([]).tabulated(left_out)
     for piece in pieces:
         forecasts = []
         for row in piece.to_pylist():
             key = row["context"], row["shard"]
             if row["bundle"] is None:
-                held = {key: _counts_in(row)}
+                held = {key: _counts_in(row).tabulated(left_out)}
             else:
                 events = _unpack(row["events"]).cumsum()
-                forecasts.append(_pack(held.get(key, nothing).forecasts(events, left_out)))
+                forecasts.append(_pack(held.get(key, nothing)(events)))
         asked = piece.filter(piece["bundle"].is_valid())
         kept = {name: asked[name] for name in ("bundle", *_SHARD_KEY, "events")}
         yield {**kept, "forecasts": forecasts}
@@ -204,22 +221,37 @@ def _row(context: int, shard: int, counts: Counts) -> Columns:
     return {"context": [context], "shard": [shard], "events": [events], "times": [times]}
 
 
+def _rows(context: int, counts: Counts, shards: int) -> Columns:
+    dealt = dict(_deal(counts.events, shards))
+    return {
+        "context": [context] * len(dealt),
+        "shard": list(dealt),
+        "events": [_pack_sorted(counts.events[places]) for places in dealt.values()],
+        "times": [_pack(counts.times[places]) for places in dealt.values()],
+    }
+
+
 def _counts_in(row: dict) -> Counts:
     return Counts(_unpack(row["events"]).cumsum(), _unpack(row["times"]).view(np.int64))
 
 
 def _pack_sorted(events: np.ndarray) -> bytes:
-    return _pack(np.diff(events, prepend=np.uint64(0)))
+    gaps = events.copy()
+    gaps[1:] -= events[:-1]
+    return _pack(gaps)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def _pack(values: np.ndarray) -> bytes:
     """Numbers in the narrowest type that holds them, compressed, after that type's letter."""
-    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
     planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return narrow.dtype.char.encode() + zstandard.compress(planes.tobytes(), 1)
+    return narrow.dtype.char.encode() + zstandard.compress(planes.copy().tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     kind = np.dtype(chr(packed[0]))
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(kind.itemsize, -1)
-    return planes.T.copy().ravel().view(kind).astype(np.uint64)
+    wide = np.zeros((planes.shape[1], 8), np.uint8)
+    for byte, plane in enumerate(planes):
+        wide[:, byte] = plane
+    return wide.ravel().view(np.uint64)

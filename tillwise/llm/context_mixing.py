@@ -15,8 +15,10 @@ copy of its own, so its cost depends on no other text, and many texts can advanc
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from itertools import product
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -39,7 +41,11 @@ _SYMBOL_BITS = 4
 _SYMBOLS = 1 << _SYMBOL_BITS
 _HISTORY = 15
 _LAST = np.array([(1 << (_SYMBOL_BITS * count)) - 1 for count in range(_HISTORY + 1)], np.uint64)
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SPREAD, _NARROW_SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
+
+# The bits of an event whose context has so many symbols. Those of the highest order fill 32.
+_EVENT = _LAST << _SYMBOL_BITS | _LAST[1]
+_ORDER_BITS = _EVENT[list(ORDERS)].astype(np.uint32)
 
 # A cache has at most so many rows, of eight slots each.
 _MAX_ROW_BITS, _SLOT_BITS = 24, 3
@@ -55,7 +61,6 @@ _RECALL, _LONG_RECALL = 8, 15
 
 # Log-odds are stored in one byte, in steps of a twelfth.
 _ODDS_STEPS = 12
-_BYTE_TO_TOP = np.array([[24], [16], [8], [0]], np.int32)
 
 # A recalled symbol speaks for the bits it gets right, then against one, then is silent.
 _WRONG = np.arange(_SYMBOLS)[:, None] >> np.arange(_SYMBOL_BITS)
@@ -64,7 +69,8 @@ _VOTES = _VOTES.astype(np.int8).view(np.uint32).ravel()
 
 # A context is unseen, seen, or seen so often that it is sure.
 _TRUST_LEVELS, _SURE_TIMES = 3, 24
-_GATES = _TRUST_LEVELS**CONTEXTS
+_GATES, _ORDER_GATES = _TRUST_LEVELS**CONTEXTS, _TRUST_LEVELS ** (len(ORDERS) - 1)
+_ORDER_GATE_BITS = _ORDER_GATES.bit_length()
 _GAINS = 8
 
 # Learning happens once per block.
@@ -118,57 +124,112 @@ class ContextHasher:
         """How many events a predictor's cache holds at most."""
         return 1 << self.row_bits + _SLOT_BITS
 
+    def slots_for(self, events: int) -> int:
+        """The size of a cache for so many events."""
+        return min(1 << events.bit_length() + _SLOT_BITS, self.slots)
+
     def count(self, texts: Ragged) -> list[Counts]:
         """For each predictor, what follows each context of the texts."""
-        batches = [events for _, _, events in self.read(texts)]
-        return [Counts.of(np.concatenate(events)) for events in zip(*batches)]
+        words = self.count_words(texts, np.ones(len(texts), np.int64))
+        return [*each_order(Counts.of(*self.highest_order(texts))), words]
 
-    def read(self, texts: Ragged) -> Iterator[tuple[Ragged, np.ndarray, list[np.ndarray]]]:
-        """The :meth:`contexts` of the short texts in batches, and of the long ones in stretches."""
-        short, long = _short_and_long(texts)
-        yield from map(self.contexts, in_batches(short, _BYTES_AT_ONCE) or [short])
-        for text in long.values():
-            yield from self.stretches(text)
-
-    def stretches(self, text: np.ndarray) -> Iterator[tuple[Ragged, np.ndarray, list[np.ndarray]]]:
-        """The :meth:`contexts` of one text in stretches, each looking back into the one before."""
-        for start in range(0, len(text), _STRETCH_BYTES):
-            lead = max(start - _HISTORY - 1, 0)
-            data = text[lead : start + _STRETCH_BYTES]
-            symbols, history, events = self.contexts(Ragged(data, offsets_of([len(data)])))
-            skip = np.count_nonzero(self.spellings[text[lead:start]].view(np.uint8) != _UNUSED)
-            own = Ragged(symbols.values[skip:], offsets_of(symbols.lengths - skip))
-            yield own, history[skip:], [seen[skip:] for seen in events]
+    def highest_order(self, texts: Ragged) -> Iterator[np.ndarray]:
+        """The texts' events of the highest order in parts. They imply :func:`each_order`."""
+        for _, part, skip in self._parts(texts):
+            yield _windows(self.symbols(part)[0], np.uint32)[skip:]
 
-    def contexts(self, texts: Ragged) -> tuple[Ragged, np.ndarray, list[np.ndarray]]:
-        """The symbols, the packed history before each, and their events in each context."""
-        cells = self.spellings.take(texts.values).view(np.uint8)
+    def count_words(self, texts: Ragged, copies: np.ndarray) -> Counts:
+        """The word predictor's counts, with each text taken as often as it has ``copies``.
+
+        Its contexts end at spaces, so the counted words of a corpus give the same as the corpus.
+        """
+        events, times = [], []
+        for rows, part, skip in self._parts(texts):
+            symbols, _, seen = self.contexts(part)
+            events.append(seen[-1][skip:])
+            times.append(np.repeat(copies[rows], symbols.lengths)[skip:])
+        return Counts.summed(np.concatenate(events), np.concatenate(times))
+
+    def distinct(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' distinct events of the highest order, and those of the word predictor.
+
+        A word's *head*, its symbols up to the length of the history, implies all events in it. So
+        these are listed once for each distinct head, not for each occurrence.
+        """
+        highest, heads, words = [], [], []
+        for _, part, skip in self._parts(texts):
+            symbols, ends_word = self.symbols(part)
+            windows, starts_word = _windows(symbols, np.uint64), np.append(True, ends_word)
+            starts_word[symbols.offsets] = True
+            cuts = np.flatnonzero(starts_word)
+            ends = np.minimum(cuts[1:], cuts[:-1] + _HISTORY)
+            sizes = (ends - cuts[:-1]).view(np.uint64)
+            # With its first symbol on top and its size below, a head sorts beside its like.
+            packed = windows.take(ends - 1) << 64 - _SYMBOL_BITS * sizes | sizes
+            long = np.flatnonzero(ends < cuts[1:])
+            beyond = ranges(ends[long], cuts[1:][long] - ends[long])
+            highest.append(windows[skip:].astype(np.uint32))
+            heads.append(packed[ends.searchsorted(skip, side="right") :])
+            words.append(windows[beyond[beyond >= skip]])
+        heads, words = _distinct(heads), [_distinct(words)]
+        for depth in range(_HISTORY):
+            heads = heads.compress(heads & _LAST[1] > depth)
+            openings = heads >> _SYMBOL_BITS * (_HISTORY - depth)
+            words.append(_without_repeats(openings) | self._spaces[depth])
+        return _distinct(highest), np.concatenate(words)
+
+    def read(self, texts: Ragged) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """Windows and events of the short texts in batches, then of the long ones in stretches."""
+        for _, part, skip in self._parts(texts):
+            _, windows, events = self.contexts(part)
+            yield windows[skip:], [seen[skip:] for seen in events]
+
+    def symbols(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The symbols of the texts, and whether each ends a word."""
+        cells = self.spellings.take(texts.values, mode="wrap").view(np.uint8)
         flagged = Ragged(cells, 4 * texts.offsets).where(cells != _UNUSED)
         symbols = Ragged(flagged.values & (_SYMBOLS - 1), flagged.offsets)
-        history = np.zeros_like(symbols.values)
-        history[1:] = symbols.values[:-1]
-        for reach in (1, 2, 4, 8):
-            history = history.astype(f"u{reach}", copy=False)
-            history[reach:] |= history[:-reach] * _SYMBOLS**reach
-        openings = np.minimum(symbols.lengths, _HISTORY + 1)
-        history[ranges(symbols.starts, openings)] &= _LAST[count_up(openings)]
-
-        starts_word = np.append(True, flagged.values >= _ENDS_WORD)
-        starts_word[symbols.offsets] = True
+        return symbols, flagged.values >= _ENDS_WORD
+
+    def contexts(self, texts: Ragged) -> tuple[Ragged, np.ndarray, list[np.ndarray]]:
+        """The symbols of the texts, followed by their :meth:`events`."""
+        symbols, ends_word = self.symbols(texts)
+        return symbols, *self.events(symbols, ends_word)
+
+    def events(self, symbols: Ragged, ends_word: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each symbol's *window*, which packs it after its history, and its event by predictor."""
+        windows = _windows(symbols, np.uint64)
+        depths = _word_depths(symbols, ends_word)
         # What precedes a word reads as spaces, with which no word can begin.
-        depths = count_up(np.diff(np.flatnonzero(starts_word)))
-        word = history & _LAST.take(depths, mode="clip")
-        word |= self._spaces().take(depths, mode="clip")
-        contexts = [*(history & _LAST[order] for order in ORDERS), word]
-        followers = symbols.values.astype(np.uint64)
-        return symbols, history, [context << _SYMBOL_BITS | followers for context in contexts]
+        word = _EVENT.take(depths, mode="clip")
+        word &= windows
+        word |= self._spaces.take(depths, mode="clip")
+        highest = windows.astype(np.uint32)
+        return windows, [*(highest & bits for bits in _ORDER_BITS[:-1]), highest, word]
 
+    def _parts(self, texts: Ragged) -> Iterator[tuple[np.ndarray, Ragged, int]]:
+        """Bounded parts of the texts: their rows, their bytes, and how many symbols to skip.
+
+        A stretch of a long text starts with the end of the one before, to look back into it.
+        """
+        short, long = _short_and_long(texts)
+        rows = np.flatnonzero(texts.lengths <= _STRETCH_BYTES)
+        for batch in in_batches(short, _BYTES_AT_ONCE) if len(texts) else [texts]:
+            yield rows[: len(batch)], batch, 0
+            rows = rows[len(batch) :]
+        for row, text in long.items():
+            for start in range(0, len(text), _STRETCH_BYTES):
+                lead = max(start - _HISTORY - 1, 0)
+                skip = np.count_nonzero(self.spellings[text[lead:start]].view(np.uint8) != _UNUSED)
+                yield np.array([row]), _one_row(text[lead : start + _STRETCH_BYTES]), skip
+
+    @cached_property
     def _spaces(self) -> np.ndarray:
-        """A history of spaces, moved back by each possible number of symbols."""
+        """A window of spaces, moved back to make room for a symbol at each depth in its word."""
         cells = self.spellings[[ord(" ")]].view(np.uint8)
         latest_first = np.resize(cells[cells != _UNUSED][::-1] & (_SYMBOLS - 1), _HISTORY + 1)
         shifts = _SYMBOL_BITS * np.arange(_HISTORY + 1, dtype=np.uint64)
-        return (latest_first << shifts).sum() << shifts
+        return (latest_first << shifts).sum() << shifts << _SYMBOL_BITS
 
 
 @dataclass(frozen=True)
@@ -179,22 +240,45 @@ class Counts:
     times: np.ndarray
 
     @classmethod
-    def of(cls, events: np.ndarray) -> Counts:
+    def of(cls, *parts: np.ndarray) -> Counts:
         """The counts of events in any order."""
-        events = events.astype(np.uint32 if events.max(initial=0) < 2**32 else np.uint64)
+        events = np.concatenate(parts)
         events.sort()
-        runs = run_offsets(events)
-        return cls(events[runs[:-1]].astype(np.uint64), np.diff(runs))
+        firsts = np.flatnonzero(_differs_from_last(events))
+        return cls(events.take(firsts).astype(np.uint64), np.diff(firsts, append=len(events)))
 
     @classmethod
     def total(cls, parts: Sequence[Counts]) -> Counts:
         """The sum of any number of counts."""
         events = np.concatenate([np.zeros(0, np.uint64), *(part.events for part in parts)])
         times = np.concatenate([np.zeros(0, np.int64), *(part.times for part in parts)])
-        order = np.argsort(events, kind="stable")
-        events = events[order]
+        return cls.summed(events, times)
+
+    @classmethod
+    def summed(cls, events: np.ndarray, times: np.ndarray) -> Counts:
+        """The counts of events in any order, each of which occurred so many ``times``."""
+        if max(events.max(initial=0), times.view(np.uint64).max(initial=0)) < 2**32:
+            # Sorting numbers is several times faster than finding their order.
+            pairs = events << 32
+            pairs |= times.view(np.uint64)
+            pairs.sort()
+            events, times = pairs >> 32, pairs.astype(np.uint32)
+        else:
+            order = np.argsort(events)
+            events, times = events[order], times[order]
         runs = run_offsets(events)
-        return cls(events[runs[:-1]], np.diff(offsets_of(times[order])[runs]))
+        return cls(events[runs[:-1]], np.diff(offsets_of(times)[runs]))
+
+    def tabulated(self, left_out: int = 0) -> Callable[[np.ndarray], np.ndarray]:
+        """:meth:`forecasts` for many calls: those of the counted events are worked out once."""
+        table = lru_cache(lambda: ForecastTable(self.events, self.forecasts(self.events, left_out)))
+
+        def forecasts(events: np.ndarray) -> np.ndarray:
+            found, lacking = table().find(events)
+            found[lacking] = self.forecasts(events[lacking], left_out)
+            return found
+
+        return forecasts
 
     def forecasts(self, events: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The forecast for each event, be it counted or not. Sorted events are fastest.
@@ -224,6 +308,34 @@ class Counts:
         return followers, np.bincount(rows, self.times[at], len(events))
 
 
+class ForecastTable:
+    """Distinct events in any order beside their forecasts. Unlike a cache, it loses none."""
+
+    def __init__(self, events: np.ndarray, forecasts: np.ndarray) -> None:
+        # Hashing finds most events at once; only those that lost their slot are searched for.
+        self._rows = np.stack([events, forecasts], axis=1)
+        self._index = np.zeros(4 << len(events).bit_length(), np.uint32)
+        places, numbers = _places(events, len(self._index)), np.arange(len(events), dtype=np.uint32)
+        self._index[places] = numbers
+        lost = np.flatnonzero(self._index.take(places) != numbers)
+        lost = lost[np.argsort(events[lost])]
+        self._lost_events, self._lost_forecasts = events[lost], forecasts[lost]
+
+    def find(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The events' forecasts, and the positions of the events that are not in the table."""
+        if not len(self._rows):
+            return np.zeros(len(events), np.uint64), np.arange(len(events))
+        at = self._index.take(_places(events, len(self._index)), mode="wrap")
+        owners, forecasts = self._rows.take(at, axis=0, mode="wrap").T
+        lacking = np.flatnonzero(owners != events)
+        if len(lacking) and len(self._lost_events):
+            wanted = events[lacking]
+            at = self._lost_events.searchsorted(wanted)
+            forecasts[lacking] = self._lost_forecasts.take(at, mode="clip")
+            lacking = lacking[self._lost_events.take(at, mode="clip") != wanted]
+        return forecasts, lacking
+
+
 @dataclass(frozen=True)
 class ForecastCache:
     """Frequent events beside their forecasts. An event finds its own forecast or none."""
@@ -231,15 +343,17 @@ class ForecastCache:
     slots: np.ndarray
 
     @classmethod
-    def of(cls, counts: Counts, forecasts: np.ndarray, most_slots: int) -> ForecastCache:
-        """A cache in which each slot goes to the most frequent event that hashes to it."""
-        size = min(1 << len(forecasts).bit_length() + _SLOT_BITS, most_slots)
-        cache = cls(np.zeros((size, 2), np.uint64))
+    def of(cls, parts: Iterable[tuple[Counts, np.ndarray]], size: int) -> ForecastCache:
+        """A cache in which each slot goes to the most frequent event that hashes to it.
+
+        The events come in parts with their forecasts, of which only one is held at a time.
+        """
+        cache, best = cls(np.zeros((size, 2), np.uint64)), np.zeros(size, np.float32)
         # An empty slot must name an event that hashes elsewhere, and 0 hashes to the first.
         cache.slots[0, 0] = 1
-        ranked = np.argsort(-counts.times, kind="stable")
-        places, firsts = np.unique(_places(counts.events[ranked], size), return_index=True)
-        cache.slots[places] = np.stack([counts.events, forecasts], axis=1)[ranked[firsts]]
+        for counts, forecasts in parts:
+            rows = np.stack([counts.events, forecasts], axis=1)
+            _offer(cache.slots, best, _places(counts.events, size), rows, counts.times)
         return cache
 
     def find(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,6 +363,57 @@ class ForecastCache:
         return forecasts, np.flatnonzero(owners != events)
 
 
+@dataclass(frozen=True)
+class OrderCache:
+    """Frequent events of the highest order beside the forecasts of all orders, found in one go.
+
+    A slot holds each order's log-odds, then the rest of the event's hash and the orders' trust.
+    The hash is one-to-one and its top bits pick the slot, so no event is taken for another.
+    """
+
+    slots: np.ndarray
+
+    @classmethod
+    def of(
+        cls, parts: Iterable[tuple[Counts, np.ndarray]], size: int, lower: Sequence[ForecastCache]
+    ) -> OrderCache:
+        """Like :meth:`ForecastCache.of`, for events that the caches of the lower orders know."""
+        size = max(size, 1 << _ORDER_GATE_BITS)
+        # An empty slot names a trust that does not exist.
+        cache = cls(np.full((size, len(ORDERS) + 1), _ORDER_GATES, np.uint32))
+        best = np.zeros(size, np.float32)
+        for counts, forecasts in parts:
+            implied = (counts.events & bits for bits in _ORDER_BITS)
+            found, lacking = zip(*map(ForecastCache.find, lower, implied))
+            rows, (places, rests) = cls.rows([*found, forecasts]), cache._hash(counts.events)
+            rows[:, -1] |= rests
+            known = np.delete(np.arange(len(rows)), np.concatenate(lacking))
+            _offer(cache.slots, best, places[known], rows.take(known, axis=0), counts.times[known])
+        return cache
+
+    @staticmethod
+    def rows(forecasts: Sequence[np.ndarray]) -> np.ndarray:
+        """For each event, the log-odds of each order's forecast and then their joint trust."""
+        rows = np.zeros((len(forecasts[0]), len(ORDERS) + 1), np.uint32)
+        for order, forecast in enumerate(forecasts):
+            rows[:, order] = forecast
+            if order:
+                rows[:, -1] = rows[:, -1] * _TRUST_LEVELS + (forecast >> 32)
+        return rows
+
+    def find(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The events' :meth:`rows`, and the positions at which one has yet to be filled in."""
+        places, rests = self._hash(events)
+        rows = self.slots.take(places, axis=0, mode="wrap")
+        rests ^= rows[:, -1]
+        rows[:, -1] = rests
+        return rows, np.flatnonzero(rests >= _ORDER_GATES)
+
+    def _hash(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = events.astype(np.uint32, copy=False) * _NARROW_SPREAD
+        return hashes >> 33 - len(self.slots).bit_length(), hashes << _ORDER_GATE_BITS
+
+
 @dataclass(frozen=True)
 class MixingModel:
     """The predictors' caches, and the weights by predictor and gate with which every text starts.
@@ -260,24 +425,21 @@ class MixingModel:
 
     hasher: ContextHasher
     weights: np.ndarray
-    caches: Sequence[ForecastCache]
+    caches: Sequence[ForecastCache | OrderCache]
     counts: Sequence[Counts] | None
     left_out: int = 0
 
     def uncached(self, texts: Ragged) -> list[np.ndarray]:
-        """For each predictor, the distinct events of the texts that its cache lacks, in order."""
-        batches = [
-            [events[cache.find(events)[1]] for cache, events in zip(self.caches, seen)]
-            for _, _, seen in self.hasher.read(texts)
-        ]
-        return [Counts.of(np.concatenate(events)).events for events in zip(*batches)]
+        """For each predictor, the distinct events of the texts that the caches lack, in order."""
+        highest, words = map(_lacking, self.caches[-2:], self.hasher.distinct(texts))
+        implied = (highest & bits for bits in _ORDER_BITS[:-1])
+        return [*map(_lacking, self.caches, implied), highest, words]
 
     def bits(self, texts: Ragged, fetched: LookUp | None = None) -> np.ndarray:
         """The cost of each text: minus the binary logarithm of its probability."""
         look_up = self._look_up(fetched)
         (short, long), bits = _short_and_long(texts), np.empty(len(texts))
-        inputs, gates = _predict(self.hasher, short, look_up)
-        bits[texts.lengths <= _STRETCH_BYTES] = _mix(inputs, gates, self.weights)
+        bits[texts.lengths <= _STRETCH_BYTES] = _mix(*self._predict(short, look_up), self.weights)
         for row, text in long.items():
             bits[row] = self._long_bits(text, look_up)
         return bits
@@ -295,13 +457,17 @@ class MixingModel:
         uses, steps = np.zeros(_GATES), 0
         examples = self._examples(texts, copies.astype(np.float32), held_bytes, fetched)
         for inputs, gates, times in examples:
-            uses += np.bincount(gates, times, _GATES)
-            for first in list(range(0, len(gates), _FITTING_BLOCK)) * passes:
+            for number, first in product(range(passes), range(0, len(gates), _FITTING_BLOCK)):
                 block = slice(first, first + _FITTING_BLOCK)
                 sets = gates[block].astype(np.int64)
-                odds, mixed = _mixed(inputs[:, block], weights, sets)
-                errors = 1 / (1 + np.exp(mixed.clip(-15, 15)))
-                _move_weights(weights, sets, odds, errors, times[block])
+                odds, mixed = _mixed(inputs[block], weights, sets)
+                inverse = np.exp(mixed.clip(-15, 15, out=mixed), out=mixed)
+                inverse += 1
+                errors = np.divide(1, inverse, out=inverse)
+                used = _move_weights(weights, sets, odds, errors, times[block])
+                if not number:
+                    # Single precision counts exactly only so far.
+                    uses += used if used.max() < 2**24 else np.bincount(sets, times[block], _GATES)
                 steps += 1
                 mean += (weights - mean) * (2 / (steps + 1))
         return mean, uses
@@ -309,40 +475,77 @@ class MixingModel:
     def _examples(
         self, texts: Ragged, copies: np.ndarray, held_bytes: int, fetched: LookUp | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The :func:`_inputs` of all symbols and their texts' copies, a bounded part at a time."""
+        """All symbols' inputs and gates and their texts' copies, a bounded part at a time."""
         (short, long), look_up = _short_and_long(texts), self._look_up(fetched)
         for row, text in long.items():
             for inputs, gates in self._stretch_inputs(text, look_up):
                 yield inputs, gates, np.full(len(gates), copies[row])
         left = copies[texts.lengths <= _STRETCH_BYTES]
         for batch in in_batches(short, held_bytes):
-            inputs, gates = _predict(self.hasher, batch, look_up)
+            inputs, gates = self._predict(batch, look_up)
             times, left = np.repeat(left[: len(batch)], gates.lengths), left[len(batch) :]
-            yield inputs[:, : len(times)], gates.values[: len(times)], times
+            yield inputs[: len(times)], gates.values[: len(times)], times
 
     def _look_up(self, fetched: LookUp | None) -> LookUp:
-        if fetched is None and self.counts is None:
+        """Where the forecasts come from that the caches lack."""
+        if fetched is not None:
+            return fetched
+        if self.counts is None:
             raise ValueError("This model needs the forecasts for the uncached events")
+        return lambda context, events: self.counts[context].forecasts(events, self.left_out)
 
-        def look_up(context: int, events: np.ndarray) -> np.ndarray:
-            found, lacking = self.caches[context].find(events)
-            if fetched is None:
-                found[lacking] = self.counts[context].forecasts(events[lacking], self.left_out)
-            else:
-                found[lacking] = fetched(context, events[lacking])
-            return found
+    def _forecasts(self, context: int, events: np.ndarray, look_up: LookUp) -> np.ndarray:
+        found, lacking = self.caches[context].find(events)
+        if len(lacking):
+            found[lacking] = look_up(context, events[lacking])
+        return found
 
-        return look_up
+    def _fill_inputs(
+        self,
+        inputs: np.ndarray,
+        events: Sequence[np.ndarray],
+        recalled: tuple[np.ndarray, np.ndarray],
+        look_up: LookUp,
+    ) -> np.ndarray:
+        """Write each predictor's log-odds for each symbol's true bits, and return the gates."""
+        last, (votes, trust) = len(ORDERS) - 1, recalled
+        orders, lacking = self.caches[last].find(events[last])
+        rare = events[last][lacking].astype(np.uint64)
+        lower = [self._forecasts(n, rare & _ORDER_BITS[n], look_up) for n in range(last)]
+        _whole_rows(orders)[lacking] = _whole_rows(OrderCache.rows([*lower, look_up(last, rare)]))
+        word = self._forecasts(CONTEXTS - 1, events[-1], look_up)
+
+        for predictor, odds in enumerate([*orders.T[:-1], word, votes]):
+            inputs[:, predictor] = odds
+        gates = trust * _ORDER_GATES + orders[:, -1].astype(np.uint8)
+        return gates * _TRUST_LEVELS + word[:, None].view(np.uint8)[:, _SYMBOL_BITS]
+
+    def _predict(self, texts: Ragged, look_up: LookUp) -> tuple[np.ndarray, Ragged]:
+        """The inputs and gates of whole texts.
+
+        They end with a block of zeros, so that a whole block can be read from any symbol on.
+        """
+        parts = list(map(self.hasher.symbols, in_batches(texts, _BYTES_AT_ONCE) or [texts]))
+        offsets = offsets_of(np.concatenate([symbols.lengths for symbols, _ in parts]))
+        (inputs, gates), start = _blank(offsets[-1] + _BLOCK, np.empty), 0
+        for symbols, ends_word in parts:
+            windows, events = self.hasher.events(symbols, ends_word)
+            own, recalled = slice(start, start + len(windows)), _recall(windows, symbols.offsets)
+            gates[own] = self._fill_inputs(inputs[own], events, recalled, look_up)
+            start = own.stop
+        inputs[start:] = gates[start:] = 0
+        return inputs, Ragged(gates, offsets)
 
     def _stretch_inputs(
         self, text: np.ndarray, look_up: LookUp
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The :func:`_inputs` of each stretch of one text, which recalls from all before it."""
+        """The inputs and gates of each stretch of one text, which recalls from all before it."""
         memory = np.zeros(0, np.uint64)
-        for symbols, history, events in self.hasher.stretches(text):
-            recalled = _recall(symbols, history)
-            memory = _recall_earlier(memory, symbols.values, history, *recalled)
-            yield _inputs(events, recalled, look_up)
+        for windows, events in self.hasher.read(_one_row(text)):
+            recalled = _recall(windows, offsets_of([len(windows)]))
+            memory = _recall_earlier(memory, windows, *recalled)
+            inputs, _ = _blank(len(windows), np.empty)
+            yield inputs, self._fill_inputs(inputs, events, recalled, look_up)
 
     def _long_bits(self, text: np.ndarray, look_up: LookUp) -> float:
         """The cost of one text, whose stretches hand on weights, gains and what can be recalled."""
@@ -353,7 +556,7 @@ class MixingModel:
             ready = size = len(gates) - _BLOCK
             if number * _STRETCH_BYTES < len(text):
                 ready -= size % _BLOCK
-            held = [(inputs[:, ready:size], gates[ready:size])]
+            held = [(inputs[ready:size], gates[ready:size])]
             lane = np.array([0]), np.array([ready])
             nats += _read_lanes(*_blocks(inputs, gates), *lane, weights, gains)[0]
         return nats / math.log(2)
@@ -369,21 +572,12 @@ def context_of(events: np.ndarray) -> np.ndarray:
     return events >> _SYMBOL_BITS
 
 
-def listed(events: Sequence[np.ndarray], forecasts: Sequence[np.ndarray]) -> LookUp:
-    """A look-up for just these sorted events of each predictor."""
-    # Hashing finds most events at once; only those that lost their slot are searched for.
-    indexes = [np.zeros(4 << len(own).bit_length(), np.uint32) for own in events]
-    for own, index in zip(events, indexes):
-        index[_places(own, len(index))] = np.arange(len(own))
-
-    def look_up(context: int, wanted: np.ndarray) -> np.ndarray:
-        own, index = events[context], indexes[context]
-        at = index.take(_places(wanted, len(index))).astype(np.int64)
-        lost = np.flatnonzero(own.take(at) != wanted)
-        at[lost] = np.searchsorted(own, wanted[lost])
-        return forecasts[context].take(at)
-
-    return look_up
+def each_order(highest: Counts) -> list[Counts]:
+    """The counts of all orders from those of the highest: a shorter context ends a longer one."""
+    counts = [highest]
+    for bits in _ORDER_BITS[-2::-1]:
+        counts.insert(0, Counts.summed(counts[0].events & bits, counts[0].times))
+    return counts
 
 
 def in_batches(texts: Ragged, size: int) -> list[Ragged]:
@@ -407,37 +601,77 @@ def _short_and_long(texts: Ragged) -> tuple[Ragged, dict[int, np.ndarray]]:
     return texts.take(np.flatnonzero(~long)), others
 
 
-def _predict(hasher: ContextHasher, texts: Ragged, look_up: LookUp) -> tuple[np.ndarray, Ragged]:
-    """The :func:`_inputs` of whole texts.
+def _one_row(values: np.ndarray) -> Ragged:
+    return Ragged(values, offsets_of([len(values)]))
 
-    They end with a block of zeros, so that a whole block can be read from any symbol on.
-    """
-    parts, lengths = [], []
-    for batch in in_batches(texts, _BYTES_AT_ONCE) or [texts]:
-        symbols, history, events = hasher.contexts(batch)
-        parts.append(_inputs(events, _recall(symbols, history), look_up))
-        lengths.append(symbols.lengths)
-    inputs, gates = _padded(parts)
-    return inputs, Ragged(gates, offsets_of(np.concatenate(lengths)))
 
+def _differs_from_last(values: np.ndarray) -> np.ndarray:
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
+
+
+def _without_repeats(ordered: np.ndarray) -> np.ndarray:
+    return ordered.compress(_differs_from_last(ordered))
 
-def _inputs(
-    events: Sequence[np.ndarray], recalled: tuple[np.ndarray, np.ndarray], look_up: LookUp
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each predictor's log-odds in favour of each symbol's true bits, and the gates."""
-    inputs = np.empty((CONTEXTS + 1, len(events[0])), np.uint32)
-    inputs[-1], gates = recalled
-    for context, seen in enumerate(events):
-        inputs[context] = forecasts = look_up(context, seen)
-        if context:
-            gates = gates * _TRUST_LEVELS + (forecasts >> 32).astype(np.uint8)
-    return inputs, gates
+
+def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """The distinct values of all parts, in order."""
+    values = np.concatenate(parts)
+    values.sort()
+    return _without_repeats(values)
+
+
+def _lacking(cache: ForecastCache | OrderCache, events: np.ndarray) -> np.ndarray:
+    """The distinct events that the cache lacks, in order."""
+    parts = np.array_split(events, len(events) // _EVENTS_AT_ONCE + 1)
+    return _distinct([part[cache.find(part)[1]] for part in parts]).astype(np.uint64, copy=False)
+
+
+def _offer(
+    slots: np.ndarray, best: np.ndarray, places: np.ndarray, rows: np.ndarray, times: np.ndarray
+) -> None:
+    """Put rows in their places, unless one of more ``times``, as noted in ``best``, wants it."""
+    times = times.astype(best.dtype)
+    np.maximum.at(best, places, times)
+    won = np.flatnonzero(best.take(places) == times)
+    _whole_rows(slots)[places[won]] = _whole_rows(rows)[won]
+
+
+def _windows(symbols: Ragged, kind: type[np.unsignedinteger]) -> np.ndarray:
+    """Each symbol packed after as many earlier ones of its text as a number of this kind holds."""
+    width, windows = np.dtype(kind).itemsize, symbols.values.copy()
+    for reach in (1, 2, 4, 8)[: width.bit_length()]:
+        windows = windows.astype(f"u{reach}", copy=False)
+        windows[reach:] |= windows[:-reach] * _SYMBOLS**reach
+    openings = np.minimum(symbols.lengths, 2 * width - 1)
+    depths = count_up(openings)
+    windows[np.repeat(symbols.starts, openings) + depths] &= _EVENT.astype(kind)[depths]
+    return windows
+
+
+def _word_depths(symbols: Ragged, ends_word: np.ndarray) -> np.ndarray:
+    """How many symbols of its word precede each symbol, counted up to one beyond the history."""
+    depths = np.append(False, ~ends_word).view(np.uint8)
+    depths[symbols.offsets] = 0
+    for reach in (1, 2, 4, 8):
+        depths[reach:] += (depths[reach:] == reach).view(np.uint8) * depths[:-reach]
+    return depths[:-1].astype(np.int64)
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which NumPy moves much faster than a row."""
+    return table.view(f"V{table.itemsize * table.shape[1]}")[:, 0]
+
+
+def _blank(size: int, make: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Room for the inputs and the gates of so many symbols."""
+    return make((size, CONTEXTS + 1), np.uint32), make(size, np.uint8)
 
 
 def _padded(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """Consecutive inputs and gates joined, and followed by a block of zeros."""
-    zeros = np.zeros((CONTEXTS + 1, _BLOCK), np.uint32), np.zeros(_BLOCK, np.uint8)
-    return [np.concatenate(arrays, axis=-1) for arrays in zip(*parts, zeros)]
+    return [np.concatenate(arrays) for arrays in zip(*parts, _blank(_BLOCK, np.zeros))]
 
 
 def _bit_odds(followers: np.ndarray, cells: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -450,33 +684,35 @@ def _bit_odds(followers: np.ndarray, cells: np.ndarray, own: np.ndarray) -> np.n
     return odds.view(np.uint32).ravel()
 
 
-def _recall(symbols: Ragged, history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _recall(windows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds and trust from the symbol that last followed the same context in the same text."""
-    keys = np.sort((history & _LAST[_RECALL]) << 32 | np.arange(len(history), dtype=np.uint64))
-    places = (keys & (2**32 - 1)).view(np.int64)
-    again = np.flatnonzero((keys[1:] ^ keys[:-1]) < 2**32)
-    before, now = places[again], places[1:][again]
-    own = np.flatnonzero(before >= np.repeat(symbols.starts, symbols.lengths)[now])
-    before, now = before[own], now[own]
-
-    odds, trust = np.zeros(len(history), np.uint32), np.zeros(len(history), np.uint8)
-    odds[now] = _VOTES.take(symbols.values[before] ^ symbols.values[now], mode="wrap")
-    trust[now] = 1 + ((history[before] ^ history[now]) & _LAST[_LONG_RECALL] == 0)
+    keys = context_of(windows)
+    keys <<= 64 - _RECALL * _SYMBOL_BITS
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    for text in Ragged(keys, offsets):
+        text.sort()
+    repeats = np.empty(len(keys) + 1, bool)
+    np.less(keys[1:] ^ keys[:-1], 2**32, out=repeats[1:-1])
+    repeats[offsets] = False
+    again = np.flatnonzero(repeats)
+    before, now = ((keys.take(at) & (2**32 - 1)).view(np.int64) for at in (again - 1, again))
+    differences = windows.take(before) ^ windows.take(now)
+
+    odds, trust = np.zeros(len(keys), np.uint32), np.zeros(len(keys), np.uint8)
+    odds[now] = _VOTES.take((differences & _LAST[1]).view(np.int64))
+    trust[now] = (context_of(differences) & _LAST[_LONG_RECALL] == 0) + np.uint8(1)
     return odds, trust
 
 
 def _recall_earlier(
-    memory: np.ndarray,
-    symbols: np.ndarray,
-    history: np.ndarray,
-    odds: np.ndarray,
-    trust: np.ndarray,
+    memory: np.ndarray, windows: np.ndarray, odds: np.ndarray, trust: np.ndarray
 ) -> np.ndarray:
     """Complete a stretch's :func:`_recall` from the ``memory`` of those before, and update that.
 
     The memory is sorted. An entry packs a context, and the older history and the following symbol
     of its last occurrence.
     """
+    history, symbols = context_of(windows), windows & _LAST[1]
     older = (history & _LAST[_LONG_RECALL]) >> 32
     entries = (history & _LAST[_RECALL]) << 32 | older << _SYMBOL_BITS | symbols
     if len(memory):
@@ -514,8 +750,8 @@ def _fresh_state(start: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]
     return np.tile(start.view(np.float32), lanes), np.ones(lanes * _GAINS, np.float32)
 
 
-def _blocks(*arrays: np.ndarray) -> list[np.ndarray]:
-    return [sliding_window_view(values.ravel(), _BLOCK) for values in arrays]
+def _blocks(inputs: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return sliding_window_view(inputs, _BLOCK, axis=0).mT, sliding_window_view(gates, _BLOCK)
 
 
 def _read_lanes(
@@ -533,20 +769,19 @@ def _read_lanes(
     """
     lanes, nats = np.repeat(np.arange(len(firsts)), _BLOCK), np.zeros(len(firsts))
     first_sets, first_gains = lanes * _GATES, (lanes * _GAINS).astype(np.int32)
-    first_inputs = np.arange(len(weights))[:, None] * (len(gates) + _BLOCK - 1)
     filled = np.tri(_BLOCK + 1, _BLOCK, -1, np.float32)
     for done in range(0, lengths[0], _BLOCK):
         left = lengths[lengths > done] - done
         at, real = firsts[: len(left)] + done, filled.take(left, axis=0, mode="clip")
         sets = first_sets[: real.size] + gates[at].ravel()
-        packed = inputs[first_inputs + at].reshape(len(weights), -1)
-        costs = _learn_block(packed, real.ravel(), weights, sets, gains, first_gains[: real.size])
+        block = inputs[at]
+        costs = _learn_block(block, real.ravel(), weights, sets, gains, first_gains[: real.size])
         nats[: len(left)] += costs.reshape(real.shape).sum(axis=1)
     return nats
 
 
 def _learn_block(
-    packed: np.ndarray,
+    inputs: np.ndarray,
     real: np.ndarray,
     weights: np.ndarray,
     sets: np.ndarray,
@@ -554,7 +789,7 @@ def _learn_block(
     first_gains: np.ndarray,
 ) -> np.ndarray:
     """The cost of the ``real`` symbols in nats; then a gradient step for weights and gains."""
-    odds, mixed = _mixed(packed, weights, sets)
+    odds, mixed = _mixed(inputs, weights, sets)
     levels = np.abs(mixed).clip(0, _GAINS - 1).astype(np.int32)
     levels = np.add(levels, first_gains, out=levels).astype(np.int64)
     against = np.negative(gains).take(levels, mode="wrap")
@@ -571,11 +806,11 @@ def _learn_block(
 
 
 def _mixed(
-    packed: np.ndarray, weights: np.ndarray, sets: np.ndarray
+    inputs: np.ndarray, weights: np.ndarray, sets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The log-odds by predictor, bit and symbol, and their weighted sums over the predictors."""
-    by_bit = packed.view(np.int32)[:, None] << _BYTE_TO_TOP
-    odds = np.right_shift(by_bit, 24, out=by_bit).astype(np.float32)
+    by_symbol = inputs.view(np.int8).reshape(-1, len(weights), _SYMBOL_BITS)
+    odds = by_symbol.transpose(1, 2, 0).copy().astype(np.float32)
     mixed = np.einsum("pbs,ps->bs", odds, weights.take(sets, axis=1, mode="wrap"))
     mixed *= 1 / _ODDS_STEPS
     return odds, mixed
@@ -583,11 +818,12 @@ def _mixed(
 
 def _move_weights(
     weights: np.ndarray, sets: np.ndarray, odds: np.ndarray, errors: np.ndarray, times: np.ndarray
-) -> None:
-    """One gradient step in place, in which each symbol counts so many ``times``."""
+) -> np.ndarray:
+    """One gradient step in place, in which a symbol counts so many ``times``; each set's uses."""
     uses = np.zeros(weights.shape[1], np.float32)
     np.add.at(uses, sets, times)
     steps = np.einsum("pbs,bs->ps", odds, errors)
     steps *= (_WEIGHT_RATE / _ODDS_STEPS / (uses + _DAMPING)).take(sets, mode="wrap") * times
     for weight, step in zip(weights, steps):
         np.add.at(weight, sets, step)
+    return uses

@@ -30,7 +30,6 @@ from tillwise.runtime import union_all
 
 # The end token is written as a line feed, which no word can hold.
 _SPACE, _END = b" \n"
-_FOLD = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
 _WORD_PIECE_BYTES, _MODEL_PIECE_BYTES = 20 * PIECE_BYTES, 4 * PIECE_BYTES
 
@@ -79,7 +78,7 @@ class CorpusModel:
         frequent = _frequent(self._vocabulary, limits.frequent_words)
 
         hasher = ContextHasher.fit(_byte_counts(frequent), limits.row_bits)
-        self._contexts = ContextCounts(texts, spell, hasher, total_bytes)
+        self._contexts = ContextCounts(texts, self._vocabulary, spell, hasher, total_bytes)
         weights = self._fit_weights(texts, hasher, limits.mixer_sample_bytes)
         self.mixer = MixingModel(hasher, weights, *self._contexts.frequent())
         self._shared = share(training.sparkSession, (self.mixer, frequent))
@@ -173,13 +172,26 @@ class CorpusModel:
 
 def spell(texts: pa.Array) -> Ragged:
     """The bytes that the models read: each word with one space after it, and then the end."""
-    data = Ragged.of_bytes(texts)
-    endings = np.repeat(data.offsets[1:], 2), np.tile([_SPACE, _END], len(data))
-    folded = np.insert(np.frombuffer(data.values.tobytes().translate(_FOLD), np.uint8), *endings)
-    keep = folded != _SPACE
-    keep[1:] |= keep[:-1] & (folded[:-1] != _END)
-    spelled = folded[keep]
-    return Ragged(spelled, np.flatnonzero(np.append(True, spelled == _END)))
+    # The second space after each text makes room for its end.
+    room, nothing = (pa.scalar(value, pa.large_binary()) for value in (b"  ", b""))
+    padded = pc.binary_join_element_wise(texts.cast(room.type).fill_null(b""), room, nothing)
+    data = Ragged.of_bytes(padded)
+    spelled, offsets = np.empty_like(data.values), [data.offsets[:1]]
+    for batch in in_batches(data, PIECE_BYTES):
+        folded = _fold(batch.values)
+        folded[batch.offsets[1:] - 1] = _END
+        keep = folded != _SPACE
+        keep[1:] |= keep[:-1] & (folded[:-1] != _END)
+        kept, start = folded[keep], offsets[-1][-1]
+        spelled[start : start + len(kept)] = kept
+        offsets.append(np.flatnonzero(kept == _END) + start + 1)
+    return Ragged(spelled[: offsets[-1][-1]], np.concatenate(offsets))
+
+
+def _fold(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased, and with a space for each from tab to carriage return."""
+    capitals, blanks = data - ord("A") < 26, data - ord("\t") < 5
+    return data + capitals.view(np.uint8) * 32 + blanks.view(np.uint8) * (_SPACE - data)
 
 
 def _tokens(spelled: Ragged) -> tuple[pa.Array, np.ndarray]:
@@ -241,6 +253,8 @@ def _score_texts(
 ) -> Iterator[Columns]:
     """Each text's bits, its sums over the frequent words, and its other words."""
     mixer, frequent = shared.value
+    # Texts of like length advance together, so few steps are taken for one long text alone.
+    piece = piece.take(pc.sort_indices(pc.binary_length(piece["text"])))
     spelled = spell(piece["text"])
     words, offsets = _tokens(spelled)
     counts = frequent["count"].take(pc.index_in(words, frequent["word"])).fill_null(0).to_numpy()
