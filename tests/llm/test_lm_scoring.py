@@ -1,6 +1,7 @@
 """The unigram base is exact, and the mixing model is a proper, learning distribution."""
 
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from itertools import product
@@ -13,7 +14,8 @@ from tests.llm.brute_force import words_of
 from tests.llm.corpora import ODD_TEXTS, prose, texts_frame
 from tests.support import assert_same_rows, rows_of
 from tillwise.functions.arrays import Ragged
-from tillwise.llm import lm_scoring
+from tillwise.llm import context_counts, lm_scoring
+from tillwise.llm.batches import share
 from tillwise.llm.context_mixing import ORDERS, ContextHasher, Counts, ForecastCache
 from tillwise.llm.lm_scoring import CorpusModel, ModelLimits, spell
 
@@ -47,6 +49,14 @@ def bits_per_byte(spark, model, texts):
     return [value for _, value in rows_of(scored.select("doc_id", "bits_per_byte"))]
 
 
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_base_follows_its_definition(spark, model):
     counts = Counter(token for text in TRAINING for token in [*words_of(text), None])
     total = counts.total() + len(counts) + 1
@@ -255,6 +265,41 @@ def test_exactly_the_events_that_reading_lacks_are_requested(model, monkeypatch,
     assert [events.tolist() for events in model.mixer.uncached(texts)] == list(map(sorted, lacked))
 
 
+def test_a_shared_model_is_not_held_twice_while_it_arrives(spark):
+    noise = np.random.default_rng(0).integers(2**32, size=(20_000, 4), dtype=np.uint32)
+    tables = [np.arange(1 << 21) % 7, noise, np.zeros(0, np.uint64)]
+    shared = share(spark, tables)
+    arrived, peak = with_peak_bytes(lambda: shared.value)
+    for table, copy in zip(tables, arrived, strict=True):
+        np.testing.assert_array_equal(copy, table, strict=True)
+    assert peak < 1.2 * sum(table.nbytes for table in tables)
+
+
+def test_a_counting_task_holds_its_events_once(model, monkeypatch):
+    monkeypatch.setattr(context_counts, "_HELD_BYTES", 1 << 23)
+    hasher, piece = model.mixer.hasher, pa.record_batch({"text": [prose(1, 30)] * 50})
+    parts = context_counts._count(spell, hasher, 3, [piece] * 60)
+    parts, peak = with_peak_bytes(lambda: list(parts))
+    rows = [row for part in parts for row in pa.table(part).to_pylist()]
+    for order, once in enumerate(hasher.count(spell(piece["text"]))[:-1]):
+        own = [context_counts._counts_in(row) for row in rows if row["context"] == order]
+        assert np.array_equal(Counts.total(own).events, once.events)
+        assert np.array_equal(Counts.total(own).times, 60 * once.times)
+    assert len(parts) > len(ORDERS) and peak < 1.6 * (1 << 23)
+
+
+def test_a_fitting_task_holds_one_part_of_its_texts_at_a_time(model, monkeypatch):
+    monkeypatch.setattr("tillwise.llm.context_mixing._FITTING_PASSES", 1)
+    part = [prose(1, 30)] * 400
+    held_bytes = len(spell(pa.array(part)).values)
+
+    def peak(parts):
+        texts, copies = spell(pa.array(part * parts)), np.ones(len(part) * parts)
+        return with_peak_bytes(lambda: model.mixer.fit_weights(texts, copies, held_bytes))[1]
+
+    assert peak(3) < 1.2 * peak(1)
+
+
 def test_spelling_folds_only_capitals_and_white_space():
     texts = [*UNEVEN, None, *(bytes([byte]) for byte in range(256)), b"A\tb " * 100_000, b" End"]
     expected = [b" ".join([*(text or b"").lower().split(), b"\n"]) for text in texts]

@@ -137,20 +137,11 @@ def _count(
     pieces: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     """Rows of partial counts for the orders, of which only the highest is read from the texts."""
-    held: list[np.ndarray] = []
-
-    def hand_on() -> Iterator[Columns]:
-        highest = Counts.of(*held)
-        held.clear()
-        for context, counts in enumerate(each_order(highest)):
-            yield _rows(context, counts, shards)
-
-    for piece in pieces:
-        held.extend(hasher.highest_order(spell(piece["text"])))
-        if sum(events.nbytes for events in held) > _HELD_BYTES:
-            yield from hand_on()
-    if held:
-        yield from hand_on()
+    events = (part for piece in pieces for part in hasher.highest_order(spell(piece["text"])))
+    room = np.empty(_HELD_BYTES, np.uint8).view(np.uint32)
+    for orders in map(each_order, Counts.in_portions(events, room)):
+        for context in range(len(ORDERS)):
+            yield _rows(context, orders.pop(0), shards)
 
 
 def _count_words(hasher: ContextHasher, shards: int, piece: pa.RecordBatch) -> Iterator[Columns]:

@@ -21,7 +21,6 @@ from functools import cached_property, lru_cache
 from itertools import product
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tillwise.functions.arrays import (
     Ragged,
@@ -242,7 +241,25 @@ class Counts:
     @classmethod
     def of(cls, *parts: np.ndarray) -> Counts:
         """The counts of events in any order."""
-        events = np.concatenate(parts)
+        return cls._sorting(np.concatenate(parts))
+
+    @classmethod
+    def in_portions(cls, parts: Iterable[np.ndarray], room: np.ndarray) -> Iterator[Counts]:
+        """The counts of as many events at a time as fill ``room``, which holds their only copy."""
+        filled = 0
+        for events in parts:
+            while len(events):
+                fitting = min(len(events), len(room) - filled)
+                room[filled : filled + fitting] = events[:fitting]
+                events, filled = events[fitting:], (filled + fitting) % len(room)
+                if not filled:
+                    yield cls._sorting(room)
+        if filled:
+            yield cls._sorting(room[:filled])
+
+    @classmethod
+    def _sorting(cls, events: np.ndarray) -> Counts:
+        """The counts of events that may be sorted in place."""
         events.sort()
         firsts = np.flatnonzero(_differs_from_last(events))
         return cls(events.take(firsts).astype(np.uint64), np.diff(firsts, append=len(events)))
@@ -470,6 +487,8 @@ class MixingModel:
                     uses += used if used.max() < 2**24 else np.bincount(sets, times[block], _GATES)
                 steps += 1
                 mean += (weights - mean) * (2 / (steps + 1))
+            # Or this part would still be held while the next one is made.
+            del inputs, gates, times
         return mean, uses
 
     def _examples(
@@ -485,6 +504,7 @@ class MixingModel:
             inputs, gates = self._predict(batch, look_up)
             times, left = np.repeat(left[: len(batch)], gates.lengths), left[len(batch) :]
             yield inputs[: len(times)], gates.values[: len(times)], times
+            del inputs, gates, times
 
     def _look_up(self, fetched: LookUp | None) -> LookUp:
         """Where the forecasts come from that the caches lack."""
@@ -558,7 +578,7 @@ class MixingModel:
                 ready -= size % _BLOCK
             held = [(inputs[ready:size], gates[ready:size])]
             lane = np.array([0]), np.array([ready])
-            nats += _read_lanes(*_blocks(inputs, gates), *lane, weights, gains)[0]
+            nats += _read_lanes(inputs, gates, *lane, weights, gains)[0]
         return nats / math.log(2)
 
 
@@ -615,9 +635,10 @@ def _without_repeats(ordered: np.ndarray) -> np.ndarray:
     return ordered.compress(_differs_from_last(ordered))
 
 
-def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
-    """The distinct values of all parts, in order."""
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """The distinct values of all parts, in order. The list is emptied, to free its memory."""
     values = np.concatenate(parts)
+    parts.clear()
     values.sort()
     return _without_repeats(values)
 
@@ -736,11 +757,11 @@ def _mix(inputs: np.ndarray, gates: Ragged, start: np.ndarray) -> np.ndarray:
     """
     longest_first = np.argsort(-gates.lengths, kind="stable")
     firsts, lengths = gates.starts[longest_first], gates.lengths[longest_first]
-    blocks, nats = _blocks(inputs, gates.values), np.zeros(len(gates))
+    symbols, nats = (inputs, gates.values), np.zeros(len(gates))
     for first in range(0, len(gates), _LANES_AT_ONCE):
         some = slice(first, first + _LANES_AT_ONCE)
         state = _fresh_state(start, len(firsts[some]))
-        nats[longest_first[some]] = _read_lanes(*blocks, firsts[some], lengths[some], *state)
+        nats[longest_first[some]] = _read_lanes(*symbols, firsts[some], lengths[some], *state)
     return nats / math.log(2)
 
 
@@ -750,10 +771,6 @@ def _fresh_state(start: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]
     return np.tile(start.view(np.float32), lanes), np.ones(lanes * _GAINS, np.float32)
 
 
-def _blocks(inputs: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return sliding_window_view(inputs, _BLOCK, axis=0).mT, sliding_window_view(gates, _BLOCK)
-
-
 def _read_lanes(
     inputs: np.ndarray,
     gates: np.ndarray,
@@ -762,21 +779,25 @@ def _read_lanes(
     weights: np.ndarray,
     gains: np.ndarray,
 ) -> np.ndarray:
-    """The cost in nats of some lanes, longest first, given the block that starts at each symbol.
+    """The cost in nats of some lanes, longest first, given the inputs and gate of each symbol.
 
     Each lane's ``weights`` and ``gains`` learn in place. A lane's last block runs on past its end.
     Those symbols cost nothing and move no weight.
     """
-    lanes, nats = np.repeat(np.arange(len(firsts)), _BLOCK), np.zeros(len(firsts))
-    first_sets, first_gains = lanes * _GATES, (lanes * _GAINS).astype(np.int32)
-    filled = np.tri(_BLOCK + 1, _BLOCK, -1, np.float32)
+    nats, steps, count = np.zeros(len(firsts)), np.arange(_BLOCK)[:, None], 0
     for done in range(0, lengths[0], _BLOCK):
-        left = lengths[lengths > done] - done
-        at, real = firsts[: len(left)] + done, filled.take(left, axis=0, mode="clip")
-        sets = first_sets[: real.size] + gates[at].ravel()
-        block = inputs[at]
-        costs = _learn_block(block, real.ravel(), weights, sets, gains, first_gains[: real.size])
-        nats[: len(left)] += costs.reshape(real.shape).sum(axis=1)
+        if not count or lengths[count - 1] <= done:
+            count = np.count_nonzero(lengths > done)
+            # The lanes take turns, so an update of a weight need not wait for the one before it.
+            lanes = np.tile(np.arange(count, dtype=np.int32), _BLOCK)
+            first_sets, first_gains = (lanes * _GATES).astype(np.int64), lanes * _GAINS
+            at, real = (firsts[:count] + steps).ravel(), np.ones(len(lanes), np.float32)
+        if lengths[count - 1] < done + _BLOCK:
+            real = (steps < lengths[:count] - done).ravel().astype(np.float32)
+        sets = first_sets + gates[done:].take(at, mode="wrap")
+        block = inputs[done:].take(at, axis=0, mode="wrap")
+        costs = _learn_block(block, real, weights, sets, gains, first_gains)
+        nats[:count] += costs.reshape(_BLOCK, count).T.copy().sum(axis=1)
     return nats
 
 
