@@ -1,6 +1,7 @@
 """The unigram base is exact, and the mixing model is a proper, learning distribution."""
 
 import math
+import re
 import tracemalloc
 from collections import Counter
 from dataclasses import replace
@@ -40,6 +41,28 @@ def model(spark):
     return CorpusModel(texts_frame(spark, enumerate(TRAINING)), LIMITS)
 
 
+@pytest.fixture(scope="module")
+def joined_model(spark):
+    """A model whose contexts outgrow the broadcast."""
+    return CorpusModel(texts_frame(spark, enumerate(TRAINING)), replace(LIMITS, row_bits=4))
+
+
+@pytest.fixture
+def wave_plan(spark, joined_model, monkeypatch, capsys):
+    """The executed plan of a wave in which texts meet their rare contexts."""
+    store = lm_scoring.store
+
+    def explaining_store(rows):
+        if "bits" in rows.columns:
+            rows.collect()
+            rows.explain()
+        return store(rows)
+
+    monkeypatch.setattr(lm_scoring, "store", explaining_store)
+    joined_model.score(store(texts_frame(spark, enumerate(TRAINING[:30]))))
+    return re.sub(r"#\d+L?", "", capsys.readouterr().out.split("== Initial Plan ==")[0])
+
+
 def bits(model, texts):
     return model.mixer.bits(Ragged.of_bytes(pa.array(texts, pa.binary())))
 
@@ -175,6 +198,31 @@ def test_texts_meet_their_rare_contexts_a_part_at_a_time(spark, model, monkeypat
     assert joined.score(texts_frame(spark, [])).count() == 0
 
 
+def test_texts_are_shuffled_only_to_their_bundle(wave_plan):
+    keys = re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", wave_plan)
+    assert sorted(keys) == ["bundle", "bundle", "context, shard"]
+    assert "HashAggregate" not in wave_plan
+
+
+def test_hot_rows_are_merged_before_their_bundle_and_all_others_in_it(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_BUNDLE_BYTES", 10_000)
+    hot = [(None, None), (7, prose(7, 9))]
+    others = [*enumerate(TRAINING[:40]), *[(None, ""), (8, None), (8, "a"), (8, "b")] * 3]
+    rows = [*hot * 500, *others]
+    dealt, count = lm_scoring._deal_bundles(texts_frame(spark, rows, 5).select("doc_id", "text"))
+    assert count == sum(len((text or "").encode()) + 16 for _, text in rows) // 10_000 + 1
+    assert dealt.count() == len(hot) + len(others)
+    gathered = lm_scoring._gather(dealt).collect()
+    assert len(gathered) == len(set(rows))
+    assert {(row.doc_id, row.text): row.copies for row in gathered} == Counter(rows)
+
+
+def test_every_copy_of_a_hot_row_is_scored(spark, model, joined_model, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_BUNDLE_BYTES", 10_000)
+    rows = texts_frame(spark, [*[(None, None), (7, prose(7, 1))] * 200, *[(8, ""), (8, "a")] * 2])
+    assert_same_rows(rows_of(joined_model.score(rows)), rows_of(model.score(rows)))
+
+
 @pytest.mark.filterwarnings("error::RuntimeWarning")
 def test_long_texts_take_part_in_fitting_the_weights(spark):
     text = prose(900, 1500)

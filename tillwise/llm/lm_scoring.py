@@ -26,7 +26,7 @@ from tillwise.llm.batches import PIECE_BYTES, Columns, map_pieces, numbers, shar
 from tillwise.llm.context_counts import REQUESTS, ContextCounts, answered, requests_for
 from tillwise.llm.context_mixing import ContextHasher, LookUp, MixingModel, even_weights, in_batches
 from tillwise.llm.frames import attach, doc_id, store
-from tillwise.runtime import union_all
+from tillwise.runtime import materialize, union_all
 
 # The end token is written as a line feed, which no word can hold.
 _SPACE, _END = b" \n"
@@ -36,6 +36,9 @@ _WORD_PIECE_BYTES, _MODEL_PIECE_BYTES = 20 * PIECE_BYTES, 4 * PIECE_BYTES
 # Texts are joined to their rare contexts in bundles of about this size, in so many waves.
 _BUNDLE_BYTES, _WAVES = 16 * PIECE_BYTES, 3
 
+# A row is hot if its copies take more than this share of a bundle. At most so many are listed.
+_HOT_SHARE, _HOT_ROWS = 0.25, 10_000
+
 _SCORES = (
     "doc_id long, copies long, n_tokens long, n_known long, log_counts double, bits double, "
     "n_bytes long, rare array<binary>"
@@ -143,9 +146,7 @@ class CorpusModel:
         takes several times the size of the texts in shuffle files; hence the bundles go in
         *waves*, each of which frees its files before the next begins.
         """
-        size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-        count = size // _BUNDLE_BYTES + 1
-        dealt = rows.withColumn("bundle", F.pmod(F.xxhash64(*rows.columns), count))
+        dealt, count = _deal_bundles(rows)
         fetch, shards = model.counts is None, self._contexts.shards
         waves = min(count, _WAVES) if fetch else 1
         asked, made = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (REQUESTS, schema))
@@ -160,8 +161,7 @@ class CorpusModel:
             return pa.concat_tables(pa.table(columns, schema=made) for columns in results)
 
         def wave(number: int) -> DataFrame:
-            own = dealt.where(F.col("bundle") % waves == number)
-            bundles = own.groupBy(own.columns).agg(F.count("*").alias("copies")).groupBy("bundle")
+            bundles = _gather(dealt.where(F.col("bundle") % waves == number)).groupBy("bundle")
             if not fetch:
                 return bundles.applyInArrow(lambda bundle: read_with(bundle, None), schema)
             answers = self._contexts.answers(bundles.applyInArrow(ask, REQUESTS), model.left_out)
@@ -219,6 +219,35 @@ def _byte_counts(words: pa.Table) -> np.ndarray:
     return np.bincount(spelled.values, np.repeat(counts, spelled.lengths), 256)
 
 
+def _deal_bundles(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their ``bundle`` and ``copies``, and the number of bundles.
+
+    Only hot rows are merged yet, as they would swamp their bundle's task. To merge the others
+    before they meet there would shuffle every text twice.
+    """
+    row_hash, size = F.xxhash64(*rows.columns), F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    copies = F.count("*").alias("copies")
+    by_hash = rows.groupBy(row_hash.alias("hash"))
+    sizes = materialize(by_hash.agg(F.sum(size).alias("size"), copies))
+    count = (sizes.agg(F.sum("size")).first()[0] or 0) // _BUNDLE_BYTES + 1
+    hot = sizes.where((F.col("copies") > 1) & (F.col("size") > _HOT_SHARE * _BUNDLE_BYTES))
+    dealt = rows.withColumn("copies", F.lit(1))
+    if hot_hashes := [row["hash"] for row in hot.orderBy(F.desc("size")).take(_HOT_ROWS)]:
+        is_hot = row_hash.isin(hot_hashes)
+        merged = store(rows.where(is_hot).groupBy(rows.columns).agg(copies))
+        dealt = dealt.where(~is_hot).unionByName(merged)
+    return dealt.withColumn("bundle", F.pmod(row_hash, count)), count
+
+
+def _gather(dealt: DataFrame) -> DataFrame:
+    """Bring each bundle into one partition, and add up the ``copies`` of equal rows there."""
+    columns = dealt.drop("bundle", "copies").columns
+    equal = dealt.repartition("bundle").groupBy("bundle", *columns)
+    # A struct is aggregated in the sort that bundles need anyway, so no hash table holds the texts.
+    merged = equal.agg(F.first(F.struct(*columns)).alias("row"), F.sum("copies").alias("copies"))
+    return merged.select("row.*", "bundle", "copies")
+
+
 def _store_waves(waves: Iterable[DataFrame]) -> DataFrame:
     """Store one wave after the other, with a ``row`` number that is unique among them all."""
     return union_all(
