@@ -204,6 +204,23 @@ def test_texts_are_shuffled_only_to_their_bundle(wave_plan):
     assert "HashAggregate" not in wave_plan
 
 
+def test_requests_are_shuffled_without_the_counts(wave_plan):
+    together, apart = wave_plan.split("- Union")
+    by_shard = "Exchange hashpartitioning(context, shard"
+    assert (together.count(by_shard), apart.count(by_shard)) == (0, 1)
+
+
+@pytest.mark.parametrize("setting", ["unionOutputPartitioning", "adaptive.enabled"])
+def test_requests_find_their_counts_however_spark_plans(spark, model, joined_model, setting):
+    rows = texts_frame(spark, [*enumerate(TRAINING[:30]), *[(None, None), (7, prose(7, 9))] * 2])
+    expected = rows_of(model.score(rows))
+    spark.conf.set(f"spark.sql.{setting}", False)
+    try:
+        assert_same_rows(rows_of(joined_model.score(rows)), expected)
+    finally:
+        spark.conf.unset(f"spark.sql.{setting}")
+
+
 def test_hot_rows_are_merged_before_their_bundle_and_all_others_in_it(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_BUNDLE_BYTES", 10_000)
     hot = [(None, None), (7, prose(7, 9))]

@@ -7,7 +7,7 @@ events of one shard as a packed array, so Spark moves a few bytes for an event i
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,14 +31,15 @@ from tillwise.llm.context_mixing import (
     each_order,
 )
 from tillwise.llm.frames import store
+from tillwise.runtime import fixed_partitions, materialize_by_key
 
 REQUESTS = "bundle long, context int, shard long, events binary"
 
 _SHARD_KEY = ("context", "shard")
 _SHARD = "context int, shard long, events binary, times binary"
 
-# There is a shard for every so many bytes of text.
-_SHARD_TEXT_BYTES = 32 * PIECE_BYTES
+# There is a shard for every so many bytes of text, and a task to answer for every so many shards.
+_SHARD_TEXT_BYTES, _SHARDS_PER_TASK = 32 * PIECE_BYTES, 4
 
 # A task counts its events and hands the counts on whenever they take so many bytes.
 _HELD_BYTES = 1 << 26
@@ -61,6 +62,7 @@ class ContextCounts:
         total_bytes: int,
     ) -> None:
         self._hasher, self.shards = hasher, total_bytes // _SHARD_TEXT_BYTES + 2
+        self._tasks = max(self.shards // _SHARDS_PER_TASK, fixed_partitions(texts.sparkSession))
         count = partial(_count, spell, hasher, self.shards)
         count_words = partial(_count_words, hasher, self.shards)
         parts = map_tasks(texts, count, _SHARD, 4 * PIECE_BYTES)
@@ -101,13 +103,20 @@ class ContextCounts:
     def answers(self, requests: DataFrame, left_out: int = 0) -> DataFrame:
         """A row for each of the ``REQUESTS``, to be read by :func:`answered`.
 
-        A shard is sorted ahead of its requests, which then stream past it.
+        Only the requests are shuffled. A shard is sorted ahead of them, and they stream past it.
         """
-        rows = requests.unionByName(self._table, allowMissingColumns=True).repartition(*_SHARD_KEY)
+        rows = requests.repartition(self._tasks, *_SHARD_KEY)
+        rows = rows.unionByName(self._table_by_shard, allowMissingColumns=True)
+        # Spark leaves this shuffle out, unless the session has unions drop their partitioning.
+        rows = rows.repartition(self._tasks, *_SHARD_KEY)
         rows = rows.sortWithinPartitions(*_SHARD_KEY, F.asc_nulls_first("bundle"))
         schema = "bundle long, context int, shard long, events binary, forecasts binary"
         return map_tasks(rows, partial(_answer, left_out), schema)
 
+    @cached_property
+    def _table_by_shard(self) -> DataFrame:
+        return materialize_by_key(self._table, self._tasks, *_SHARD_KEY)
+
 
 def requests_for(bundle: int, events: Sequence[np.ndarray], shards: int) -> Columns:
     """A bundle's ``REQUESTS`` for the forecasts of each predictor's sorted events."""
