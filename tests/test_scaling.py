@@ -1,12 +1,13 @@
 """Properties that matter on a cluster: plan shapes, and independence from the data's layout."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, month, rows_of, table_of
-from tillwise.operators import joins
+from tests.support import assert_same_rows, facts, month, rows_of, table_of
+from tillwise.operators import joins, reports
 from tillwise.plans import baskets, forecasting, loading, reporting, sales, segmentation
 from tillwise.sources.publishing import Scope, stage_replacement
 from tillwise.sources.warehouse import Warehouse
@@ -40,6 +41,13 @@ def executed_plan(result, capsys):
     return capsys.readouterr().out
 
 
+def final_plan_of(result, capsys):
+    """The plan as it ran in the end, without the ids of its columns."""
+    result.collect()
+    result.explain()
+    return re.sub(r"#\d+L?", "", capsys.readouterr().out.split("== Initial Plan ==")[0])
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -133,6 +141,41 @@ def test_a_top_list_reads_only_its_own_rows_of_the_dimension(spread_session, tin
     assert "In(stockcode" in executed_plan(sales.top_products(spread_session, tiny_dir), capsys)
 
 
+def test_product_totals_hold_no_sum_for_each_customer_and_product(spread_session, tiny_dir, capsys):
+    products = reporting.products_by_cluster(spread_session, tiny_dir)
+    plan = final_plan_of(products, capsys)
+    assert "keys=[customer_id, stockcode]" not in plan
+    assert "SortMergeJoin [customer_id]" not in plan
+
+
+@pytest.mark.parametrize("repeats", [2, 60_000], ids=["ordinary", "hot"])
+def test_product_totals_with_nulls_repeats_and_a_hot_customer(spread_session, capsys, repeats):
+    spark = spread_session
+    lines = [(1, "B", None, 3), (2, "A", -1, 2), (2, "B", 5, None), (2, "A", 3, 2)]
+    lines += [(2, "C", None, None), (2, None, 1, 1), (2, "unlisted", 1, 1), (1, None, 1, 1)]
+    lines += [(None, "A", 1, 1), (3, "A", 1, 1), (4, "A", 1, 1), (5, "A", 1, 1)]
+    lines += [(1, "A", 1, 2)] * repeats
+    members = [(1, 0, "x", True)] * 2 + [(2, 0, "x", True), (2, 1, None, True)]
+    members += [(None, 0, "x", True), (3, 0, "x", False), (4, 0, "x", None)]
+    tables = {
+        "fact_ventas": facts(spark, [("1", month(0), *line) for line in lines]),
+        "dim_producto": table_of(spark, "dim_producto", [("A", "Mug"), ("B",), ("C",), (None,)]),
+        "segmentacion_clientes": spark.createDataFrame(
+            members, "customer_id long, cluster_id int, cluster_nombre string, activo boolean"
+        ),
+    }
+    products = reports.run_report(reports.PRODUCTS_BY_CLUSTER, tables)
+    assert ("keys=[customer_id, stockcode]" in final_plan_of(products, capsys)) == (repeats > 2)
+    assert rows_of(products) == [
+        (None, 1, "A", "Mug", 2, 4.0, 1, 2.0),
+        (None, 1, "B", None, 5, None, 1, None),
+        (None, 1, "C", None, None, None, 1, None),
+        ("x", 0, "A", "Mug", 2 * repeats + 2, 4.0 * repeats + 4, 2, 2.0),
+        ("x", 0, "B", None, 5, None, 2, 3.0),
+        ("x", 0, "C", None, None, None, 1, None),
+    ]
+
+
 def test_replacing_forecasts_hands_no_task_all_the_new_keys(spark, warehouse, monkeypatch, capsys):
     table, stage = "predicciones_mensuales", Warehouse.stage
     kept = [("A", month(1), 1), ("B", month(0), 2), (None, month(0), 3), ("A", None, 4)]

products_by_cluster: stop holding a sum for every customer and product

Symptom: The report spills to disk on large sales tables. On 0.05 GB one task already held 134 MB.
Evidence: Summing by customer and product turned 5.84 million lines into 5.16 million wider rows. These sat in hash tables, were shuffled twice (159 and 143 MB) and were then sorted.
Fix: Lines go to their customer once, as they are, and are summed only by segment and product. Customers with very many lines are still summed first; finding them takes one more scan of the customer column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 507 s, shuffle 4.03 -> 1.96 GB, spill 1.39 -> 0.00 GB, read 0.30 -> 0.36 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 2972 -> 2196 s, shuffle 25.13 -> 12.41 GB, spill 8.86 -> 0.00 GB, read 1.79 -> 2.19 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 535 -> 610 s, shuffle 3.06 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.69 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -1,8 +1,8 @@
 """The reporting views and dashboard figures.
 
 Each view is written once, as SQL over ``{table}`` placeholders, and serves both as a stored view
-and as a DataFrame transformation. The views read *all* facts, so returns count against sales. Facts
-are always aggregated before a join, so neither a hot key nor repeated rows multiply the work.
+and as a DataFrame transformation. The views read *all* facts, so returns count against sales. A hot
+key's facts are aggregated before a join, so neither it nor repeated rows multiply the work.
 """
 
 from __future__ import annotations
@@ -52,18 +52,42 @@ CLUSTER_EVOLUTION = f"""
            sum(lines * copies) AS total_transacciones
     FROM customer_months JOIN members USING (customer_id) GROUP BY ALL"""
 
+# A customer is hot with more than so many lines. The list of them is broadcast, and so is bounded;
+# who is on it changes no result.
+_HOT_LINES, _HOT_CUSTOMERS = 50_000, 10_000
+
+# Sums by customer and product can be nearly as many as the lines, are far wider, and take a shuffle
+# of their own. So lines go to their customer as they are, and the first of each product counts the
+# buyer. Only hot customers are summed beforehand, as their lines would swamp a task.
 PRODUCTS_BY_CLUSTER = f"""
     WITH {_MEMBERS},
-    purchases AS (
-        SELECT customer_id, stockcode, sum(cantidad) AS units,
+    hot AS (
+        SELECT customer_id, count(*) AS size FROM {{fact_ventas}} WHERE customer_id IS NOT NULL
+        GROUP BY ALL HAVING size > {_HOT_LINES}
+        ORDER BY size DESC, customer_id LIMIT {_HOT_CUSTOMERS}),
+    hot_sums AS (
+        SELECT /*+ BROADCAST(hot) */ customer_id, stockcode, sum(cantidad) AS units,
                sum(cantidad * precio_unitario) AS amount,
                sum(precio_unitario) AS price_sum, count(precio_unitario) AS prices
-        FROM {{fact_ventas}} GROUP BY ALL),
+        FROM {{fact_ventas}} SEMI JOIN hot USING (customer_id) GROUP BY ALL),
+    lines AS (
+        SELECT /*+ BROADCAST(hot) */ customer_id, stockcode, cantidad, precio_unitario,
+               lag(stockcode) OVER (PARTITION BY customer_id ORDER BY stockcode) AS code_before
+        FROM {{fact_ventas}} ANTI JOIN hot USING (customer_id)),
+    purchases AS (
+        SELECT /*+ SHUFFLE_HASH(members) */ members.*, stockcode, units, amount, price_sum, prices,
+               1 AS buyers
+        FROM hot_sums JOIN members USING (customer_id)
+        UNION ALL
+        SELECT /*+ SHUFFLE_HASH(members) */ members.*, stockcode, cantidad,
+               cantidad * precio_unitario, precio_unitario, int(precio_unitario IS NOT NULL),
+               int(stockcode IS DISTINCT FROM code_before)
+        FROM lines JOIN members USING (customer_id)),
     totals AS (
         SELECT cluster_nombre, cluster_id, stockcode, sum(units * copies) AS cantidad_total,
-               double(sum(amount * copies)) AS ventas_totales, count(*) AS clientes_compradores,
+               double(sum(amount * copies)) AS ventas_totales, sum(buyers) AS clientes_compradores,
                try_divide(double(sum(price_sum * copies)), sum(prices * copies)) AS precio_promedio
-        FROM purchases JOIN members USING (customer_id) GROUP BY ALL)
+        FROM purchases GROUP BY ALL)
     SELECT cluster_nombre, cluster_id, stockcode, descripcion, cantidad_total, ventas_totales,
            clientes_compradores, precio_promedio
     FROM totals JOIN {{dim_producto}} USING (stockcode)"""
