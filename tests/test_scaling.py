@@ -176,6 +176,12 @@ def test_product_totals_with_nulls_repeats_and_a_hot_customer(spread_session, ca
     ]
 
 
+def test_counting_the_views_shuffles_the_sale_lines_once(spread_session, tiny_dir, capsys):
+    plan = final_plan_of(reporting.publish_reporting_views(spread_session, tiny_dir), capsys)
+    assert "hashpartitioning(customer_id, stockcode" not in plan
+    assert "lag(stockcode" not in plan
+
+
 def test_replacing_forecasts_hands_no_task_all_the_new_keys(spark, warehouse, monkeypatch, capsys):
     table, stage = "predicciones_mensuales", Warehouse.stage
     kept = [("A", month(1), 1), ("B", month(0), 2), (None, month(0), 3), ("A", None, 4)]
